@@ -1,0 +1,132 @@
+"""Parquet tables that take upserts, for the jobs that keep results up to date.
+
+An update writes only the rows that change, as a new folder, and then publishes one journal
+record that lists the folders of every table. A stop at any point leaves the earlier tables
+readable, and tables that must agree with each other change together.
+"""
+
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termloom.workspace import files
+from termloom.workspace.journal import Journal
+from termloom.workspace.scratch import materialize
+from termloom.workspace.tables import local_table
+
+# Updates are folded together when a table has more folders than this.
+MAX_PARTS = 8
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table with one row per value of ``key``, whose columns are never null."""
+
+    name: str
+    schema: str
+    key: tuple[str, ...]
+
+
+class TableStore:
+    """The tables in one folder. One run may write to it at a time; any number may read."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._journal = Journal(spark, files.join(folder, "commits"))
+        self._staged: dict[str, list[str]] = {}
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """The values given to earlier commits, such as the deliveries applied so far."""
+        return self._journal.latest.get("notes", {})
+
+    def holds(self, table: Table) -> bool:
+        """Whether anything was ever committed to a table."""
+        return bool(self._parts(table))
+
+    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+        """The committed rows of a table. ``where`` may test key columns, and reaches the scan."""
+        rows = self._merge(table, self._parts(table), where)
+        return rows.where("NOT _removed").drop("_removed", "_commit")
+
+    def combine(self, table: Table, rows: DataFrame, **how: Callable[[str], Column]) -> DataFrame:
+        """Fold the stored values into rows with unique keys, by an aggregate for each column.
+
+        The rows are saved first, so that Spark knows their size and can filter the table by their
+        keys as it is scanned.
+        """
+        if not self.holds(table):
+            return rows
+        key = list(table.key)
+        rows = materialize(rows, "increments")
+        stored = self.read(table).join(rows.select(key), key, "left_semi")
+        folded = [aggregate(name).alias(name) for name, aggregate in how.items()]
+        return stored.unionByName(rows).groupBy(key).agg(*folded)
+
+    def stage(self, table: Table, rows: DataFrame, removed: Column | None = None) -> DataFrame:
+        """Write the rows that the next commit upserts, and return them as written.
+
+        Rows for which ``removed`` is true delete their key instead.
+        """
+        marks = {
+            "_removed": F.lit(False) if removed is None else removed,
+            "_commit": F.lit(self._journal.next_number).cast("bigint"),
+        }
+        part = self._write(table, rows.withColumns(marks))
+        self._staged[table.name] = self._fold(table, [*self._parts(table), part])
+        return self._scan(table, [part]).drop(*marks)
+
+    def commit(self, **notes: Any) -> None:
+        """Make all staged rows visible at once."""
+        tables = {**self._journal.latest.get("tables", {}), **self._staged}
+        self._journal.append(tables=tables, notes={**self.notes, **notes})
+        self._staged = {}
+
+    def folders_in_use(self) -> list[str]:
+        """The data folders of the latest commit. Others may be cleared once no job reads them."""
+        tables = self._journal.latest.get("tables", {})
+        return [files.join(self._folder, part) for parts in tables.values() for part in parts]
+
+    def _parts(self, table: Table) -> list[str]:
+        return self._journal.latest.get("tables", {}).get(table.name, [])
+
+    def _merge(self, table: Table, parts: list[str], where: Column | None = None) -> DataFrame:
+        """The latest row of each key. The first part, usually the largest, is only filtered."""
+        first = self._scan(table, parts[:1], where)
+        if len(parts) < 2:
+            return first
+        key = list(table.key)
+        later = self._scan(table, parts[1:], where)
+        unchanged = first.join(later.select(key), key, "left_anti")
+        if len(parts) > 2:
+            values = F.struct(*(name for name in later.columns if name not in key))
+            latest = later.groupBy(key).agg(F.max_by(values, "_commit").alias("latest"))
+            later = latest.select(*key, "latest.*")
+        return unchanged.unionByName(later)
+
+    def _fold(self, table: Table, parts: list[str]) -> list[str]:
+        """Bound the number of parts. The first is rewritten only when the rest rival its size."""
+        if len(parts) <= MAX_PARTS:
+            return parts
+        first, *later = (files.size(self._spark, files.join(self._folder, part)) for part in parts)
+        if 2 * sum(later) < first:
+            return [parts[0], self._write(table, self._merge(table, parts[1:]))]
+        return [self._write(table, self._merge(table, parts).where("NOT _removed"))]
+
+    def _scan(self, table: Table, parts: list[str], where: Column | None = None) -> DataFrame:
+        schema = f"{table.schema}, _removed boolean, _commit bigint"
+        if not parts:
+            return local_table(self._spark, [], schema)
+        folders = [files.join(self._folder, part) for part in parts]
+        rows = self._spark.read.schema(schema).parquet(*folders)
+        return rows if where is None else rows.where(where)
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        part = files.join(table.name, f"{self._journal.next_number:010d}-{uuid.uuid4().hex[:8]}")
+        rows.write.parquet(files.join(self._folder, part))
+        return part
