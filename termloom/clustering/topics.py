@@ -1,46 +1,59 @@
 """Topics by latent Dirichlet allocation: a soft alternative to clusters."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.clustering.seeding import SEED
+from termloom.functions.expressions import computed_once
 from termloom.operators.counting import row_term_counts
 from termloom.operators.ranking import SCORE_DECIMALS, TOP_CLUSTER_TERMS, top_terms_per
 from termloom.operators.weighting import inverse_frequency, tf_relative
 from termloom.plans.caching import cached
+from termloom.plans.lookup import broadcast_limit
 
 TOPICS = 8
 
-# Terms are hashed into this many dimensions. Every token thus counts, yet the model, which each
-# task needs whole, stays the same size however large the vocabulary grows.
-_DIMENSIONS = 2**14
-_UPDATES = 12
+# A term in fewer documents says nothing about what occurs together, and only adds noise.
+_MIN_DOCUMENTS = 3
+# Smooth priors keep documents from settling on the random topics of the first updates.
+_PRIORS = {"docConcentration": [2.0], "topicConcentration": 0.5, "optimizeDocConcentration": False}
+_UPDATES = 15
 _SMALLEST_BATCH = 2_000
 
 
 def topic_mixtures(docs: DataFrame, topics: int = TOPICS, seed: int = SEED) -> DataFrame:
     """Add ``shares`` to rows of ``tokens``: an array, by topic, that sums to 1.
 
-    An empty document gets equal shares.
+    Every task needs the whole model, so it covers as many of the most frequent terms as fit
+    within the broadcast limit. A document without any of them gets equal shares.
     """
-    hashed = HashingTF(numFeatures=_DIMENSIONS, inputCol="tokens", outputCol="features")
-    counted = hashed.transform(docs)
+    equal_shares = F.array_repeat(F.lit(1 / topics), topics)
+    room = max(1, broadcast_limit(docs.sparkSession) // (8 * topics))
+    counter = CountVectorizer(
+        minDF=_MIN_DOCUMENTS, vocabSize=room, inputCol="tokens", outputCol="features"
+    ).fit(docs)
+    if not counter.vocabulary:
+        return docs.withColumn("shares", equal_shares)
+
+    counted = counter.transform(docs)
     with cached(counted.select("features")) as training:
-        n_docs = training.count()
-        if n_docs == 0:
-            return docs.withColumn("shares", F.array().cast("array<double>"))
         # Together the batches are at least as large as the corpus.
-        batch_share = min(1.0, max(1 / _UPDATES, _SMALLEST_BATCH / n_docs))
-        learner = LDA(
-            k=topics, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
-        )
-        model = learner.fit(training)
-    shares = F.when(F.size("tokens") > 0, vector_to_array(F.col("topicDistribution")))
-    shares = shares.otherwise(F.array_repeat(F.lit(1 / topics), topics))
-    return model.transform(counted).select(*docs.columns, shares.alias("shares"))
+        batch_share = min(1.0, max(1 / _UPDATES, _SMALLEST_BATCH / training.count()))
+        model = LDA(
+            k=topics,
+            maxIter=_UPDATES,
+            subsamplingRate=batch_share,
+            learningOffset=1.0,
+            seed=seed,
+            **_PRIORS,
+        ).fit(training)
+    inferred = computed_once(vector_to_array(F.col("topicDistribution")))
+    shares = F.when(F.array_max("inferred") > 0, F.col("inferred")).otherwise(equal_shares)
+    mixtures = model.transform(counted).withColumn("inferred", inferred)
+    return mixtures.select(*docs.columns, shares.alias("shares"))
 
 
 def topic_terms(mixtures: DataFrame, topics: int = TOPICS, k: int = TOP_CLUSTER_TERMS) -> DataFrame:

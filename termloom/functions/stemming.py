@@ -97,11 +97,9 @@ def _strip_inflections(text: Column) -> Column:
 
 def _replace_suffixes(text: Column, rules: Mapping[str, str]) -> Column:
     """Steps 2 and 3: mark each word's longest listed suffix if m > 0, then swap the marked."""
-    text = F.regexp_replace(
-        text, f" ({_any_of(rules)})(?={_MEASURE_ABOVE_0})", f"{_MATCHED}$1{_MATCHED}"
-    )
+    text = F.regexp_replace(text, f" {_any_of(rules)}(?={_MEASURE_ABOVE_0})", f"$0{_MATCHED}")
     for suffix, replacement in rules.items():
-        text = _replace(text, f"{_MATCHED}{suffix[::-1]}{_MATCHED}", f" {replacement[::-1]}")
+        text = _replace(text, f" {suffix[::-1]}{_MATCHED}", f" {replacement[::-1]}")
     return text
 
 

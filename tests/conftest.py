@@ -6,6 +6,7 @@ import pytest
 from termloom.plans.lookup import BROADCAST_SETTING
 from termloom.queries import all_queries
 from termloom.session import build_session
+from termloom.streaming.runner import BATCH_SETTING
 from tests import odd_tables
 
 pytest.register_assert_rewrite("tests.helpers")
@@ -44,11 +45,14 @@ def sample_tables():
 def setups(spark, no_broadcast_spark, sample_tables, tmp_path_factory):
     """The sessions and folders of tables on which the queries are tested, by name."""
     odd = odd_tables.write(tmp_path_factory.mktemp("odd"))
+    file_by_file = spark.newSession()
+    file_by_file.conf.set(BATCH_SETTING, "1")
     return {
         "sample": (spark, sample_tables),
         "larger": (spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")),
         "odd": (spark, odd),
         "odd-no-broadcast": (no_broadcast_spark, odd),
+        "odd-in-batches": (file_by_file, odd_tables.write(tmp_path_factory.mktemp("odd"), 3)),
     }
 
 

@@ -1,10 +1,14 @@
 """Small tools that the tests share."""
 
+import itertools
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrame
 
 
 def cases(names, *setups):
@@ -26,8 +30,8 @@ def run_sql(tables, statement):
 
 def rows(table):
     """The rows of a DataFrame or an Arrow table, as tuples in a fixed order."""
-    if hasattr(table, "collect"):
-        return _in_order(map(tuple, table.collect()))
+    if isinstance(table, DataFrame):
+        table = table.toArrow()
     return _in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
@@ -59,6 +63,25 @@ def lines_in(folder):
     return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
 
 
+@contextmanager
+def failing(owner, name, after_calls=0):
+    """Expect the block to be stopped by a failure of a function, after some calls that work."""
+    original, calls = getattr(owner, name), itertools.count()
+
+    def fail_in_turn(*arguments, **options):
+        if next(calls) >= after_calls:
+            raise OSError("a failure made up for the test")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, name, fail_in_turn), pytest.raises(Exception, match="made up"):
+        yield
+
+
+def counting_calls(owner, name):
+    """Count the calls of a function within a block."""
+    return mock.patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 TIME = pa.timestamp("us", "UTC")
+FLOATS = pa.list_(pa.float32())
 
 FILES = pa.schema({"file_path": pa.string(), "body": pa.string(), "modified_at": TIME})
 CHANGES = pa.schema(
@@ -141,8 +142,11 @@ def write_table(path, schema, rows):
     return str(path)
 
 
-def write(folder):
-    """Write all tables, with their lines numbered with gaps and out of order."""
+def write(folder, pieces=1):
+    """Write all tables, with their lines numbered with gaps and out of order.
+
+    The rows of each table are dealt out among ``pieces`` files.
+    """
 
     def numbered(values):
         return [(3 * place + 2, value) for place, value in enumerate(values)][::-1]
@@ -163,8 +167,9 @@ def write(folder):
         "centroid_lines": (LINES, numbered(CENTROIDS)),
         "labelled_lines": (LINES, numbered(LABELLED)),
         "documents": (keyed("doc_id", "text", pa.string()), numbered(row[1] for row in NEWS)),
-        "embeddings": (keyed("vec_id", "embedding", pa.list_(pa.float32())), numbered(embeddings())),
+        "embeddings": (keyed("vec_id", "embedding", FLOATS), numbered(embeddings())),
     }
     for name, (schema, rows) in contents.items():
-        write_table(folder / f"{name}.parquet", schema, rows)
+        for piece in range(pieces):
+            write_table(folder / f"{name}.parquet" / f"{piece}.parquet", schema, rows[piece::pieces])
     return str(folder)

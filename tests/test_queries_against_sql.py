@@ -10,14 +10,38 @@ STATEMENTS = {
     for name, query in all_queries().items()
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+STREAMS = [name for name in STATEMENTS if name.startswith("stream_")]
+
+# The queries that take another way when a table is too large to broadcast.
+SIZE_DEPENDENT = """
+    assign_documents assign_least_similar audit_document_keys class_centroids
+    class_distinctive_terms class_similarity classify_naive_bayes cluster_exemplars doc_term_matrix
+    document_keywords filter_rare_terms kmeans_from_classes kmeans_within_classes merge_count_files
+    misfiled_documents rare_threshold_sweep stream_daily_class_terms stream_route_arrivals
+    term_rank_coverage tfidf_from_counts tfidf_relative upsert_corpus
+""".split()
 
 
 def column_types(table):
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
 
-@cases(STATEMENTS, "sample", "odd", "odd-no-broadcast")
-def test_query_matches_its_statement(case, result, tables):
+def assert_matches_statement(case, result, tables):
     expected = run_sql(tables, STATEMENTS[case[0]])
     assert column_types(result) == column_types(expected)
     assert_rows(result, rows(expected))
+
+
+@cases(SIZE_DEPENDENT, "odd-no-broadcast")
+def test_query_gives_the_same_without_broadcasts(case, result, tables):
+    assert_matches_statement(case, result, tables)
+
+
+@cases(STATEMENTS, "sample", "odd")
+def test_query_matches_its_statement(case, result, tables):
+    assert_matches_statement(case, result, tables)
+
+
+@cases(STREAMS, "odd-in-batches")
+def test_stream_gives_the_same_in_several_batches(case, result, tables):
+    assert_matches_statement(case, result, tables)
