@@ -34,6 +34,7 @@ JOBS = (
     frequency.term_totals,
     frequency.top_terms,
     frequency.class_top_averages,
+    frequency.class_top_terms,
     frequency.corpus_top_stems,
     frequency.estimate_vocabulary,
     weighting.tfidf_relative,

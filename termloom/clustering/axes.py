@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.clustering.blocks import as_column, as_matrix, sum_over_blocks
 from termloom.clustering.seeding import SEED
-from termloom.plans.lookup import broadcast_limit
+from termloom.plans.lookup import model_limit
 from termloom.workspace.tables import local_table
 
 AXES = 10
@@ -52,17 +52,17 @@ class LatentAxes:
 def latent_axes(vectors: DataFrame, width: int, k: int = AXES) -> LatentAxes:
     """The ``k`` main axes of the vectors, neither centred nor scaled; fewer if the rank is lower.
 
-    If A'A is within the broadcast limit, one scan sums it. Otherwise it is never formed, and a
+    If A'A is within the model limit, one scan sums it. Otherwise it is never formed, and a
     narrow basis is multiplied by it, one scan at a time, until the basis holds the axes.
     """
-    columns_within_limit = broadcast_limit(vectors.sparkSession) // (8 * max(width, 1))
+    columns_within_limit = model_limit(vectors.sparkSession) // max(width, 1)
     if width <= columns_within_limit:
         gram = sum_over_blocks(vectors, width, (width, width), lambda block: block.T @ block)
         squares, loadings = _leading_eigenvectors(gram, k)
     elif k < columns_within_limit:
         squares, loadings = _iterate_subspace(vectors, width, k, min(columns_within_limit, 8 * k))
     else:
-        raise ValueError(f"{k} axes of width {width} exceed the broadcast limit")
+        raise ValueError(f"{k} axes of width {width} exceed the model limit")
 
     for axis in loadings.T:
         axis *= np.sign(axis[np.abs(axis).argmax()])

@@ -25,7 +25,8 @@ def class_centroids(docs: DataFrame) -> DataFrame:
     IDF is the same for all documents, so it is applied after summing. The only large shuffle is
     thereby of partial sums per class and term.
     """
-    sizes = Lookup.save(docs.groupBy("label").agg(F.count("*").alias("members")), "label", "members")
+    sizes = docs.groupBy("label").agg(F.count("*").alias("members"))
+    sizes = Lookup.save(sizes, "label", "members")
     n_docs = sizes.table.agg(F.sum("members")).scalar()
     sums = (
         tf_relative(row_term_counts(docs, "label"))
@@ -43,13 +44,13 @@ def class_similarity(docs: DataFrame) -> DataFrame:
 
     The cosine is null if either centroid is all zero.
     """
-    labels = sorted(class_sizes(docs))
+    one_each = dict.fromkeys(class_sizes(docs), 1)
     cells = materialize(class_centroids(docs).drop("members"), "class-centroids")
-    centroids = SparseCentroids.of_groups(cells, "label", dict.fromkeys(labels, 1), for_same_cells=True)
+    centroids = SparseCentroids.of_groups(cells, "label", one_each, for_same_cells=True)
 
     # A cell of weight 0 gives a row also to a class that has no other.
-    blanks = [(label, "", 0.0) for label in labels]
-    cells = cells.union(local_table(docs.sparkSession, blanks, "label string, term string, weight double"))
+    blanks = [(label, "", 0.0) for label in one_each]
+    cells = cells.union(local_table(docs.sparkSession, blanks, cells.schema.toDDL()))
     products = centroids.sums.multiply(
         cells, ["label"], dots="weight * {entry}", shared="signum(weight) * signum({entry})"
     )
@@ -80,7 +81,8 @@ def misfiled_documents(docs: DataFrame) -> DataFrame:
 
     def rival(head: Column) -> Column:
         value = cosine(F.col("dots")[head["slot"]], F.sqrt(head["square"]))
-        return F.struct(-F.round(value, _DECIMALS), head["cluster_id"].alias("label"), value.alias("cosine"))
+        rank = -F.round(value, _DECIMALS)
+        return F.struct(rank, head["cluster_id"].alias("label"), value.alias("cosine"))
 
     def without_file(head: Column) -> Column:
         dot = F.col("dots")[head["slot"]]

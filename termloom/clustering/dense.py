@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,7 @@ from termloom.functions.expressions import constant
 from termloom.operators.vectors import vector_cells
 from termloom.plans.bounded import collect_if_few
 from termloom.plans.concurrency import run_together
-from termloom.plans.lookup import broadcast_limit
+from termloom.plans.lookup import model_limit
 
 # A task holds at most about this many cosines at a time.
 _COSINES_AT_ONCE = 2**22
@@ -126,23 +126,24 @@ def vector_space(
     """Choose how to cluster vectors that have a unique ``key``, and load the starting centroids.
 
     Each start has rows of ``cluster_id`` and non-zero ``weights``. If all of them together are
-    within the broadcast limit they go to every task. Otherwise they stay in a table that is
+    within the model limit they go to every task. Otherwise they stay in a table that is
     joined to the vectors, dimension by dimension.
     """
     spark = vectors.sparkSession
-    room = broadcast_limit(spark) // (8 * max(width, 1) * len(starts))
+    room = model_limit(spark) // (max(width, 1) * len(starts))
     fetches = [partial(collect_if_few, s.select("cluster_id", "weights"), room) for s in starts]
     fetched = run_together(spark, *fetches)
     if None in fetched:
         space = SparseSpace(vectors, vector_cells(vectors, key), key, "idx")
         return space, [space.load(vector_cells(start, "cluster_id")) for start in starts]
 
-    centroids = [
-        DenseCentroids([row[0] for row in rows], np.reshape([row[1] for row in rows], (len(rows), width)))
-        for rows in map(sorted, fetched)
-    ]
     id_type = starts[0].schema["cluster_id"].dataType.simpleString()
-    return DenseSpace(vectors, width, id_type), centroids
+    return DenseSpace(vectors, width, id_type), [_as_centroids(rows, width) for rows in fetched]
+
+
+def _as_centroids(rows: list[Row], width: int) -> DenseCentroids:
+    weights = dict(sorted(rows))
+    return DenseCentroids(list(weights), np.reshape(list(weights.values()), (len(weights), width)))
 
 
 def _step(ids: list, totals: np.ndarray) -> Step:

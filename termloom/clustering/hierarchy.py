@@ -23,7 +23,7 @@ from termloom.clustering.blocks import (
 from termloom.clustering.kmeans import PASSES, require_passes
 from termloom.clustering.seeding import SEED
 from termloom.operators.ranking import TOP_CLUSTER_TERMS
-from termloom.plans.lookup import broadcast_limit
+from termloom.plans.lookup import model_limit
 from termloom.workspace.tables import local_table
 
 DEPTH = 3
@@ -55,7 +55,8 @@ class TopicTree:
         """One row per node. ``cohesion`` is the mean cosine of its vectors to their direction."""
         rows = []
         for node in np.flatnonzero(self.members).tolist():
-            heaviest = sorted(np.flatnonzero(self.sums[node] > 0), key=lambda i: -self.sums[node, i])
+            total = self.sums[node]
+            heaviest = [idx for idx in np.argsort(-total, kind="stable")[:k] if total[idx] > 0]
             rows.append(
                 (
                     node,
@@ -63,8 +64,8 @@ class TopicTree:
                     node.bit_length() - 1,
                     not self.planes[node].any(),
                     int(self.members[node]),
-                    float(np.linalg.norm(self.sums[node]) / self.members[node]),
-                    [terms[idx] for idx in heaviest[:k]],
+                    float(np.linalg.norm(total) / self.members[node]),
+                    [terms[idx] for idx in heaviest],
                 )
             )
         schema = (
@@ -80,8 +81,8 @@ def grow_tree(
     """Split non-zero vectors ``depth`` times, with ``passes`` passes for each level."""
     require_passes(passes)
     n_nodes = 2 ** (depth + 1)
-    if 8 * n_nodes * width > broadcast_limit(vectors.sparkSession):
-        raise ValueError(f"a tree of depth {depth} and width {width} exceeds the broadcast limit")
+    if n_nodes * width > model_limit(vectors.sparkSession):
+        raise ValueError(f"a tree of depth {depth} and width {width} exceeds the model limit")
     random = np.random.default_rng(seed)
     tree = _measure(vectors, np.zeros((n_nodes, width)))
     for level in range(depth):

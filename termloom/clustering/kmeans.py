@@ -16,6 +16,7 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.plans.bounded import join_groups
 from termloom.workspace import files
 from termloom.workspace.progress import Progress
 from termloom.workspace.tables import local_table
@@ -85,10 +86,8 @@ class Clustering:
 
     def final_centroids(self) -> DataFrame:
         """The non-zero coordinates after the last update, with each cluster's ``members``."""
-        cells = self.space.cells(self.centroids)
-        schema = f"cluster_id {cells.schema['cluster_id'].dataType.simpleString()}, members bigint"
-        sizes = local_table(self.space.spark, self.steps[-1].members.items(), schema)
-        return cells.join(sizes, "cluster_id")
+        sizes = self.steps[-1].members.items()
+        return join_groups(self.space.cells(self.centroids), "cluster_id", sizes, "members bigint")
 
     def centroid_history(self) -> DataFrame:
         """The non-zero coordinates after every ``iteration``, counted from 1."""

@@ -23,7 +23,7 @@ from termloom.clustering.kmeans import COSINE_DECIMALS
 from termloom.clustering.seeding import SEED
 from termloom.functions.expressions import constant
 from termloom.plans.concurrency import run_together
-from termloom.plans.lookup import Lookup, broadcast_limit
+from termloom.plans.lookup import Lookup, model_limit
 from termloom.plans.ordering import top_per_group, with_running_totals
 from termloom.workspace.scratch import materialize
 
@@ -101,7 +101,7 @@ def _search_blocks(pool: DataFrame, width: int, k: int, attempt: int) -> DataFra
 
 def _probe(pool: DataFrame, width: int, k: int) -> tuple[list[str], float]:
     """A few originals, and the summed similarity of their true neighbours, from one scan."""
-    count = min(_PROBES, max(1, broadcast_limit(pool.sparkSession) // (8 * max(width, 1))))
+    count = min(_PROBES, max(1, model_limit(pool.sparkSession) // max(width, 1)))
     probes = pool.where("copy = 1").orderBy(F.xxhash64("original")).limit(count).toArrow()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

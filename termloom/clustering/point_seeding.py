@@ -54,8 +54,8 @@ def _draw_positions(points: DataFrame, k: int, seed: int) -> set[tuple[float, fl
             weighted = points.withColumn("distance", F.lit(1.0))
         ticket = F.pmod(F.xxhash64(F.lit(seed), F.lit(scan), "line_id"), _TICKETS - 1) + 1
         luck = F.col("distance") * F.col("distance") / -F.log(ticket / _TICKETS)
-        found = weighted.orderBy(luck.desc(), "line_id").select("x", "y").take(_DRAWS_PER_CENTRE * k)
-        if not found:
+        luckiest = weighted.orderBy(luck.desc(), "line_id").select("x", "y")
+        if not (found := luckiest.take(_DRAWS_PER_CENTRE * k)):
             break
         positions.update(map(tuple, found))
         scan += 1
@@ -86,7 +86,8 @@ def _cluster_summary(
             centres = means
         return centres
 
-    best = min((one_run() for _ in range(_STARTS)), key=lambda run: weights @ squares(run).min(axis=1))
+    runs = [one_run() for _ in range(_STARTS)]
+    best = min(runs, key=lambda centres: weights @ squares(centres).min(axis=1))
     return set(map(tuple, best.tolist()))
 
 

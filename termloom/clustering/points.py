@@ -10,11 +10,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.clustering.kmeans import MAX_PASSES, require_passes
 from termloom.functions.expressions import computed_once, constant
+from termloom.plans.bounded import join_groups
 from termloom.workspace.tables import local_table
 
 # The centres have settled when a pass moves them less than this in total.
@@ -22,8 +25,8 @@ SETTLED_SHIFT = 0.8
 
 # A smaller total movement is rounding noise.
 _NO_SHIFT = 1e-9
-# Distances to this many centres are spelled out, which Spark compiles; more take a loop.
-_UNROLLED_CENTRES = 24
+# Distances to up to this many centres are compiled by Spark. More are left to NumPy.
+_COMPILED_CENTRES = 24
 
 
 class Centre(NamedTuple):
@@ -70,7 +73,7 @@ def centroid_shift(centres: Sequence[Centre]) -> float:
 
 
 def assign_points(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    """Add the ``cluster_id`` of the nearest centre and the ``distance`` to it. Takes streams too."""
+    """Add the nearest centre's ``cluster_id`` and the ``distance`` to it. Takes streams too."""
     nearest = _nearest(points, [centres])
     return nearest.select(*points.columns, "cluster_id", F.sqrt("squared").alias("distance"))
 
@@ -156,8 +159,8 @@ def point_outliers(points: DataFrame, centres: Sequence[Centre], radii: float =
     """The points further from their centre than ``radii`` times the cluster's RMS ``radius``."""
     assigned = assign_points(points, centres)
     spread = assigned.groupBy("cluster_id").agg(F.expr("sqrt(avg(distance * distance))")).collect()
-    spread = local_table(points.sparkSession, spread, "cluster_id int, radius double")
-    return assigned.join(spread, "cluster_id").where(F.col("distance") > radii * F.col("radius"))
+    measured = join_groups(assigned, "cluster_id", spread, "radius double")
+    return measured.where(F.col("distance") > radii * F.col("radius"))
 
 
 def point_silhouette(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
@@ -173,7 +176,9 @@ def point_silhouette(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
         F.expr("avg(y) AS y"),
         F.expr("var_pop(x) + var_pop(y) AS variance"),
     )
-    clusters = constant([row.asDict() for row in moments.collect()], f"array<{moments.schema.simpleString()}>")
+    clusters = constant(
+        [row.asDict() for row in moments.collect()], f"array<{moments.schema.simpleString()}>"
+    )
 
     def mean_square(cluster: Column) -> Column:
         dx, dy = F.col("x") - cluster["x"], F.col("y") - cluster["y"]
@@ -196,12 +201,19 @@ def point_silhouette(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
 
 
 def _nearest(points: DataFrame, runs: Sequence[Sequence[Centre]]) -> DataFrame:
-    """One row per point and ``run``, with the nearest ``cluster_id`` and ``squared`` distance.
+    """One row per point and ``run``, with the nearest ``cluster_id`` and ``squared`` distance."""
+    by_id = {run: sorted(centres) for run, centres in enumerate(runs) if centres}
+    k = max(map(len, by_id.values()), default=1)
+    found = _search_few(points, by_id, k) if k <= _COMPILED_CENTRES else _search_many(points, by_id)
+    return found.select(*points.columns, "run", "cluster_id", "squared")
+
 
-    The coordinates are data in one array literal, padded with centres at infinity. The generated
-    code is therefore the same in every pass, and is compiled once.
+def _search_few(points: DataFrame, runs: dict[int, list[Centre]], k: int) -> DataFrame:
+    """Spell out ``k`` distances, to coordinates that are data in one array literal.
+
+    The generated code is therefore the same in every pass, and is compiled once. Runs with fewer
+    centres are padded with centres at infinity.
     """
-    k = max([1, *map(len, runs)])
     table = [
         {
             "run": run,
@@ -209,20 +221,32 @@ def _nearest(points: DataFrame, runs: Sequence[Sequence[Centre]]) -> DataFrame:
             "xs": [centre.x for centre in centres] + [math.inf] * (k - len(centres)),
             "ys": [centre.y for centre in centres] + [math.inf] * (k - len(centres)),
         }
-        for run, centres in enumerate(map(sorted, runs))
-        if centres
+        for run, centres in runs.items()
     ]
-    table = constant(table, "array<struct<run: int, ids: array<int>, xs: array<double>, ys: array<double>>>")
-
-    square = "(x - {0}) * (x - {0}) + (y - {1}) * (y - {1})".format
-    if k <= _UNROLLED_CENTRES:
-        squares = f"array({', '.join(square(f'xs[{i}]', f'ys[{i}]') for i in range(k))})"
-    else:
-        squares = f"zip_with(xs, ys, (cx, cy) -> {square('cx', 'cy')})"
-    measured = points.select("*", F.inline(table)).withColumn("squares", computed_once(F.expr(squares)))
-    return measured.select(
-        *points.columns,
-        "run",
-        F.expr("ids[array_position(squares, array_min(squares)) - 1] AS cluster_id"),
-        F.expr("array_min(squares) AS squared"),
+    fields = "run: int, ids: array<int>, xs: array<double>, ys: array<double>"
+    squares = (f"(x - xs[{i}]) * (x - xs[{i}]) + (y - ys[{i}]) * (y - ys[{i}])" for i in range(k))
+    return (
+        points.select("*", F.inline(constant(table, f"array<struct<{fields}>>")))
+        .withColumn("squares", computed_once(F.expr(f"array({', '.join(squares)})")))
+        .withColumn("squared", F.array_min("squares"))
+        .withColumn("cluster_id", F.expr("ids[array_position(squares, squared) - 1]"))
     )
+
+
+def _search_many(points: DataFrame, runs: dict[int, list[Centre]]) -> DataFrame:
+    def nearest_of(run: int, centres: list[tuple[int, float, float]]) -> Column:
+        @F.arrow_udf("run long, cluster_id int, squared double")
+        def search(xs: pa.Array, ys: pa.Array) -> pa.Array:
+            xs, ys = xs.to_numpy(), ys.to_numpy()
+            ids, least = np.zeros(len(xs), np.int32), np.full(len(xs), np.inf)
+            for cluster_id, x, y in centres:
+                squared = (xs - x) ** 2 + (ys - y) ** 2
+                ids[squared < least] = cluster_id
+                least = np.minimum(least, squared)
+            names = ["run", "cluster_id", "squared"]
+            return pa.StructArray.from_arrays([np.full(len(xs), run), ids, least], names)
+
+        return search("x", "y")
+
+    found = [nearest_of(run, [centre[:3] for centre in centres]) for run, centres in runs.items()]
+    return points.select("*", F.inline(F.array(*found)))

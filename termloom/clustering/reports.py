@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from termloom.clustering.kmeans import COSINE_DECIMALS
 from termloom.functions.keys import doc_class
 from termloom.functions.vectors import dot
+from termloom.plans.bounded import collect_groups, join_groups
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import top_per_group
 from termloom.workspace.scratch import materialize
@@ -17,10 +18,10 @@ def cluster_class_table(assigned: DataFrame) -> DataFrame:
     """The ``members`` that each cluster and class have in common, and their share of both."""
     cells = assigned.groupBy("cluster_id", doc_class("doc").alias("label"))
     cells = materialize(cells.agg(F.count("*").alias("members")), "cluster-classes")
-    clusters = cells.groupBy("cluster_id").agg(F.sum("members").alias("in_cluster"))
+    clusters = collect_groups(cells.groupBy("cluster_id").sum("members"), "clusters")
     # A class has at most one row per cluster, but a cluster may meet any number of classes.
     in_class = F.sum("members").over(Window.partitionBy("label"))
-    return cells.join(clusters, "cluster_id").select(
+    return join_groups(cells, "cluster_id", clusters, "in_cluster bigint").select(
         "cluster_id",
         "label",
         "members",
@@ -35,7 +36,7 @@ def cluster_exemplars(assigned: DataFrame, centroids: DataFrame, k: int = EXEMPL
     A doc with several vectors in a cluster counts once, by its best.
     """
     length = F.sqrt(dot("weights", "weights"))
-    targets = centroids.select("cluster_id", F.col("weights").alias("centroid"), length.alias("length"))
+    targets = centroids.withColumn("length", length).withColumnRenamed("weights", "centroid")
     joined = Lookup.save(targets, "cluster_id").attach(
         assigned, "centroid", "length", spread_by=["line_id"], how="left"
     )

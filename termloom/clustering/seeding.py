@@ -23,7 +23,8 @@ def draw_documents(
         raise ValueError(f"k must be from 1 to {MAX_GROUPS}, not {k}")
     docs = vectors.groupBy(F.col(doc).alias("doc")).agg(F.min(key).alias("key"))
     tickets = docs.withColumn("seed", F.explode(F.lit(sorted(set(seeds))).cast("array<bigint>")))
-    drawn = top_per_group(tickets, ["seed"], [F.xxhash64("seed", "doc"), "doc"], k, "draw").collect()
+    order = [F.xxhash64("seed", "doc"), "doc"]
+    drawn = top_per_group(tickets, ["seed"], order, k, "draw").collect()
     draws = [{row["doc"]: row["key"] for row in drawn if row["seed"] == seed} for seed in seeds]
     if len(draws[0]) < k:
         raise ValueError(f"can't draw {k} starting vectors from {len(draws[0])} documents")

@@ -20,6 +20,7 @@ from termloom.plans.caching import cached
 
 # Below this share of the two squared lengths, their difference is rounding noise.
 _NOISE = 1e-12
+_CELLS_PER_TASK = 4_000_000
 
 
 def difference_length(square_a: Column, square_b: Column, dot: Column) -> Column:
@@ -101,8 +102,9 @@ class SparseSpace:
     @classmethod
     @contextmanager
     def for_passes(cls, rows: DataFrame, cells: DataFrame, key: str) -> Iterator["SparseSpace"]:
-        """A space whose cells are cached by vector, so that no pass shuffles them by key again."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        """A space whose saved cells are cached by vector, so no pass shuffles them by key again."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        partitions = max(cores, cells.count() // _CELLS_PER_TASK)
         by_vector = cells.select(key, "term", "weight").repartition(partitions, key)
         with cached(by_vector.sortWithinPartitions(key)) as ready:
             # The planner knows how a cache is partitioned only once it is filled.

@@ -12,7 +12,7 @@ from termloom.operators.counting import row_term_counts
 from termloom.operators.ranking import SCORE_DECIMALS, TOP_CLUSTER_TERMS, top_terms_per
 from termloom.operators.weighting import inverse_frequency, tf_relative
 from termloom.plans.caching import cached
-from termloom.plans.lookup import broadcast_limit
+from termloom.plans.lookup import model_limit
 
 TOPICS = 8
 
@@ -28,10 +28,10 @@ def topic_mixtures(docs: DataFrame, topics: int = TOPICS, seed: int = SEED) -> D
     """Add ``shares`` to rows of ``tokens``: an array, by topic, that sums to 1.
 
     Every task needs the whole model, so it covers as many of the most frequent terms as fit
-    within the broadcast limit. A document without any of them gets equal shares.
+    within the model limit. A document without any of them gets equal shares.
     """
     equal_shares = F.array_repeat(F.lit(1 / topics), topics)
-    room = max(1, broadcast_limit(docs.sparkSession) // (8 * topics))
+    room = max(1, model_limit(docs.sparkSession) // topics)
     counter = CountVectorizer(
         minDF=_MIN_DOCUMENTS, vocabSize=room, inputCol="tokens", outputCol="features"
     ).fit(docs)

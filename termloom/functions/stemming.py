@@ -10,11 +10,13 @@ the stem in front of it becomes a look-ahead, which unlike a look-behind may hav
 """
 
 from collections.abc import Iterable, Mapping
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Suffixes and their replacements in steps 2 and 3 of the paper.
+# Suffixes and their replacements in steps 1a, 2 and 3 of the paper.
+STEP_1A = {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}
 STEP_2 = {
     "ational": "ate",
     "tional": "tion",
@@ -52,9 +54,9 @@ STEP_4 = "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous
 # Words hold no white space, which leaves these characters free to act as markers.
 _CONSONANT_Y = "\t"
 _SHORT_WORD = "\n"
-_MATCHED = "\r"
+_JUST_CUT = "\r"
 
-_BREAKS = f" {_SHORT_WORD}{_MATCHED}"
+_BREAKS = f" {_SHORT_WORD}{_JUST_CUT}"
 _LETTER = f"[^{_BREAKS}]"
 _VOWEL = "[aeiouy]"
 _CONSONANT = f"[^aeiouy{_BREAKS}]"
@@ -68,53 +70,70 @@ _SHORT_SYLLABLE = f"(?![wx{_CONSONANT_Y}]){_CONSONANT}{_VOWEL}{_CONSONANT}++(?!{
 
 def stem_words(text: Column | str) -> Column:
     """Stem one word, or every word of a text whose only white space is single spaces."""
-    marked = F.regexp_replace(text, "(^|[ aeiouy])y", f"$1{_CONSONANT_Y}")
+    # A y is a consonant at the start of a word or after a vowel, which may itself be a y.
+    marked = F.regexp_replace(text, "y(?:(?<![^ aeiou]y)|(y))", f"$1{_CONSONANT_Y}")
     backwards = F.concat(F.lit(" "), F.reverse(marked))
     backwards = F.regexp_replace(backwards, f" (?!{_LETTER}{{3}})", _SHORT_WORD)
 
-    backwards = _strip_inflections(backwards)
-    backwards = _replace_suffixes(backwards, STEP_2)
-    backwards = _replace_suffixes(backwards, STEP_3)
-    backwards = _strip_endings(backwards)
+    backwards = _steps_3_to_5(_step_2(_step_1(backwards)))
 
     backwards = _replace(_replace(backwards, _SHORT_WORD, " "), _CONSONANT_Y, "y")
     return F.reverse(F.ltrim(backwards))
 
 
-def _strip_inflections(text: Column) -> Column:
-    """Step 1: plurals, -ed and -ing, and a final y."""
-    text = F.regexp_replace(text, " (?:se(?=ss|i)|s(?!s))", " ")
-    text = F.regexp_replace(
-        text, f" (?!{_any_of(['eed'])}){_any_of(['ed', 'ing'])}(?={_HAS_VOWEL})", _MATCHED
-    )
-    text = F.regexp_replace(text, f" {_any_of(['eed'])}(?={_MEASURE_ABOVE_0})", " ee")
-    text = F.regexp_replace(
-        text, f"{_MATCHED}(?={_any_of(['at', 'bl', 'iz'])}|{_SHORT_SYLLABLE})", " e"
-    )
-    text = F.regexp_replace(text, rf"{_MATCHED}(?:(?![lsz])({_CONSONANT})(?=\1))?", " ")
+def _step_1(text: Column) -> Column:
+    """Plurals, -eed, -ed and -ing, and a final y."""
+    text = _cut_in_turn(text, _cut(STEP_1A), _cut({"eed": "ee"}, _MEASURE_ABOVE_0))
+    ed_or_ing = _cut({"ed": "", "ing": ""}, _HAS_VOWEL)
+    text = F.regexp_replace(text, f" (?!{_any_of(['eed'])}){ed_or_ing}", _JUST_CUT)
+
+    needs_an_e = f"{_any_of(['at', 'bl', 'iz'])}|{_SHORT_SYLLABLE}"
+    text = F.regexp_replace(text, f"{_JUST_CUT}(?={needs_an_e})", " e")
+    doubled_consonant = rf"(?![lsz])({_CONSONANT})(?=\1)"
+    text = F.regexp_replace(text, f"{_JUST_CUT}(?:{doubled_consonant})?", " ")
     return F.regexp_replace(text, f" [y{_CONSONANT_Y}](?={_HAS_VOWEL})", " i")
 
 
-def _replace_suffixes(text: Column, rules: Mapping[str, str]) -> Column:
-    """Steps 2 and 3: mark each word's longest listed suffix if m > 0, then swap the marked."""
-    text = F.regexp_replace(text, f" {_any_of(rules)}(?={_MEASURE_ABOVE_0})", f"$0{_MATCHED}")
-    for suffix, replacement in rules.items():
-        text = _replace(text, f" {suffix[::-1]}{_MATCHED}", f" {replacement[::-1]}")
-    return text
+def _step_2(text: Column) -> Column:
+    """Double suffixes. What a cut leaves of one tells which letters complete its replacement."""
+    text = F.regexp_replace(text, f" {_cut(STEP_2, _MEASURE_ABOVE_0)}", _JUST_CUT)
+    completions = {commonprefix(rule): rule[1] for rule in STEP_2.items()}
+    for left, whole in completions.items():
+        if left != whole:
+            text = _replace(text, _JUST_CUT + left[::-1], " " + whole[::-1])
+    return _replace(text, _JUST_CUT, " ")
+
+
+def _steps_3_to_5(text: Column) -> Column:
+    """Two more suffixes, then a final e and a doubled l."""
+    return _cut_in_turn(
+        text,
+        _cut(STEP_3, _MEASURE_ABOVE_0),
+        f"(?!{_any_of(['ion'])}[^st])" + _cut(dict.fromkeys(STEP_4, ""), _MEASURE_ABOVE_1),
+        f"e(?={_MEASURE_ABOVE_0})(?!{_SHORT_SYLLABLE})",
+        f"l(?=l)(?={_MEASURE_ABOVE_1})",
+    )
+
+
+def _cut(rules: Mapping[str, str], condition: str = "") -> str:
+    """A pattern for what a word's longest listed suffix loses, if its stem meets the condition."""
+    losses = []
+    for suffix in sorted(rules, key=len, reverse=True):
+        left = commonprefix([suffix, rules[suffix]])
+        losses.append(f"{suffix.removeprefix(left)[::-1]}(?={left[::-1]})")
+    return f"(?={_any_of(rules)}{condition})(?>{'|'.join(losses)})"
 
 
-def _strip_endings(text: Column) -> Column:
-    """Steps 4 and 5: the last suffix of a long stem, then a final e and a doubled l."""
-    other_ion = f"{_any_of(['ion'])}[^st]"
-    text = F.regexp_replace(text, f" (?!{other_ion}){_any_of(STEP_4)}(?={_MEASURE_ABOVE_1})", " ")
-    text = F.regexp_replace(text, f" e(?={_MEASURE_ABOVE_0})(?!{_SHORT_SYLLABLE})", " ")
-    return F.regexp_replace(text, f" l(?=l)(?={_MEASURE_ABOVE_1})", " ")
+def _cut_in_turn(text: Column, *cuts: str) -> Column:
+    """Make several cuts in one scan. Each sees the word as the one before has left it."""
+    each_if_it_fits = "".join(f"(?:{cut})?+" for cut in cuts)
+    return F.regexp_replace(text, f" {each_if_it_fits}(?<! )", " ")
 
 
 def _any_of(suffixes: Iterable[str]) -> str:
     """A pattern for the longest of the suffixes, backwards, that never retries a shorter one."""
-    longest_first = sorted(suffixes, key=len, reverse=True)
-    return f"(?>{'|'.join(suffix[::-1] for suffix in longest_first)})"
+    backwards = [suffix[::-1] for suffix in sorted(suffixes, key=len, reverse=True)]
+    return f"(?>{'|'.join(backwards)})"
 
 
 def _replace(text: Column, old: str, new: str) -> Column:

@@ -17,12 +17,12 @@ _WORD_RUN = r"(?:[\p{L}\p{Nd}][\p{L}\p{Nd}\p{Mn}]*+|_)++"
 
 def normalize(text: Column | str) -> Column:
     """Lower-case and delete punctuation, so that ``Well-known`` becomes ``wellknown``."""
-    return F.regexp_replace(F.lower(text), r"\p{Punct}+", "")
+    return F.regexp_replace(F.lower(text), r"\p{Punct}", "")
 
 
 def words(text: Column | str) -> Column:
     """Split on white space into non-empty tokens, keeping case and punctuation."""
-    return _matches(text, r"\S+")
+    return _matches(text, r"\S++")
 
 
 def boundary_words(text: Column | str) -> Column:
@@ -31,7 +31,7 @@ def boundary_words(text: Column | str) -> Column:
     Blanks next to a word are dropped; other blanks stay in their piece.
     """
     word_with_blanks = f"(?:(?<!{_BLANK}){_BLANK}++)?({_WORD_RUN}){_BLANK}*+"
-    return _matches(F.regexp_replace(text, word_with_blanks, "\n$1\n"), r"[^\n\r]+")
+    return _matches(F.regexp_replace(text, word_with_blanks, "\n$1\n"), r"[^\n\r]++")
 
 
 def tally(tokens: Column | str) -> Column:

@@ -246,12 +246,9 @@ def assign_documents(
     files.require_apart(spark, [vectors, vocabulary, centroids], [out])
     width = len(read_vocabulary(spark, vocabulary))
     saved = read_centroids(spark, centroids, width)
-
-    def write(rows: DataFrame) -> DataFrame:
-        space, (fixed,) = vector_space(rows, "line_id", width, saved)
-        return _write_memberships(space.assign(fixed, least_similar), out, bare=least_similar)
-
-    return sinks.with_quarantine(parse_dense_vectors(read_lines(spark, vectors), width), out, write)
+    rows = sinks.screen(parse_dense_vectors(read_lines(spark, vectors), width), out)
+    space, (fixed,) = vector_space(rows, "line_id", width, saved)
+    return _write_memberships(space.assign(fixed, least_similar), out, bare=least_similar)
 
 
 def sample_start_vectors(

@@ -92,6 +92,19 @@ def class_top_averages(
     return with_quarantine(read_triples(spark, triples), means_out, write)
 
 
+def class_top_terms(
+    spark: SparkSession, counts: str, out: str, k: int = TOP_CLASS_TERMS
+) -> DataFrame:
+    """Report each class's k most frequent terms in count files, as ``class<TAB>term total``."""
+
+    def write(triples: DataFrame) -> DataFrame:
+        best = ranking.most_frequent_class_terms(counting.whole_counts(triples), k)
+        return write_report(best, layouts.CLASS_TOP_TOTALS, out)
+
+    files.require_apart(spark, [counts], [out])
+    return with_quarantine(read_triples(spark, counts), out, write)
+
+
 def corpus_top_stems(
     spark: SparkSession,
     corpus: str,

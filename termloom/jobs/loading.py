@@ -9,7 +9,7 @@ from termloom.operators.vectors import label_dimensions, labelled_vector_cells,
 from termloom.plans.concurrency import run_together
 from termloom.sources import parsing
 from termloom.sources.lines import read_lines, read_vocabulary
-from termloom.sources.sinks import with_quarantine
+from termloom.sources.sinks import screen
 from termloom.workspace import files
 from termloom.workspace.tables import save_table
 
@@ -64,22 +64,15 @@ def load_dense_vectors(spark: SparkSession, vectors: str, vocabulary: str, out:
     """Load ``doc v0 v1 ...`` lines into ``weights``, a table of their named non-zero values."""
     files.require_apart(spark, [vectors, vocabulary], [out])
     terms = read_vocabulary(spark, vocabulary)
-
-    def write(rows: DataFrame) -> DataFrame:
-        return _save_weights(label_dimensions(vector_cells(rows, "line_id", "doc"), terms), out)
-
-    parsed = parsing.parse_dense_vectors(read_lines(spark, vectors), len(terms))
-    return with_quarantine(parsed, out, write)
+    rows = screen(parsing.parse_dense_vectors(read_lines(spark, vectors), len(terms)), out)
+    return _save_weights(label_dimensions(vector_cells(rows, "line_id", "doc"), terms), out)
 
 
 def load_labelled_vectors(spark: SparkSession, vectors: str, out: str) -> DataFrame:
     """Load ``doc term:v ...`` lines into ``weights``, a table of their non-zero cells."""
     files.require_apart(spark, [vectors], [out])
-
-    def write(rows: DataFrame) -> DataFrame:
-        return _save_weights(labelled_vector_cells(rows, "line_id", "doc"), out)
-
-    return with_quarantine(parsing.parse_labelled_vectors(read_lines(spark, vectors)), out, write)
+    rows = screen(parsing.parse_labelled_vectors(read_lines(spark, vectors)), out)
+    return _save_weights(labelled_vector_cells(rows, "line_id", "doc"), out)
 
 
 def _save_weights(cells: DataFrame, out: str) -> DataFrame:

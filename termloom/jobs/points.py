@@ -55,9 +55,7 @@ def kmeans_points(
     run = PointRun(_restore(start), list(map(_restore, progress.finished.get("passes", []))))
     coordinates = read_table(spark, table, "x double, y double")
     point_kmeans.finish_runs(coordinates, [run], last_pass, tolerance, record)
-
-    _write_history(spark, run, work)
-    write_centres(spark, run.centres, files.join(work, _CENTRES_FILE))
+    progress.once(f"report-{len(run.passes)}", lambda: _write_report(spark, run, work))
     return _as_table(spark, run.centres).drop("cost").withColumn("passes", F.lit(len(run.passes)))
 
 
@@ -98,12 +96,13 @@ def learn_point_centres(
     return _as_table(spark, learned).drop("moved")
 
 
-def _write_history(spark: SparkSession, run: PointRun, work: str) -> None:
+def _write_report(spark: SparkSession, run: PointRun, work: str) -> None:
     lines = (
         f"{number},{len(centres)},{centroid_shift(centres)}\n"
         for number, centres in enumerate(run.passes, 1)
     )
     files.write_text(spark, files.join(work, _HISTORY_FILE), "".join(lines))
+    write_centres(spark, run.centres, files.join(work, _CENTRES_FILE))
 
 
 def _restore(saved: list[list]) -> list[Centre]:

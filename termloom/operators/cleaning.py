@@ -19,9 +19,10 @@ class StopList:
     """A table of stop words in the column ``term``, matched exactly as written."""
 
     def __init__(self, entries: DataFrame):
-        few = collect_if_few(entries.select("term"), INLINE_STOP_WORDS)
+        terms = entries.select("term")
+        few = collect_if_few(terms, INLINE_STOP_WORDS)
         self._words = None if few is None else sorted({term for (term,) in few if term})
-        self._lookup = Lookup.save(entries.select("term").distinct(), "term") if few is None else None
+        self._lookup = Lookup.save(terms.distinct(), "term") if few is None else None
 
     def filter_rows(self, rows: DataFrame, key: str) -> DataFrame:
         """Drop the rows whose ``term`` is listed. ``key`` names their document."""
@@ -86,11 +87,6 @@ def clean_corpus(
     return kept.withColumn("clean_text", stem_words(text) if stem else text).drop("tokens")
 
 
-def tokenize_cleaned(cleaned: DataFrame) -> DataFrame:
-    """The tokens of a cleaned corpus."""
-    return cleaned.withColumn("tokens", words("clean_text"))
-
-
 def token_rows(docs: DataFrame, *key: str) -> DataFrame:
     """One row per token: the key columns, ``pos`` from 0, and ``term``."""
     # For a plain explode Spark adds a test for empty arrays, which would tokenise each row again.

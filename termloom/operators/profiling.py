@@ -11,6 +11,7 @@ from termloom.operators.cleaning import (
     StopList,
     remove_stopwords,
     stem_terms,
+    token_rows,
     tokenize_normalized,
     tokenize_whitespace,
 )
@@ -25,7 +26,7 @@ WHOLE_CORPUS = "/"
 # A word that one in this many documents holds is worth considering for the stop list.
 WIDESPREAD_ONE_IN = 5
 
-_STAGES = ("raw", "normalised", "stopped", "stemmed", "filtered")
+_STAGES = ["raw", "normalised", "stopped", "stemmed", "filtered"]
 _RULES = ("per_document", "whole_corpus")
 
 
@@ -85,23 +86,24 @@ def corpus_profile(docs: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_funnel(corpus: DataFrame, stop_list: StopList, min_count: int = MIN_COUNT) -> DataFrame:
+def cleaning_funnel(
+    corpus: DataFrame, stop_list: StopList, min_count: int = MIN_COUNT
+) -> DataFrame:
     """The tokens, terms and non-empty files left after each ``stage`` of cleaning, in one scan."""
     docs = tokenize_whitespace(corpus).withColumnRenamed("tokens", "raw")
     docs = tokenize_normalized(docs).withColumn("normalised", F.col("tokens"))
     docs = remove_stopwords(docs, stop_list).withColumn("stopped", F.col("tokens"))
     docs = stem_terms(docs).withColumnRenamed("tokens", "stemmed")
-
-    tallies = docs.select(*(tally(stage).alias(stage) for stage in _STAGES[:-1]))
-    tallies = tallies.withColumn("filtered", F.filter("stemmed", lambda c: c["n"] >= min_count))
-    stages = [F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("cells")) for stage in _STAGES]
-    counts = tallies.select(F.inline(F.array(*stages))).select(
-        "stage", F.posexplode("cells").alias("pos", "cell")
-    )
-    by_term = counts.groupBy("stage", "cell.term").agg(
-        F.expr("sum(cell.n) AS n_tokens"),
-        F.expr("1L AS n_terms"),
-        F.expr("count_if(pos = 0) AS n_files"),
+    frequent = F.filter(tally("stemmed"), lambda cell: cell["n"] >= min_count)
+    repeated = F.transform(frequent, lambda cell: F.array_repeat(cell.term, cell.n.cast("int")))
+    docs = docs.withColumn("filtered", F.flatten(repeated))
+
+    stages = docs.unpivot([], _STAGES, "stage", "tokens")
+    by_term = (
+        token_rows(stages, "stage")
+        .groupBy("stage", "term")
+        .agg(F.count("*").alias("n_tokens"), F.expr("count_if(pos = 0) AS n_files"))
+        .withColumn("n_terms", F.lit(1))
     )
     every_stage = local_table(corpus.sparkSession, zip(_STAGES), "stage string")
     return _add_up([by_term, every_stage], ["stage"], "n_tokens", "n_terms", "n_files")
@@ -113,11 +115,16 @@ def stop_list_review(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
     ``verdict`` is ``used`` or ``never_matches`` for a listed word and ``candidate`` for another.
     """
     listed = stop_words.select("term", F.lit(1).alias("entries"))
-    words = _add_up([term_statistics(row_term_counts(docs)), listed], ["term"], "entries", "total", "df")
-    verdict = "CASE WHEN entries = 0 THEN 'candidate' WHEN df > 0 THEN 'used' ELSE 'never_matches' END"
-    widespread = F.col("df") * WIDESPREAD_ONE_IN >= docs.count()
-    return words.where((F.col("entries") > 0) | widespread).selectExpr(
-        "term AS word", f"{verdict} AS verdict", "total", "df"
+    found = term_statistics(row_term_counts(docs))
+    words = _add_up([found, listed], ["term"], "entries", "total", "df")
+    is_listed = F.col("entries") > 0
+    is_widespread = F.col("df") * WIDESPREAD_ONE_IN >= docs.count()
+    verdict = F.when(~is_listed, "candidate").when(F.col("df") > 0, "used")
+    return words.where(is_listed | is_widespread).select(
+        F.col("term").alias("word"),
+        verdict.otherwise("never_matches").alias("verdict"),
+        "total",
+        "df",
     )
 
 

@@ -50,6 +50,11 @@ def class_term_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy(doc_class("doc").alias("label"), "term").agg(F.sum("n").alias("total"))
 
 
+def most_frequent_class_terms(counts: DataFrame, k: int = TOP_CLASS_TERMS) -> DataFrame:
+    """The ``k`` terms of highest ``total`` in each class. Pairs may repeat."""
+    return top_terms_per(class_term_totals(counts), ["label"], "total", k)
+
+
 def top_class_terms(scores: DataFrame, k: int = TOP_CLASS_TERMS) -> DataFrame:
     """The ``k`` terms of highest ``score`` in each class. Tied terms each take a rank."""
     return top_terms_per(scores, ["label"], "score", k, SCORE_DECIMALS)

@@ -58,16 +58,19 @@ def approx_frequent_terms(docs: DataFrame, share: float = FREQUENT_SHARE) -> Dat
     partial = tokens.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(term, {room}) AS sketch"), F.count("*").alias("n")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row without tokens; combining no sketches at all would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {room}) AS sketch"), F.sum("n").alias("n_tokens")
     )
-    estimates = merged.where("n_tokens > 0").selectExpr(
+    estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (term, est_total)", "n_tokens"
     )
     return estimates.where(F.col("est_total") >= 0.75 * share * F.col("n_tokens"))
 
 
-def approx_weight_quantiles(weights: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def approx_weight_quantiles(
+    weights: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Percentiles of ``weight`` in each class, each within 0.1% of its true rank."""
     shares = [percentile / 100 for percentile in percentiles]
     summary = weights.groupBy("label").agg(

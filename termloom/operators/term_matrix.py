@@ -5,14 +5,14 @@ collected. Multiplying documents by such a matrix is a join on the term.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.plans.bounded import join_groups
 from termloom.plans.lookup import Lookup
-from termloom.workspace.tables import local_table
 
 # A table row holds a block of up to this many columns. A cell then meets one row per block in
 # the join, instead of one per column, and blocks in which a term is absent take no room.
@@ -21,9 +21,7 @@ BLOCK_COLUMNS = 16
 
 def with_slots(rows: DataFrame, column: str, ids: Sequence) -> DataFrame:
     """Add ``slot``, the position of a column's value among ``ids``."""
-    id_type = rows.schema[column].dataType.simpleString()
-    slots = local_table(rows.sparkSession, enumerate(ids), f"slot int, {column} {id_type}")
-    return rows.join(slots, column)
+    return join_groups(rows, column, zip(ids, range(len(ids))), "slot int")
 
 
 @dataclass(frozen=True)
@@ -118,5 +116,5 @@ def _lanes(columns: int) -> int:
     return max(1, min(columns, BLOCK_COLUMNS))
 
 
-def _array(expressions) -> Column:
+def _array(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")

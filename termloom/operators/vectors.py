@@ -39,8 +39,8 @@ def vector_cells(vectors: DataFrame, *key: str) -> DataFrame:
 
 def labelled_vector_cells(vectors: DataFrame, *key: str) -> DataFrame:
     """``(*key, idx, term, weight)`` for every non-zero element of ``terms`` and ``weights``."""
-    cells = vectors.select(*key, F.posexplode(F.arrays_zip("terms", "weights")).alias("idx", "cell"))
-    named = cells.selectExpr(*key, "idx", "cell.terms AS term", "cell.weights AS weight")
+    cells = vectors.select(*key, F.posexplode(F.arrays_zip("terms", "weights")))
+    named = cells.selectExpr(*key, "pos AS idx", "col.terms AS term", "col.weights AS weight")
     return named.where("weight != 0")
 
 

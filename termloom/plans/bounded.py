@@ -1,6 +1,11 @@
-"""Fetching rows from the cluster only when there are provably few."""
+"""Fetching rows from the cluster, and sending them back, only when there are provably few."""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from termloom.workspace.tables import local_table
 
 # The most classes, clusters or centres that a model may have.
 MAX_GROUPS = 100_000
@@ -18,3 +23,14 @@ def collect_groups(rows: DataFrame, what: str) -> list[Row]:
     if found is None:
         raise ValueError(f"there are more than {MAX_GROUPS} {what}")
     return found
+
+
+def join_groups(rows: DataFrame, on: str, groups: Iterable[Sequence], columns: str) -> DataFrame:
+    """Join values that Python holds for each group, given as ``(id, *values)``.
+
+    ``columns`` names and types the values. Up to ``MAX_GROUPS`` groups are broadcast.
+    """
+    groups = list(groups)
+    id_type = rows.schema[on].dataType.simpleString()
+    table = local_table(rows.sparkSession, groups, f"{on} {id_type}, {columns}")
+    return rows.join(F.broadcast(table) if len(groups) <= MAX_GROUPS else table, on)

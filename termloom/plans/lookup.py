@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from termloom.workspace import files
 from termloom.workspace.scratch import materialize, scratch_folder
 from termloom.workspace.tables import save_table
 
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 2**20
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -19,6 +20,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def model_limit(spark: SparkSession) -> int:
+    """The most doubles in a model of which every task, not just every executor, holds a copy."""
+    return broadcast_limit(spark) // 64
+
+
 def hot_keys(load: DataFrame, on: str, rows: str) -> DataFrame:
     """The keys that would overfill a shuffle partition, with the ``_slices`` each one needs.
 
@@ -36,16 +42,16 @@ def hot_keys(load: DataFrame, on: str, rows: str) -> DataFrame:
 class Lookup:
     """A saved table, such as IDF by term, to be joined on the column ``on`` to many more rows.
 
-    Saving it first gives its true size. Within the broadcast limit the other side is not
-    shuffled at all. Beyond it both sides are, and hot keys are salted: adaptive execution alone
-    does not split a skewed join whose result feeds a grouping.
+    Its uncompressed size is measured first. Within the broadcast limit the other side is not
+    shuffled at all. Beyond it both sides are, and hot keys are salted, because adaptive execution
+    splits skewed joins only of certain shapes and sizes.
 
     ``rows`` names a column that tells how many rows each key will meet. Without one, the other
     side is counted when that is needed.
     """
 
     table: DataFrame
-    size: int
+    is_small: bool
     on: str
     rows: str | None = None
 
@@ -54,14 +60,15 @@ class Lookup:
         cls, table: DataFrame, on: str, rows: str | None = None, folder: str | None = None
     ) -> "Lookup":
         """Write the table to ``folder``, or to a scratch folder."""
-        spark = table.sparkSession
-        folder = folder or scratch_folder(spark, f"by-{on}")
-        return cls(save_table(table, folder), files.size(spark, folder), on, rows)
+        folder = folder or scratch_folder(table.sparkSession, f"by-{on}")
+        saved = save_table(table, folder)
+        return cls(saved, _is_small(saved, folder), on, rows)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, on: str, rows: str | None = None) -> "Lookup":
         """Open a table that was saved earlier."""
-        return cls(spark.read.parquet(folder), files.size(spark, folder), on, rows)
+        saved = spark.read.parquet(folder)
+        return cls(saved, _is_small(saved, folder), on, rows)
 
     def attach(
         self, facts: DataFrame, *columns: str, spread_by: Sequence[str], how: str = "inner"
@@ -71,7 +78,7 @@ class Lookup:
         ``spread_by`` names columns of ``facts`` that vary among the rows of one key.
         """
         table = self.table.select(self.on, *columns)
-        if self.size <= broadcast_limit(facts.sparkSession):
+        if self.is_small:
             return facts.join(F.broadcast(table), self.on, how)
 
         if self.rows is None:
@@ -85,3 +92,26 @@ class Lookup:
         salted = facts.join(hot, self.on, "left").withColumn("_salt", one_slice).drop("_slices")
         copied = table.join(hot, self.on, "left").withColumn("_salt", every_slice).drop("_slices")
         return salted.join(copied, [self.on, "_salt"], how).drop("_salt")
+
+
+def _is_small(table: DataFrame, folder: str) -> bool:
+    """Files can unpack to many times their size, so those that look small are read to be sure."""
+    limit = broadcast_limit(table.sparkSession)
+    if files.size(table.sparkSession, folder) > limit:
+        return False
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return (table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit
+
+
+def _bytes(value: Column, data_type: DataType) -> Column | int:
+    """About how much room a value takes in a Spark row."""
+    if isinstance(data_type, StringType):
+        return 16 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, StructType):
+        return 16 + sum(_bytes(value[field.name], field.dataType) for field in data_type)
+    if not isinstance(data_type, ArrayType):
+        return 8
+    if not isinstance(data_type.elementType, (StringType, StructType, ArrayType)):
+        return 24 + 8 * F.coalesce(F.array_size(value), F.lit(0))
+    sizes = F.transform(value, lambda element: _bytes(element, data_type.elementType))
+    return F.coalesce(F.aggregate(sizes, F.lit(24), lambda total, size: total + size), F.lit(8))

@@ -11,7 +11,9 @@ from termloom.workspace.scratch import materialize
 Order = Sequence[Column | str]
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark applies the limit before the shuffle as well, so each task sends at most ``k`` rows per
@@ -28,7 +30,7 @@ def top_overall(rows: DataFrame, score: str, name: str, k: int, rank: str) -> Da
     """
     best = rows.select(name, score).orderBy(F.desc(score), name).limit(k)
     entry = F.struct((-F.col(score)).alias("lowest_first"), name, score)
-    ranked = best.agg(F.sort_array(F.collect_list(entry)).alias("best")).select(F.posexplode("best"))
+    ranked = best.select(F.posexplode(F.sort_array(F.collect_list(entry))))
     return ranked.select((F.col("pos") + 1).alias(rank), f"col.{name}", f"col.{score}")
 
 

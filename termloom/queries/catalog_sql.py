@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from termloom.functions.stemming import STEP_2, STEP_3, STEP_4
+from termloom.functions.stemming import STEP_1A, STEP_2, STEP_3, STEP_4
 
 WHITE_SPACE = r" \t\n\x0B\f\r"
 
@@ -73,7 +73,7 @@ def _suffix_step(rules: Mapping[str, str], condition: str) -> str:
 
 _ENDS_CVC = "'[^aeiouy][aeiouy][^aeiouywxY]$'"
 _ABOVE_0 = f"{_measure('{stem}')} > 0"
-_ABOVE_1 = f"{_measure('{stem}')} > 1 AND ('{{suffix}}' != 'ion' OR right({{stem}}, 1) IN ('s', 't'))"
+_ABOVE_1 = _measure("{stem}") + " > 1 AND ('{suffix}' != 'ion' OR right({stem}, 1) IN ('s', 't'))"
 
 FILES = f"""files AS (
     SELECT *, {label('file_path')} AS label,
@@ -99,7 +99,7 @@ marked AS MATERIALIZED (
     FROM (SELECT DISTINCT term FROM plain_tokens)
 ),
 step_1a AS MATERIALIZED (
-    SELECT term, {_suffix_step({'sses': 'ss', 'ies': 'i', 'ss': 'ss', 's': ''}, 'true')} AS w
+    SELECT term, {_suffix_step(STEP_1A, 'true')} AS w
     FROM marked
 ),
 step_1b AS MATERIALIZED (
@@ -179,7 +179,9 @@ _TRIMMED = f"regexp_replace(field, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g
 POINTS = f"""point_checks AS MATERIALIZED (
     SELECT line_id, raw_line, {number('fields[2]')} AS x, {number('fields[3]')} AS y,
         coalesce(len(fields), 0) < 3 AS bad_shape, x IS NULL OR y IS NULL AS bad_number
-    FROM (SELECT *, [{_TRIMMED} FOR field IN string_split(raw_line, ',')] AS fields FROM point_lines)
+    FROM (
+        SELECT *, [{_TRIMMED} FOR field IN string_split(raw_line, ',')] AS fields FROM point_lines
+    )
 ),
 points AS MATERIALIZED (SELECT line_id, x, y FROM point_checks WHERE NOT bad_number)"""
 

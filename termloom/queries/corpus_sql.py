@@ -84,7 +84,9 @@ SELECT scope AS label, count(*) AS n_files, count_if(length = 0)::BIGINT AS n_em
 FROM lengths LEFT JOIN vocabularies USING (scope) GROUP BY scope, terms, pairs, singletons
 """
 
-_SIZES = "count(*) AS n_tokens, count(DISTINCT term) AS n_terms, count(DISTINCT file_path) AS n_files"
+_SIZES = (
+    "count(*) AS n_tokens, count(DISTINCT term) AS n_terms, count(DISTINCT file_path) AS n_files"
+)
 
 CLEANING_FUNNEL = f"""
 WITH {CLEAN_TOKENS}, {RAW_TOKENS},

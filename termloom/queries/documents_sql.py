@@ -40,7 +40,9 @@ def cosine_passes(passes: int, order: str = "DESC") -> str:
         for i in range(1, passes + 1)
     ]
     return f"""
-    squares AS MATERIALIZED (SELECT id, scope, sum(weight * weight) AS square FROM cells GROUP BY ALL),
+    squares AS MATERIALIZED (
+        SELECT id, scope, sum(weight * weight) AS square FROM cells GROUP BY ALL
+    ),
     {', '.join(steps)},
     all_joined AS ({' UNION ALL '.join(f'FROM joined_{i + 1}' for i in range(passes))}),
     all_centroids AS ({' UNION ALL '.join(f'FROM centroids_{i + 1}' for i in range(passes))})"""
@@ -61,7 +63,9 @@ centroids_0 AS (
 _FIVE_PASSES = f"{_FROM_FILE}, {cosine_passes(5)}"
 _ASSIGNED = "SELECT line_id, doc, cluster_id, similarity, distance FROM vectors"
 
-ASSIGN_DOCUMENTS = f"WITH {_FROM_FILE}, {cosine_passes(1)} {_ASSIGNED} LEFT JOIN joined_1 USING (id)"
+ASSIGN_DOCUMENTS = f"""
+WITH {_FROM_FILE}, {cosine_passes(1)} {_ASSIGNED} LEFT JOIN joined_1 USING (id)
+"""
 
 ASSIGN_LEAST_SIMILAR = f"""
 WITH {_FROM_FILE}, {cosine_passes(1, 'ASC')} {_ASSIGNED} LEFT JOIN joined_1 USING (id)
@@ -78,7 +82,8 @@ KMEANS_DOCUMENTS_UNTIL_STABLE = f"""
 WITH {_FROM_FILE}, {cosine_passes(20)},
 stable AS (
     SELECT iteration FROM all_joined GROUP BY iteration
-    QUALIFY iteration = 20 OR abs(sum(distance) - lag(sum(distance)) OVER (ORDER BY iteration)) < 0.5
+    QUALIFY iteration = 20
+        OR abs(sum(distance) - lag(sum(distance)) OVER (ORDER BY iteration)) < 0.5
 )
 SELECT line_id, doc, cluster_id, iteration AS passes FROM vectors JOIN all_joined USING (id)
 WHERE iteration = (SELECT min(iteration) FROM stable)

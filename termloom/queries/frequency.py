@@ -88,10 +88,14 @@ def class_top_averages(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.class_top_averages(spark, catalog.path(tables, "triple_lines"), *outputs)
 
 
+def top_class_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """The five terms of highest mean value in each class of the count files, ties not merged."""
+    return ranking.top_class_terms(ranking.class_term_average(parsed_triples(spark, tables)))
+
+
 def class_most_frequent_terms(spark: SparkSession, tables: str) -> DataFrame:
     """The five most frequent terms of each class in the archive."""
-    totals = ranking.class_term_totals(catalog.archive(spark, tables))
-    return ranking.top_terms_per(totals, ["label"], "total", ranking.TOP_CLASS_TERMS)
+    return ranking.most_frequent_class_terms(catalog.archive(spark, tables))
 
 
 def class_term_averages(spark: SparkSession, tables: str) -> DataFrame:

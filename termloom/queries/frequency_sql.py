@@ -73,11 +73,19 @@ SELECT {rank('sum(n) DESC, term')}, term, sum(n)::BIGINT AS total
 FROM pairs GROUP BY term QUALIFY term_rank <= 10
 """
 
-CLASS_TOP_AVERAGES = f"""
-WITH {TRIPLES},
+_MEANS = f"""{TRIPLES},
 means AS (
     SELECT split_part(doc, '.', 1) AS label, term, avg(value) AS score FROM triples GROUP BY ALL
-),
+)"""
+
+TOP_CLASS_TERMS = f"""
+WITH {_MEANS}
+SELECT label, {rank('round(score, 9) DESC, term', 'label')}, term, score
+FROM means QUALIFY term_rank <= 5
+"""
+
+CLASS_TOP_AVERAGES = f"""
+WITH {_MEANS},
 survivors AS (FROM means QUALIFY term = max(term) OVER (PARTITION BY label, round(score, 9)))
 SELECT label, {rank('score DESC', 'label')}, term, score FROM survivors QUALIFY term_rank <= 5
 """
@@ -105,7 +113,8 @@ cells AS (
 ),
 scored AS (
     SELECT label, term, a::BIGINT AS docs,
-        (a + b + c + d) * (a * d - b * c) ** 2 / ((a + b) * (c + d) * (a + c) * (b + d)) AS chi_square,
+        (a + b + c + d) * (a * d - b * c) ** 2
+            / ((a + b) * (c + d) * (a + c) * (b + d)) AS chi_square,
         printf('%.8e', chi_square)::DOUBLE AS compared
     FROM cells WHERE a * d > b * c
 )

@@ -6,7 +6,9 @@ CLASSIFY_NAIVE_BAYES = f"""
 WITH {FILES}, {PLAIN_TOKENS}, {ARRIVALS},
 {tokens('arrived', 'arrivals', 'change_id', words(normalize('body')))},
 learned AS MATERIALIZED (SELECT label, term, count(*) AS n FROM plain_tokens GROUP BY ALL),
-priors AS (SELECT label, ln(count(*) / (SELECT count(*) FROM files)) AS prior FROM files GROUP BY label),
+priors AS (
+    SELECT label, ln(count(*) / (SELECT count(*) FROM files)) AS prior FROM files GROUP BY label
+),
 classes AS (
     SELECT label, prior, coalesce(sum(n), 0) + (SELECT count(DISTINCT term) FROM learned) AS room
     FROM priors LEFT JOIN learned USING (label) GROUP BY label, prior

@@ -97,7 +97,8 @@ CLASS_CENTROIDS = f"WITH {CLASS_CELLS} FROM class_cells"
 CLASS_SIMILARITY = f"""
 WITH {CLASS_CELLS},
 products AS (
-    SELECT a.label AS label_a, b.label AS label_b, sum(a.weight * b.weight) AS dot, count(*) AS terms
+    SELECT a.label AS label_a, b.label AS label_b,
+        sum(a.weight * b.weight) AS dot, count(*) AS terms
     FROM class_cells a JOIN class_cells b USING (term) GROUP BY ALL
 )
 SELECT a.label AS label_a, b.label AS label_b,

@@ -20,10 +20,11 @@ class Layout:
 
     template: str
     order: tuple[str, ...] = ()
-    fits: str | None = None
+    fits: str = "true"
     short: bool = False
 
     def line(self) -> Column:
+        """The line of a row."""
         pieces = []
         for text, expression, _, _ in Formatter().parse(self.template):
             if text:
@@ -65,6 +66,7 @@ TOTALS = Layout("{term}\t{total}", ("term",), _single_fields("term"))
 TOP_TERMS = Layout("{term} {total}", ("term_rank",), short=True)
 CLASS_MEANS = Layout("{term} {label}\t{score}", ("term", "label"), _single_fields("term", "label"))
 CLASS_TOP_TERMS = Layout("{label}\t{term} {score}", ("label", "score", "term"))
+CLASS_TOP_TOTALS = Layout("{label}\t{term} {total}", ("label", "term_rank"))
 
 POINTS = Layout("{line_id},{x},{y}")
 DENSE_VECTORS = Layout("{doc} " + _DENSE, fits=_single_fields("doc"))

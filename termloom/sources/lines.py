@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from termloom.functions.text import words
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import with_running_totals
+from termloom.workspace import files
 from termloom.workspace.scratch import materialize
 from termloom.workspace.tables import is_table, read_table, spread
 
 LINES_SCHEMA = "line_id bigint, raw_line string"
+# A single file up to this size is read as one record, in which its lines are numbered at no cost.
+SHORT_FILE_BYTES = 2**20
 
 
 def read_lines(spark: SparkSession, source: str, numbered: bool = True) -> DataFrame:
@@ -25,7 +28,11 @@ def read_lines(spark: SparkSession, source: str, numbered: bool = True) -> DataF
     if is_table(source):
         return spread(read_table(spark, source, LINES_SCHEMA), source, "line_id")
     text = spark.read.text(source, recursiveFileLookup=True)
-    return _number_lines(text) if numbered else unnumbered(text)
+    if not numbered:
+        return unnumbered(text)
+    if files.size(spark, source) <= SHORT_FILE_BYTES and len(text.inputFiles()) == 1:
+        return _split_into_lines(spark.read.text(source, wholetext=True, recursiveFileLookup=True))
+    return _number_lines(text)
 
 
 def unnumbered(text: DataFrame) -> DataFrame:
@@ -49,6 +56,13 @@ def read_vocabulary(spark: SparkSession, source: str) -> list[str]:
     return first[0] if first else []
 
 
+def _split_into_lines(whole: DataFrame) -> DataFrame:
+    """Cut a file as Spark's text source does, without a byte order mark or a last empty line."""
+    trimmed = F.regexp_replace("value", r"\A\uFEFF|(?:\r\n|\r|\n)\z", "")
+    lines = whole.select(F.posexplode(F.split(trimmed, r"\r\n|\r|\n")))
+    return lines.selectExpr("pos + 1L AS line_id", "col AS raw_line")
+
+
 def _number_lines(text: DataFrame) -> DataFrame:
     """Number the lines within each file split, then add the lines of all earlier splits."""
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")

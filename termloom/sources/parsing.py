@@ -140,7 +140,8 @@ def _judge(split: DataFrame, shape: str, number: str, typed: list[str]) -> DataF
 
 
 def _with_fields(lines: DataFrame, fields: Column | None = None) -> DataFrame:
-    return lines.withColumn("fields", computed_once(words("raw_line") if fields is None else fields))
+    split = words("raw_line") if fields is None else fields
+    return lines.withColumn("fields", computed_once(split))
 
 
 def _after_first_field() -> Column:

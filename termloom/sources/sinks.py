@@ -11,6 +11,7 @@ from termloom.sources import layouts
 from termloom.sources.layouts import Layout
 from termloom.sources.parsing import accepted, malformed
 from termloom.workspace import files
+from termloom.workspace.scratch import materialize
 from termloom.workspace.tables import save_table
 
 Result = TypeVar("Result")
@@ -31,19 +32,14 @@ def write_lines(rows: DataFrame, layout: Layout, folder: str, divide_by: str | N
 
 def write_checked_lines(rows: DataFrame, layout: Layout, folder: str) -> None:
     """Write ``lines`` for the rows that would read back, and the others to a ``rejects`` table."""
-    fits = F.coalesce(F.expr(layout.fits), F.lit(False))
-    run_together(
-        rows.sparkSession,
-        lambda: write_lines(rows.where(fits), layout, files.join(folder, "lines")),
-        lambda: save_table(rows.where(~fits), files.join(folder, "rejects")),
-    )
+    _write_marked(_mark(rows, layout), layout, folder)
 
 
 def write_term_table(rows: DataFrame, layout: Layout, folder: str) -> DataFrame:
     """Save all rows as ``table``, write their ``lines`` and ``rejects``, and return the table."""
-    table = save_table(rows, files.join(folder, "table"))
-    write_checked_lines(table, layout, folder)
-    return table
+    table = save_table(_mark(rows, layout), files.join(folder, "table"))
+    _write_marked(table, layout, folder)
+    return table.drop("has_line")
 
 
 def write_report(rows: DataFrame, layout: Layout, folder: str) -> DataFrame:
@@ -59,7 +55,10 @@ def write_quarantine(parsed: DataFrame, folder: str) -> DataFrame:
 
 
 def with_quarantine(parsed: DataFrame, folder: str, work: Callable[[DataFrame], Result]) -> Result:
-    """Run ``work`` on the accepted lines while a second scan quarantines the others."""
+    """Run ``work`` on the accepted lines while a second scan quarantines the others.
+
+    For short lines that are read once, parsing twice costs less than saving them.
+    """
     result, _ = run_together(
         parsed.sparkSession,
         lambda: work(accepted(parsed)),
@@ -68,6 +67,18 @@ def with_quarantine(parsed: DataFrame, folder: str, work: Callable[[DataFrame],
     return result
 
 
+def screen(parsed: DataFrame, folder: str | None) -> DataFrame:
+    """Parse only once, into a scratch table, and return its accepted lines.
+
+    If a folder is given, the other lines go to its quarantine.
+    """
+    kept_if_malformed = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
+    saved = materialize(parsed.withColumn("raw_line", kept_if_malformed), "parsed")
+    if folder is not None:
+        write_quarantine(saved, folder)
+    return accepted(saved)
+
+
 def write_assignments(assigned: DataFrame, folder: str, bare: bool = False) -> None:
     """Write the cluster of every ``doc`` that has one."""
     layout = layouts.BARE_MEMBERSHIPS if bare else layouts.MEMBERSHIPS
@@ -87,3 +98,16 @@ def labelled_cells(terms: Column | str, weights: Column | str) -> Column:
     """The ``cells`` of a labelled line: ``term:value`` for each term."""
     cells = F.zip_with(terms, weights, lambda term, weight: F.concat_ws(":", term, weight))
     return cells.alias("cells")
+
+
+def _mark(rows: DataFrame, layout: Layout) -> DataFrame:
+    return rows.withColumn("has_line", F.expr(f"({layout.fits}) IS TRUE"))
+
+
+def _write_marked(rows: DataFrame, layout: Layout, folder: str) -> None:
+    rejects = rows.where("NOT has_line").drop("has_line")
+    run_together(
+        rows.sparkSession,
+        lambda: write_lines(rows.where("has_line"), layout, files.join(folder, "lines")),
+        lambda: save_table(rejects, files.join(folder, "rejects")),
+    )

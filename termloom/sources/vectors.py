@@ -19,9 +19,8 @@ from termloom.sources.parsing import (
     parse_points,
     reject_zero_vectors,
 )
-from termloom.sources.sinks import labelled_cells, write_lines, write_quarantine
+from termloom.sources.sinks import labelled_cells, screen, write_lines
 from termloom.workspace import files
-from termloom.workspace.scratch import materialize
 
 # A labelled centroid with more terms than this goes on in further lines that repeat its id.
 CELLS_PER_LINE = 1_000_000
@@ -29,7 +28,7 @@ CELLS_PER_LINE = 1_000_000
 
 def read_points(spark: SparkSession, source: str, quarantine_in: str | None = None) -> DataFrame:
     """``(line_id, x, y)`` for the well-formed ``id,x,y`` lines."""
-    return _screen(parse_points(read_lines(spark, source)), quarantine_in)
+    return screen(parse_points(read_lines(spark, source)), quarantine_in)
 
 
 def read_centres(spark: SparkSession, source: str) -> list[Centre]:
@@ -50,7 +49,7 @@ def read_dense_vectors(
 ) -> DataFrame:
     """``(line_id, doc, weights)`` for the well-formed, non-zero ``doc v0 v1 ...`` lines."""
     parsed = parse_dense_vectors(read_lines(spark, source), width)
-    return _screen(reject_zero_vectors(parsed), quarantine_in)
+    return screen(reject_zero_vectors(parsed), quarantine_in)
 
 
 def read_labelled_vectors(
@@ -58,7 +57,7 @@ def read_labelled_vectors(
 ) -> DataFrame:
     """``(line_id, doc, terms, weights)`` for the well-formed, non-zero ``doc term:v ...`` lines."""
     parsed = parse_labelled_vectors(read_lines(spark, source))
-    return _screen(reject_zero_vectors(parsed), quarantine_in)
+    return screen(reject_zero_vectors(parsed), quarantine_in)
 
 
 def read_centroids(spark: SparkSession, source: str, width: int) -> DataFrame:
@@ -86,15 +85,3 @@ def write_labelled_centroids(cells: DataFrame, folder: str, width: int) -> None:
     lines = cells.groupBy("cluster_id", line).agg(in_order.alias("pairs"))
     lines = lines.select("cluster_id", labelled_cells("pairs.term", "pairs.weight"))
     write_lines(lines, layouts.LABELLED_CENTROIDS, folder)
-
-
-def _screen(parsed: DataFrame, quarantine_in: str | None) -> DataFrame:
-    """Parse once for a job of many passes: the accepted rows, from a scratch table.
-
-    If a folder is given, the other lines go to its quarantine.
-    """
-    kept_if_rejected = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
-    saved = materialize(parsed.withColumn("raw_line", kept_if_rejected), "parsed")
-    if quarantine_in is not None:
-        write_quarantine(saved, quarantine_in)
-    return accepted(saved)

@@ -14,6 +14,7 @@ from termloom.sources.corpus import CHANGES_SCHEMA
 from termloom.sources.lines import LINES_SCHEMA, unnumbered
 from termloom.sources.parsing import malformed
 from termloom.workspace import files
+from termloom.workspace.scratch import passing_scratch
 from termloom.workspace.store import Table, TableStore
 from termloom.workspace.tables import is_table, local_table, read_table, save_table
 
@@ -55,9 +56,9 @@ def committing(stream: DataFrame, work: str, action: BatchAction) -> DataStreamW
     action starts again from the same tables, and must replace whatever else it writes.
     """
     spark = stream.sparkSession
+    store = open_store(spark, work)
 
     def process(batch: DataFrame, number: int) -> None:
-        store = open_store(spark, work)
         committed = store.notes.get("batch", -1)
         if number < committed:
             raise RuntimeError(f"the checkpoint in {work} is behind the tables there")
@@ -65,7 +66,8 @@ def committing(stream: DataFrame, work: str, action: BatchAction) -> DataStreamW
             # A stateful stream saves its state only as the batch is read.
             batch.write.format("noop").mode("append").save()
         else:
-            action(batch, number, store)
+            with passing_scratch(spark):
+                action(batch, number, store)
             store.commit(batch=number)
 
     checkpoint = files.join(work, "checkpoints", "main")

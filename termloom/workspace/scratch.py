@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +14,26 @@ from termloom.workspace import files
 _SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"termloom-{uuid.uuid4().hex}"
 _first_use = threading.Lock()
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder that all executors can reach. It lasts until the application ends."""
-    run_folder = files.join(_shared_root(spark), _RUN_FOLDER)
-    system, location = files.locate(spark, run_folder)
-    if not system.exists(location):
-        system.mkdirs(location)
-        system.deleteOnExit(location)
-    return files.join(run_folder, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    parent = _passing_folder.get() or _run_folder(spark)
+    return files.join(parent, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch folders made within a block last only to its end, as in a stream's batch."""
+    folder = scratch_folder(spark, "passing")
+    token = _passing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _passing_folder.reset(token)
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -33,6 +46,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _run_folder(spark: SparkSession) -> str:
+    folder = files.join(_shared_root(spark), _RUN_FOLDER)
+    system, location = files.locate(spark, folder)
+    if not system.exists(location):
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     if root := spark.conf.get(_SETTING, None):
         return root

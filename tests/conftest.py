@@ -3,13 +3,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from termloom.plans.lookup import BROADCAST_SETTING
 from termloom.queries import all_queries
 from termloom.session import build_session
 from termloom.streaming.runner import BATCH_SETTING
 from tests import odd_tables
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import NO_BROADCASTS, new_session
 
 
 @pytest.fixture(scope="session")
@@ -27,13 +25,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def no_broadcast_spark(spark):
-    """A session in which nothing is small enough to broadcast, as with very large data."""
-    session = spark.newSession()
-    session.conf.set(BROADCAST_SETTING, "0")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
-    return session
+    """A session in which nothing is small enough to broadcast, and the day is not UTC's."""
+    return new_session(spark, {**NO_BROADCASTS, "spark.sql.session.timeZone": "Pacific/Auckland"})
 
 
 @pytest.fixture(scope="session")
@@ -45,8 +38,7 @@ def sample_tables():
 def setups(spark, no_broadcast_spark, sample_tables, tmp_path_factory):
     """The sessions and folders of tables on which the queries are tested, by name."""
     odd = odd_tables.write(tmp_path_factory.mktemp("odd"))
-    file_by_file = spark.newSession()
-    file_by_file.conf.set(BATCH_SETTING, "1")
+    file_by_file = new_session(spark, {BATCH_SETTING: "1"})
     return {
         "sample": (spark, sample_tables),
         "larger": (spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")),

@@ -10,6 +10,22 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from termloom.plans.lookup import BROADCAST_SETTING
+
+# With these settings small tables are treated as very large ones are.
+NO_BROADCASTS = {
+    BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def new_session(spark, settings):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
 
 def cases(names, *setups):
     """Run a test for every query in ``names`` on every setup; see the ``result`` fixture."""
@@ -40,7 +56,7 @@ def assert_rows(actual, expected, tolerance=1e-7):
     actual, expected = rows(actual), _in_order(map(tuple, expected))
     different = [pair for pair in zip(actual, expected) if not _same(*pair, tolerance)]
     assert not different, f"{len(different)} rows differ, first {different[:3]}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def write_files(root, texts):

@@ -171,5 +171,5 @@ def write(folder, pieces=1):
     }
     for name, (schema, rows) in contents.items():
         for piece in range(pieces):
-            write_table(folder / f"{name}.parquet" / f"{piece}.parquet", schema, rows[piece::pieces])
+            write_table(folder / f"{name}.parquet/{piece}.parquet", schema, rows[piece::pieces])
     return str(folder)

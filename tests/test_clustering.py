@@ -11,11 +11,11 @@ from termloom.clustering.point_seeding import learn_centres
 from termloom.clustering.points import Centre, assign_points
 from termloom.clustering.seeding import draw_documents
 from termloom.clustering.sparse import SparseSpace
-from termloom.plans.lookup import BROADCAST_SETTING
+from termloom.plans.lookup import BROADCAST_SETTING, model_limit
 from termloom.workspace.tables import local_table
 from tests import brute_force
 from tests.brute_force import cosine_kmeans, unit
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, new_session
 
 
 def vectors_of(spark, matrix, docs=None):
@@ -101,8 +101,8 @@ def test_the_neighbour_search_goes_on_until_it_is_good_enough(spark, monkeypatch
 
 
 def test_axes_of_a_wide_matrix_are_found_without_its_gram_matrix(spark):
-    session = spark.newSession()
-    session.conf.set(BROADCAST_SETTING, str(8 * 60 * 20))
+    session = new_session(spark, {BROADCAST_SETTING: "76800"})
+    assert model_limit(session) == 60 * 20
     matrix = topical_matrix(80, topics=2, width=60)
     found = axes.latent_axes(vectors_of(session, matrix), 60, k=2)
     assert found.singular_values == pytest.approx(np.linalg.svd(matrix).S[:2])

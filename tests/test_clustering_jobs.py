@@ -81,7 +81,8 @@ def test_a_stopped_document_run_continues_and_reports_each_pass_once(spark, tmp_
     losses = [line[:21] for line in lines_in(work / "loss")]
     assert losses == ["Iteration 1: 14.13178", "Iteration 2: 11.31245"]
     assert_rows(
-        spark.read.parquet(f"{work}/quarantine"), [(6, VECTORS[5], "zero"), (7, VECTORS[6], "shape")]
+        spark.read.parquet(f"{work}/quarantine"),
+        [(6, VECTORS[5], "zero"), (7, VECTORS[6], "shape")],
     )
 
 

@@ -15,7 +15,7 @@ def assert_maps(spark, function, expected, value_type="string"):
     """Require ``function`` to turn each first element of the pairs into the second."""
     pairs = list(expected.items() if isinstance(expected, dict) else expected)
     values = local_table(spark, [(value,) for value, _ in pairs], f"value {value_type}")
-    assert [tuple(row) for row in values.select("value", function(F.col("value"))).collect()] == pairs
+    assert values.select("value", function(F.col("value"))).collect() == pairs
 
 
 def test_normalize_deletes_only_ascii_punctuation(spark):

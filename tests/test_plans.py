@@ -12,7 +12,7 @@ from termloom.plans.ordering import with_running_totals
 from termloom.queries import catalog
 from termloom.queries import corpus as corpus_queries
 from termloom.workspace.tables import local_table
-from tests.helpers import assert_rows, plan_of, rows
+from tests.helpers import NO_BROADCASTS, assert_rows, new_session, plan_of, rows
 
 
 def skewed_facts(session):
@@ -32,15 +32,11 @@ def test_salting_changes_no_row(spark, no_broadcast_spark, how):
     )
     assert "Exchange hashpartitioning" not in plan_of(broadcast)
     assert "_salt" in plan_of(salted)
-    assert salted.toArrow().sort_by("id").to_pydict() == broadcast.toArrow().sort_by("id").to_pydict()
+    assert rows(salted) == rows(broadcast)
 
 
-def test_salting_shares_a_hot_key_among_tasks(no_broadcast_spark):
-    session = no_broadcast_spark.newSession()
-    for name, value in no_broadcast_spark.conf.getAll.items():
-        if session.conf.isModifiable(name) or name.startswith("spark.termloom"):
-            session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", "24")
+def test_salting_shares_a_hot_key_among_tasks(spark):
+    session = new_session(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "24"})
     joined = lookup_of(session).attach(skewed_facts(session), "value", spread_by=["id"])
     loads = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < sum(loads) / 8
@@ -92,7 +88,8 @@ def test_a_long_stop_list_is_joined_with_the_same_result(spark, sample_tables, m
 def test_a_term_matrix_of_several_blocks_multiplies_like_a_dense_one(spark):
     columns = 2 * BLOCK_COLUMNS + 3
     entries = [("all", slot, slot + 1.0) for slot in range(columns)] + [("last", columns - 1, 5.0)]
-    matrix = TermMatrix.save(local_table(spark, entries, "term string, slot int, weight double"), columns)
+    table = local_table(spark, entries, "term string, slot int, weight double")
+    matrix = TermMatrix.save(table, columns)
     cells = [(1, "all", 2.0), (1, "last", 1.0), (2, "last", 3.0), (3, "unknown", 4.0)]
     cells = local_table(spark, cells, "id int, term string, weight double")
 

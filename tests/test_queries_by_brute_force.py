@@ -32,7 +32,8 @@ def test_corpus_clusters_follow_from_the_drawn_files(result, tables):
     weights = catalog_sql.relative_weights("clean_tokens", "file_path", "texts")
     cells = frame(
         tables,
-        f"WITH {catalog_sql.CLEAN_TOKENS}, {weights} FROM texts LEFT JOIN weights USING (file_path)",
+        f"""WITH {catalog_sql.CLEAN_TOKENS}, {weights}
+        FROM texts LEFT JOIN weights USING (file_path)""",
     )
     vectors = cells.pivot(index="file_path", columns="term", values="weight").fillna(0)
     norms = dict(zip(vectors.index, np.linalg.norm(vectors, axis=1)))
@@ -130,7 +131,7 @@ def test_related_documents_are_nearly_the_most_similar(result, tables):
     ids, docs, matrix = dense_lines(tables)
     cosines = np.where(np.equal.outer(docs, docs), 0, unit(matrix) @ unit(matrix).T)
     found = result.to_pandas().sort_values(["line_id", "related_rank"])
-    exact = cosines[np.searchsorted(ids, found.line_id), np.searchsorted(ids, found.related_line_id)]
+    exact = cosines[tuple(np.searchsorted(ids, [found.line_id, found.related_line_id]))]
     assert found.similarity.values == pytest.approx(exact)
     assert exact.min() > 0
     assert exact.sum() >= 0.9 * np.sort(cosines.clip(0), axis=1)[:, -5:].sum()

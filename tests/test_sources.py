@@ -55,6 +55,13 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     assert_rows(read_lines(session, root), enumerate(lines, 1))
 
 
+@pytest.mark.parametrize("text", ["\ufeffa\r\n\rb\n\n", "a", "\n", ""])
+def test_a_short_file_is_cut_into_the_same_lines_as_a_long_one(spark, tmp_path, text):
+    path = write_file(tmp_path / "short.txt", text)
+    lines = [line for (line,) in spark.read.text(path).collect()]
+    assert_rows(read_lines(spark, path), enumerate(lines, 1))
+
+
 def test_stop_words_are_taken_as_written(spark, tmp_path):
     path = write_file(tmp_path / "stop.txt", "The\r\n of \ndon't\n")
     assert_rows(read_stopwords(spark, path), [("The",), (" of ",), ("don't",)])
@@ -80,7 +87,8 @@ def test_dense_vectors_are_named_by_the_first_vocabulary_line(spark, tmp_path):
 
 
 def test_validation_accounts_for_every_line_or_strictly_writes_nothing(spark, tmp_path):
-    points, out = write_file(tmp_path / "points.csv", "id,x,y\np, 1 ,2\n\n1;2;3\n"), tmp_path / "out"
+    points = write_file(tmp_path / "points.csv", "id,x,y\np, 1 ,2\n\n1;2;3\n")
+    out = tmp_path / "out"
     with pytest.raises(ValueError, match="malformed"):
         validate_line_inputs(spark, str(out), points=points, strict=True)
     assert not out.exists()

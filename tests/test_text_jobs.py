@@ -38,7 +38,7 @@ def stop_words(tmp_path):
 
 
 def test_cleaning_class_folders(spark, tmp_path, stop_words):
-    raw = {"Pets/1.txt": "The cats don't chase the cats.", "Pets/2.md": "skipped", "b/1.txt": "The!"}
+    raw = {"Pets/1.txt": "The cats don't chase the cats.", "Pets/2.md": "no", "b/1.txt": "The!"}
     root, out = write_files(tmp_path / "raw", raw), tmp_path / "out"
     cleaned = corpus.clean_corpus(spark, [f"{root}/Pets", f"{root}/b"], stop_words, str(out))
     assert_rows(cleaned.drop("file_path"), [("pets", "cat dont chase cat"), ("b", "")])
@@ -71,6 +71,8 @@ def test_each_frequency_job_reads_the_lines_of_the_one_before(spark, tmp_path, t
     frequency.term_totals(spark, f"{tmp_path}/counts/lines", f"{tmp_path}/totals")
     frequency.top_terms(spark, f"{tmp_path}/totals/lines", f"{tmp_path}/top", k=4)
     assert lines_in(tmp_path / "top/lines") == ["goal 5", "news 4", "market 3", "profit 3"]
+    frequency.class_top_terms(spark, f"{tmp_path}/counts/lines", f"{tmp_path}/classes", k=1)
+    assert lines_in(tmp_path / "classes/lines") == ["business\tmarket 3", "sport\tgoal 5"]
 
 
 def test_top_terms_stay_text(spark, tmp_path):
@@ -81,7 +83,7 @@ def test_top_terms_stay_text(spark, tmp_path):
 
 def test_class_averages_merge_ties_and_are_written_ascending(spark, tmp_path):
     scores = zip("abcdefg", (9, 9, 8, 7, 6, 5, 4))
-    triples = "".join(f"{term} x.1 {score - 1}\n{term} x.2\t{score + 1}\n" for term, score in scores)
+    triples = "".join(f"{term} x.1 {mean - 1}\n{term} x.2\t{mean + 1}\n" for term, mean in scores)
     write_file(tmp_path / "triples/deep/part", triples)
     frequency.class_top_averages(spark, *(f"{tmp_path}/{n}" for n in ("triples", "means", "top")))
     assert lines_in(tmp_path / "means/lines")[:2] == ["a x\t9.0", "b x\t9.0"]
@@ -122,7 +124,7 @@ def test_the_second_log_stage_can_start_from_the_written_lines(spark, tmp_path):
     assert rows(again) == rows(weights)
 
 
-def test_a_stopped_chain_continues_after_its_last_finished_stage(spark, tmp_path, texts, stop_words):
+def test_a_stopped_chain_repeats_no_finished_stage(spark, tmp_path, texts, stop_words):
     work = str(tmp_path / "work")
     with failing(counting, "term_totals"):
         frequency.corpus_top_stems(spark, texts, stop_words, work)

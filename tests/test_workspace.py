@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from termloom.plans.concurrency import run_together
 from termloom.workspace import files, scratch
 from termloom.workspace import store as store_module
 from termloom.workspace.progress import Progress
@@ -26,6 +27,18 @@ def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared)
 
 
+def test_passing_scratch_takes_only_its_own_folders_with_it(spark):
+    def write_note():
+        path = files.join(scratch.scratch_folder(spark, "test"), "note.txt")
+        files.write_text(spark, path, "")
+        return path
+
+    lasting = write_note()
+    with scratch.passing_scratch(spark):
+        passing = [write_note(), *run_together(spark, write_note)]
+    assert [files.exists(spark, path) for path in (lasting, *passing)] == [True, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
