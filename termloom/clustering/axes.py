@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.clustering.blocks import as_column, as_matrix, sum_over_blocks
 from termloom.clustering.seeding import SEED
-from termloom.plans.lookup import model_limit
+from termloom.plans.sizing import model_limit
 from termloom.workspace.tables import local_table
 
 AXES = 10

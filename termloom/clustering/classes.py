@@ -4,14 +4,15 @@ The input has one row per file, with ``file_path``, ``label`` and ``tokens``. A
 the mean of its files' vectors, in which absent terms and empty files count as zeros.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.clustering import kmeans
 from termloom.clustering.sparse import SparseCentroids, SparseSpace, difference_length
 from termloom.functions.expressions import computed_once
 from termloom.operators.counting import class_sizes, row_term_counts
-from termloom.operators.weighting import inverse_frequency, row_weights, tf_relative
+from termloom.operators.weighting import inverse_frequency, row_weights, tf_relative, tfidf
+from termloom.plans.concurrency import run_together
 from termloom.plans.lookup import Lookup
 from termloom.workspace.scratch import materialize
 from termloom.workspace.tables import local_table
@@ -25,18 +26,19 @@ def class_centroids(docs: DataFrame) -> DataFrame:
     IDF is the same for all documents, so it is applied after summing. The only large shuffle is
     thereby of partial sums per class and term.
     """
-    sizes = docs.groupBy("label").agg(F.count("*").alias("members"))
-    sizes = Lookup.save(sizes, "label", "members")
-    n_docs = sizes.table.agg(F.sum("members")).scalar()
-    sums = (
-        tf_relative(row_term_counts(docs, "label"))
-        .groupBy("label", "term")
-        .agg(F.sum("tf").alias("tf"), F.count("*").alias("holders"))
-        .withColumn("df", F.sum("holders").over(Window.partitionBy("term")))
+    frequencies = tf_relative(row_term_counts(docs, "label")).groupBy("label", "term")
+    summed = frequencies.agg(F.sum("tf").alias("tf"), F.count("*").alias("holders"))
+    sums, sizes = run_together(
+        docs.sparkSession,
+        lambda: materialize(summed, "class-sums"),
+        lambda: Lookup.save(docs.groupBy("label").agg(F.count("*").alias("members")), "label"),
     )
-    weight = F.col("tf") * inverse_frequency(n_docs) / F.col("members")
-    centroids = sizes.attach(sums, "members", spread_by=["term"]).withColumn("weight", weight)
-    return centroids.where("weight != 0").select("label", "term", "weight", "members")
+    n_docs = sizes.table.agg(F.sum("members")).scalar()
+    terms = sums.groupBy("term").agg(F.sum("holders").alias("df"), F.count("*").alias("classes"))
+    idf_table = Lookup.save(terms.withColumn("idf", inverse_frequency(n_docs)), "term", "classes")
+    weights = sizes.attach(tfidf(sums, idf_table, "label"), "members", spread_by=["term"])
+    means = weights.selectExpr("label", "term", "weight / members AS weight", "members")
+    return means.where("weight != 0")
 
 
 def class_similarity(docs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from termloom.functions.expressions import constant
 from termloom.operators.vectors import vector_cells
 from termloom.plans.bounded import collect_if_few
 from termloom.plans.concurrency import run_together
-from termloom.plans.lookup import model_limit
+from termloom.plans.sizing import model_limit
 
 # A task holds at most about this many cosines at a time.
 _COSINES_AT_ONCE = 2**22

@@ -23,7 +23,7 @@ from termloom.clustering.blocks import (
 from termloom.clustering.kmeans import PASSES, require_passes
 from termloom.clustering.seeding import SEED
 from termloom.operators.ranking import TOP_CLUSTER_TERMS
-from termloom.plans.lookup import model_limit
+from termloom.plans.sizing import model_limit
 from termloom.workspace.tables import local_table
 
 DEPTH = 3

@@ -23,8 +23,9 @@ from termloom.clustering.kmeans import COSINE_DECIMALS
 from termloom.clustering.seeding import SEED
 from termloom.functions.expressions import constant
 from termloom.plans.concurrency import run_together
-from termloom.plans.lookup import Lookup, model_limit
+from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import top_per_group, with_running_totals
+from termloom.plans.sizing import model_limit
 from termloom.workspace.scratch import materialize
 
 NEIGHBOURS = 5

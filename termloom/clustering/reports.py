@@ -14,6 +14,11 @@ from termloom.workspace.scratch import materialize
 EXEMPLARS = 5
 
 
+def clustering_loss(assigned: DataFrame) -> DataFrame:
+    """The ``loss``: the sum of the unsquared distances from the vectors to their centroids."""
+    return assigned.agg(F.expr("coalesce(sum(distance), 0D) AS loss"))
+
+
 def cluster_class_table(assigned: DataFrame) -> DataFrame:
     """The ``members`` that each cluster and class have in common, and their share of both."""
     cells = assigned.groupBy("cluster_id", doc_class("doc").alias("label"))

@@ -90,14 +90,25 @@ class SparseCentroids:
 
 
 class SparseSpace:
-    """Vectors as ``(key, dimension, weight)`` cells; ``rows`` has one row for each key."""
+    """Vectors as ``(key, dimension, weight)`` cells; ``rows`` has one row for each key.
 
-    def __init__(self, rows: DataFrame, cells: DataFrame, key: str, dimension: str = "term"):
+    ``partitions`` tells that the cells are already hashed by key into so many partitions.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        cells: DataFrame,
+        key: str,
+        dimension: str = "term",
+        partitions: int | None = None,
+    ):
         self.spark = rows.sparkSession
         self._rows = rows
         self._cells = cells.select(key, dimension, "weight")
         self._key = key
         self._dimension = dimension
+        self._partitions = partitions
 
     @classmethod
     @contextmanager
@@ -109,7 +120,7 @@ class SparseSpace:
         with cached(by_vector.sortWithinPartitions(key)) as ready:
             # The planner knows how a cache is partitioned only once it is filled.
             ready.count()
-            yield cls(rows, ready, key)
+            yield cls(rows, ready, key, partitions=partitions)
 
     def load(self, cells: DataFrame) -> SparseCentroids:
         ids = collect_groups(cells.select("cluster_id").distinct(), "centroids")
@@ -127,7 +138,10 @@ class SparseSpace:
         return [self._advance(centroids, least) for centroids in runs]
 
     def _advance(self, old: SparseCentroids, least: bool) -> Step:
-        with cached(self._choose(old, least).select(self._key, "slot", "distance")) as chosen:
+        choices = self._choose(old, least).select(self._key, "slot", "distance")
+        if self._partitions:
+            choices = choices.repartition(self._partitions, self._key)
+        with cached(choices) as chosen:
             clusters = chosen.groupBy("slot").agg(F.count("*"), F.sum("distance")).collect()
             placed = self._cells.join(chosen.hint("merge"), self._key)
             sums = TermMatrix.save(placed, len(old.ids), self._dimension, for_same_cells=True)

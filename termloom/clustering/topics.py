@@ -12,7 +12,7 @@ from termloom.operators.counting import row_term_counts
 from termloom.operators.ranking import SCORE_DECIMALS, TOP_CLUSTER_TERMS, top_terms_per
 from termloom.operators.weighting import inverse_frequency, tf_relative
 from termloom.plans.caching import cached
-from termloom.plans.lookup import model_limit
+from termloom.plans.sizing import model_limit
 
 TOPICS = 8
 

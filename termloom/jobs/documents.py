@@ -35,6 +35,7 @@ from termloom.sources.vectors import (
     read_centroids,
     read_dense_vectors,
     read_labelled_vectors,
+    read_run_inputs,
     write_centroids,
     write_labelled_centroids,
 )
@@ -267,19 +268,6 @@ def sample_start_vectors(
     return drawn
 
 
-def read_run_inputs(
-    spark: SparkSession, vectors: str, vocabulary: str, centroids: str, work: str | None = None
-) -> tuple[list[str], DataFrame, DataFrame]:
-    """The terms, the non-zero vectors and the starting centroids of a run from a centroid file."""
-    terms = read_vocabulary(spark, vocabulary)
-    rows, start = run_together(
-        spark,
-        lambda: read_dense_vectors(spark, vectors, len(terms), work),
-        lambda: read_centroids(spark, centroids, len(terms)),
-    )
-    return terms, rows, start
-
-
 def write_loss_report(run: Clustering, work: str) -> DataFrame:
     """Write one ``Iteration i: loss`` line per pass to ``loss``, and return the history."""
     history = run.loss_history()

@@ -89,5 +89,7 @@ def filter_rare_pairs(counts: DataFrame, min_count: int = MIN_COUNT) -> DataFram
 def filter_rare_terms(counts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Keep all rows of the terms that occur at least ``min_count`` times over all documents."""
     totals = counts.groupBy("term").agg(F.sum("n").alias("total"), F.count("*").alias("n_rows"))
-    common = Lookup.save(totals.where(F.col("total") >= min_count), "term", "n_rows")
-    return common.attach(counts, spread_by=["doc"], how="left_semi")
+    # A rare term has many rows only if they count nothing. It stays, so as to be known as hot.
+    known = Lookup.save(totals.where(F.greatest("total", "n_rows") >= min_count), "term", "n_rows")
+    joined = known.attach(counts, "total", spread_by=["doc"])
+    return joined.where(F.col("total") >= min_count).drop("total")

@@ -6,13 +6,15 @@ rounding, so that the order in which Spark adds numbers can't change a ranking.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.keys import doc_class
 from termloom.functions.numbers import significant_digits
+from termloom.plans.concurrency import run_together
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import top_overall, top_per_group
+from termloom.workspace.scratch import materialize
 
 TOP_TERMS = 10
 TOP_CLASS_TERMS = 5
@@ -80,13 +82,19 @@ def distinctive_terms(counts: DataFrame, k: int = TOP_TERMS) -> DataFrame:
     Only terms that are more widespread inside the class than outside qualify. Pairs may repeat.
     """
     labelled = counts.select(doc_class("doc").alias("label"), "term", "doc")
-    sizes = labelled.groupBy("label").agg(F.count_distinct("doc").alias("in_class"))
-    sizes = Lookup.save(sizes, "label", "in_class")
-    n_docs = sizes.table.agg(F.sum("in_class")).scalar()
 
-    holders = labelled.groupBy("label", "term").agg(F.count_distinct("doc").alias("docs"))
-    holders = holders.withColumn("with_term", F.sum("docs").over(Window.partitionBy("term")))
-    table = sizes.attach(holders, "in_class", spread_by=["term"]).withColumn("n", n_docs)
+    def count_docs(name: str, *key: str) -> DataFrame:
+        return labelled.groupBy(*key).agg(F.count_distinct("doc").alias(name))
+
+    holders, classes = run_together(
+        counts.sparkSession,
+        lambda: materialize(count_docs("docs", "label", "term"), "holders"),
+        lambda: Lookup.save(count_docs("in_class", "label"), "label"),
+    )
+    terms = Lookup.save(holders.groupBy("term").agg(F.sum("docs").alias("with_term")), "term")
+    table = terms.attach(holders, "with_term", spread_by=["label"])
+    table = classes.attach(table, "in_class", spread_by=["term"])
+    table = table.withColumn("n", classes.table.agg(F.sum("in_class")).scalar())
 
     # This is ad - bc of the two-by-two table, in decimals because the products outgrow 64 bits.
     excess = "CAST(docs AS decimal(18)) * n - CAST(in_class AS decimal(18)) * with_term"

@@ -50,6 +50,14 @@ def dense_vectors(cells: DataFrame, key: Sequence[str], width: int) -> DataFrame
     return gathered.select(*key, to_dense("cells", width).alias("weights"))
 
 
+def vector_centroids(vectors: DataFrame, group: str) -> DataFrame:
+    """``(group, idx, weight, members)``: the non-zero coordinates of each group's mean vector."""
+    sizes = Lookup.save(vectors.groupBy(group).agg(F.count("*").alias("members")), group)
+    sums = vector_cells(vectors, group).groupBy(group, "idx").agg(F.sum("weight").alias("weight"))
+    sized = sizes.attach(sums.where("weight != 0"), "members", spread_by=["idx"])
+    return sized.selectExpr(group, "idx", "weight / members AS weight", "members")
+
+
 def label_dimensions(cells: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Add the ``term`` that a vocabulary line gives to each ``idx``."""
     names = local_table(cells.sparkSession, enumerate(vocabulary), "idx int, term string")

@@ -3,51 +3,27 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from termloom.workspace import files
+from termloom.plans.sizing import broadcast_limit, fits_broadcast, row_bytes
 from termloom.workspace.scratch import materialize, scratch_folder
 from termloom.workspace.tables import save_table
 
-BROADCAST_SETTING = "spark.termloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a job may send to every executor."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def model_limit(spark: SparkSession) -> int:
-    """The most doubles in a model of which every task, not just every executor, holds a copy."""
-    return broadcast_limit(spark) // 64
-
-
-def hot_keys(load: DataFrame, on: str, rows: str) -> DataFrame:
-    """The keys that would overfill a shuffle partition, with the ``_slices`` each one needs.
-
-    ``load`` tells in its column ``rows`` how many rows each key has. A key is hot if it has more
-    than half of a partition's fair share, so there are fewer than two hot keys per partition.
-    """
-    shares = 2 * int(load.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_key = load.groupBy(on).agg(F.sum(rows).alias("_rows"))
-    total = load.agg(F.greatest(F.sum(rows), F.lit(1))).scalar()
-    slices = per_key.select(on, F.ceil(F.col("_rows") / total * shares).alias("_slices"))
-    return materialize(slices.where("_slices > 1"), "hot-keys")
+# Joining the busiest keys apart reads the other side twice, so it must spare this much shuffling.
+_WORTHWHILE_SHARE = 0.3
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A saved table, such as IDF by term, to be joined on the column ``on`` to many more rows.
 
-    Its uncompressed size is measured first. Within the broadcast limit the other side is not
-    shuffled at all. Beyond it both sides are, and hot keys are salted, because adaptive execution
-    splits skewed joins only of certain shapes and sizes.
+    If it is within the broadcast limit, the other side is not shuffled at all. If not, as many of
+    its busiest keys as fit are still broadcast; with words, those account for most rows. Only the
+    remaining rows are shuffled, and any key among them that would overfill a task is salted.
 
     ``rows`` names a column that tells how many rows each key will meet. Without one, the other
-    side is counted when that is needed.
+    side of a large table is counted for its hot keys, and then shuffled whole.
     """
 
     table: DataFrame
@@ -59,59 +35,75 @@ class Lookup:
     def save(
         cls, table: DataFrame, on: str, rows: str | None = None, folder: str | None = None
     ) -> "Lookup":
-        """Write the table to ``folder``, or to a scratch folder."""
+        """Write the table to ``folder``, or to a scratch folder, and measure it."""
         folder = folder or scratch_folder(table.sparkSession, f"by-{on}")
         saved = save_table(table, folder)
-        return cls(saved, _is_small(saved, folder), on, rows)
+        return cls(saved, fits_broadcast(saved, folder), on, rows)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, on: str, rows: str | None = None) -> "Lookup":
-        """Open a table that was saved earlier."""
+        """Open and measure a table that was saved earlier."""
         saved = spark.read.parquet(folder)
-        return cls(saved, _is_small(saved, folder), on, rows)
+        return cls(saved, fits_broadcast(saved, folder), on, rows)
 
     def attach(
         self, facts: DataFrame, *columns: str, spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """Join ``columns`` of this table to ``facts``, by an inner, left, semi or anti join.
+        """Join ``columns`` of this table to ``facts``; ``how`` is inner, left or left_anti.
 
         ``spread_by`` names columns of ``facts`` that vary among the rows of one key.
         """
-        table = self.table.select(self.on, *columns)
+        on, table = self.on, self.table.select(self.on, *columns)
         if self.is_small:
-            return facts.join(F.broadcast(table), self.on, how)
-
+            return facts.join(F.broadcast(table), on, how)
         if self.rows is None:
-            load = facts.select(self.on, F.lit(1).alias("_one"))
-            hot = F.broadcast(hot_keys(load, self.on, "_one"))
-        else:
-            hot = F.broadcast(hot_keys(self.table, self.on, self.rows))
-        slices = F.coalesce("_slices", F.lit(1))
-        one_slice = F.pmod(F.xxhash64(*spread_by), slices)
-        every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-        salted = facts.join(hot, self.on, "left").withColumn("_salt", one_slice).drop("_slices")
-        copied = table.join(hot, self.on, "left").withColumn("_salt", every_slice).drop("_slices")
-        return salted.join(copied, [self.on, "_salt"], how).drop("_salt")
-
-
-def _is_small(table: DataFrame, folder: str) -> bool:
-    """Files can unpack to many times their size, so those that look small are read to be sure."""
-    limit = broadcast_limit(table.sparkSession)
-    if files.size(table.sparkSession, folder) > limit:
-        return False
-    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    return (table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit
-
-
-def _bytes(value: Column, data_type: DataType) -> Column | int:
-    """About how much room a value takes in a Spark row."""
-    if isinstance(data_type, StringType):
-        return 16 + F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(data_type, StructType):
-        return 16 + sum(_bytes(value[field.name], field.dataType) for field in data_type)
-    if not isinstance(data_type, ArrayType):
-        return 8
-    if not isinstance(data_type.elementType, (StringType, StructType, ArrayType)):
-        return 24 + 8 * F.coalesce(F.array_size(value), F.lit(0))
-    sizes = F.transform(value, lambda element: _bytes(element, data_type.elementType))
-    return F.coalesce(F.aggregate(sizes, F.lit(24), lambda total, size: total + size), F.lit(8))
+            load = materialize(facts.groupBy(on).agg(F.count("*").alias("_rows")), "load")
+            return _salted_join(facts, table, load, on, spread_by, how)
+
+        sizes = F.sum(self.rows).alias("_rows"), F.sum(row_bytes(table)).alias("_bytes")
+        load = materialize(self.table.groupBy(on).agg(*sizes), "load")
+        cutoff = _busy_cutoff(load)
+        if cutoff is None:
+            return _salted_join(facts, table, load, on, spread_by, how)
+
+        is_busy = F.col("_rows") >= cutoff
+        busy_keys = F.broadcast(load.where(is_busy).select(on))
+        rest = facts.join(busy_keys, on, "left_anti")
+        shuffled = _salted_join(rest, table, load.where(~is_busy), on, spread_by, how)
+        if how == "left_anti":
+            return shuffled
+        busy_rows = F.broadcast(table.join(busy_keys, on, "left_semi"))
+        return facts.join(busy_rows, on).unionByName(shuffled)
+
+
+def _busy_cutoff(load: DataFrame) -> int | None:
+    """The least power of two such that all keys with as many rows can be broadcast together."""
+    level = F.length(F.bin("_rows")) - 1
+    levels = load.groupBy(level).agg(F.sum("_rows"), F.sum("_bytes")).collect()
+    room, spared, cutoff = broadcast_limit(load.sparkSession), 0, None
+    for exponent, rows, size in sorted(levels, reverse=True):
+        if size > room:
+            break
+        room, spared, cutoff = room - size, spared + rows, 2**exponent
+    return cutoff if spared >= _WORTHWHILE_SHARE * sum(rows for _, rows, _ in levels) else None
+
+
+def _salted_join(
+    facts: DataFrame, table: DataFrame, load: DataFrame, on: str, spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Shuffle both sides, cutting each hot key into slices that meet a copy of its table rows.
+
+    A key is hot if its ``_rows`` in ``load`` exceed half of a partition's fair share. The hot keys
+    that are broadcast here therefore number fewer than twice the partitions.
+    """
+    shares = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = load.agg(F.sum("_rows")).first()[0] or 1
+    sliced = load.select(on, F.ceil(F.col("_rows") / total * shares).alias("_slices"))
+    hot = F.broadcast(sliced.where("_slices > 1"))
+
+    slices = F.coalesce("_slices", F.lit(1))
+    one_slice = F.pmod(F.xxhash64(*spread_by), slices)
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    salted = facts.join(hot, on, "left").withColumn("_salt", one_slice).drop("_slices")
+    copied = table.join(hot, on, "left").withColumn("_salt", every_slice).drop("_slices")
+    return salted.join(copied, [on, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-SUBJECTS = "corpus frequency weighting points documents learning upkeep streams".split()
+SUBJECTS = "corpus frequency weighting points documents learning upkeep streams exports".split()
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

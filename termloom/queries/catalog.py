@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termloom.clustering import kmeans
+from termloom.clustering.dense import vector_space
 from termloom.operators.cleaning import StopList
 from termloom.sources.corpus import read_corpus
 from termloom.sources.counts import read_partial_counts
-from termloom.sources.lines import read_stopwords
+from termloom.sources.lines import read_stopwords, read_vocabulary
+from termloom.sources.vectors import read_dense_vectors, read_run_inputs
 from termloom.workspace import files
 from termloom.workspace.tables import read_table, spread
 
@@ -45,3 +48,19 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
     table = path(tables, "documents")
     texts = spread(read_table(spark, table, "doc_id bigint, text string"), table, "doc_id")
     return texts.withColumnRenamed("text", "body")
+
+
+def dense_vectors(spark: SparkSession, tables: str) -> tuple[list[str], DataFrame]:
+    """The vocabulary of the dense vectors, and those of them that are usable."""
+    terms = read_vocabulary(spark, path(tables, "vocabulary_lines"))
+    return terms, read_dense_vectors(spark, path(tables, "vector_lines"), len(terms))
+
+
+def run_from_saved_centroids(
+    spark: SparkSession, tables: str
+) -> tuple[list[str], kmeans.Clustering]:
+    """The vocabulary of the dense vectors, and five passes over them from the saved centroids."""
+    inputs = paths(tables, "vector_lines", "vocabulary_lines", "centroid_lines")
+    terms, vectors, saved = read_run_inputs(spark, *inputs)
+    space, (start,) = vector_space(vectors, "line_id", len(terms), saved)
+    return terms, kmeans.fit(space, start)

@@ -26,6 +26,12 @@ def document_keys(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.select("file_path", "doc", "label", doc_class("doc").alias("key_class"))
 
 
+def document_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """The class of each document of the archive, as its key names it."""
+    docs = catalog.archive(spark, tables).select("doc").distinct()
+    return docs.withColumn("label", doc_class("doc"))
+
+
 def normalized_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Each file in lower case and without punctuation."""
     return cleaning.normalize_text(catalog.news(spark, tables)).select("file_path", "body")
@@ -43,6 +49,12 @@ def boundary_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.token_rows(docs, "file_path")
 
 
+def content_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Each file's normalised tokens that are not stop words, as an array in their order."""
+    docs = cleaning.tokenize_normalized(catalog.news(spark, tables)).select("file_path", "tokens")
+    return cleaning.remove_stopwords(docs, catalog.stop_list(spark, tables))
+
+
 def stemmed_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """The stem at each position of each file, stop words included."""
     docs = cleaning.stem_terms(cleaning.tokenize_normalized(catalog.news(spark, tables)))

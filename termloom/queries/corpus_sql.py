@@ -1,6 +1,7 @@
 """What the queries on cleaning and tokenising return, in DuckDB's SQL."""
 
 from termloom.queries.catalog_sql import (
+    ARCHIVE,
     CLEAN_TOKENS,
     CUT_TOKENS,
     FILES,
@@ -30,12 +31,20 @@ DOCUMENT_KEYS = f"""
 WITH {FILES} SELECT file_path, doc, label, split_part(doc, '.', 1) AS key_class FROM files
 """
 
+DOCUMENT_CLASSES = f"WITH {ARCHIVE} SELECT DISTINCT doc, label FROM archive"
+
 NORMALIZED_TEXTS = f"SELECT file_path, {normalize('body')} AS body FROM news_files"
 
 WHITESPACE_TOKENS = f"WITH {FILES}, {RAW_TOKENS} SELECT file_path, pos, term FROM raw_tokens"
 
 BOUNDARY_TOKENS = f"WITH {FILES}, {CUT_TOKENS} SELECT file_path, pos, term FROM cut_tokens"
 
+CONTENT_TOKENS = f"""
+WITH {FILES}, {PLAIN_TOKENS}, {KEPT_TOKENS}
+SELECT file_path, coalesce(list(term ORDER BY pos) FILTER (term IS NOT NULL), []) AS tokens
+FROM files LEFT JOIN kept_tokens USING (file_path) GROUP BY file_path
+"""
+
 STEMMED_TOKENS = f"""
 WITH {FILES}, {PLAIN_TOKENS}, {STEMS}
 SELECT file_path, pos, stem AS term FROM plain_tokens JOIN stems USING (term)

@@ -8,10 +8,14 @@ from termloom.clustering.dense import vector_space
 from termloom.functions.keys import doc_class
 from termloom.jobs import documents as jobs
 from termloom.operators.cleaning import tokenize_normalized
-from termloom.operators.vectors import dense_vectors, label_dimensions, usable_vectors
+from termloom.operators.vectors import (
+    dense_vectors,
+    label_dimensions,
+    usable_vectors,
+    vector_centroids,
+)
 from termloom.queries import catalog
-from termloom.sources.lines import read_vocabulary
-from termloom.sources.vectors import read_dense_vectors
+from termloom.sources.vectors import read_labelled_vectors
 from termloom.workspace.scratch import materialize, scratch_folder
 
 EMBEDDING_WIDTH = 64
@@ -21,6 +25,24 @@ _VECTORS = ("vector_lines", "vocabulary_lines")
 _VECTORS_AND_CENTROIDS = (*_VECTORS, "centroid_lines")
 
 
+def parsed_dense_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The well-formed, non-zero dense vectors."""
+    _, rows = catalog.dense_vectors(spark, tables)
+    return rows
+
+
+def parsed_labelled_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The well-formed, non-zero term:value vectors."""
+    return read_labelled_vectors(spark, catalog.path(tables, "labelled_lines"))
+
+
+def dense_class_centroids(spark: SparkSession, tables: str) -> DataFrame:
+    """The mean of the dense vectors of each class, by term."""
+    terms, rows = catalog.dense_vectors(spark, tables)
+    means = vector_centroids(rows.withColumn("label", doc_class("doc")), "label")
+    return label_dimensions(means, terms).select("label", "idx", "term", "weight", "members")
+
+
 def assign_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every dense vector with its most similar saved centroid."""
     inputs = catalog.paths(tables, *_VECTORS_AND_CENTROIDS)
@@ -33,6 +55,11 @@ def assign_least_similar(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.assign_documents(spark, *inputs, _work(spark), least_similar=True)
 
 
+def clustering_loss(spark: SparkSession, tables: str) -> DataFrame:
+    """The summed distance from the dense vectors to their most similar saved centroids."""
+    return reports.clustering_loss(assign_documents(spark, tables))
+
+
 def sample_start_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The vectors of five documents drawn at random."""
     return jobs.sample_start_vectors(spark, *catalog.paths(tables, *_VECTORS), _work(spark))
@@ -74,41 +101,40 @@ def kmeans_labelled(spark: SparkSession, tables: str) -> DataFrame:
 
 def cluster_assignments(spark: SparkSession, tables: str) -> DataFrame:
     """The centroid that each dense vector joins in the fifth pass from the saved ones."""
-    _, run = _run_from_file(spark, tables)
+    _, run = catalog.run_from_saved_centroids(spark, tables)
     return run.assignments().drop("weights")
 
 
 def cluster_loss_history(spark: SparkSession, tables: str) -> DataFrame:
     """The loss of each of five passes from the saved centroids."""
-    _, run = _run_from_file(spark, tables)
+    _, run = catalog.run_from_saved_centroids(spark, tables)
     return jobs.write_loss_report(run, _work(spark))
 
 
 def cluster_term_history(spark: SparkSession, tables: str) -> DataFrame:
     """Each cluster's ten heaviest terms after each of five passes from the saved centroids."""
-    terms, run = _run_from_file(spark, tables)
+    terms, run = catalog.run_from_saved_centroids(spark, tables)
     return jobs.write_term_report(label_dimensions(run.centroid_history(), terms), _work(spark))
 
 
 def cluster_class_table(spark: SparkSession, tables: str) -> DataFrame:
     """The clusters against the known classes, which shows how pure each cluster is."""
-    _, run = _run_from_file(spark, tables)
+    _, run = catalog.run_from_saved_centroids(spark, tables)
     return reports.cluster_class_table(run.assignments())
 
 
 def cluster_exemplars(spark: SparkSession, tables: str) -> DataFrame:
     """The five most typical documents of each cluster."""
-    terms, run = _run_from_file(spark, tables)
+    terms, run = catalog.run_from_saved_centroids(spark, tables)
     final = dense_vectors(run.space.cells(run.centroids), ["cluster_id"], len(terms))
     return reports.cluster_exemplars(run.assignments(), final)
 
 
 def kmeans_within_classes(spark: SparkSession, tables: str) -> DataFrame:
     """The sub-topic of every dense vector, from a separate k-means within its class."""
-    vectors, vocabulary = catalog.paths(tables, *_VECTORS)
-    width = len(read_vocabulary(spark, vocabulary))
-    rows = read_dense_vectors(spark, vectors, width).withColumn("label", doc_class("doc"))
-    return grouped.kmeans_within_groups(rows, "label", "line_id", width)
+    terms, rows = catalog.dense_vectors(spark, tables)
+    labelled = rows.withColumn("label", doc_class("doc"))
+    return grouped.kmeans_within_groups(labelled, "label", "line_id", len(terms))
 
 
 def kmeans_embeddings(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,12 +158,5 @@ def kmeans_from_classes(spark: SparkSession, tables: str) -> DataFrame:
     return classes.kmeans_from_classes(tokenize_normalized(catalog.news(spark, tables)))
 
 
-def _run_from_file(spark: SparkSession, tables: str) -> tuple[list[str], kmeans.Clustering]:
-    inputs = catalog.paths(tables, *_VECTORS_AND_CENTROIDS)
-    terms, rows, saved = jobs.read_run_inputs(spark, *inputs)
-    space, (start,) = vector_space(rows, "line_id", len(terms), saved)
-    return terms, kmeans.fit(space, start)
-
-
 def _work(spark: SparkSession) -> str:
     return scratch_folder(spark, "clusters")

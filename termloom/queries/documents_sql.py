@@ -3,7 +3,7 @@
 Runs from randomly drawn documents have no statement here, since the draw is not fixed.
 """
 
-from termloom.queries.catalog_sql import CLASS_CELLS, VOCABULARY, dense_lines, rank
+from termloom.queries.catalog_sql import CLASS_CELLS, LABELLED, VOCABULARY, dense_lines, rank
 
 
 def cosine_passes(passes: int, order: str = "DESC") -> str:
@@ -63,6 +63,28 @@ centroids_0 AS (
 _FIVE_PASSES = f"{_FROM_FILE}, {cosine_passes(5)}"
 _ASSIGNED = "SELECT line_id, doc, cluster_id, similarity, distance FROM vectors"
 
+PARSED_DENSE_VECTORS = f"""
+WITH {_VECTORS}
+SELECT line_id, doc, numbers AS weights FROM vector_checks SEMI JOIN vector_cells USING (line_id)
+"""
+
+PARSED_LABELLED_VECTORS = f"""
+WITH {LABELLED}
+SELECT line_id, doc, terms, numbers AS weights FROM labelled_checks
+WHERE NOT bad_shape AND NOT bad_number AND len([v FOR v IN numbers IF v != 0]) > 0
+"""
+
+DENSE_CLASS_CENTROIDS = f"""
+WITH {_VECTORS},
+sized AS (
+    SELECT *, count(*) OVER (PARTITION BY label) AS members
+    FROM vectors SEMI JOIN vector_cells USING (line_id)
+)
+SELECT label, idx, term, sum(weight) / members AS weight, members
+FROM vector_cells JOIN sized USING (line_id) JOIN vocabulary ON idx = pos
+GROUP BY label, idx, term, members HAVING sum(weight) != 0
+"""
+
 ASSIGN_DOCUMENTS = f"""
 WITH {_FROM_FILE}, {cosine_passes(1)} {_ASSIGNED} LEFT JOIN joined_1 USING (id)
 """
@@ -71,6 +93,8 @@ ASSIGN_LEAST_SIMILAR = f"""
 WITH {_FROM_FILE}, {cosine_passes(1, 'ASC')} {_ASSIGNED} LEFT JOIN joined_1 USING (id)
 """
 
+CLUSTERING_LOSS = f"SELECT coalesce(sum(distance), 0) AS loss FROM ({ASSIGN_DOCUMENTS})"
+
 CLUSTER_ASSIGNMENTS = f"WITH {_FIVE_PASSES} {_ASSIGNED} JOIN joined_5 USING (id)"
 
 KMEANS_DOCUMENTS_FROM_FILE = f"""

@@ -18,6 +18,11 @@ def count_terms(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.count_terms(spark, news, scratch_folder(spark, "counts"))
 
 
+def collection_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The occurrences of each term in each multilingual document, with the document's length."""
+    return counting.row_term_counts(tokenize_whitespace(catalog.documents(spark, tables)), "doc_id")
+
+
 def parsed_triples(spark: SparkSession, tables: str) -> DataFrame:
     """The well-formed lines of the count files, as term, doc and value."""
     return accepted(read_triples(spark, catalog.path(tables, "triple_lines")))
@@ -88,9 +93,14 @@ def class_top_averages(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.class_top_averages(spark, catalog.path(tables, "triple_lines"), *outputs)
 
 
+def class_means(spark: SparkSession, tables: str) -> DataFrame:
+    """The mean value of each term in each class, over the lines of the count files."""
+    return ranking.class_term_average(parsed_triples(spark, tables)).drop("docs")
+
+
 def top_class_terms(spark: SparkSession, tables: str) -> DataFrame:
     """The five terms of highest mean value in each class of the count files, ties not merged."""
-    return ranking.top_class_terms(ranking.class_term_average(parsed_triples(spark, tables)))
+    return ranking.top_class_terms(class_means(spark, tables))
 
 
 def class_most_frequent_terms(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,6 +14,12 @@ COUNT_TERMS = f"""
 WITH {FILES}, {RAW_TOKENS} SELECT term, doc, count(*) AS n FROM raw_tokens GROUP BY term, doc
 """
 
+COLLECTION_COUNTS = f"""
+WITH {COLLECTION_TOKENS}
+SELECT doc_id, (sum(count(*)) OVER (PARTITION BY doc_id))::BIGINT AS length, term, count(*) AS n
+FROM collection_tokens GROUP BY doc_id, term
+"""
+
 PARSED_TRIPLES = f"WITH {TRIPLES} SELECT line_id, term, doc, value FROM triples"
 
 MERGED_COUNTS = f"WITH {TRIPLES} SELECT term, doc, sum(n)::BIGINT AS n FROM triples GROUP BY ALL"
@@ -78,6 +84,8 @@ means AS (
     SELECT split_part(doc, '.', 1) AS label, term, avg(value) AS score FROM triples GROUP BY ALL
 )"""
 
+CLASS_MEANS = f"WITH {_MEANS} FROM means"
+
 TOP_CLASS_TERMS = f"""
 WITH {_MEANS}
 SELECT label, {rank('round(score, 9) DESC, term', 'label')}, term, score

@@ -41,6 +41,17 @@ def tfidf_log(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.tfidf_log(spark, catalog.path(tables, "news_files"), scratch_folder(spark, "tfidf"))
 
 
+def corpus_idf(spark: SparkSession, tables: str) -> DataFrame:
+    """Document frequency and IDF of every term in the corpus, by document key."""
+    docs = tokenize_whitespace(catalog.news(spark, tables))
+    return weighting.idf(counting.term_counts(docs), counting.corpus_size(docs))
+
+
+def collection_weights(spark: SparkSession, tables: str) -> DataFrame:
+    """The relative TF-IDF weight of every term of every multilingual document."""
+    return weighting.row_weights(tokenize_whitespace(catalog.documents(spark, tables)), "doc_id")
+
+
 def idf_table(spark: SparkSession, tables: str) -> DataFrame:
     """Document frequency and IDF of every term in the multilingual collection."""
     docs = tokenize_whitespace(catalog.documents(spark, tables))
@@ -72,6 +83,12 @@ def document_keywords(spark: SparkSession, tables: str) -> DataFrame:
     return ranking.top_terms_per(weights, ["file_path"], "weight", KEYWORDS, ranking.SCORE_DECIMALS)
 
 
+def top_class_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The five highest distinct mean TF-IDF weights in each class of the archive."""
+    means = ranking.class_term_average(tfidf_from_counts(spark, tables), "weight")
+    return ranking.top_class_scores(means)
+
+
 def corpus_class_keywords(spark: SparkSession, tables: str) -> DataFrame:
     """The five stems of highest mean TF-IDF in each class, from the raw files."""
     inputs = catalog.paths(tables, "news_files", "stop_words")
@@ -101,6 +118,11 @@ def class_centroids(spark: SparkSession, tables: str) -> DataFrame:
     return classes.class_centroids(_normalized(spark, tables))
 
 
+def centroid_top_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten heaviest terms of each class's centroid."""
+    return ranking.top_cluster_terms(class_centroids(spark, tables), group=["label"])
+
+
 def class_similarity(spark: SparkSession, tables: str) -> DataFrame:
     """How alike every two classes are, by their centroids."""
     return classes.class_similarity(_normalized(spark, tables))

@@ -31,6 +31,13 @@ SELECT *,
 FROM ({LOG_FREQUENCIES})
 """
 
+CORPUS_IDF = f"WITH {_RAW_WEIGHTS} FROM idfs"
+
+COLLECTION_WEIGHTS = f"""
+WITH {COLLECTION_TOKENS}, {relative_weights('collection_tokens', 'doc_id', 'documents')}
+SELECT doc_id, term, weight FROM weights
+"""
+
 IDF_TABLE = f"""
 WITH {COLLECTION_TOKENS},
 frequencies AS (
@@ -53,6 +60,15 @@ SELECT file_path, {rank('round(weight, 9) DESC, term', 'file_path')}, term, weig
 FROM weights QUALIFY term_rank <= 5
 """
 
+TOP_CLASS_SCORES = f"""
+WITH means AS (
+    SELECT split_part(doc, '.', 1) AS label, term, avg(weight) AS score
+    FROM ({TFIDF_FROM_COUNTS}) GROUP BY ALL
+),
+survivors AS (FROM means QUALIFY term = max(term) OVER (PARTITION BY label, round(score, 9)))
+SELECT label, {rank('score DESC', 'label')}, term, score FROM survivors QUALIFY term_rank <= 5
+"""
+
 CORPUS_CLASS_KEYWORDS = f"""
 WITH {CLEAN_TOKENS}, {relative_weights('clean_tokens', 'doc', 'texts')},
 means AS (
@@ -94,6 +110,11 @@ FROM (SELECT DISTINCT doc FROM files) LEFT JOIN vectors USING (doc)
 
 CLASS_CENTROIDS = f"WITH {CLASS_CELLS} FROM class_cells"
 
+CENTROID_TOP_TERMS = f"""
+SELECT label, {rank('round(weight, 12) DESC, term', 'label')}, term, weight
+FROM ({CLASS_CENTROIDS}) QUALIFY term_rank <= 10
+"""
+
 CLASS_SIMILARITY = f"""
 WITH {CLASS_CELLS},
 products AS (

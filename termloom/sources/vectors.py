@@ -10,7 +10,7 @@ from termloom.clustering.points import Centre
 from termloom.operators.vectors import dense_vectors
 from termloom.plans.bounded import collect_groups
 from termloom.sources import layouts
-from termloom.sources.lines import read_lines
+from termloom.sources.lines import read_lines, read_vocabulary
 from termloom.sources.parsing import (
     accepted,
     parse_centres,
@@ -73,6 +73,19 @@ def read_centroids(spark: SparkSession, source: str, width: int) -> DataFrame:
     )
 
 
+def read_run_inputs(
+    spark: SparkSession,
+    vectors: str,
+    vocabulary: str,
+    centroids: str,
+    quarantine_in: str | None = None,
+) -> tuple[list[str], DataFrame, DataFrame]:
+    """The terms, the non-zero vectors and the starting centroids of a run from a centroid file."""
+    terms = read_vocabulary(spark, vocabulary)
+    start = read_centroids(spark, centroids, len(terms))
+    return terms, read_dense_vectors(spark, vectors, len(terms), quarantine_in), start
+
+
 def write_centroids(cells: DataFrame, folder: str, width: int) -> None:
     """Write ``(cluster_id, idx, weight)`` cells as ``id v0 v1 ...`` lines."""
     write_lines(dense_vectors(cells, ["cluster_id"], width), layouts.DENSE_CENTROIDS, folder)

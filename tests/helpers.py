@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from termloom.plans.lookup import BROADCAST_SETTING
+from termloom.plans.sizing import BROADCAST_SETTING
 
 # With these settings small tables are treated as very large ones are.
 NO_BROADCASTS = {

@@ -11,7 +11,7 @@ from termloom.clustering.point_seeding import learn_centres
 from termloom.clustering.points import Centre, assign_points
 from termloom.clustering.seeding import draw_documents
 from termloom.clustering.sparse import SparseSpace
-from termloom.plans.lookup import BROADCAST_SETTING, model_limit
+from termloom.plans.sizing import BROADCAST_SETTING, model_limit
 from termloom.workspace.tables import local_table
 from tests import brute_force
 from tests.brute_force import cosine_kmeans, unit

@@ -9,6 +9,7 @@ from termloom.operators.term_matrix import BLOCK_COLUMNS, TermMatrix
 from termloom.plans import bounded
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import with_running_totals
+from termloom.plans.sizing import BROADCAST_SETTING
 from termloom.queries import catalog
 from termloom.queries import corpus as corpus_queries
 from termloom.workspace.tables import local_table
@@ -21,18 +22,27 @@ def skewed_facts(session):
 
 
 def lookup_of(session):
-    return Lookup.save(session.range(900).selectExpr("id AS key", "2 * id AS value"), "key")
+    columns = "id AS key", "2 * id AS value", "if(id = 0, 10020, 20) AS n"
+    return Lookup.save(session.range(900).selectExpr(*columns), "key", "n")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_row(spark, no_broadcast_spark, how):
-    broadcast, salted = (
-        lookup_of(session).attach(skewed_facts(session), "value", spread_by=["id"], how=how)
-        for session in (spark, no_broadcast_spark)
-    )
-    assert "Exchange hashpartitioning" not in plan_of(broadcast)
-    assert "_salt" in plan_of(salted)
-    assert rows(salted) == rows(broadcast)
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_lookup_gives_the_same_rows_however_much_of_it_is_broadcast(spark, how):
+    def join(limit):
+        session = new_session(spark, {**NO_BROADCASTS, BROADCAST_SETTING: limit})
+        return lookup_of(session).attach(skewed_facts(session), "value", spread_by=["id"], how=how)
+
+    whole, busy_keys, nothing = map(join, ["100000", "100", "0"])
+    assert "Exchange hashpartitioning" not in plan_of(whole)
+    assert ">= 8192" in plan_of(busy_keys) and ">= 8192" not in plan_of(nothing)
+    assert rows(whole) == rows(busy_keys) == rows(nothing)
+
+
+def test_a_table_that_is_small_only_when_packed_is_not_broadcast(spark):
+    session = new_session(spark, {BROADCAST_SETTING: "100000"})
+    padded = session.range(200).selectExpr("id AS key", "array(repeat('x', 1000)) AS padding")
+    assert Lookup.save(padded.drop("padding"), "key").is_small
+    assert not Lookup.save(padded, "key").is_small
 
 
 def test_salting_shares_a_hot_key_among_tasks(spark):

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from termloom.queries import catalog_sql, corpus_sql, frequency_sql, learning_sql
+from termloom.queries import catalog_sql, corpus_sql, documents_sql, frequency_sql, learning_sql
 from tests import brute_force
 from tests.brute_force import cosine_kmeans, dense_lines, unit
 from tests.helpers import assert_rows, cases, run_sql
@@ -81,9 +81,8 @@ def test_the_sample_holds_five_vectors_of_different_docs(result, tables):
 def test_labelled_centroids_follow_from_the_drawn_vectors(result, tables):
     cells = frame(
         tables,
-        f"""WITH {catalog_sql.LABELLED}
-        SELECT line_id, unnest(terms) AS term, unnest(numbers) AS weight FROM labelled_checks
-        WHERE NOT bad_shape AND NOT bad_number AND len([v FOR v IN numbers IF v != 0]) > 0""",
+        f"""SELECT line_id, unnest(terms) AS term, unnest(weights) AS weight
+        FROM ({documents_sql.PARSED_LABELLED_VECTORS})""",
     )
     vectors = cells.pivot(index="line_id", columns="term", values="weight").fillna(0)
     drawn = dict(zip(result["cluster_id"].to_pylist(), result["start_line_id"].to_pylist()))
