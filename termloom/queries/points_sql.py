@@ -76,15 +76,19 @@ SELECT line_id, joined AS cluster_id, sqrt(squared) AS distance,
 FROM ({_nearest('final')}) QUALIFY distance > 3 * radius
 """
 
-# This compares every two points, as the definition does.
 POINT_SILHOUETTE = f"""
 WITH {_FULL_RUN},
 earlier AS (FROM history JOIN ends USING (k) WHERE iteration = passes - 1),
 members AS MATERIALIZED ({_nearest('earlier')}),
+clusters AS (
+    SELECT joined, count(*) AS n, sum(x) AS x, sum(y) AS y, sum(x * x + y * y) AS squares
+    FROM members GROUP BY joined
+),
 means AS (
-    SELECT p.line_id, p.joined = q.joined AS is_own,
-        avg((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y)) AS mean
-    FROM members p JOIN members q ON p.line_id != q.line_id GROUP BY p.line_id, p.joined, q.joined
+    SELECT line_id, p.joined = c.joined AS is_own,
+        (n * (p.x * p.x + p.y * p.y) - 2 * (p.x * c.x + p.y * c.y) + squares)
+            / nullif(n - is_own::INT, 0) AS mean
+    FROM members p, clusters c
 ),
 sides AS (
     SELECT line_id, min(mean) FILTER (is_own) AS a, min(mean) FILTER (NOT is_own) AS b

@@ -130,33 +130,34 @@ FROM class_squares a JOIN class_squares b ON a.label < b.label
 LEFT JOIN products p ON p.label_a = a.label AND p.label_b = b.label
 """
 
-# The rest of a file's class is summed term by term, for every file.
+# Taking a file out of its class's sum changes only the terms that the file holds.
 MISFILED_DOCUMENTS = f"""
 WITH {CLASS_CELLS},
-vectors AS (
-    SELECT file_path, label, sum(weight * weight) AS square
-    FROM weights JOIN files USING (file_path) GROUP BY ALL HAVING square > 0
+file_cells AS MATERIALIZED (
+    SELECT file_path, label, term, weight,
+        sum(weight * weight) OVER (PARTITION BY file_path) AS square
+    FROM weights JOIN files USING (file_path) WHERE weight != 0
 ),
-rests AS (
-    SELECT file_path, v.square, coalesce(w.weight, 0) AS own,
-        round(c.weight * members - own, 14) AS rest
-    FROM vectors v JOIN class_cells c USING (label) LEFT JOIN weights w USING (file_path, term)
+class_sums AS MATERIALIZED (
+    SELECT label AS class, term, weight * members AS whole, square * members ** 2 AS whole_square
+    FROM class_cells JOIN class_squares USING (label)
 ),
-owns AS (
-    SELECT file_path, sum(own * rest) / nullif(sqrt(square * sum(rest * rest)), 0) AS cosine
-    FROM rests GROUP BY file_path, square
+met AS (
+    SELECT *, if(class = label, round(whole - weight, 14), whole) AS rest
+    FROM file_cells JOIN class_sums USING (term)
 ),
-rivals AS (
-    SELECT file_path, v.label, c.label AS best_label,
-        sum(w.weight * c.weight) / sqrt(v.square * s.square) AS best_similarity
-    FROM vectors v JOIN weights w USING (file_path) JOIN class_cells c USING (term)
-    JOIN class_squares s ON s.label = c.label
-    WHERE c.label != v.label GROUP BY file_path, v.label, c.label, v.square, s.square
-    QUALIFY row_number() OVER (
-        PARTITION BY file_path ORDER BY round(best_similarity, 9) DESC, best_label
-    ) = 1
+cosines AS MATERIALIZED (
+    SELECT file_path, label, class,
+        greatest(whole_square + sum(rest * rest - whole * whole), 0) AS rest_square,
+        sum(weight * rest) / nullif(sqrt(square * rest_square), 0) AS exact,
+        if(exact >= 1e-9, exact, 0) AS cosine
+    FROM met GROUP BY file_path, label, class, square, whole_square
 )
-SELECT file_path, label, if(cosine >= 1e-9, cosine, 0) AS own_similarity,
-    best_label, best_similarity
-FROM rivals JOIN owns USING (file_path) WHERE round(best_similarity, 9) > round(own_similarity, 9)
+SELECT file_path, label, own.cosine AS own_similarity,
+    rival.class AS best_label, rival.cosine AS best_similarity
+FROM cosines own JOIN cosines rival USING (file_path, label)
+WHERE own.class = label AND round(rival.cosine, 9) > round(own.cosine, 9)
+QUALIFY row_number() OVER (
+    PARTITION BY file_path ORDER BY round(best_similarity, 9) DESC, best_label
+) = 1
 """

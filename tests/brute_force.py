@@ -44,6 +44,18 @@ def dense_lines(tables, name="vector"):
     return found["line_id"], found["doc"], np.array(found["numbers"])
 
 
+def point_memberships(points, centres):
+    """The cluster of each point in the last pass of a run from a dictionary of centres."""
+    for _ in range(20):
+        squares = ((points[:, None] - np.array(list(centres.values()))) ** 2).sum(axis=2)
+        joined = np.array(list(centres))[squares.argmin(axis=1)]
+        means = {cluster: points[joined == cluster].mean(axis=0) for cluster in np.unique(joined)}
+        if sum(np.linalg.norm(means[cluster] - centres[cluster]) for cluster in means) < 0.8:
+            break
+        centres = means
+    return joined
+
+
 def least_point_cost(points, k, starts=60):
     """The lowest cost that many runs of k-means++ reach."""
     random = np.random.default_rng(1)

@@ -103,9 +103,16 @@ def plan_of(frame):
 
 
 def _in_order(tuples):
+    """Sort by the exact values first, so that noise in a double can't change the order."""
+
+    def spelled(value):
+        if isinstance(value, list):
+            return " ".join(map(spelled, value))
+        return repr(round(float(value), 6) + 0.0 if isinstance(value, float) else value)
+
     def sort_key(row):
         exact = [repr(value) for value in row if not isinstance(value, (float, list))]
-        return exact, [round(value, 6) for value in row if isinstance(value, float)]
+        return exact, [spelled(value) for value in row if isinstance(value, (float, list))]
 
     return sorted(tuples, key=sort_key)
 

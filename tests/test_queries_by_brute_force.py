@@ -1,4 +1,4 @@
-"""Queries that draw at random, estimate or learn: each is held to what it promises."""
+"""Queries that draw at random, estimate, learn or take a shortcut, against brute force."""
 
 import math
 from collections import Counter
@@ -182,6 +182,40 @@ def test_learned_centres_are_settled_and_nearly_the_best(result, tables):
     assert costs.sum() <= 1.1 * brute_force.least_point_cost(points, 8)
 
 
+@cases("point_silhouette", "sample", "odd")
+def test_silhouettes_equal_those_from_all_pairs(result, tables):
+    points = frame(tables, f"WITH {catalog_sql.POINTS} SELECT x, y FROM points").values
+    centres = frame(tables, f"WITH {catalog_sql.CENTRES} FROM centres ORDER BY cluster_id")
+    joined = brute_force.point_memberships(points, dict(enumerate(centres[["x", "y"]].values)))
+    squares = ((points[:, None] - points) ** 2).sum(axis=2)
+
+    def score(i):
+        fellows = (joined == joined[i]) & (np.arange(len(points)) != i)
+        if not fellows.any():
+            return 0.0
+        a = squares[i, fellows].mean()
+        b = min(squares[i, joined == other].mean() for other in set(joined) - {joined[i]})
+        return (b - a) / max(a, b)
+
+    members = {cluster: np.flatnonzero(joined == cluster) for cluster in set(joined.tolist())}
+    assert_rows(result, [(c, len(m), np.mean([*map(score, m)])) for c, m in members.items()])
+
+
+@cases("misfiled_documents", "sample", "odd")
+def test_misfiled_documents_equal_those_from_centroids_without_each_file(result, tables):
+    cells = frame(tables, f"WITH {catalog_sql.CLASS_CELLS} FROM weights NATURAL JOIN files")
+    vectors = cells.pivot(index=["file_path", "label"], columns="term", values="weight").fillna(0)
+    expected = []
+    for (path, label), vector in vectors[vectors.any(axis=1)].iterrows():
+        sums = vectors.drop(path).groupby("label").sum()
+        cosines = dict(zip(sums.index, unit(sums.values) @ unit(vector.values)))
+        own = cosines.pop(label, 0.0)
+        best = max(cosines, key=cosines.get)
+        if cosines[best] > own:
+            expected.append((path, label, own, best, cosines[best]))
+    assert_rows(result, expected)
+
+
 @cases("classify_tfidf", "larger")
 def test_the_tuned_classifier_is_about_as_accurate_as_naive_bayes(result, tables):
     plain = frame(tables, learning_sql.CLASSIFY_NAIVE_BAYES).set_index("change_id").sort_index()
