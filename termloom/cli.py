@@ -20,7 +20,7 @@ def query(spark: SparkSession, name: str, tables: str, out: str) -> DataFrame:
     known = all_queries()
     if name not in known:
         raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(known))}")
-    files.require_apart(spark, [tables], [out])
+    files.check_paths(spark, [tables], [out])
     return save_table(known[name](spark, tables), files.join(out, name))
 
 
@@ -102,10 +102,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+    """Run the job that the arguments name. If it refuses its input, say why in one line."""
     options = vars(build_parser().parse_args(arguments))
     job, master, rows = options.pop("job"), options.pop("master"), options.pop("show")
-    result = job(build_session(master), **options)
+    try:
+        result = job(build_session(master), **options)
+    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
+        raise SystemExit(f"termloom: {refusal}") from refusal
     if rows:
         result.show(rows, truncate=60)
 

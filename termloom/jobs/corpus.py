@@ -5,15 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.functions.keys import TEXT_SUFFIX, is_text_file
 from termloom.operators import cleaning, profiling
 from termloom.operators.cleaning import StopList
-from termloom.sources.corpus import as_corpus, read_class_folders, read_corpus, write_corpus
+from termloom.sources.corpus import (
+    CLEANED_TABLE,
+    INGESTED_TABLE,
+    as_corpus,
+    read_class_folders,
+    read_corpus,
+    write_corpus,
+)
 from termloom.sources.lines import read_stopwords
 from termloom.sources.tree import read_tree
 from termloom.workspace import files
 from termloom.workspace.progress import Progress
 from termloom.workspace.tables import save_table
 
-_CLEANED = "cleaned.parquet"
-
 
 def ingest_corpus(
     spark: SparkSession, root: str, out: str, flat: bool = False, only_txt: bool = False
@@ -23,10 +28,10 @@ def ingest_corpus(
     Writes ``corpus.parquet``, divided by label, which every job takes in place of a folder of
     texts. With ``flat``, subfolders are left out.
     """
-    files.require_apart(spark, [root], [out])
+    files.check_paths(spark, [root], [out])
     found = read_tree(spark, [root], not flat, f"*{TEXT_SUFFIX}" if only_txt else "*")
     corpus = as_corpus(found.withColumnRenamed("path", "file_path"), "n_bytes")
-    return write_corpus(corpus, files.join(out, "corpus.parquet"))
+    return write_corpus(corpus, files.join(out, INGESTED_TABLE))
 
 
 def audit_corpus(spark: SparkSession, corpus: str, out: str) -> DataFrame:
@@ -34,7 +39,7 @@ def audit_corpus(spark: SparkSession, corpus: str, out: str) -> DataFrame:
 
     Writes the table ``problems``.
     """
-    files.require_apart(spark, [corpus], [out])
+    files.check_paths(spark, [corpus], [out])
     problems = profiling.audit_document_keys(read_corpus(spark, corpus))
     return save_table(problems, files.join(out, "problems"))
 
@@ -47,10 +52,11 @@ def clean_corpus(
     Writes ``cleaned.parquet``, divided by label. It holds the cleaned text as ``body``, so every
     job takes it in place of a folder of texts.
     """
-    files.require_apart(spark, [*folders, stop_words], [out])
+    files.check_paths(spark, [*folders, stop_words], [out])
     stop_list = StopList(read_stopwords(spark, stop_words))
     cleaned = cleaning.clean_corpus(read_class_folders(spark, folders), stop_list, stem)
-    saved = write_corpus(cleaned.withColumnRenamed("clean_text", "body"), files.join(out, _CLEANED))
+    table = files.join(out, CLEANED_TABLE)
+    saved = write_corpus(cleaned.withColumnRenamed("clean_text", "body"), table)
     return saved.selectExpr("file_path", "label", "body AS clean_text")
 
 
@@ -62,4 +68,4 @@ def cleaned_tokens(progress: Progress, corpus: str, stop_words: str) -> DataFram
         stop_list = StopList(read_stopwords(progress.spark, stop_words))
         return cleaning.clean_corpus(texts, stop_list).withColumnRenamed("clean_text", "body")
 
-    return cleaning.tokenize_whitespace(progress.table(_CLEANED, clean))
+    return cleaning.tokenize_whitespace(progress.table(CLEANED_TABLE, clean))

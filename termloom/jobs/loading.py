@@ -34,7 +34,7 @@ def validate_line_inputs(
     if vectors and not vocabulary:
         raise ValueError("dense vectors can only be checked against a vocabulary")
     sources = [triples, points, vectors, vocabulary, labelled]
-    files.require_apart(spark, filter(None, sources), [out])
+    files.check_paths(spark, filter(None, sources), [out])
 
     width = len(read_vocabulary(spark, vocabulary)) if vectors else 0
     inputs = [
@@ -62,7 +62,7 @@ def validate_line_inputs(
 
 def load_dense_vectors(spark: SparkSession, vectors: str, vocabulary: str, out: str) -> DataFrame:
     """Load ``doc v0 v1 ...`` lines into ``weights``, a table of their named non-zero values."""
-    files.require_apart(spark, [vectors, vocabulary], [out])
+    files.check_paths(spark, [vectors, vocabulary], [out])
     terms = read_vocabulary(spark, vocabulary)
     rows = screen(parsing.parse_dense_vectors(read_lines(spark, vectors), len(terms)), out)
     return _save_weights(label_dimensions(vector_cells(rows, "line_id", "doc"), terms), out)
@@ -70,7 +70,7 @@ def load_dense_vectors(spark: SparkSession, vectors: str, vocabulary: str, out:
 
 def load_labelled_vectors(spark: SparkSession, vectors: str, out: str) -> DataFrame:
     """Load ``doc term:v ...`` lines into ``weights``, a table of their non-zero cells."""
-    files.require_apart(spark, [vectors], [out])
+    files.check_paths(spark, [vectors], [out])
     rows = screen(parsing.parse_labelled_vectors(read_lines(spark, vectors)), out)
     return _save_weights(labelled_vector_cells(rows, "line_id", "doc"), out)
 

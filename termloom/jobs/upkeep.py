@@ -119,7 +119,7 @@ def refresh_term_statistics(
 
 
 def _open(spark: SparkSession, source: str, store: str) -> TableStore:
-    files.require_apart(spark, [source], [store])
+    files.check_paths(spark, [source], [store])
     return TableStore(spark, store)
 
 

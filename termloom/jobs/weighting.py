@@ -43,7 +43,7 @@ def tfidf_relative(
     Writes ``term doc<TAB>tf`` lines and, only once those are complete, ``term doc<TAB>weight``
     lines. ``n_docs`` fixes the N of IDF, which is otherwise counted.
     """
-    files.require_apart(spark, [corpus], [tf_out, weights_out])
+    files.check_paths(spark, [corpus], [tf_out, weights_out])
     if n_docs is not None and n_docs < 1:
         raise ValueError(f"the number of documents must be at least 1, not {n_docs}")
     counts, size = _counts_and_size(tokenize_whitespace(read_corpus(spark, corpus)))
@@ -63,7 +63,7 @@ def tfidf_log(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
     Writes ``term#####file<TAB>value`` lines under ``tf`` and then under ``weights``.
     """
-    files.require_apart(spark, [folder], [out])
+    files.check_paths(spark, [folder], [out])
     docs = tokenize_boundaries(read_flat_corpus(spark, folder))
     logs = tf_log(row_term_counts(docs, "file_path")).select("term", "file_path", "tf")
     tf_folder = files.join(out, "tf")
@@ -82,7 +82,7 @@ def weigh_log_frequencies(
     The first stage's ``rejects`` are read too if they are there, and so is its number of files,
     unless ``n_docs`` is given.
     """
-    files.require_apart(spark, [tf_folder], [out])
+    files.check_paths(spark, [tf_folder], [out])
     if n_docs is None:
         n_docs = files.read_json(spark, files.join(tf_folder, _CORPUS_SIZE_FILE))
 
@@ -103,7 +103,7 @@ def corpus_class_keywords(
 
     Each stage is saved in the work folder, and a restart continues after the last finished one.
     """
-    files.require_apart(spark, [corpus, stop_words], [work])
+    files.check_paths(spark, [corpus, stop_words], [work])
     progress = Progress(spark, work, [corpus, stop_words], job="class_keywords")
     docs = cleaned_tokens(progress, corpus, stop_words)
 
@@ -120,14 +120,14 @@ def corpus_class_keywords(
 
 def build_vocabulary(spark: SparkSession, corpus: str, out: str) -> DataFrame:
     """Number all distinct terms of a corpus from 0, and write the table ``vocabulary``."""
-    files.require_apart(spark, [corpus], [out])
+    files.check_paths(spark, [corpus], [out])
     terms = distinct_terms(tokenize_whitespace(read_corpus(spark, corpus))).distinct()
     return save_table(vectors.build_vocabulary(terms), files.join(out, "vocabulary"))
 
 
 def doc_term_matrix(spark: SparkSession, corpus: str, out: str) -> DataFrame:
     """Build a sparse TF-IDF vector per document; write ``vectors`` with their ``vocabulary``."""
-    files.require_apart(spark, [corpus], [out])
+    files.check_paths(spark, [corpus], [out])
     docs = tokenize_whitespace(read_corpus(spark, corpus))
     counts, n_docs = _counts_and_size(docs)
     terms = vectors.build_vocabulary(idf(counts, n_docs))
@@ -143,7 +143,7 @@ def export_dense_matrix(
     These are ``vocabulary.txt``, ``dense/lines`` and ``labelled/lines``. Documents whose key
     doesn't fit in a line are in the ``rejects`` beside those, and all are in the table ``matrix``.
     """
-    files.require_apart(spark, [corpus, stop_words], [out])
+    files.check_paths(spark, [corpus, stop_words], [out])
     stop_list = StopList(read_stopwords(spark, stop_words))
     docs = remove_stopwords(tokenize_normalized(read_corpus(spark, corpus)), stop_list)
     terms, matrix = vectors.dense_doc_term_matrix(docs, *_counts_and_size(docs), width)

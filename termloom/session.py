@@ -11,11 +11,18 @@ SETTINGS = {
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or fetch a session. Without ``master``, the launcher's choice applies."""
+    """Start or fetch a session. Without ``master``, the launcher's choice applies.
+
+    On a single machine, shuffles have one partition per core unless a number is set.
+    """
     builder = SparkSession.builder.appName("termloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

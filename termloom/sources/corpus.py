@@ -2,7 +2,8 @@
 
 A corpus has one row per file: ``file_path`` (unique), ``doc``, ``label`` and ``body``. It is read
 from a folder of text files or, if the path ends in ``.parquet``, from a table with the columns
-``file_path`` and ``body``. Large collections are best ingested into such a table once.
+``file_path`` and ``body``. Large collections are best ingested into such a table once. The
+output folder of ingesting or cleaning stands for the table in it.
 """
 
 from collections.abc import Sequence
@@ -13,8 +14,12 @@ from pyspark.sql import functions as F
 
 from termloom.functions.keys import TEXT_SUFFIX, doc_key, folder_label, is_text_file
 from termloom.sources.tree import read_tree
+from termloom.workspace import files
 from termloom.workspace.tables import is_table, read_table, save_table, spread
 
+INGESTED_TABLE = "corpus.parquet"
+CLEANED_TABLE = "cleaned.parquet"
+
 FILES_SCHEMA = "file_path string, body string, modified_at timestamp"
 CHANGES_SCHEMA = (
     "change_id bigint, file_path string, change_kind string, body string, "
@@ -24,14 +29,14 @@ CHANGES_SCHEMA = (
 
 def read_corpus(spark: SparkSession, source: str) -> DataFrame:
     """Every file under a tree, at any depth. Paths are relative to the root."""
-    if is_table(source):
-        return as_corpus(read_stored_files(spark, source))
+    if table := _table_at(spark, source):
+        return as_corpus(read_stored_files(spark, table))
     return as_corpus(read_tree(spark, [source]).withColumnRenamed("path", "file_path"))
 
 
 def read_flat_corpus(spark: SparkSession, source: str, only_txt: bool = False) -> DataFrame:
     """The files lying directly in one folder, named by their file names."""
-    if is_table(source):
+    if _table_at(spark, source):
         corpus = read_corpus(spark, source)
         return corpus.where(is_text_file("file_path")) if only_txt else corpus
     found = read_tree(spark, [source], False, f"*{TEXT_SUFFIX}" if only_txt else "*")
@@ -40,8 +45,9 @@ def read_flat_corpus(spark: SparkSession, source: str, only_txt: bool = False) -
 
 def read_class_folders(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
     """The ``.txt`` files in and below several folders, named by their full paths."""
-    parts = [read_corpus(spark, source) for source in sources if is_table(source)]
-    if folders := [source for source in sources if not is_table(source)]:
+    folders = [source for source in sources if not _table_at(spark, source)]
+    parts = [read_corpus(spark, source) for source in sources if source not in folders]
+    if folders:
         found = read_tree(spark, folders, pattern=f"*{TEXT_SUFFIX}")
         parts.append(as_corpus(found.withColumn("file_path", F.concat_ws("/", "root", "path"))))
     return reduce(DataFrame.unionByName, parts).where(is_text_file("file_path"))
@@ -78,3 +84,9 @@ def read_changes(
 def write_corpus(corpus: DataFrame, folder: str) -> DataFrame:
     """Save a corpus as a table with one subfolder per class, and return what was written."""
     return save_table(corpus, folder, divide_by="label").fillna("", ["label"])
+
+
+def _table_at(spark: SparkSession, source: str) -> str | None:
+    if not is_table(source):
+        source = files.output_within(spark, source, INGESTED_TABLE, CLEANED_TABLE)
+    return source if is_table(source) else None

@@ -1,7 +1,7 @@
 """Reading line-based input as ``(line_id, raw_line)``.
 
 A source is a text file, a folder tree of them or, if its path ends in ``.parquet``, a table that
-already has those two columns.
+already has those two columns. The output folder of a job stands for the ``lines`` in it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,7 @@ def read_lines(spark: SparkSession, source: str, numbered: bool = True) -> DataF
     """
     if is_table(source):
         return spread(read_table(spark, source, LINES_SCHEMA), source, "line_id")
+    source = files.output_within(spark, source, "lines")
     text = spark.read.text(source, recursiveFileLookup=True)
     if not numbered:
         return unnumbered(text)

@@ -92,9 +92,18 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
-    """Refuse outputs that are, hold or lie within an input or another output."""
+def output_within(spark: SparkSession, folder: str, *names: str) -> str:
+    """The first of the named subfolders that a Spark job has finished, or else the folder."""
+    subfolders = (join(folder, name) for name in names)
+    return next((path for path in subfolders if exists(spark, join(path, "_SUCCESS"))), folder)
+
+
+def check_paths(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
+    """Refuse a missing input, and an output that is, holds or lies within another of the paths."""
     taken = [(path, _as_folder(spark, path)) for path in inputs]
+    for path, _ in taken:
+        if not exists(spark, path):
+            raise FileNotFoundError(f"the input {path} does not exist")
     for output in outputs:
         folder = _as_folder(spark, output)
         for path, other in taken:

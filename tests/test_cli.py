@@ -29,6 +29,11 @@ def test_a_command_runs_its_job(spark, tmp_path, capsys):
     assert "goal" in capsys.readouterr().out
 
 
+def test_a_refusal_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="nowhere does not exist"):
+        cli.main(["count-terms", f"{tmp_path}/nowhere", f"{tmp_path}/out"])
+
+
 def test_a_query_is_saved_under_its_name(spark, sample_tables, tmp_path):
     cli.main(["query", "class_most_frequent_terms", sample_tables, str(tmp_path)])
     assert not spark.read.parquet(f"{tmp_path}/class_most_frequent_terms").isEmpty()

@@ -48,7 +48,7 @@ def test_cleaning_class_folders(spark, tmp_path, stop_words):
     assert [path.name for path in out.glob("cleaned.parquet/label=*")] == ["label=pets"]
     assert Path(root, "Pets/1.txt").read_text() == raw["Pets/1.txt"]
 
-    counts = frequency.count_terms(spark, f"{out}/cleaned.parquet", str(tmp_path / "counts"))
+    counts = frequency.count_terms(spark, str(out), str(tmp_path / "counts"))
     assert ("cats", "pets.1", 2) in rows(counts)
     with pytest.raises(ValueError, match="overlaps"):
         corpus.clean_corpus(spark, [f"{root}/Pets"], stop_words, root)
@@ -61,8 +61,9 @@ def test_each_frequency_job_reads_the_lines_of_the_one_before(spark, tmp_path, t
     assert counts == sorted(counts) and len(counts) == 11
     assert_rows(spark.read.parquet(f"{tmp_path}/counts/rejects"), [("news", "town talk.001", 1)])
 
-    frequency.filter_rare_pairs(spark, f"{tmp_path}/counts/lines", f"{tmp_path}/kept")
+    frequency.filter_rare_pairs(spark, f"{tmp_path}/counts", f"{tmp_path}/kept")
     assert lines_in(tmp_path / "kept/lines") == ["goal sport.001\t4", "profit business.001\t3"]
+    assert_rows(spark.read.parquet(f"{tmp_path}/kept/quarantine"), [])
     common = frequency.filter_rare_terms(spark, f"{tmp_path}/counts/lines", f"{tmp_path}/common")
     assert {term for term, _, _ in rows(common)} == {"goal", "market", "news", "profit"}
 
