@@ -20,7 +20,7 @@ def query(spark: SparkSession, name: str, tables: str, out: str) -> DataFrame:
     known = all_queries()
     if name not in known:
         raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(known))}")
-    files.check_paths(spark, [tables], [out])
+    files.claim_outputs(spark, [tables], [out])
     return save_table(known[name](spark, tables), files.join(out, name))
 
 

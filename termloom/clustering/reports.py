@@ -1,4 +1,4 @@
-"""Reports that help a reader to judge and to name document clusters."""
+"""Reports that help a reader to assess and to name document clusters."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -1,5 +1,5 @@
 """Entry points from input paths to output folders.
 
-Every job refuses an output folder that overlaps its input, writes into fixed subfolders of it,
-replaces what an earlier run wrote there, and returns its main result as a DataFrame.
+An output folder must be new, empty or that of an earlier run, and may not overlap the input. A job
+writes fixed subfolders there, in place of the earlier run's, and returns its main result.
 """

@@ -28,7 +28,7 @@ def ingest_corpus(
     Writes ``corpus.parquet``, divided by label, which every job takes in place of a folder of
     texts. With ``flat``, subfolders are left out.
     """
-    files.check_paths(spark, [root], [out])
+    files.claim_outputs(spark, [root], [out])
     found = read_tree(spark, [root], not flat, f"*{TEXT_SUFFIX}" if only_txt else "*")
     corpus = as_corpus(found.withColumnRenamed("path", "file_path"), "n_bytes")
     return write_corpus(corpus, files.join(out, INGESTED_TABLE))
@@ -39,7 +39,7 @@ def audit_corpus(spark: SparkSession, corpus: str, out: str) -> DataFrame:
 
     Writes the table ``problems``.
     """
-    files.check_paths(spark, [corpus], [out])
+    files.claim_outputs(spark, [corpus], [out])
     problems = profiling.audit_document_keys(read_corpus(spark, corpus))
     return save_table(problems, files.join(out, "problems"))
 
@@ -52,7 +52,7 @@ def clean_corpus(
     Writes ``cleaned.parquet``, divided by label. It holds the cleaned text as ``body``, so every
     job takes it in place of a folder of texts.
     """
-    files.check_paths(spark, [*folders, stop_words], [out])
+    files.claim_outputs(spark, [*folders, stop_words], [out])
     stop_list = StopList(read_stopwords(spark, stop_words))
     cleaned = cleaning.clean_corpus(read_class_folders(spark, folders), stop_list, stem)
     table = files.join(out, CLEANED_TABLE)
@@ -60,12 +60,12 @@ def clean_corpus(
     return saved.selectExpr("file_path", "label", "body AS clean_text")
 
 
-def cleaned_tokens(progress: Progress, corpus: str, stop_words: str) -> DataFrame:
-    """The first stage of a chain: the cleaned .txt files, saved once, with their ``tokens``."""
+def cleaned_stage(progress: Progress, corpus: str, stop_words: str) -> DataFrame:
+    """The first stage of a chain: the cleaned .txt files, saved once as a corpus."""
 
     def clean() -> DataFrame:
         texts = read_corpus(progress.spark, corpus).where(is_text_file("file_path"))
         stop_list = StopList(read_stopwords(progress.spark, stop_words))
         return cleaning.clean_corpus(texts, stop_list).withColumnRenamed("clean_text", "body")
 
-    return cleaning.tokenize_whitespace(progress.table(CLEANED_TABLE, clean))
+    return progress.table(CLEANED_TABLE, clean)

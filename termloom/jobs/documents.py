@@ -17,7 +17,8 @@ from termloom.clustering.sampled import fit_on_samples
 from termloom.clustering.seeding import SEED, draw_documents, drawn_rows
 from termloom.clustering.sparse import SparseSpace
 from termloom.functions.expressions import constant
-from termloom.jobs.corpus import cleaned_tokens
+from termloom.jobs.corpus import cleaned_stage
+from termloom.operators.cleaning import tokenize_whitespace
 from termloom.operators.ranking import TOP_CLUSTER_TERMS, top_cluster_terms
 from termloom.operators.vectors import (
     build_vocabulary,
@@ -58,7 +59,7 @@ def kmeans_documents(
     seed: int = SEED,
 ) -> DataFrame:
     """Cluster dense document vectors, starting from k documents drawn at random."""
-    files.check_paths(spark, [vectors, vocabulary], [work])
+    files.claim_outputs(spark, [vectors, vocabulary], [work])
     kmeans.require_passes(passes)
     terms = read_vocabulary(spark, vocabulary)
     rows = read_dense_vectors(spark, vectors, len(terms), work)
@@ -116,7 +117,7 @@ def kmeans_documents_best_start(
     seed: int = SEED,
 ) -> DataFrame:
     """Cluster from several random starts at once, and write the reports of the lowest loss."""
-    files.check_paths(spark, [vectors, vocabulary], [work])
+    files.claim_outputs(spark, [vectors, vocabulary], [work])
     if starts < 1:
         raise ValueError(f"there must be at least one start, not {starts}")
     terms = read_vocabulary(spark, vocabulary)
@@ -140,7 +141,7 @@ def kmeans_documents_on_samples(
     spark: SparkSession, vectors: str, vocabulary: str, centroids: str, work: str, seed: int = SEED
 ) -> DataFrame:
     """Refine the centroids of a file on samples, then assign every vector to them."""
-    files.check_paths(spark, [vectors, vocabulary, centroids], [work])
+    files.claim_outputs(spark, [vectors, vocabulary, centroids], [work])
     terms, rows, start = read_run_inputs(spark, vectors, vocabulary, centroids, work)
     fitted = fit_on_samples(rows, "line_id", len(terms), start, seed)
     space, (final,) = vector_space(rows, "line_id", len(terms), fitted)
@@ -165,7 +166,7 @@ def kmeans_labelled(
 
     Returns the centroid of every non-empty cluster over all terms that any vector names.
     """
-    files.check_paths(spark, [vectors], [work])
+    files.claim_outputs(spark, [vectors], [work])
     kmeans.require_passes(passes)
     rows = read_labelled_vectors(spark, vectors, work)
     (draw,) = draw_documents(rows, k, [seed])
@@ -197,10 +198,10 @@ def corpus_clusters(
     Each stage and pass is saved in the work folder, and a restart continues after the last
     finished one. The ``vectors`` and ``centroids`` are tables with one row per non-zero weight.
     """
-    files.check_paths(spark, [corpus, stop_words], [work])
+    files.claim_outputs(spark, [corpus, stop_words], [work])
     kmeans.require_passes(passes)
     progress = Progress(spark, work, [corpus, stop_words], passes=passes, k=k, seed=seed)
-    docs = cleaned_tokens(progress, corpus, stop_words)
+    docs = tokenize_whitespace(cleaned_stage(progress, corpus, stop_words))
     progress.table("vocabulary", lambda: build_vocabulary(idf(distinct_terms(docs), docs.count())))
 
     def weigh() -> DataFrame:
@@ -244,7 +245,7 @@ def assign_documents(
     Writes ``memberships``, whose lines are a bare ``cluster doc`` with ``least_similar``. All-zero
     vectors are in its table, without a cluster, and have no line.
     """
-    files.check_paths(spark, [vectors, vocabulary, centroids], [out])
+    files.claim_outputs(spark, [vectors, vocabulary, centroids], [out])
     width = len(read_vocabulary(spark, vocabulary))
     saved = read_centroids(spark, centroids, width)
     rows = sinks.screen(parse_dense_vectors(read_lines(spark, vectors), width), out)
@@ -261,7 +262,7 @@ def sample_start_vectors(
     seed: int = SEED,
 ) -> DataFrame:
     """Draw k documents without replacement, and write their vectors as ``centroids``."""
-    files.check_paths(spark, [vectors, vocabulary], [out])
+    files.claim_outputs(spark, [vectors, vocabulary], [out])
     rows = read_dense_vectors(spark, vectors, len(read_vocabulary(spark, vocabulary)), out)
     drawn = seeding.sample_seeds(rows, k, seed)
     sinks.write_lines(drawn, layouts.DENSE_CENTROIDS, files.join(out, "centroids"))
@@ -285,7 +286,7 @@ def write_term_report(centroid_history: DataFrame, work: str) -> DataFrame:
 def _fit_with_log(
     spark: SparkSession, inputs: list[str], work: str, passes: int, tolerance: float
 ) -> tuple[list[str], Clustering]:
-    files.check_paths(spark, inputs, [work])
+    files.claim_outputs(spark, inputs, [work])
     kmeans.require_passes(passes)
     terms, rows, saved = read_run_inputs(spark, *inputs, work)
     width = len(terms)

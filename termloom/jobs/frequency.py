@@ -6,7 +6,7 @@ reads. Rows that don't fit in a line go to ``rejects``, and malformed input to `
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.jobs.corpus import cleaned_tokens
+from termloom.jobs.corpus import cleaned_stage
 from termloom.operators import counting, ranking, sketches
 from termloom.operators.cleaning import tokenize_whitespace
 from termloom.operators.counting import MIN_COUNT
@@ -22,8 +22,8 @@ from termloom.workspace.tables import save_table
 
 def count_terms(spark: SparkSession, corpus: str, out: str) -> DataFrame:
     """Count each term in each document of a folder tree, as ``term doc<TAB>3.0`` lines."""
-    files.check_paths(spark, [corpus], [out])
-    counts = counting.term_counts(tokenize_whitespace(read_corpus(spark, corpus)))
+    files.claim_outputs(spark, [corpus], [out])
+    counts = counting.term_counts(read_corpus(spark, corpus)).drop("length")
     return write_term_table(counts, layouts.COUNTS, out)
 
 
@@ -37,7 +37,7 @@ def filter_rare_pairs(
         kept = counting.filter_rare_pairs(merged, min_count)
         return write_term_table(kept, layouts.FILTERED_COUNTS, out)
 
-    files.check_paths(spark, [counts], [out])
+    files.claim_outputs(spark, [counts], [out])
     return with_quarantine(read_triples(spark, counts), out, write)
 
 
@@ -50,7 +50,7 @@ def filter_rare_terms(
         kept = counting.filter_rare_terms(counting.whole_counts(triples), min_count)
         return write_term_table(counting.merge_counts(kept), layouts.FILTERED_COUNTS, out)
 
-    files.check_paths(spark, [counts], [out])
+    files.claim_outputs(spark, [counts], [out])
     return with_quarantine(read_triples(spark, counts), out, write)
 
 
@@ -61,7 +61,7 @@ def term_totals(spark: SparkSession, counts: str, out: str) -> DataFrame:
         totals = counting.term_totals(counting.whole_counts(triples))
         return write_term_table(totals, layouts.TOTALS, out)
 
-    files.check_paths(spark, [counts], [out])
+    files.claim_outputs(spark, [counts], [out])
     return with_quarantine(read_triples(spark, counts), out, write)
 
 
@@ -71,7 +71,7 @@ def top_terms(spark: SparkSession, totals: str, out: str, k: int = TOP_TERMS) ->
     def write(rows: DataFrame) -> DataFrame:
         return write_report(ranking.top_terms(rows, k), layouts.TOP_TERMS, out)
 
-    files.check_paths(spark, [totals], [out])
+    files.claim_outputs(spark, [totals], [out])
     return with_quarantine(read_totals(spark, totals), out, write)
 
 
@@ -88,7 +88,7 @@ def class_top_averages(
         means = write_term_table(ranking.class_term_average(rows), layouts.CLASS_MEANS, means_out)
         return write_report(ranking.top_class_scores(means, k), layouts.CLASS_TOP_TERMS, top_out)
 
-    files.check_paths(spark, [triples], [means_out, top_out])
+    files.claim_outputs(spark, [triples], [means_out, top_out])
     return with_quarantine(read_triples(spark, triples), means_out, write)
 
 
@@ -101,7 +101,7 @@ def class_top_terms(
         best = ranking.most_frequent_class_terms(counting.whole_counts(triples), k)
         return write_report(best, layouts.CLASS_TOP_TOTALS, out)
 
-    files.check_paths(spark, [counts], [out])
+    files.claim_outputs(spark, [counts], [out])
     return with_quarantine(read_triples(spark, counts), out, write)
 
 
@@ -117,10 +117,10 @@ def corpus_top_stems(
 
     Each stage is saved in the work folder, and a restart continues after the last finished one.
     """
-    files.check_paths(spark, [corpus, stop_words], [work])
+    files.claim_outputs(spark, [corpus, stop_words], [work])
     progress = Progress(spark, work, [corpus, stop_words], job="top_stems", min_count=min_count)
-    docs = cleaned_tokens(progress, corpus, stop_words)
-    counts = progress.table("counts", lambda: counting.term_counts(docs))
+    cleaned = cleaned_stage(progress, corpus, stop_words)
+    counts = progress.table("counts", lambda: counting.term_counts(cleaned).drop("length"))
     kept = progress.table("filtered", lambda: counting.filter_rare_pairs(counts, min_count))
     totals = progress.table("totals", lambda: counting.term_totals(kept))
     return write_report(ranking.top_terms(totals, k), layouts.TOP_TERMS, files.join(work, "top"))
@@ -131,6 +131,6 @@ def estimate_vocabulary(spark: SparkSession, corpus: str, out: str) -> DataFrame
 
     Writes ``sketches``, one per class, which can later be combined with those of other corpora.
     """
-    files.check_paths(spark, [corpus], [out])
+    files.claim_outputs(spark, [corpus], [out])
     summaries = sketches.vocabulary_sketches(tokenize_whitespace(read_corpus(spark, corpus)))
     return sketches.estimate_vocabulary(save_table(summaries, files.join(out, "sketches")))

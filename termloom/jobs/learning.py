@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from termloom.clustering import axes, hierarchy, neighbours, topics
 from termloom.clustering.seeding import SEED
 from termloom.functions.keys import folder_label
-from termloom.jobs.corpus import cleaned_tokens
+from termloom.jobs.corpus import cleaned_stage
 from termloom.operators import classifiers
 from termloom.operators.changes import arrivals
-from termloom.operators.cleaning import tokenize_normalized
+from termloom.operators.cleaning import tokenize_normalized, tokenize_whitespace
 from termloom.sources import layouts
 from termloom.sources.corpus import read_changes, read_corpus
 from termloom.sources.lines import read_vocabulary
@@ -25,7 +25,7 @@ def classify_naive_bayes(spark: SparkSession, corpus: str, feed: str, out: str)
 
     Writes the ``model`` and, from the saved model, the table ``predictions``.
     """
-    files.check_paths(spark, [corpus, feed], [out])
+    files.claim_outputs(spark, [corpus, feed], [out])
     model = files.join(out, "model")
     classifiers.train_on_counts(tokenize_normalized(read_corpus(spark, corpus)), model)
     predictions = classifiers.predict_from_counts(_arriving(spark, feed), "change_id", model)
@@ -38,7 +38,7 @@ def classify_tfidf(spark: SparkSession, corpus: str, feed: str, out: str) -> Dat
     Writes the ``model``, the table ``predictions``, and ``confusion``, which counts the files by
     their own folder and their predicted class.
     """
-    files.check_paths(spark, [corpus, feed], [out])
+    files.claim_outputs(spark, [corpus, feed], [out])
     model = files.join(out, "model")
     classifiers.train_on_tfidf(tokenize_normalized(read_corpus(spark, corpus)), "file_path", model)
     predictions = classifiers.predict_from_tfidf(_arriving(spark, feed), "change_id", model)
@@ -56,7 +56,7 @@ def latent_semantic_axes(
     Writes the tables ``axes`` and ``coordinates``, and the first two coordinates as ``points``,
     the ``id,x,y`` lines that the 2-D jobs read.
     """
-    files.check_paths(spark, [vectors, vocabulary], [out])
+    files.claim_outputs(spark, [vectors, vocabulary], [out])
     terms = read_vocabulary(spark, vocabulary)
     rows = read_dense_vectors(spark, vectors, len(terms), out)
     learned = axes.latent_axes(rows, len(terms), k)
@@ -78,7 +78,7 @@ def cluster_hierarchy(
 
     Writes the tables ``nodes``, with the top terms of each, and ``leaves``, with each vector's.
     """
-    files.check_paths(spark, [vectors, vocabulary], [out])
+    files.claim_outputs(spark, [vectors, vocabulary], [out])
     terms = read_vocabulary(spark, vocabulary)
     rows = read_dense_vectors(spark, vectors, len(terms), out)
     tree = hierarchy.grow_tree(rows, len(terms), depth, seed=seed)
@@ -90,7 +90,7 @@ def related_documents(
     spark: SparkSession, vectors: str, vocabulary: str, out: str, k: int = neighbours.NEIGHBOURS
 ) -> DataFrame:
     """Find about the k most similar documents of every dense vector; write them as ``related``."""
-    files.check_paths(spark, [vectors, vocabulary], [out])
+    files.claim_outputs(spark, [vectors, vocabulary], [out])
     width = len(read_vocabulary(spark, vocabulary))
     related = neighbours.related_documents(read_dense_vectors(spark, vectors, width, out), width, k)
     return save_table(related, files.join(out, "related"))
@@ -108,9 +108,10 @@ def topic_mixtures(
 
     Writes the tables ``mixtures`` and ``topic_terms``. A restart continues after the last of them.
     """
-    files.check_paths(spark, [corpus, stop_words], [work])
+    files.claim_outputs(spark, [corpus, stop_words], [work])
     progress = Progress(spark, work, [corpus, stop_words], job="topics", k=k, seed=seed)
-    docs = cleaned_tokens(progress, corpus, stop_words).select("file_path", "label", "tokens")
+    cleaned = cleaned_stage(progress, corpus, stop_words)
+    docs = tokenize_whitespace(cleaned).select("file_path", "label", "tokens")
     mixtures = progress.table("mixtures", lambda: topics.topic_mixtures(docs, k, seed))
     terms = progress.table("topic_terms", lambda: topics.topic_terms(mixtures, k))
 

@@ -33,8 +33,8 @@ def validate_line_inputs(
         raise ValueError("there is no input to check")
     if vectors and not vocabulary:
         raise ValueError("dense vectors can only be checked against a vocabulary")
-    sources = [triples, points, vectors, vocabulary, labelled]
-    files.check_paths(spark, filter(None, sources), [out])
+    sources = [source for source in (triples, points, vectors, vocabulary, labelled) if source]
+    files.check_paths(spark, sources, [out])
 
     width = len(read_vocabulary(spark, vocabulary)) if vectors else 0
     inputs = [
@@ -54,6 +54,7 @@ def validate_line_inputs(
     if strict and (bad := malformed.first()):
         raise ValueError(f"line {bad.line_id} of {bad.input_name} is malformed ({bad.reason})")
 
+    files.claim_outputs(spark, sources, [out])
     tables = {"quarantine": malformed}
     tables |= {f"accepted/{name}": parsing.accepted(lines) for name, lines in parsed.items()}
     writes = [partial(save_table, rows, files.join(out, name)) for name, rows in tables.items()]
@@ -62,7 +63,7 @@ def validate_line_inputs(
 
 def load_dense_vectors(spark: SparkSession, vectors: str, vocabulary: str, out: str) -> DataFrame:
     """Load ``doc v0 v1 ...`` lines into ``weights``, a table of their named non-zero values."""
-    files.check_paths(spark, [vectors, vocabulary], [out])
+    files.claim_outputs(spark, [vectors, vocabulary], [out])
     terms = read_vocabulary(spark, vocabulary)
     rows = screen(parsing.parse_dense_vectors(read_lines(spark, vectors), len(terms)), out)
     return _save_weights(label_dimensions(vector_cells(rows, "line_id", "doc"), terms), out)
@@ -70,7 +71,7 @@ def load_dense_vectors(spark: SparkSession, vectors: str, vocabulary: str, out:
 
 def load_labelled_vectors(spark: SparkSession, vectors: str, out: str) -> DataFrame:
     """Load ``doc term:v ...`` lines into ``weights``, a table of their non-zero cells."""
-    files.check_paths(spark, [vectors], [out])
+    files.claim_outputs(spark, [vectors], [out])
     rows = screen(parsing.parse_labelled_vectors(read_lines(spark, vectors)), out)
     return _save_weights(labelled_vector_cells(rows, "line_id", "doc"), out)
 

@@ -35,7 +35,7 @@ def kmeans_points(
     last finished one. ``stop_after`` pauses the run after that pass. At the end ``centres.txt``
     holds the latest centres, and ``history.csv`` the shift of every pass.
     """
-    files.check_paths(spark, [points, centres], [work])
+    files.claim_outputs(spark, [points, centres], [work])
     last_pass = max_passes if stop_after is None else min(stop_after, max_passes)
     require_passes(last_pass)
     progress = Progress(spark, work, [points, centres], max_passes=max_passes, tolerance=tolerance)
@@ -67,7 +67,7 @@ def read_history(spark: SparkSession, work: str) -> DataFrame:
 
 def kmeans_points_one_pass(spark: SparkSession, points: str, centres: str, out: str) -> DataFrame:
     """Move the centres of a file by a single pass, and write them to ``centres.txt``."""
-    files.check_paths(spark, [points, centres], [out])
+    files.claim_outputs(spark, [points, centres], [out])
     start = read_centres(spark, centres)
     parsed = parse_points(read_lines(spark, points, numbered=False))
     (moved,) = with_quarantine(parsed, out, lambda rows: point_kmeans.move_centres(rows, [start]))
@@ -77,7 +77,7 @@ def kmeans_points_one_pass(spark: SparkSession, points: str, centres: str, out:
 
 def assign_points(spark: SparkSession, points: str, centres: str, out: str) -> DataFrame:
     """Label every point with its nearest centre, and write the table ``assignments``."""
-    files.check_paths(spark, [points, centres], [out])
+    files.claim_outputs(spark, [points, centres], [out])
     fixed = read_centres(spark, centres)
 
     def write(rows: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def learn_point_centres(
     spark: SparkSession, points: str, out: str, k: int = point_seeding.CENTRES, seed: int = SEED
 ) -> DataFrame:
     """Learn k centres from the points alone, and write them to ``centres.txt``."""
-    files.check_paths(spark, [points], [out])
+    files.claim_outputs(spark, [points], [out])
     learned = point_seeding.learn_centres(read_points(spark, points, out), k, seed)
     write_centres(spark, learned, files.join(out, _CENTRES_FILE))
     return _as_table(spark, learned).drop("moved")

@@ -119,7 +119,7 @@ def refresh_term_statistics(
 
 
 def _open(spark: SparkSession, source: str, store: str) -> TableStore:
-    files.check_paths(spark, [source], [store])
+    files.claim_outputs(spark, [source], [store])
     return TableStore(spark, store)
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.functions.expressions import constant
-from termloom.jobs.corpus import cleaned_tokens
+from termloom.jobs.corpus import cleaned_stage
 from termloom.operators import ranking, vectors
 from termloom.operators.cleaning import (
     StopList,
+    Tokenizer,
     remove_stopwords,
     tokenize_boundaries,
     tokenize_normalized,
@@ -46,16 +47,19 @@ def tfidf_relative(
     files.check_paths(spark, [corpus], [tf_out, weights_out])
     if n_docs is not None and n_docs < 1:
         raise ValueError(f"the number of documents must be at least 1, not {n_docs}")
-    counts, size = _counts_and_size(tokenize_whitespace(read_corpus(spark, corpus)))
 
-    def write_frequencies() -> DataFrame:
-        shares = tf_relative(counts).select("term", "doc", "tf")
-        return write_term_table(shares, layouts.FREQUENCIES, tf_out)
-
-    frequencies, idf_table = run_together(
-        spark, write_frequencies, lambda: save_idf(counts, n_docs or size)
+    files.claim_outputs(spark, [corpus], [tf_out])
+    texts = read_corpus(spark, corpus)
+    shares = _shares(texts)
+    frequencies, size = run_together(
+        spark,
+        lambda: write_term_table(shares, layouts.FREQUENCIES, tf_out),
+        lambda: n_docs or corpus_size(texts),
     )
-    return write_term_table(tfidf(frequencies, idf_table), layouts.WEIGHTS, weights_out)
+
+    files.claim_outputs(spark, [tf_out], [weights_out])
+    weights = tfidf(frequencies, save_idf(frequencies, size))
+    return write_term_table(weights, layouts.WEIGHTS, weights_out)
 
 
 def tfidf_log(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -63,7 +67,7 @@ def tfidf_log(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
     Writes ``term#####file<TAB>value`` lines under ``tf`` and then under ``weights``.
     """
-    files.check_paths(spark, [folder], [out])
+    files.claim_outputs(spark, [folder], [out])
     docs = tokenize_boundaries(read_flat_corpus(spark, folder))
     logs = tf_log(row_term_counts(docs, "file_path")).select("term", "file_path", "tf")
     tf_folder = files.join(out, "tf")
@@ -82,7 +86,7 @@ def weigh_log_frequencies(
     The first stage's ``rejects`` are read too if they are there, and so is its number of files,
     unless ``n_docs`` is given.
     """
-    files.check_paths(spark, [tf_folder], [out])
+    files.claim_outputs(spark, [tf_folder], [out])
     if n_docs is None:
         n_docs = files.read_json(spark, files.join(tf_folder, _CORPUS_SIZE_FILE))
 
@@ -103,14 +107,13 @@ def corpus_class_keywords(
 
     Each stage is saved in the work folder, and a restart continues after the last finished one.
     """
-    files.check_paths(spark, [corpus, stop_words], [work])
+    files.claim_outputs(spark, [corpus, stop_words], [work])
     progress = Progress(spark, work, [corpus, stop_words], job="class_keywords")
-    docs = cleaned_tokens(progress, corpus, stop_words)
+    cleaned = cleaned_stage(progress, corpus, stop_words)
+    frequencies = progress.table("frequencies", lambda: _shares(cleaned))
 
     def weigh() -> DataFrame:
-        counts, n_docs = _counts_and_size(docs)
-        parts = run_together(spark, lambda: tf_relative(counts), lambda: save_idf(counts, n_docs))
-        return tfidf(*parts).select("term", "doc", "weight")
+        return tfidf(frequencies, save_idf(frequencies, corpus_size(cleaned))).drop("tf")
 
     weights = progress.table("weights", weigh)
     means = progress.table("class_means", lambda: ranking.class_term_average(weights, "weight"))
@@ -120,16 +123,16 @@ def corpus_class_keywords(
 
 def build_vocabulary(spark: SparkSession, corpus: str, out: str) -> DataFrame:
     """Number all distinct terms of a corpus from 0, and write the table ``vocabulary``."""
-    files.check_paths(spark, [corpus], [out])
+    files.claim_outputs(spark, [corpus], [out])
     terms = distinct_terms(tokenize_whitespace(read_corpus(spark, corpus))).distinct()
     return save_table(vectors.build_vocabulary(terms), files.join(out, "vocabulary"))
 
 
 def doc_term_matrix(spark: SparkSession, corpus: str, out: str) -> DataFrame:
     """Build a sparse TF-IDF vector per document; write ``vectors`` with their ``vocabulary``."""
-    files.check_paths(spark, [corpus], [out])
-    docs = tokenize_whitespace(read_corpus(spark, corpus))
-    counts, n_docs = _counts_and_size(docs)
+    files.claim_outputs(spark, [corpus], [out])
+    docs = read_corpus(spark, corpus)
+    counts, n_docs = _counts_and_size(docs, tokenize_whitespace)
     terms = vectors.build_vocabulary(idf(counts, n_docs))
     vocabulary = Lookup.save(terms, "term", "df", files.join(out, "vocabulary"))
     return save_table(vectors.doc_term_matrix(docs, counts, vocabulary), files.join(out, "vectors"))
@@ -143,10 +146,13 @@ def export_dense_matrix(
     These are ``vocabulary.txt``, ``dense/lines`` and ``labelled/lines``. Documents whose key
     doesn't fit in a line are in the ``rejects`` beside those, and all are in the table ``matrix``.
     """
-    files.check_paths(spark, [corpus, stop_words], [out])
+    files.claim_outputs(spark, [corpus, stop_words], [out])
     stop_list = StopList(read_stopwords(spark, stop_words))
-    docs = remove_stopwords(tokenize_normalized(read_corpus(spark, corpus)), stop_list)
-    terms, matrix = vectors.dense_doc_term_matrix(docs, *_counts_and_size(docs), width)
+    docs = read_corpus(spark, corpus)
+    counts, n_docs = _counts_and_size(
+        docs, lambda texts: remove_stopwords(tokenize_normalized(texts), stop_list)
+    )
+    terms, matrix = vectors.dense_doc_term_matrix(docs, counts, n_docs, width)
     matrix = save_table(matrix, files.join(out, "matrix"))
     cells = matrix.select("doc", labelled_cells(constant(terms, "array<string>"), "weights"))
     run_together(
@@ -158,12 +164,16 @@ def export_dense_matrix(
     return matrix
 
 
-def _counts_and_size(docs: DataFrame) -> list:
+def _shares(corpus: DataFrame) -> DataFrame:
+    return tf_relative(term_counts(corpus)).select("term", "doc", "tf")
+
+
+def _counts_and_size(corpus: DataFrame, tokenize: Tokenizer) -> list:
     """The counts per ``doc``, in a scratch table, and the number of documents."""
     return run_together(
-        docs.sparkSession,
-        lambda: materialize(term_counts(docs), "counts"),
-        lambda: corpus_size(docs),
+        corpus.sparkSession,
+        lambda: materialize(term_counts(corpus, tokenize), "counts"),
+        lambda: corpus_size(corpus),
     )
 
 

@@ -5,7 +5,6 @@ wins, a null time being oldest; at equal times the higher ``change_id`` wins, an
 has none. Deletions are kept as versions, so that an older put that comes late revives nothing.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.keys import folder_label
 from termloom.functions.text import tally
+from termloom.operators.cleaning import Tokenizer
 from termloom.workspace.store import Table, TableStore
 
 VERSION_COLUMNS = "file_path string, modified_at timestamp, change_id bigint, deleted boolean"
@@ -70,7 +70,7 @@ class LiveTermStatistics:
     its new ones added; no other file is tokenised, and no other term is written.
     """
 
-    tokenize: Callable[[DataFrame], DataFrame]
+    tokenize: Tokenizer
     per_class: bool = False
 
     @property

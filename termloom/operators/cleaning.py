@@ -3,6 +3,8 @@
 Documents stay one row each, so none of this needs a shuffle. Other columns pass through.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from termloom.functions.text import boundary_words, normalize, words
 from termloom.plans.bounded import collect_if_few
 from termloom.plans.lookup import Lookup
 
+# Adds ``tokens`` to rows that have a ``body``.
+Tokenizer = Callable[[DataFrame], DataFrame]
+
 # A stop list of up to this many entries becomes a set in the plan; a longer one is joined.
 INLINE_STOP_WORDS = 2_000
 

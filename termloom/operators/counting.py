@@ -3,21 +3,41 @@
 Counts have one row per term and document, with the number of occurrences in ``n``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.text import tally
-from termloom.operators.cleaning import token_rows
+from termloom.operators.cleaning import Tokenizer, token_rows, tokenize_whitespace
 from termloom.plans.bounded import collect_groups
 from termloom.plans.lookup import Lookup
+from termloom.plans.skew import hot_keys
+from termloom.workspace.scratch import materialize
 
 # Fewer occurrences than this make a term rare.
 MIN_COUNT = 3
 
 
-def term_counts(docs: DataFrame, key: str = "doc") -> DataFrame:
-    """``(term, key, n)`` from rows of ``tokens``. Rows that share a key form one document."""
-    return token_rows(docs, key).groupBy("term", key).agg(F.count("*").alias("n"))
+def term_counts(
+    corpus: DataFrame, tokenize: Tokenizer = tokenize_whitespace, key: str = "doc"
+) -> DataFrame:
+    """``(term, key, n, length)``, where the files that share a key form one document.
+
+    Texts are much smaller than their counts, so it is the texts that are brought together; the
+    counts and the document's ``length`` in tokens then need no shuffle. The files of a key that
+    would overfill a task are instead counted where they lie, and their counts merged.
+    """
+
+    def count(texts: DataFrame) -> DataFrame:
+        return token_rows(tokenize(texts), key).groupBy("term", key).agg(F.count("*").alias("n"))
+
+    crowded = hot_keys(corpus, key)
+    is_crowded = F.col(key).isin(crowded)
+    counts = count(corpus.where(~is_crowded).repartition(key))
+    counts = counts.withColumn("length", F.sum("n").over(Window.partitionBy(key)))
+    if not crowded:
+        return counts
+    merged = materialize(count(corpus.where(is_crowded)), "crowded-counts")
+    return counts.unionByName(with_lengths(merged, key))
 
 
 def row_term_counts(docs: DataFrame, *columns: str) -> DataFrame:
@@ -66,6 +86,12 @@ def doc_lengths(counts: DataFrame, key: str = "doc") -> DataFrame:
     return counts.groupBy(key).agg(F.sum("n").alias("length"), F.count("*").alias("n_terms"))
 
 
+def with_lengths(counts: DataFrame, key: str = "doc") -> DataFrame:
+    """Add each document's ``length`` to its counts, by a join that a huge document can't skew."""
+    lengths = Lookup.save(doc_lengths(counts, key), key, "n_terms")
+    return lengths.attach(counts, "length", spread_by=["term"])
+
+
 def doc_frequency(counts: DataFrame) -> DataFrame:
     """``(term, df)``: the exact number of documents holding each term."""
     return counts.groupBy("term").agg(F.count("*").alias("df"))

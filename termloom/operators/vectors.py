@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.vectors import to_dense
-from termloom.operators.weighting import idf
+from termloom.operators.weighting import idf, tf_relative
+from termloom.plans.bounded import collect_groups, join_groups
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import with_running_totals
 from termloom.workspace.tables import local_table
@@ -85,28 +86,24 @@ def dense_doc_term_matrix(
 ) -> tuple[list[str], DataFrame]:
     """The ``width`` most widespread terms in code point order, and ``(doc, weights)`` over them."""
     widespread = idf(counts, n_docs).orderBy(F.desc("df"), "term").limit(width)
-    terms = sorted(widespread.select("term", "idf").collect())
-    vocabulary = local_table(
-        counts.sparkSession,
-        [(idx, *row) for idx, row in enumerate(terms)],
-        "idx int, term string, idf double",
-    )
-    vectors = _document_cells(corpus, counts.join(vocabulary, "term", "left"))
+    terms = sorted(collect_groups(widespread.select("term", "idf"), "dense dimensions"))
+    dimensions = [(term, idx, weight) for idx, (term, weight) in enumerate(terms)]
+    kept = join_groups(counts, "term", dimensions, "idx int, idf double")
+    vectors = _document_cells(corpus, kept)
     dense = vectors.select("doc", to_dense("cells", len(terms)).alias("weights"))
     return [term for term, _ in terms], dense
 
 
 def _document_cells(corpus: DataFrame, counts: DataFrame) -> DataFrame:
-    """Gather ``(doc, n, idx, idf)`` by document. A row without ``idx`` only adds to the length.
+    """Gather counts that have ``idx`` and ``idf`` into one sparse vector per document.
 
     A row for each file joins the same shuffle, so that empty documents need no second one.
     """
-    cell = F.when(F.col("idx").isNotNull(), F.struct("idx", "n", "idf"))
-    gathered = (
-        counts.select("doc", "n", "idx", "idf")
-        .unionByName(corpus.selectExpr("doc", "0L AS n"), allowMissingColumns=True)
+    cell = F.struct("idx", (F.col("tf") * F.col("idf")).alias("weight"))
+    return (
+        tf_relative(counts)
+        .select("doc", "length", cell.alias("cell"))
+        .unionByName(corpus.selectExpr("doc", "0L AS length"), allowMissingColumns=True)
         .groupBy("doc")
-        .agg(F.sum("n").alias("n_tokens"), F.sort_array(F.collect_list(cell)).alias("cells"))
+        .agg(F.max("length").alias("n_tokens"), F.sort_array(F.collect_list("cell")).alias("cells"))
     )
-    weighted = "transform(cells, c -> named_struct('idx', c.idx, 'weight', c.n / n_tokens * c.idf))"
-    return gathered.selectExpr("doc", "n_tokens", f"{weighted} AS cells")

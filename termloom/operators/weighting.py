@@ -11,23 +11,16 @@ from termloom.operators.counting import (
     MIN_COUNT,
     corpus_size,
     doc_frequency,
-    doc_lengths,
     row_term_counts,
     term_statistics,
+    with_lengths,
 )
 from termloom.plans.lookup import Lookup
 from termloom.workspace.scratch import materialize
 
 
-def tf_relative(counts: DataFrame, key: str = "doc") -> DataFrame:
-    """Add ``tf``, the term's share of its document's tokens.
-
-    Counts that don't carry the ``length`` of their document are read twice to find it. That is a
-    join rather than a window, because one key may stand for very many files.
-    """
-    if "length" not in counts.columns:
-        lengths = Lookup.save(doc_lengths(counts, key), key, "n_terms")
-        counts = lengths.attach(counts, "length", spread_by=["term"])
+def tf_relative(counts: DataFrame) -> DataFrame:
+    """Add ``tf``, the term's share of the ``length`` of its document."""
     return counts.withColumn("tf", F.col("n") / F.col("length"))
 
 
@@ -88,4 +81,4 @@ def tfidf_without_rare_terms(counts: DataFrame, min_count: int = MIN_COUNT) -> D
     common = term_statistics(counts).where(F.col("total") >= min_count)
     common = common.withColumn("idf", inverse_frequency(corpus_size(counts)))
     kept = Lookup.save(common, "term", "df").attach(counts, "idf", spread_by=["doc"])
-    return tf_relative(kept).selectExpr("term", "doc", "tf * idf AS weight")
+    return tf_relative(with_lengths(kept)).selectExpr("term", "doc", "tf * idf AS weight")

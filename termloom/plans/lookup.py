@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.plans.sizing import broadcast_limit, fits_broadcast, row_bytes
+from termloom.plans.skew import key_loads, salted_join
 from termloom.workspace.scratch import materialize, scratch_folder
 from termloom.workspace.tables import save_table
 
@@ -57,19 +58,19 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(table), on, how)
         if self.rows is None:
-            load = materialize(facts.groupBy(on).agg(F.count("*").alias("_rows")), "load")
-            return _salted_join(facts, table, load, on, spread_by, how)
+            load = materialize(key_loads(facts, on), "load")
+            return salted_join(facts, table, load, on, spread_by, how)
 
         sizes = F.sum(self.rows).alias("_rows"), F.sum(row_bytes(table)).alias("_bytes")
         load = materialize(self.table.groupBy(on).agg(*sizes), "load")
         cutoff = _busy_cutoff(load)
         if cutoff is None:
-            return _salted_join(facts, table, load, on, spread_by, how)
+            return salted_join(facts, table, load, on, spread_by, how)
 
         is_busy = F.col("_rows") >= cutoff
         busy_keys = F.broadcast(load.where(is_busy).select(on))
         rest = facts.join(busy_keys, on, "left_anti")
-        shuffled = _salted_join(rest, table, load.where(~is_busy), on, spread_by, how)
+        shuffled = salted_join(rest, table, load.where(~is_busy), on, spread_by, how)
         if how == "left_anti":
             return shuffled
         busy_rows = F.broadcast(table.join(busy_keys, on, "left_semi"))
@@ -86,24 +87,3 @@ def _busy_cutoff(load: DataFrame) -> int | None:
             break
         room, spared, cutoff = room - size, spared + rows, 2**exponent
     return cutoff if spared >= _WORTHWHILE_SHARE * sum(rows for _, rows, _ in levels) else None
-
-
-def _salted_join(
-    facts: DataFrame, table: DataFrame, load: DataFrame, on: str, spread_by: Sequence[str], how: str
-) -> DataFrame:
-    """Shuffle both sides, cutting each hot key into slices that meet a copy of its table rows.
-
-    A key is hot if its ``_rows`` in ``load`` exceed half of a partition's fair share. The hot keys
-    that are broadcast here therefore number fewer than twice the partitions.
-    """
-    shares = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = load.agg(F.sum("_rows")).first()[0] or 1
-    sliced = load.select(on, F.ceil(F.col("_rows") / total * shares).alias("_slices"))
-    hot = F.broadcast(sliced.where("_slices > 1"))
-
-    slices = F.coalesce("_slices", F.lit(1))
-    one_slice = F.pmod(F.xxhash64(*spread_by), slices)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    salted = facts.join(hot, on, "left").withColumn("_salt", one_slice).drop("_slices")
-    copied = table.join(hot, on, "left").withColumn("_salt", every_slice).drop("_slices")
-    return salted.join(copied, [on, "_salt"], how).drop("_salt")

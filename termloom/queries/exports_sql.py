@@ -16,8 +16,9 @@ SELECT term || ' ' || doc || chr(9) || n || '.0' AS line FROM ({COUNT_TERMS})
 WHERE NOT regexp_matches(doc, '[{WHITE_SPACE}]')
 """
 
+# A value of 2^31 or more in a count file is malformed, also if the job before wrote it.
 TOP_TERM_LINES = f"""
-SELECT term || ' ' || sum(n) AS line FROM ({FILTER_RARE_PAIRS})
+SELECT term || ' ' || sum(n) AS line FROM ({FILTER_RARE_PAIRS}) WHERE n < 2 ** 31
 GROUP BY term ORDER BY sum(n) DESC, term LIMIT 10
 """
 

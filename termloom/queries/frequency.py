@@ -35,12 +35,12 @@ def merged_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def doc_lengths(spark: SparkSession, tables: str) -> DataFrame:
     """The tokens and distinct terms of each non-empty document."""
-    return counting.doc_lengths(_news_counts(spark, tables))
+    return counting.doc_lengths(counting.term_counts(catalog.news(spark, tables)))
 
 
 def doc_frequency(spark: SparkSession, tables: str) -> DataFrame:
     """The number of documents that hold each term."""
-    return counting.doc_frequency(_news_counts(spark, tables))
+    return counting.doc_frequency(counting.term_counts(catalog.news(spark, tables)))
 
 
 def corpus_size(spark: SparkSession, tables: str) -> DataFrame:
@@ -129,9 +129,5 @@ def approx_frequent_terms(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.approx_frequent_terms(tokenize_whitespace(catalog.news(spark, tables)))
 
 
-def _news_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return counting.term_counts(tokenize_whitespace(catalog.news(spark, tables)))
-
-
 def _collection_totals(spark: SparkSession, tables: str) -> DataFrame:
     return counting.token_totals(tokenize_whitespace(catalog.documents(spark, tables)))

@@ -43,7 +43,7 @@ WITH {ARCHIVE} SELECT term, doc, n FROM archive QUALIFY sum(n) OVER (PARTITION B
 
 RARE_THRESHOLD_SWEEP = f"""
 WITH {ARCHIVE},
-judged AS (
+ruled AS (
     SELECT *, 'per_document' AS rule, n AS tested FROM archive
     UNION ALL SELECT *, 'whole_corpus', sum(n) OVER (PARTITION BY term) FROM archive
 ),
@@ -53,7 +53,7 @@ settings AS (
 )
 SELECT filter_rule, min_count, count(term) AS n_pairs, count(DISTINCT term) AS n_terms,
     count(DISTINCT doc) AS n_docs, coalesce(sum(n), 0)::BIGINT AS n_tokens
-FROM settings LEFT JOIN judged ON rule = filter_rule AND tested >= min_count GROUP BY ALL
+FROM settings LEFT JOIN ruled ON rule = filter_rule AND tested >= min_count GROUP BY ALL
 """
 
 TERM_TOTALS = f"WITH {TRIPLES} SELECT term, sum(n)::BIGINT AS total FROM triples GROUP BY term"

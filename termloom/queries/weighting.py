@@ -20,7 +20,7 @@ KEYWORDS = 5
 
 def relative_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """Each term's share of the tokens of each document."""
-    counts = counting.term_counts(tokenize_whitespace(catalog.news(spark, tables)))
+    counts = counting.term_counts(catalog.news(spark, tables))
     return weighting.tf_relative(counts).select("term", "doc", "tf")
 
 
@@ -43,8 +43,8 @@ def tfidf_log(spark: SparkSession, tables: str) -> DataFrame:
 
 def corpus_idf(spark: SparkSession, tables: str) -> DataFrame:
     """Document frequency and IDF of every term in the corpus, by document key."""
-    docs = tokenize_whitespace(catalog.news(spark, tables))
-    return weighting.idf(counting.term_counts(docs), counting.corpus_size(docs))
+    news = catalog.news(spark, tables)
+    return weighting.idf(counting.term_counts(news), counting.corpus_size(news))
 
 
 def collection_weights(spark: SparkSession, tables: str) -> DataFrame:

@@ -34,7 +34,7 @@ def malformed(parsed: DataFrame) -> DataFrame:
 def parse_triples(lines: DataFrame) -> DataFrame:
     """``term doc value`` lines. Further fields are ignored."""
     split = _with_fields(lines).withColumn("value", computed_once(_number_at(2)))
-    return _judge(
+    return _with_reason(
         split,
         shape="size(fields) < 3",
         number="value IS NULL",
@@ -47,7 +47,7 @@ def parse_file_triples(lines: DataFrame) -> DataFrame:
     pattern = rf"(?s)\A([^\t]+?){TERM_FILE_SEPARATOR}([^\t]*+)\t([^\t]*+)\z"
     fields = F.array(*(F.regexp_extract("raw_line", pattern, group) for group in (1, 2, 3)))
     split = _with_fields(lines, fields).withColumn("value", computed_once(_number_at(2)))
-    return _judge(
+    return _with_reason(
         split,
         shape="fields[0] = ''",
         number="value IS NULL",
@@ -59,7 +59,7 @@ def parse_totals(lines: DataFrame) -> DataFrame:
     """``term total`` lines. A total is a 64-bit whole number, with or without ``.0``."""
     digits = F.regexp_extract(F.get("fields", 1), r"\A([+-]?[0-9]++)(?:\.0*+)?\z", 1)
     split = _with_fields(lines).withColumn("total", computed_once(digits.try_cast("bigint")))
-    return _judge(
+    return _with_reason(
         split,
         shape="size(fields) < 2",
         number="total IS NULL",
@@ -113,7 +113,7 @@ def reject_zero_vectors(parsed: DataFrame) -> DataFrame:
 
 def _parse_coordinates(split: DataFrame) -> DataFrame:
     split = split.withColumn("position", computed_once(F.array(_number_at(1), _number_at(2))))
-    return _judge(
+    return _with_reason(
         split,
         shape="fields IS NULL OR size(fields) < 3",
         number="position[0] IS NULL OR position[1] IS NULL",
@@ -124,7 +124,7 @@ def _parse_coordinates(split: DataFrame) -> DataFrame:
 def _parse_weights(split: DataFrame, shape: str, typed: list[str]) -> DataFrame:
     split = split.withColumn("weights", computed_once(F.col("values").try_cast("array<double>")))
     split = split.withColumn("numeric", computed_once(all_numbers("values", "weights")))
-    return _judge(
+    return _with_reason(
         split,
         shape=f"size(fields) = 0 OR {shape}",
         number="numeric IS NOT TRUE",
@@ -132,7 +132,7 @@ def _parse_weights(split: DataFrame, shape: str, typed: list[str]) -> DataFrame:
     )
 
 
-def _judge(split: DataFrame, shape: str, number: str, typed: list[str]) -> DataFrame:
+def _with_reason(split: DataFrame, shape: str, number: str, typed: list[str]) -> DataFrame:
     """Name the reason. A blank line always has a bad shape, so only such lines are searched."""
     shape_or_blank = F.when(F.col("raw_line").rlike(r"\S"), "shape").otherwise("blank")
     reason = F.when(F.expr(shape), shape_or_blank).when(F.expr(number), "number")

@@ -29,7 +29,7 @@ def clean_arrivals(
     spark: SparkSession, feed: str, stop_words: str, work: str, follow: bool = False
 ) -> DataFrame:
     """Clean each arriving .txt file and append it, exactly once, to the table ``cleaned``."""
-    files.check_paths(spark, [feed, stop_words], [work])
+    files.claim_outputs(spark, [feed, stop_words], [work])
     stop_list = StopList(read_stopwords(spark, stop_words))
     table = files.join(work, "cleaned")
 
@@ -49,7 +49,7 @@ def score_arrivals(
     The corpus's ``idf`` is saved at the first start and stays frozen. Terms that it lacks get no
     row, but count in the length of their file.
     """
-    files.check_paths(spark, [feed, corpus], [work])
+    files.claim_outputs(spark, [feed, corpus], [work])
     idf_folder, table = files.join(work, "idf"), files.join(work, "weights")
 
     def learn() -> None:
@@ -74,7 +74,7 @@ def route_arrivals(
     The corpus's ``idf`` and class ``centroids`` are saved at the first start and stay frozen. A
     file without any weighted term gets no class.
     """
-    files.check_paths(spark, [feed, corpus], [work])
+    files.claim_outputs(spark, [feed, corpus], [work])
     idf_folder, sums_folder = files.join(work, "idf"), files.join(work, "centroids")
     table = files.join(work, "routed")
 

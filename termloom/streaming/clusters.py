@@ -35,7 +35,7 @@ def track_centre_drift(
     The centres are those that the file held at the first start. The drift table is committed
     after every batch; ``needs_refit`` tells when a k-means pass would no longer count as settled.
     """
-    files.check_paths(spark, [points, centres], [work])
+    files.claim_outputs(spark, [points, centres], [work])
     saved = Progress(spark, work, inputs=[]).once("centres", lambda: read_centres(spark, centres))
     fixed = [Centre(*centre) for centre in saved]
     parsed = parse_points(runner.read_line_stream(spark, points))
@@ -64,7 +64,7 @@ def online_kmeans(
     A vector's influence halves with every ``half_life`` vectors of later batches. Returns the
     non-zero coordinates of the centroids, with the ``mass`` of vectors that each still rests on.
     """
-    files.check_paths(spark, [vectors, vocabulary, centroids], [work])
+    files.claim_outputs(spark, [vectors, vocabulary, centroids], [work])
     if half_life <= 0:
         raise ValueError(f"the half-life must be positive, not {half_life}")
     terms = read_vocabulary(spark, vocabulary)

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from termloom.operators.changes import arrivals
-from termloom.plans.caching import cached
 from termloom.plans.concurrency import run_together
 from termloom.sources.corpus import CHANGES_SCHEMA
 from termloom.sources.lines import LINES_SCHEMA, unnumbered
 from termloom.sources.parsing import malformed
 from termloom.workspace import files
-from termloom.workspace.scratch import passing_scratch
+from termloom.workspace.scratch import materialize, passing_scratch
 from termloom.workspace.store import Table, TableStore
 from termloom.workspace.tables import is_table, local_table, read_table, save_table
 
@@ -90,11 +89,9 @@ def for_new_arrivals(
             span = batch.agg(F.min(logged), F.max(logged)).first()
             seen = store.read(_SEEN, F.col("logged_micros").between(*span))
             unseen = unseen.join(seen.select("change_id"), "change_id", "left_anti")
-        with cached(unseen) as fresh:
-            ids = fresh.select("change_id", logged.alias("logged_micros"))
-            run_together(
-                spark, lambda: action(fresh, number, store), lambda: store.stage(_SEEN, ids)
-            )
+        fresh = materialize(unseen, "arrivals")
+        ids = fresh.select("change_id", logged.alias("logged_micros"))
+        run_together(spark, lambda: action(fresh, number, store), lambda: store.stage(_SEEN, ids))
 
     return committing(read_feed_stream(spark, feed), work, process)
 

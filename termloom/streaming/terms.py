@@ -46,7 +46,7 @@ def running_term_totals(
     spark: SparkSession, counts: str, work: str, follow: bool = False
 ) -> DataFrame:
     """Keep the total of each term while count files land, and publish the top ten in ``top``."""
-    files.check_paths(spark, [counts], [work])
+    files.claim_outputs(spark, [counts], [work])
     parsed = parse_triples(runner.read_line_stream(spark, counts))
     totals = counting.term_totals(counting.whole_counts(accepted(parsed)))
 
@@ -72,7 +72,7 @@ def daily_class_terms(
     That depends only on the row itself, so unlike a watermark it gives the same report however
     the feed is batched.
     """
-    files.check_paths(spark, [feed, stop_words], [work])
+    files.claim_outputs(spark, [feed, stop_words], [work])
     stop_list = StopList(read_stopwords(spark, stop_words))
     changed_at = F.unix_micros("changed_at")
     is_timely = F.coalesce(F.unix_micros("logged_at") - changed_at <= _DAY_MICROS, F.lit(False))
@@ -105,7 +105,7 @@ def daily_class_terms(
 
 def live_class_counts(spark: SparkSession, feed: str, work: str, follow: bool = False) -> DataFrame:
     """Keep per-class term counts of a feed's current files, taking back replaced versions."""
-    files.check_paths(spark, [feed], [work])
+    files.claim_outputs(spark, [feed], [work])
 
     def apply(batch: DataFrame, _: int, store: TableStore) -> None:
         LIVE_COUNTS.stage(store, latest_versions(batch))
@@ -121,7 +121,7 @@ def new_terms(
 
     The corpus's ``vocabulary`` is saved at the first start and stays frozen.
     """
-    files.check_paths(spark, [feed, corpus], [work])
+    files.claim_outputs(spark, [feed, corpus], [work])
     known = Progress(spark, work, inputs=[]).table(
         "vocabulary",
         lambda: distinct_terms(tokenize_normalized(read_corpus(spark, corpus))).distinct(),

@@ -4,7 +4,7 @@ import json
 import os
 import posixpath
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 join = posixpath.join
 
+_MARK = "_TERMLOOM"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a path."""
@@ -98,18 +100,32 @@ def output_within(spark: SparkSession, folder: str, *names: str) -> str:
     return next((path for path in subfolders if exists(spark, join(path, "_SUCCESS"))), folder)
 
 
-def check_paths(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
-    """Refuse a missing input, and an output that is, holds or lies within another of the paths."""
-    taken = [(path, _as_folder(spark, path)) for path in inputs]
-    for path, _ in taken:
+def check_paths(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
+    """Refuse paths with which a job could replace anything but the output of a job.
+
+    Every input must exist. No output may be, hold or lie within another of the paths, and each
+    must be new, empty or claimed by an earlier run.
+    """
+    for path in inputs:
         if not exists(spark, path):
             raise FileNotFoundError(f"the input {path} does not exist")
+    taken = {path: _as_folder(spark, path) for path in inputs}
     for output in outputs:
         folder = _as_folder(spark, output)
-        for path, other in taken:
+        for path, other in taken.items():
             if folder.startswith(other) or other.startswith(folder):
                 raise ValueError(f"the output {output} overlaps {path}")
-        taken.append((output, folder))
+        if not (_is_claimed(spark, folder) or _is_unused(spark, folder)):
+            raise FileExistsError(f"the output {output} holds files that no job wrote")
+        taken[output] = folder
+
+
+def claim_outputs(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:
+    """Check the paths of a job, and mark its output folders so that it may write there again."""
+    check_paths(spark, inputs, outputs)
+    for output in outputs:
+        if not exists(spark, join(output, _MARK)):
+            write_text(spark, join(output, _MARK), "")
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
@@ -123,5 +139,15 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
             raise FileExistsError(f"{folder} holds {name}, which is not the output of a job")
 
 
+def _is_claimed(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is the output of a job, or lies directly within one."""
+    return any(exists(spark, join(path, _MARK)) for path in (folder, join(folder, "..")))
+
+
+def _is_unused(spark: SparkSession, folder: str) -> bool:
+    system, location = locate(spark, folder)
+    return not system.exists(location) or not system.listStatus(location)
+
+
 def _as_folder(spark: SparkSession, path: str) -> str:
     return absolute(spark, path).rstrip("/") + "/"

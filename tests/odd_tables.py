@@ -38,12 +38,12 @@ NEWS = [
     ("wire/sport/003 copy.txt", "team goal hopping hopped news news", at(-9)),
     ("wire/sport/004.TXT", "market bank profit profits market", at(-9)),
     ("wire/markets/001.txt", "profit profit profit market news £1.07BN “café”", at(-9)),
-    ("wire/markets/a+b%20c.txt", "market market bank\n \t \n  (news) \né _́a", at(-9)),
+    ("wire/markets/a+b%20c.txt", "market market bank\n \t \n  (news) \ne\u0301 _\u0301a", at(-9)),
     ("wire/markets/003.md", "bank # ## #####x - - -\t-  goal", at(-9)),
     ("wire/markets/null.txt", None, at(-9)),
     ("wire/markets/blank.txt", " \n\t", at(-9)),
     ("wire/markets/stops.txt", "The! the OF ... don't", at(-9)),
-    ("wire/town talk/001.txt", "no break line\u0085 😀 ｚ " + "x" * 999, at(-9)),
+    ("wire/town talk/001.txt", "no\u00a0break\u2028line\u0085 😀 ｚ " + "x" * 999, at(-9)),
     ("wire/gadgets.reviews/001.txt", "relational relate phone phone phones NaN null", at(-9)),
     ("wire/007/empty.txt", "", at(-9)),
     ("rootless.txt", "solitary phone generalizations", at(-9)),
@@ -102,7 +102,7 @@ TRIPLES = [
     *["a c.3 9", "b c.3 9.0000000001", "d c.3 8.", "e c.3 +7", "f c.3 .6e1", "f C.4 0"],
     *["veld sport.1 3", "veld big 2147483647", "veld big 2147483647", "é .lead 4", "neg c.5 -4"],
     *[None, "", " \t", "term doc value", "two fields", "a town talk.1 3", "a c.1 NaN"],
-    *["a c.1 2,5", "a c.1 9.9E99", "a c.1 2147483648", "a c.1 1d", "a c.1 0x1p3", "a c.1 3 "],
+    *["a c.1 2,5", "a c.1 9.9E99", "a c.1 2147483648", "a c.1 1d", "a c.1 0x1p3", "a c.1 3\u2028"],
 ]
 
 POINTS = [

@@ -33,14 +33,17 @@ WEIGHTS = [
 ]
 
 
+def corpus_of(spark, texts):
+    return as_corpus(local_table(spark, texts.items(), "file_path string, body string"))
+
+
 def tokenized(spark, texts):
-    stored = local_table(spark, texts.items(), "file_path string, body string")
-    return tokenize_whitespace(as_corpus(stored))
+    return tokenize_whitespace(corpus_of(spark, texts))
 
 
 @pytest.fixture
 def counts(spark):
-    return counting.term_counts(tokenized(spark, TEXTS))
+    return counting.term_counts(corpus_of(spark, TEXTS))
 
 
 def test_both_kinds_of_tfidf(counts):

@@ -69,6 +69,17 @@ def test_cleaning_and_counting_a_file_needs_no_shuffle_and_no_python(spark, samp
     assert plan.count("lower(body") == 1
 
 
+def test_counting_by_document_shuffles_once_and_spreads_a_crowded_key(no_broadcast_spark):
+    texts = no_broadcast_spark.range(300).selectExpr("id", "concat('a a w', id) AS body")
+    even = counting.term_counts(texts.withColumn("doc", F.expr("id DIV 2")))
+    assert plan_of(even).count("Exchange") == 1
+
+    crowded = counting.term_counts(texts.withColumn("doc", F.expr("least(id, 200)")))
+    last = crowded.withColumn("task", F.spark_partition_id()).where("doc = 200").collect()
+    assert len({row.task for row in last}) > 1 and {row.length for row in last} == {300}
+    assert {row.term: row.n for row in last} == {"a": 200} | {f"w{i}": 1 for i in range(200, 300)}
+
+
 def test_assigning_points_needs_no_shuffle_and_no_join(spark):
     points = spark.range(10).selectExpr("double(id) AS x", "0D AS y")
     plan = plan_of(assign_points(points, [Centre(0, 0.0, 0.0), Centre(1, 5.0, 0.0)]))

@@ -112,7 +112,7 @@ def test_no_weights_are_written_if_the_first_stage_fails(spark, tmp_path, texts)
 
 def test_the_second_log_stage_can_start_from_the_written_lines(spark, tmp_path):
     flat = write_files(tmp_path / "flat", {"a b.txt": "Oh, - Oh # x", "c": "x\n-\t-", "empty": ""})
-    weights = weighting.tfidf_log(spark, flat, f"{tmp_path}/out")
+    weights = rows(weighting.tfidf_log(spark, flat, f"{tmp_path}/out"))
     assert lines_in(tmp_path / "out/tf/lines") == [
         ", -#####a b.txt\t1.0",
         "Oh#####a b.txt\t1.3010299956639813",
@@ -121,8 +121,8 @@ def test_the_second_log_stage_can_start_from_the_written_lines(spark, tmp_path):
     ]
     rejects = spark.read.parquet(f"{tmp_path}/out/weights/rejects")
     assert_rows(rejects, [("#", "a b.txt", 1.0, math.log10(3)), ("-\t-", "c", 1.0, math.log10(3))])
-    again = weighting.weigh_log_frequencies(spark, f"{tmp_path}/out/tf", f"{tmp_path}/again")
-    assert rows(again) == rows(weights)
+    again = weighting.weigh_log_frequencies(spark, f"{tmp_path}/out/tf", f"{tmp_path}/out/weights")
+    assert rows(again) == weights
 
 
 def test_a_stopped_chain_repeats_no_finished_stage(spark, tmp_path, texts, stop_words):

@@ -51,15 +51,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_an_output_may_not_overlap_an_input(spark, tmp_path, output):
     (tmp_path / "in").mkdir()
     (tmp_path / "link").symlink_to(tmp_path / "in")
-    files.check_paths(spark, [f"{tmp_path}/in"], [f"{tmp_path}/inner"])
+    files.claim_outputs(spark, [f"{tmp_path}/in"], [f"{tmp_path}/inner"])
     with pytest.raises(ValueError, match="overlaps"):
-        files.check_paths(spark, [f"{tmp_path}/in"], [f"{tmp_path}/{output}"])
+        files.claim_outputs(spark, [f"{tmp_path}/in"], [f"{tmp_path}/{output}"])
 
 
 def test_a_folder_of_other_files_is_never_written_over(spark, tmp_path):
     notes = write_file(tmp_path / "table" / "notes.txt", "keep me")
     with pytest.raises(FileExistsError):
         save_table(spark.range(1), str(tmp_path / "table"))
+    with pytest.raises(FileExistsError):
+        files.claim_outputs(spark, [], [str(tmp_path)])
     assert Path(notes).read_text() == "keep me"
 
 
