@@ -17,8 +17,8 @@ from termloom.sources.corpus import read_changes, read_stored_files
 from termloom.sources.counts import read_partial_counts
 from termloom.sources.lines import read_lines
 from termloom.sources.parsing import accepted, malformed, parse_triples
+from termloom.sources.store import Table, TableStore
 from termloom.workspace import files
-from termloom.workspace.store import Table, TableStore
 from termloom.workspace.tables import save_table
 
 COUNTS = Table(
@@ -85,7 +85,8 @@ def upsert_corpus(
     """
     tables = _open(spark, feed, store)
     delivery = read_changes(spark, feed, since, before)
-    winners = changes.newer_versions(changes.latest_versions(delivery), tables.read(CORPUS))
+    incoming = changes.latest_versions(delivery)
+    winners = changes.newer_versions(incoming, tables.matching(CORPUS, incoming))
     run_together(spark, lambda: tables.stage(CORPUS, winners), lambda: _set_aside(delivery, store))
     tables.commit()
     return _current_files(tables)

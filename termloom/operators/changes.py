@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from termloom.functions.keys import folder_label
 from termloom.functions.text import tally
 from termloom.operators.cleaning import Tokenizer
-from termloom.workspace.store import Table, TableStore
+from termloom.sources.store import Table, TableStore
 
 VERSION_COLUMNS = "file_path string, modified_at timestamp, change_id bigint, deleted boolean"
 
@@ -86,7 +86,7 @@ class LiveTermStatistics:
 
     def stage(self, store: TableStore, versions: DataFrame) -> None:
         """Stage the effect of versions, at most one per path. Known and stale ones have none."""
-        current = store.read(_FILE_COUNTS)
+        current = store.matching(_FILE_COUNTS, versions)
         winners = self.tokenize(newer_versions(versions, current))
         counted = winners.withColumn("cells", F.when(~F.col("deleted"), tally("tokens")))
         added = store.stage(_FILE_COUNTS, counted.select(current.columns))

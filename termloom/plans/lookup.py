@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from termloom.plans.sizing import broadcast_limit, fits_broadcast, row_bytes
 from termloom.plans.skew import key_loads, salted_join
+from termloom.workspace import files
 from termloom.workspace.scratch import materialize, scratch_folder
 from termloom.workspace.tables import save_table
 
@@ -23,8 +24,9 @@ class Lookup:
     its busiest keys as fit are still broadcast; with words, those account for most rows. Only the
     remaining rows are shuffled, and any key among them that would overfill a task is salted.
 
-    ``rows`` names a column that tells how many rows each key will meet. Without one, the other
-    side of a large table is counted for its hot keys, and then shuffled whole.
+    ``rows`` names a column that tells how many rows each key will meet. Without one, the keys of
+    the other side are counted. If they are few, as in a stream's batch, a large table is filtered
+    by them before it is shuffled.
     """
 
     table: DataFrame
@@ -39,13 +41,13 @@ class Lookup:
         """Write the table to ``folder``, or to a scratch folder, and measure it."""
         folder = folder or scratch_folder(table.sparkSession, f"by-{on}")
         saved = save_table(table, folder)
-        return cls(saved, fits_broadcast(saved, folder), on, rows)
+        return cls(saved, _is_small(saved, folder), on, rows)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, on: str, rows: str | None = None) -> "Lookup":
         """Open and measure a table that was saved earlier."""
         saved = spark.read.parquet(folder)
-        return cls(saved, fits_broadcast(saved, folder), on, rows)
+        return cls(saved, _is_small(saved, folder), on, rows)
 
     def attach(
         self, facts: DataFrame, *columns: str, spread_by: Sequence[str], how: str = "inner"
@@ -59,6 +61,8 @@ class Lookup:
             return facts.join(F.broadcast(table), on, how)
         if self.rows is None:
             load = materialize(key_loads(facts, on), "load")
+            if fits_broadcast(load.select(on)):
+                table = table.join(F.broadcast(load.select(on)), on, "left_semi")
             return salted_join(facts, table, load, on, spread_by, how)
 
         sizes = F.sum(self.rows).alias("_rows"), F.sum(row_bytes(table)).alias("_bytes")
@@ -77,6 +81,12 @@ class Lookup:
         return facts.join(busy_rows, on).unionByName(shuffled)
 
 
+def _is_small(table: DataFrame, folder: str) -> bool:
+    """Files can unpack to many times their size, so those that look small are read to be sure."""
+    spark = table.sparkSession
+    return files.size(spark, folder) <= broadcast_limit(spark) and fits_broadcast(table)
+
+
 def _busy_cutoff(load: DataFrame) -> int | None:
     """The least power of two such that all keys with as many rows can be broadcast together."""
     level = F.length(F.bin("_rows")) - 1

@@ -4,8 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from termloom.workspace import files
-
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
@@ -20,12 +18,14 @@ def model_limit(spark: SparkSession) -> int:
     return broadcast_limit(spark) // 8 // 8
 
 
-def fits_broadcast(table: DataFrame, folder: str) -> bool:
-    """Whether the table in a folder is within the broadcast limit once it is unpacked."""
-    limit = broadcast_limit(table.sparkSession)
-    if files.size(table.sparkSession, folder) > limit:
-        return False
-    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= limit
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether rows are within the broadcast limit."""
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if they are within the limit; otherwise their join is shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def row_bytes(table: DataFrame) -> Column:

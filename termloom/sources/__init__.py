@@ -1 +1 @@
-"""Readers and writers for folders of texts and for the line-based file layouts."""
+"""Readers and writers: folders of texts, the line layouts, and tables that take upserts."""

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.plans.sizing import broadcast_if_small
 from termloom.workspace import files
 from termloom.workspace.journal import Journal
 from termloom.workspace.scratch import materialize
@@ -21,6 +22,9 @@ from termloom.workspace.tables import local_table
 # Updates are folded together when a table has more folders than this.
 MAX_PARTS = 8
 
+# Picks rows by their keys, from each part of a table as it is scanned.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,24 +53,25 @@ class TableStore:
         """Whether anything was ever committed to a table."""
         return bool(self._parts(table))
 
-    def read(self, table: Table, where: Column | None = None) -> DataFrame:
-        """The committed rows of a table. ``where`` may test key columns, and reaches the scan."""
-        rows = self._merge(table, self._parts(table), where)
+    def read(self, table: Table, pick: KeyFilter | None = None) -> DataFrame:
+        """The committed rows of a table, or those that a filter on the key picks."""
+        rows = self._merge(table, self._parts(table), pick)
         return rows.where("NOT _removed").drop("_removed", "_commit")
 
-    def combine(self, table: Table, rows: DataFrame, **how: Callable[[str], Column]) -> DataFrame:
-        """Fold the stored values into rows with unique keys, by an aggregate for each column.
+    def matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The committed rows whose key is among ``rows``. Few keys cost a scan but no shuffle."""
+        if not self.holds(table):
+            return self.read(table)
+        keys = broadcast_if_small(rows.select(*table.key))
+        return self.read(table, lambda part: part.join(keys, list(table.key), "left_semi"))
 
-        The rows are saved first, so that Spark knows their size and can filter the table by their
-        keys as it is scanned.
-        """
+    def combine(self, table: Table, rows: DataFrame, **how: Callable[[str], Column]) -> DataFrame:
+        """Fold the stored values into rows with unique keys, by an aggregate for each column."""
         if not self.holds(table):
             return rows
-        key = list(table.key)
         rows = materialize(rows, "increments")
-        stored = self.read(table).join(rows.select(key), key, "left_semi")
         folded = [aggregate(name).alias(name) for name, aggregate in how.items()]
-        return stored.unionByName(rows).groupBy(key).agg(*folded)
+        return self.matching(table, rows).unionByName(rows).groupBy(*table.key).agg(*folded)
 
     def stage(self, table: Table, rows: DataFrame, removed: Column | None = None) -> DataFrame:
         """Write the rows that the next commit upserts, and return them as written.
@@ -95,14 +100,14 @@ class TableStore:
     def _parts(self, table: Table) -> list[str]:
         return self._journal.latest.get("tables", {}).get(table.name, [])
 
-    def _merge(self, table: Table, parts: list[str], where: Column | None = None) -> DataFrame:
-        """The latest row of each key. The first part, usually the largest, is only filtered."""
-        first = self._scan(table, parts[:1], where)
+    def _merge(self, table: Table, parts: list[str], pick: KeyFilter | None = None) -> DataFrame:
+        """The latest row of each key. The first part is usually by far the largest."""
+        first = self._scan(table, parts[:1], pick)
         if len(parts) < 2:
             return first
         key = list(table.key)
-        later = self._scan(table, parts[1:], where)
-        unchanged = first.join(later.select(key), key, "left_anti")
+        later = self._scan(table, parts[1:], pick)
+        unchanged = first.join(broadcast_if_small(later.select(key)), key, "left_anti")
         if len(parts) > 2:
             values = F.struct(*(name for name in later.columns if name not in key))
             latest = later.groupBy(key).agg(F.max_by(values, "_commit").alias("latest"))
@@ -118,13 +123,13 @@ class TableStore:
             return [parts[0], self._write(table, self._merge(table, parts[1:]))]
         return [self._write(table, self._merge(table, parts).where("NOT _removed"))]
 
-    def _scan(self, table: Table, parts: list[str], where: Column | None = None) -> DataFrame:
+    def _scan(self, table: Table, parts: list[str], pick: KeyFilter | None = None) -> DataFrame:
         schema = f"{table.schema}, _removed boolean, _commit bigint"
         if not parts:
             return local_table(self._spark, [], schema)
         folders = [files.join(self._folder, part) for part in parts]
         rows = self._spark.read.schema(schema).parquet(*folders)
-        return rows if where is None else rows.where(where)
+        return rows if pick is None else pick(rows)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         part = files.join(table.name, f"{self._journal.next_number:010d}-{uuid.uuid4().hex[:8]}")

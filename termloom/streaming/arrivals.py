@@ -15,10 +15,10 @@ from termloom.operators.weighting import row_weights, save_row_idf
 from termloom.plans.lookup import Lookup
 from termloom.sources.corpus import read_corpus
 from termloom.sources.lines import read_stopwords
+from termloom.sources.store import TableStore
 from termloom.streaming import runner
 from termloom.workspace import files
 from termloom.workspace.progress import Progress
-from termloom.workspace.store import TableStore
 
 _CLEANED = "change_id bigint, file_path string, clean_text string"
 _WEIGHTS = "change_id bigint, term string, weight double"

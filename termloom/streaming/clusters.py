@@ -13,11 +13,11 @@ from termloom.sources.parsing import (
     parse_points,
     reject_zero_vectors,
 )
+from termloom.sources.store import Table, TableStore
 from termloom.sources.vectors import read_centres, read_centroids
 from termloom.streaming import runner
 from termloom.workspace import files
 from termloom.workspace.progress import Progress
-from termloom.workspace.store import Table, TableStore
 
 DRIFT = Table(
     "drift", "cluster_id int, members bigint, drift double, needs_refit boolean", ("cluster_id",)

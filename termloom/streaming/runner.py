@@ -12,9 +12,9 @@ from termloom.plans.concurrency import run_together
 from termloom.sources.corpus import CHANGES_SCHEMA
 from termloom.sources.lines import LINES_SCHEMA, unnumbered
 from termloom.sources.parsing import malformed
+from termloom.sources.store import Table, TableStore
 from termloom.workspace import files
 from termloom.workspace.scratch import materialize, passing_scratch
-from termloom.workspace.store import Table, TableStore
 from termloom.workspace.tables import is_table, local_table, read_table, save_table
 
 BATCH_SETTING = "spark.termloom.batchBytes"
@@ -87,7 +87,7 @@ def for_new_arrivals(
         unseen = arrivals(batch)
         if store.holds(_SEEN):
             span = batch.agg(F.min(logged), F.max(logged)).first()
-            seen = store.read(_SEEN, F.col("logged_micros").between(*span))
+            seen = store.read(_SEEN, lambda part: part.where(part.logged_micros.between(*span)))
             unseen = unseen.join(seen.select("change_id"), "change_id", "left_anti")
         fresh = materialize(unseen, "arrivals")
         ids = fresh.select("change_id", logged.alias("logged_micros"))

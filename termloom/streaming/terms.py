@@ -9,15 +9,18 @@ from termloom.operators.changes import LiveTermStatistics, latest_versions
 from termloom.operators.cleaning import StopList, remove_stopwords, tokenize_normalized
 from termloom.operators.weighting import distinct_terms
 from termloom.plans.concurrency import run_together
+from termloom.plans.lookup import Lookup
+from termloom.plans.sizing import broadcast_if_small
 from termloom.sources import layouts
 from termloom.sources.corpus import read_corpus
 from termloom.sources.lines import read_stopwords
 from termloom.sources.parsing import accepted, parse_triples
 from termloom.sources.sinks import write_lines
+from termloom.sources.store import Table, TableStore
 from termloom.streaming import runner
 from termloom.workspace import files
 from termloom.workspace.progress import Progress
-from termloom.workspace.store import Table, TableStore
+from termloom.workspace.tables import save_table
 
 TOTALS = Table("totals", "term string, total bigint", ("term",))
 TOP_TERMS = Table("top_terms", "term_rank int, term string, total bigint", ("term_rank",))
@@ -53,7 +56,8 @@ def running_term_totals(
     def upsert(changed: DataFrame, _: int, store: TableStore) -> None:
         changed = store.stage(TOTALS, changed)
         # Counts can be negative, so a term that the batch doesn't touch may still move up.
-        current = store.read(TOTALS).join(changed, "term", "left_anti").unionByName(changed)
+        touched = broadcast_if_small(changed.select("term"))
+        current = store.read(TOTALS).join(touched, "term", "left_anti").unionByName(changed)
         best = store.stage(TOP_TERMS, ranking.top_terms(current))
         write_lines(best, layouts.TOP_TERMS, files.join(work, "top"))
 
@@ -122,21 +126,22 @@ def new_terms(
     The corpus's ``vocabulary`` is saved at the first start and stays frozen.
     """
     files.claim_outputs(spark, [feed, corpus], [work])
-    known = Progress(spark, work, inputs=[]).table(
-        "vocabulary",
-        lambda: distinct_terms(tokenize_normalized(read_corpus(spark, corpus))).distinct(),
-    )
+    folder = files.join(work, "vocabulary")
+
+    def learn() -> None:
+        terms = distinct_terms(tokenize_normalized(read_corpus(spark, corpus)))
+        save_table(terms.distinct(), folder)
+
+    Progress(spark, work, inputs=[]).once("vocabulary", learn)
+    known = Lookup.load(spark, folder, "term")
 
     def upsert(fresh: DataFrame, _: int, store: TableStore) -> None:
-        seen = (
-            counting.row_term_counts(tokenize_normalized(fresh), "logged_at")
-            .groupBy("term")
-            .agg(
-                F.sum("n").alias("total"),
-                F.count("*").alias("arrivals"),
-                F.min("logged_at").alias("first_seen"),
-            )
-            .join(known, "term", "left_anti")
+        counts = counting.row_term_counts(tokenize_normalized(fresh), "change_id", "logged_at")
+        unknown = known.attach(counts, spread_by=["change_id"], how="left_anti")
+        seen = unknown.groupBy("term").agg(
+            F.sum("n").alias("total"),
+            F.count("*").alias("arrivals"),
+            F.min("logged_at").alias("first_seen"),
         )
         folded = store.combine(UNKNOWN_TERMS, seen, total=F.sum, arrivals=F.sum, first_seen=F.min)
         changed = store.stage(UNKNOWN_TERMS, folded)

@@ -17,8 +17,9 @@ SIZE_DEPENDENT = """
     assign_documents assign_least_similar audit_document_keys class_centroids
     class_distinctive_terms class_similarity classify_naive_bayes cluster_exemplars doc_term_matrix
     document_keywords filter_rare_terms kmeans_from_classes kmeans_within_classes merge_count_files
-    misfiled_documents rare_threshold_sweep stream_daily_class_terms stream_route_arrivals
-    term_rank_coverage tfidf_from_counts tfidf_relative upsert_corpus
+    misfiled_documents rare_threshold_sweep refresh_term_statistics stream_daily_class_terms
+    stream_new_terms stream_route_arrivals term_rank_coverage tfidf_from_counts tfidf_relative
+    upsert_corpus
 """.split()
 
 

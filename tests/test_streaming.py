@@ -6,8 +6,8 @@ from unittest import mock
 import pytest
 
 from termloom.queries import streams_sql
+from termloom.sources.store import TableStore
 from termloom.streaming import arrivals, clusters, terms
-from termloom.workspace.store import TableStore
 from tests import odd_tables
 from tests.helpers import assert_rows, failing, lines_in, rows, run_sql, write_file
 

@@ -4,7 +4,7 @@ import pytest
 
 from termloom.jobs import upkeep
 from termloom.queries import upkeep_sql
-from termloom.workspace.store import TableStore
+from termloom.sources.store import TableStore
 from tests import odd_tables
 from tests.helpers import assert_rows, failing, rows, run_sql, write_file
 

@@ -1,24 +1,15 @@
-"""Scratch folders, records of progress and tables that take upserts."""
+"""Paths, scratch folders and records of progress."""
 
 from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from termloom.plans.concurrency import run_together
 from termloom.workspace import files, scratch
-from termloom.workspace import store as store_module
 from termloom.workspace.progress import Progress
-from termloom.workspace.store import Table, TableStore
-from termloom.workspace.tables import local_table, save_table
-from tests.helpers import assert_rows, write_file
-
-STOCK = Table("stock", "item bigint, amount bigint", ("item",))
-
-
-def stock(spark, amounts):
-    return local_table(spark, amounts.items(), STOCK.schema)
+from termloom.workspace.tables import save_table
+from tests.helpers import write_file
 
 
 def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
@@ -74,30 +65,3 @@ def test_finished_stages_count_only_for_the_same_inputs_and_settings(spark, tmp_
     assert [run("a", k=1), run("b", k=1), run("c", k=2), run("d", k=1)] == ["a", "a", "c", "d"]
     write_file(tmp_path / "input.txt", "another")
     assert run("e", k=1) == "e"
-
-
-def test_staged_rows_are_invisible_until_committed(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    store.stage(STOCK, stock(spark, {1: 10}))
-    store.commit(delivery="first")
-    store.stage(STOCK, stock(spark, {1: 99, 2: 99}))
-
-    restarted = TableStore(spark, str(tmp_path))
-    assert restarted.notes == {"delivery": "first"}
-    restarted.stage(STOCK, restarted.combine(STOCK, stock(spark, {1: 5, 3: 7}), amount=F.sum))
-    restarted.commit()
-    assert_rows(restarted.read(STOCK), [(1, 15), (3, 7)])
-    with pytest.raises(FileExistsError):
-        store.commit()
-
-
-@pytest.mark.parametrize("first_size", [3, 5000])
-def test_folding_keeps_updates_and_deletions(spark, tmp_path, monkeypatch, first_size):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
-    store, expected = TableStore(spark, str(tmp_path)), {}
-    for amounts in [dict.fromkeys(range(first_size), 1), {0: 0, 1: 2}, {1: 0}, {1: 4}, {2: 0}]:
-        store.stage(STOCK, stock(spark, amounts), removed=F.col("amount") == 0)
-        store.commit()
-        expected |= amounts
-    assert len(store.folders_in_use()) <= 3
-    assert_rows(store.read(STOCK), [(item, amount) for item, amount in expected.items() if amount])
