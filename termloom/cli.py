@@ -7,7 +7,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.jobs import corpus, documents, frequency, learning, loading, points, upkeep, weighting
+from termloom.jobs import (
+    corpus,
+    documents,
+    frequency,
+    learning,
+    loading,
+    points,
+    reports,
+    upkeep,
+    weighting,
+)
 from termloom.queries import all_queries
 from termloom.session import build_session
 from termloom.streaming import arrivals, clusters, terms
@@ -19,7 +29,7 @@ def query(spark: SparkSession, name: str, tables: str, out: str) -> DataFrame:
     """Run one of the ready-made analyses on a folder of tables, and save it under its name."""
     known = all_queries()
     if name not in known:
-        raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(known))}")
+        raise ValueError(f"there is no query {name}; see query --help")
     files.claim_outputs(spark, [tables], [out])
     return save_table(known[name](spark, tables), files.join(out, name))
 
@@ -63,6 +73,15 @@ JOBS = (
     learning.cluster_hierarchy,
     learning.related_documents,
     learning.topic_mixtures,
+    reports.profile_corpus,
+    reports.profile_counts,
+    reports.document_keywords,
+    reports.compare_classes,
+    reports.refine_classes,
+    reports.split_classes,
+    reports.assess_centroids,
+    reports.assess_centres,
+    reports.sweep_centres,
     loading.validate_line_inputs,
     loading.load_dense_vectors,
     loading.load_labelled_vectors,
@@ -94,7 +113,11 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            _dashed(job.__name__), help=text.splitlines()[0], description=text
+            _dashed(job.__name__),
+            help=text.splitlines()[0],
+            description=text,
+            epilog=_query_list() if job is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         _add_arguments(command, job)
@@ -129,5 +152,10 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         )
 
 
+def _query_list() -> str:
+    entries = (f"  {name}\n      {run.__doc__}" for name, run in all_queries().items())
+    return "\n".join(["queries:", *entries])
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")

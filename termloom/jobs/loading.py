@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators.vectors import label_dimensions, labelled_vector_cells, vector_cells
-from termloom.plans.concurrency import run_together
 from termloom.sources import parsing
 from termloom.sources.lines import read_lines, read_vocabulary
-from termloom.sources.sinks import screen
+from termloom.sources.sinks import save_tables, screen
 from termloom.workspace import files
 from termloom.workspace.tables import save_table
 
@@ -55,10 +54,8 @@ def validate_line_inputs(
         raise ValueError(f"line {bad.line_id} of {bad.input_name} is malformed ({bad.reason})")
 
     files.claim_outputs(spark, sources, [out])
-    tables = {"quarantine": malformed}
-    tables |= {f"accepted/{name}": parsing.accepted(lines) for name, lines in parsed.items()}
-    writes = [partial(save_table, rows, files.join(out, name)) for name, rows in tables.items()]
-    return run_together(spark, *writes)[0]
+    typed = {f"accepted/{name}": parsing.accepted(lines) for name, lines in parsed.items()}
+    return save_tables(out, quarantine=malformed, **typed)
 
 
 def load_dense_vectors(spark: SparkSession, vectors: str, vocabulary: str, out: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.expressions import bind, computed_once, constant
-from termloom.operators.counting import class_sizes, row_term_counts
+from termloom.operators.counting import class_sizes, row_term_counts, token_totals
 from termloom.operators.term_matrix import TermMatrix, with_slots
 from termloom.operators.weighting import save_row_idf, tf_log, tfidf
 from termloom.plans.concurrency import run_together
@@ -116,13 +116,15 @@ class NaiveBayes:
 
 def train_on_counts(docs: DataFrame, folder: str) -> None:
     """Learn the classes from term counts and save the model."""
-    NaiveBayes.train(_count_cells(docs, "label"), class_sizes(docs), folder)
+    totals = token_totals(docs, "label").withColumn("weight", F.col("total").cast("double"))
+    NaiveBayes.train(totals, class_sizes(docs), folder)
 
 
 def predict_from_counts(docs: DataFrame, key: str, folder: str) -> DataFrame:
     """``(key, predicted_label, log_score)`` with add-one smoothing; unknown terms are ignored."""
     model = NaiveBayes.load(docs.sparkSession, folder)
-    evidence = model.evidence(docs.select(key), _count_cells(docs, key), key, [1.0])
+    counts = row_term_counts(docs, key).selectExpr(key, "term", "CAST(n AS double) AS weight")
+    evidence = model.evidence(docs.select(key), counts, key, [1.0])
     best = evidence.withColumn("best", model.best(model.scores(F.col("likelihoods")[0])))
     return best.selectExpr(key, "best.label AS predicted_label", "best.score AS log_score")
 
@@ -203,10 +205,6 @@ def _tfidf_evidence(
     return model, model.evidence(docs.drop("tokens"), cells, key, smoothings)
 
 
-def _count_cells(docs: DataFrame, column: str) -> DataFrame:
-    return row_term_counts(docs, column).selectExpr(column, "term", "CAST(n AS double) AS weight")
-
-
 def _per_length(sharpness: Column | float) -> Column:
     """The scale that treats a vector as if its length were ``sharpness``."""
     return F.coalesce(F.try_divide(F.lit(sharpness), F.sqrt("square")), F.lit(0.0))

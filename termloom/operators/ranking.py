@@ -19,6 +19,7 @@ from termloom.workspace.scratch import materialize
 TOP_TERMS = 10
 TOP_CLASS_TERMS = 5
 TOP_CLUSTER_TERMS = 10
+KEYWORDS = 5
 
 SCORE_DECIMALS = 9
 CENTROID_DECIMALS = 12
@@ -69,6 +70,11 @@ def top_class_scores(scores: DataFrame, k: int = TOP_CLASS_TERMS) -> DataFrame:
     return top_class_terms(greatest.select("label", "greatest.*"), k)
 
 
+def top_keywords(weights: DataFrame, k: int = KEYWORDS) -> DataFrame:
+    """The ``k`` heaviest terms of each ``file_path``."""
+    return top_terms_per(weights, ["file_path"], "weight", k, SCORE_DECIMALS)
+
+
 def top_cluster_terms(
     centroids: DataFrame, k: int = TOP_CLUSTER_TERMS, group: Sequence[str] = ("cluster_id",)
 ) -> DataFrame:

@@ -15,8 +15,6 @@ from termloom.operators.cleaning import (
 from termloom.queries import catalog
 from termloom.workspace.scratch import scratch_folder
 
-KEYWORDS = 5
-
 
 def relative_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """Each term's share of the tokens of each document."""
@@ -79,8 +77,7 @@ def approx_weight_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def document_keywords(spark: SparkSession, tables: str) -> DataFrame:
     """The five words of highest TF-IDF in each file, stop words aside."""
     docs = remove_stopwords(_normalized(spark, tables), catalog.stop_list(spark, tables))
-    weights = weighting.row_weights(docs, "file_path")
-    return ranking.top_terms_per(weights, ["file_path"], "weight", KEYWORDS, ranking.SCORE_DECIMALS)
+    return ranking.top_keywords(weighting.row_weights(docs, "file_path"))
 
 
 def top_class_scores(spark: SparkSession, tables: str) -> DataFrame:

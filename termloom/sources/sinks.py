@@ -1,6 +1,7 @@
-"""Writing results as text. Every writer replaces its earlier output, so reruns repeat no line."""
+"""Writing results. Every writer replaces its earlier output, so reruns repeat no line."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +50,12 @@ def write_report(rows: DataFrame, layout: Layout, folder: str) -> DataFrame:
     return table
 
 
+def save_tables(folder: str, **tables: DataFrame) -> DataFrame:
+    """Save several tables side by side, each under its name, and return the first as written."""
+    writes = [partial(save_table, rows, files.join(folder, name)) for name, rows in tables.items()]
+    return run_together(next(iter(tables.values())).sparkSession, *writes)[0]
+
+
 def write_quarantine(parsed: DataFrame, folder: str) -> DataFrame:
     """Save the malformed lines, with their reasons, as ``quarantine`` within a folder."""
     return save_table(malformed(parsed), files.join(folder, "quarantine"))

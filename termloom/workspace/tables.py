@@ -12,7 +12,7 @@ from termloom.workspace import files
 # Spark makes no split smaller than this, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Less input than this is not worth a task of its own.
-_SMALLEST_TASK_BYTES = 2**18
+_SMALLEST_TASK_BYTES = 2**17
 
 
 def is_table(path: str) -> bool:

@@ -60,7 +60,7 @@ def query_runs(request, setups):
 
     specs = (getattr(item, "callspec", None) for item in request.session.items)
     cases = dict.fromkeys(spec.params["case"] for spec in specs if spec and "case" in spec.params)
-    pool = ThreadPoolExecutor(max(1, os.cpu_count() - 2))
+    pool = ThreadPoolExecutor(min(6, os.cpu_count()))
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
