@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.functions.keys import TEXT_SUFFIX, is_text_file
+from termloom.functions.keys import TEXT_SUFFIX
 from termloom.operators import cleaning, profiling
 from termloom.operators.cleaning import StopList
 from termloom.sources.corpus import (
@@ -29,7 +29,7 @@ def ingest_corpus(
     texts. With ``flat``, subfolders are left out.
     """
     files.claim_outputs(spark, [root], [out])
-    found = read_tree(spark, [root], not flat, f"*{TEXT_SUFFIX}" if only_txt else "*")
+    found = read_tree(spark, [root], not flat, TEXT_SUFFIX if only_txt else "")
     corpus = as_corpus(found.withColumnRenamed("path", "file_path"), "n_bytes")
     return write_corpus(corpus, files.join(out, INGESTED_TABLE))
 
@@ -64,7 +64,7 @@ def cleaned_stage(progress: Progress, corpus: str, stop_words: str) -> DataFrame
     """The first stage of a chain: the cleaned .txt files, saved once as a corpus."""
 
     def clean() -> DataFrame:
-        texts = read_corpus(progress.spark, corpus).where(is_text_file("file_path"))
+        texts = read_corpus(progress.spark, corpus, only_txt=True)
         stop_list = StopList(read_stopwords(progress.spark, stop_words))
         return cleaning.clean_corpus(texts, stop_list).withColumnRenamed("clean_text", "body")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from termloom.functions.keys import TEXT_SUFFIX, doc_key, folder_label, is_text_file
 from termloom.sources.tree import read_tree
 from termloom.workspace import files
+from termloom.workspace.scratch import materialize
 from termloom.workspace.tables import is_table, read_table, save_table, spread
 
 INGESTED_TABLE = "corpus.parquet"
@@ -27,20 +28,23 @@ CHANGES_SCHEMA = (
 )
 
 
-def read_corpus(spark: SparkSession, source: str) -> DataFrame:
-    """Every file under a tree, at any depth. Paths are relative to the root."""
+def read_corpus(
+    spark: SparkSession, source: str, only_txt: bool = False, recursive: bool = True
+) -> DataFrame:
+    """Every file under a tree, at any depth. Paths are relative to the root.
+
+    Small files are slow to open, so a tree is read only once, into a scratch table.
+    """
     if table := _table_at(spark, source):
-        return as_corpus(read_stored_files(spark, table))
-    return as_corpus(read_tree(spark, [source]).withColumnRenamed("path", "file_path"))
+        corpus = as_corpus(read_stored_files(spark, table))
+        return corpus.where(is_text_file("file_path")) if only_txt else corpus
+    found = read_tree(spark, [source], recursive, TEXT_SUFFIX if only_txt else "")
+    return as_corpus(materialize(found.selectExpr("path AS file_path", "body"), "corpus"))
 
 
 def read_flat_corpus(spark: SparkSession, source: str, only_txt: bool = False) -> DataFrame:
     """The files lying directly in one folder, named by their file names."""
-    if _table_at(spark, source):
-        corpus = read_corpus(spark, source)
-        return corpus.where(is_text_file("file_path")) if only_txt else corpus
-    found = read_tree(spark, [source], False, f"*{TEXT_SUFFIX}" if only_txt else "*")
-    return as_corpus(found.withColumnRenamed("path", "file_path"))
+    return read_corpus(spark, source, only_txt, recursive=False)
 
 
 def read_class_folders(spark: SparkSession, sources: Sequence[str]) -> DataFrame:
@@ -48,7 +52,7 @@ def read_class_folders(spark: SparkSession, sources: Sequence[str]) -> DataFrame
     folders = [source for source in sources if not _table_at(spark, source)]
     parts = [read_corpus(spark, source) for source in sources if source not in folders]
     if folders:
-        found = read_tree(spark, folders, pattern=f"*{TEXT_SUFFIX}")
+        found = read_tree(spark, folders, suffix=TEXT_SUFFIX)
         parts.append(as_corpus(found.withColumn("file_path", F.concat_ws("/", "root", "path"))))
     return reduce(DataFrame.unionByName, parts).where(is_text_file("file_path"))
 

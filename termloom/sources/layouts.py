@@ -15,13 +15,12 @@ class Layout:
 
     ``template`` is the line, with SQL expressions in braces. ``order`` lists the columns by which
     lines are sorted, if any. ``fits`` is the condition under which a row would read back as
-    written. ``short`` marks reports of a few lines per cluster or pass, which make a single file.
+    written.
     """
 
     template: str
     order: tuple[str, ...] = ()
     fits: str = "true"
-    short: bool = False
 
     def line(self) -> Column:
         """The line of a row."""
@@ -63,7 +62,7 @@ LOG_FREQUENCIES = _term_file("{tf}")
 LOG_WEIGHTS = _term_file("{weight}")
 
 TOTALS = Layout("{term}\t{total}", ("term",), _single_fields("term"))
-TOP_TERMS = Layout("{term} {total}", ("term_rank",), short=True)
+TOP_TERMS = Layout("{term} {total}", ("term_rank",))
 CLASS_MEANS = Layout("{term} {label}\t{score}", ("term", "label"), _single_fields("term", "label"))
 CLASS_TOP_TERMS = Layout("{label}\t{term} {score}", ("label", "score", "term"))
 CLASS_TOP_TOTALS = Layout("{label}\t{term} {total}", ("label", "term_rank"))
@@ -71,12 +70,12 @@ CLASS_TOP_TOTALS = Layout("{label}\t{term} {total}", ("label", "term_rank"))
 POINTS = Layout("{line_id},{x},{y}")
 DENSE_VECTORS = Layout("{doc} " + _DENSE, fits=_single_fields("doc"))
 LABELLED_VECTORS = Layout("{doc} " + _LABELLED, fits=_single_fields("doc"))
-DENSE_CENTROIDS = Layout("{cluster_id} " + _DENSE, ("cluster_id",), short=True)
+DENSE_CENTROIDS = Layout("{cluster_id} " + _DENSE, ("cluster_id",))
 LABELLED_CENTROIDS = Layout("{cluster_id} " + _LABELLED)
 
 MEMBERSHIPS = Layout("Cluster:  {cluster_id} | docID: {doc}")
 BARE_MEMBERSHIPS = Layout("{cluster_id} {doc}")
 CLUSTER_TERMS = Layout(
-    "Cluster {cluster_id} top {k} terms: {array_join(terms, ' ')}", ("cluster_id",), short=True
+    "Cluster {cluster_id} top {k} terms: {array_join(terms, ' ')}", ("cluster_id",)
 )
-LOSSES = Layout("Iteration {iteration}: {loss}", ("iteration",), short=True)
+LOSSES = Layout("Iteration {iteration}: {loss}", ("iteration",))

@@ -21,11 +21,8 @@ Result = TypeVar("Result")
 def write_lines(rows: DataFrame, layout: Layout, folder: str, divide_by: str | None = None) -> None:
     """Write one line per row. If the layout has an order, it runs through the files by name."""
     divisions = [divide_by] if divide_by else []
-    order = [*divisions, *layout.order]
-    if layout.short:
-        rows = rows.repartition(1)
-    if order:
-        rows = rows.sortWithinPartitions(order) if layout.short else rows.orderBy(order)
+    if layout.order:
+        rows = rows.orderBy(*divisions, *layout.order)
     files.require_replaceable(rows.sparkSession, folder)
     lines = rows.select(layout.line().alias("value"), *divisions)
     lines.write.mode("overwrite").partitionBy(divisions).text(folder)

@@ -7,7 +7,6 @@ in IDF, so here the listing is itself a table.
 
 from collections import deque
 from collections.abc import Iterator, Sequence
-from fnmatch import fnmatchcase
 from functools import partial, reduce
 from urllib.parse import quote
 
@@ -31,10 +30,10 @@ _ENTRIES = "root string, path string, is_folder boolean, size bigint"
 
 
 def read_tree(
-    spark: SparkSession, roots: Sequence[str], recursive: bool = True, pattern: str = "*"
+    spark: SparkSession, roots: Sequence[str], recursive: bool = True, suffix: str = ""
 ) -> DataFrame:
-    """``(root, path, body, n_bytes)`` for each file whose name matches; ``path`` is below root."""
-    listing = list_tree(spark, roots, recursive, pattern)
+    """``(root, path, body, n_bytes)`` for each file with the suffix; ``path`` is below root."""
+    listing = list_tree(spark, roots, recursive, suffix)
     work = listing.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(work // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     return listing.repartition(tasks, "root", "path").mapInArrow(
@@ -43,13 +42,13 @@ def read_tree(
 
 
 def list_tree(
-    spark: SparkSession, roots: Sequence[str], recursive: bool = True, pattern: str = "*"
+    spark: SparkSession, roots: Sequence[str], recursive: bool = True, suffix: str = ""
 ) -> DataFrame:
-    """``(root, path, size)`` for each file whose name matches."""
+    """``(root, path, size)`` for each file with the suffix."""
     distinct_roots = sorted({files.absolute(spark, root) for root in roots})
     folders = local_table(spark, [(root, "", True, 0) for root in distinct_roots], _ENTRIES)
     waiting = len(distinct_roots)
-    walk = partial(_list_folders, recursive=recursive, pattern=pattern, budget=FOLDERS_PER_TASK)
+    walk = partial(_list_folders, recursive=recursive, suffix=suffix, budget=FOLDERS_PER_TASK)
     found = []
     while waiting:
         tasks = min(waiting, 4 * spark.sparkContext.defaultParallelism)
@@ -70,14 +69,14 @@ def open_root(root: str) -> fs.FileSystem:
 
 
 def _list_folders(
-    batches: Iterator[pa.RecordBatch], recursive: bool, pattern: str, budget: int
+    batches: Iterator[pa.RecordBatch], recursive: bool, suffix: str, budget: int
 ) -> Iterator[pa.RecordBatch]:
     for root, system, start in _paths(batches):
         waiting = deque([start])
         while waiting:
             found = []
             for entry in system.get_file_info(fs.FileSelector(waiting.popleft())):
-                if entry.is_file and fnmatchcase(entry.base_name, pattern):
+                if entry.is_file and entry.path.endswith(suffix):
                     found.append((root, entry.path, False, entry.size))
                 elif entry.type == fs.FileType.Directory and recursive:
                     if budget > 0:

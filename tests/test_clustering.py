@@ -11,6 +11,8 @@ from termloom.clustering.point_seeding import learn_centres
 from termloom.clustering.points import Centre, assign_points
 from termloom.clustering.seeding import draw_documents
 from termloom.clustering.sparse import SparseSpace
+from termloom.operators.term_matrix import TermMatrix
+from termloom.operators.vectors import vector_cells
 from termloom.plans.sizing import BROADCAST_SETTING, model_limit
 from termloom.workspace.tables import local_table
 from tests import brute_force
@@ -48,6 +50,28 @@ def test_dense_and_sparse_spaces_agree_with_plain_kmeans(spark, no_broadcast_spa
         assert_rows(run.assignments().select("line_id", "cluster_id"), enumerate(expected.joined))
 
 
+def test_a_sparse_run_survives_losing_its_caches_and_shuffle_files(spark, monkeypatch):
+    def lose_the_executor_and_save(*arguments, **options):
+        context = spark.sparkContext._jsc
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert context.getPersistentRDDs()
+        for rdd in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd, True)
+        return save(*arguments, **options)
+
+    matrix = topical_matrix(60)
+    start = {line: matrix[line] for line in range(3)}
+    vectors = vectors_of(spark, matrix)
+    cells = vector_cells(vectors, "line_id").withColumnRenamed("idx", "term")
+    with SparseSpace.for_passes(vectors, cells, "line_id") as space:
+        loaded = space.load(cells.where("line_id < 3").withColumnRenamed("line_id", "cluster_id"))
+        save = TermMatrix.save
+        monkeypatch.setattr(TermMatrix, "save", lose_the_executor_and_save)
+        losses = [step.loss for step in kmeans.fit(space, loaded, 2).steps]
+    assert losses == pytest.approx(cosine_kmeans(matrix, start, 2).losses)
+
+
 def test_a_centroid_whose_members_cancel_out_vanishes(spark):
     vectors = vectors_of(spark, [[1, 0, 0], [-1, 0, 0], [0, 1, 0]])
     start = centroids_of(spark, {"a": [0, 0, 1], "b": [0, 1, 0]})

@@ -1,14 +1,15 @@
-"""Reading real files. Their contents, including the malformed ones, are made up for the tests."""
+"""Reading and writing real files. Their contents, malformed or not, are made up for the tests."""
 
 import pytest
 
 from termloom.jobs.corpus import ingest_corpus
 from termloom.jobs.loading import load_dense_vectors, validate_line_inputs
-from termloom.sources import tree
+from termloom.sources import layouts, tree
 from termloom.sources.corpus import read_corpus, read_flat_corpus
 from termloom.sources.lines import read_lines, read_stopwords
+from termloom.sources.sinks import write_lines
 from termloom.sources.vectors import read_centres, read_centroids
-from tests.helpers import assert_rows, rows, write_file, write_files
+from tests.helpers import assert_rows, lines_in, rows, write_file, write_files
 
 AWKWARD_FILES = {
     "top.txt": "lies in the root",
@@ -62,6 +63,13 @@ def test_a_short_file_is_cut_into_the_same_lines_as_a_long_one(spark, tmp_path,
     assert_rows(read_lines(spark, path), enumerate(lines, 1))
 
 
+def test_written_lines_are_in_key_order_across_files(no_broadcast_spark, tmp_path):
+    totals = no_broadcast_spark.range(2000).selectExpr("string(id) AS term", "id AS total")
+    write_lines(totals, layouts.TOTALS, str(tmp_path))
+    assert len(list(tmp_path.glob("part-*"))) > 1
+    assert lines_in(tmp_path) == [f"{term}\t{term}" for term in sorted(map(str, range(2000)))]
+
+
 def test_stop_words_are_taken_as_written(spark, tmp_path):
     path = write_file(tmp_path / "stop.txt", "The\r\n of \ndon't\n")
     assert_rows(read_stopwords(spark, path), [("The",), (" of ",), ("don't",)])
