@@ -28,7 +28,7 @@ KeyFilter = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Table:
-    """A table with one row per value of ``key``, whose columns are never null."""
+    """A table with one row per value of ``key``. The key columns are never null."""
 
     name: str
     schema: str

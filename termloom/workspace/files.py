@@ -94,10 +94,14 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def output_within(spark: SparkSession, folder: str, *names: str) -> str:
-    """The first of the named subfolders that a Spark job has finished, or else the folder."""
-    subfolders = (join(folder, name) for name in names)
-    return next((path for path in subfolders if exists(spark, join(path, "_SUCCESS"))), folder)
+def output_within(spark: SparkSession, source: str, *names: str) -> str:
+    """The source itself or, if it is a job's output folder, the first of these that it finished."""
+    if not exists(spark, join(source, _MARK)):
+        return source
+    for name in names:
+        if exists(spark, join(source, name, "_SUCCESS")):
+            return join(source, name)
+    raise FileNotFoundError(f"the output folder {source} holds no finished {' or '.join(names)}")
 
 
 def check_paths(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str]) -> None:

@@ -9,6 +9,7 @@ from termloom.sources.corpus import read_corpus, read_flat_corpus
 from termloom.sources.lines import read_lines, read_stopwords
 from termloom.sources.sinks import write_lines
 from termloom.sources.vectors import read_centres, read_centroids
+from termloom.workspace import files
 from tests.helpers import assert_rows, lines_in, rows, write_file, write_files
 
 AWKWARD_FILES = {
@@ -70,6 +71,13 @@ def test_written_lines_are_in_key_order_across_files(no_broadcast_spark, tmp_pat
     assert lines_in(tmp_path) == [f"{term}\t{term}" for term in sorted(map(str, range(2000)))]
 
 
+def test_the_output_of_an_unfinished_job_is_not_read(spark, tmp_path):
+    files.claim_outputs(spark, [], [str(tmp_path)])
+    write_file(tmp_path / "lines/part-00000", "half d.1 1\n")
+    with pytest.raises(FileNotFoundError, match="no finished lines"):
+        read_lines(spark, str(tmp_path))
+
+
 def test_stop_words_are_taken_as_written(spark, tmp_path):
     path = write_file(tmp_path / "stop.txt", "The\r\n of \ndon't\n")
     assert_rows(read_stopwords(spark, path), [("The",), (" of ",), ("don't",)])
