@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.clustering.kmeans import COSINE_DECIMALS, PASSES, require_passes
-from termloom.functions.vectors import dot, to_dense, to_sparse
+from termloom.functions.vectors import dot, to_sparse
+from termloom.operators.vectors import dense_vectors
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import top_per_group
 from termloom.workspace.scratch import materialize
@@ -49,9 +50,8 @@ def _centroids(members: DataFrame, group: str, width: int) -> DataFrame:
         .agg(F.sum("weight").alias("weight"))
         .where("weight != 0")
     )
-    clusters = sums.repartition(group).groupBy(group, "cluster_id").agg(
-        to_dense(F.collect_list(F.struct("idx", "weight")), width).alias("weights"),
-        F.expr("sqrt(sum(weight * weight)) AS length"),
-    )
-    centroids = F.collect_list(F.struct("cluster_id", "weights", "length"))
+    clusters = dense_vectors(sums.repartition(group), [group, "cluster_id"], width)
+    # Summed in the order of the array, so that equal centroids get exactly equal lengths and tie.
+    length = F.sqrt(dot("weights", "weights")).alias("length")
+    centroids = F.collect_list(F.struct("cluster_id", "weights", length))
     return clusters.groupBy(group).agg(centroids.alias("centroids"))

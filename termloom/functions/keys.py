@@ -16,6 +16,11 @@ def folder_label(path: Column | str) -> Column:
     return F.lower(F.split_part(path, F.lit("/"), F.lit(-2)))
 
 
+def as_folder_name(label: Column | str) -> Column:
+    """As much of a label as is sure to fit in the name of a subfolder, even when escaped."""
+    return F.regexp_extract(label, r"\A[^\x00]{0,60}", 0)
+
+
 def doc_key(path: Column | str) -> Column:
     """The document a file belongs to: ``wire/Sport/001.txt`` gives ``sport.001``."""
     name = F.replace(file_name(path), F.lit(TEXT_SUFFIX), F.lit(""))

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.keys import TEXT_SUFFIX, doc_key, folder_label, is_text_file
+from termloom.functions.keys import TEXT_SUFFIX, as_folder_name, doc_key, folder_label, is_text_file
 from termloom.sources.tree import read_tree
 from termloom.workspace import files
 from termloom.workspace.scratch import materialize
@@ -87,7 +87,8 @@ def read_changes(
 
 def write_corpus(corpus: DataFrame, folder: str) -> DataFrame:
     """Save a corpus as a table with one subfolder per class, and return what was written."""
-    return save_table(corpus, folder, divide_by="label").fillna("", ["label"])
+    saved = save_table(corpus.withColumn("label", as_folder_name("label")), folder, "label")
+    return saved.withColumn("label", folder_label("file_path"))
 
 
 def _table_at(spark: SparkSession, source: str) -> str | None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.clustering.sparse import SparseCentroids, SparseSpace
-from termloom.functions.keys import is_text_file
+from termloom.functions.keys import as_folder_name, is_text_file
 from termloom.operators.cleaning import (
     StopList,
     clean_corpus,
@@ -94,9 +94,8 @@ def route_arrivals(
         routed = routed.selectExpr(
             "change_id", "file_path", "body", "similarity", "cluster_id AS routed_label"
         )
-        runner.append_batch(routed, table, number, divide_by="routed_label")
+        filed = routed.withColumn("class", as_folder_name("routed_label"))
+        runner.append_batch(filed, table, number, divide_by="class")
 
     runner.run(spark, follow, runner.for_new_arrivals(spark, feed, work, route))
-    # The class '' shares its subfolder with the files that have no class.
-    label = "if(similarity IS NULL, NULL, coalesce(routed_label, '')) AS routed_label"
-    return runner.read_batches(spark, table, _ROUTES).selectExpr("change_id", label, "similarity")
+    return runner.read_batches(spark, table, _ROUTES).drop("class")

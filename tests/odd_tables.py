@@ -46,6 +46,7 @@ NEWS = [
     ("wire/town talk/001.txt", "no\u00a0break\u2028line\u0085 😀 ｚ " + "x" * 999, at(-9)),
     ("wire/gadgets.reviews/001.txt", "relational relate phone phone phones NaN null", at(-9)),
     ("wire/007/empty.txt", "", at(-9)),
+    (f"wire/{'lông ' * 80}\0/001.txt", "unheard of", at(-9)),
     ("rootless.txt", "solitary phone generalizations", at(-9)),
     ("deep/er/still/.txt/.txt", "agreed feed agreed agreed", at(-9)),
 ]

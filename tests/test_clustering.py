@@ -5,11 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from termloom.clustering import axes, hierarchy, kmeans, neighbours, sampled
+from termloom.clustering import axes, grouped, hierarchy, kmeans, neighbours, sampled
 from termloom.clustering.dense import DenseSpace, vector_space
 from termloom.clustering.point_seeding import learn_centres
 from termloom.clustering.points import Centre, assign_points
-from termloom.clustering.seeding import draw_documents
+from termloom.clustering.seeding import draw_documents, lowest_keys
 from termloom.clustering.sparse import SparseSpace
 from termloom.operators.term_matrix import TermMatrix
 from termloom.operators.vectors import vector_cells
@@ -80,6 +80,19 @@ def test_a_centroid_whose_members_cancel_out_vanishes(spark):
     assert [step.members for step in run.steps] == [{"a": 2, "b": 1}, {"b": 3}]
 
 
+def test_the_later_of_two_equal_centroids_never_wins(spark, no_broadcast_spark):
+    """Among so many vectors, a last digit that differed between the two would tip some over."""
+    weights = "transform(sequence(1, 40), i -> abs(hash(i, if(id < 60, id % 20, id))) / 1e9D)"
+    columns = "id AS line_id", "id % 20 AS label", f"{weights} AS weights"
+    vectors = no_broadcast_spark.range(60_000).selectExpr(*columns)
+    joined = grouped.kmeans_within_groups(vectors, "label", "line_id", 40, passes=1)
+    assert joined.where("cluster_id != label").count() == 0
+
+    vectors = spark.range(60_000).selectExpr(*columns)
+    space, (start,) = vector_space(vectors, "line_id", 40, lowest_keys(vectors, "line_id", 60))
+    assert set(kmeans.fit(space, start, 1).steps[0].members) == set(range(20))
+
+
 def test_every_doc_has_the_same_chance_however_many_vectors_it_has(spark):
     docs = ["often"] * 90 + [f"once{number}" for number in range(9)]
     vectors = vectors_of(spark, np.ones((99, 1)), docs)
