@@ -95,7 +95,8 @@ def route_arrivals(
             "change_id", "file_path", "body", "similarity", "cluster_id AS routed_label"
         )
         filed = routed.withColumn("class", as_folder_name("routed_label"))
-        runner.append_batch(filed, table, number, divide_by="class")
+        # Gathers each class into few files per batch; adaptive execution splits a large class.
+        runner.append_batch(filed.hint("rebalance", "class"), table, number, divide_by="class")
 
     runner.run(spark, follow, runner.for_new_arrivals(spark, feed, work, route))
     return runner.read_batches(spark, table, _ROUTES).drop("class")

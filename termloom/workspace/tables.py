@@ -42,16 +42,12 @@ def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
 def save_table(rows: DataFrame, folder: str, divide_by: str | None = None) -> DataFrame:
     """Write a table in place of an earlier one, and return what was written.
 
-    With ``divide_by``, each value of that column gets a subfolder. Adaptive execution gathers
-    small groups into few files and shares a large group among many tasks. Spark reads an empty
-    string in that column back as null.
+    With ``divide_by``, each value of that column gets a subfolder, to which every task adds its
+    own file. Spark reads an empty string in that column back as null.
     """
     spark = rows.sparkSession
     files.require_replaceable(spark, folder)
-    if divide_by is None:
-        rows.write.parquet(folder, mode="overwrite")
-        return spark.read.schema(rows.schema).parquet(folder)
-    rows.hint("rebalance", divide_by).write.parquet(folder, "overwrite", partitionBy=divide_by)
+    rows.write.parquet(folder, mode="overwrite", partitionBy=divide_by)
     return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 

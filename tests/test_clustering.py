@@ -81,7 +81,6 @@ def test_a_centroid_whose_members_cancel_out_vanishes(spark):
 
 
 def test_the_later_of_two_equal_centroids_never_wins(spark, no_broadcast_spark):
-    """Among so many vectors, a last digit that differed between the two would tip some over."""
     weights = "transform(sequence(1, 40), i -> abs(hash(i, if(id < 60, id % 20, id))) / 1e9D)"
     columns = "id AS line_id", "id % 20 AS label", f"{weights} AS weights"
     vectors = no_broadcast_spark.range(60_000).selectExpr(*columns)
