@@ -167,23 +167,23 @@ CHANGES = """changes AS (
     WHERE change_kind IN ('put', 'delete') AND file_path IS NOT NULL AND changed_at IS NOT NULL
 )"""
 
-# Each ``_checks`` table tells for every line whether its shape or a number is bad.
-TRIPLES = f"""triple_checks AS MATERIALIZED (
+# Each ``_parsed`` table tells for every line whether its shape or a number is bad.
+TRIPLES = f"""triple_parsed AS MATERIALIZED (
     SELECT line_id, raw_line, fields[1] AS term, fields[2] AS doc, {number('fields[3]')} AS value,
         len(fields) < 3 AS bad_shape, value IS NULL AS bad_number
     FROM (SELECT *, {words('raw_line')} AS fields FROM triple_lines)
 ),
-triples AS (SELECT *, trunc(value)::BIGINT AS n FROM triple_checks WHERE NOT bad_number)"""
+triples AS (SELECT *, trunc(value)::BIGINT AS n FROM triple_parsed WHERE NOT bad_number)"""
 
 _TRIMMED = f"regexp_replace(field, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g')"
-POINTS = f"""point_checks AS MATERIALIZED (
+POINTS = f"""point_parsed AS MATERIALIZED (
     SELECT line_id, raw_line, {number('fields[2]')} AS x, {number('fields[3]')} AS y,
         coalesce(len(fields), 0) < 3 AS bad_shape, x IS NULL OR y IS NULL AS bad_number
     FROM (
         SELECT *, [{_TRIMMED} FOR field IN string_split(raw_line, ',')] AS fields FROM point_lines
     )
 ),
-points AS MATERIALIZED (SELECT line_id, x, y FROM point_checks WHERE NOT bad_number)"""
+points AS MATERIALIZED (SELECT line_id, x, y FROM point_parsed WHERE NOT bad_number)"""
 
 CENTRES = f"""centres AS (
     SELECT (row_number() OVER (ORDER BY line_id) - 1)::INT AS cluster_id, x, y
@@ -201,8 +201,8 @@ VOCABULARY = tokens(
 
 
 def dense_lines(name: str) -> str:
-    """From the table ``<name>_lines``, its ``<name>_checks`` and non-zero ``<name>_cells``."""
-    return f"""{name}_checks AS MATERIALIZED (
+    """From the table ``<name>_lines``, its ``<name>_parsed`` and non-zero ``<name>_cells``."""
+    return f"""{name}_parsed AS MATERIALIZED (
         SELECT line_id, raw_line, fields[1] AS doc, [{number('v')} FOR v IN fields[2:]] AS numbers,
             len(fields) != 1 + (SELECT count(*) FROM vocabulary) AS bad_shape,
             list_count(numbers) < len(numbers) AS bad_number
@@ -212,13 +212,13 @@ def dense_lines(name: str) -> str:
         FROM (
             SELECT line_id, doc, generate_subscripts(numbers, 1)::INT - 1 AS idx,
                 unnest(numbers) AS weight
-            FROM {name}_checks WHERE NOT bad_shape AND NOT bad_number
+            FROM {name}_parsed WHERE NOT bad_shape AND NOT bad_number
         )
         WHERE weight != 0
     )"""
 
 
-LABELLED = f"""labelled_checks AS MATERIALIZED (
+LABELLED = f"""labelled_parsed AS MATERIALIZED (
     SELECT line_id, raw_line, fields[1] AS doc,
         [regexp_extract(cell, '^(.*):', 1) FOR cell IN fields[2:]] AS terms,
         [{number('v')} FOR v IN [string_split(cell, ':')[-1] FOR cell IN fields[2:]]] AS numbers,

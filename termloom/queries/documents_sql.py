@@ -51,7 +51,7 @@ def cosine_passes(passes: int, order: str = "DESC") -> str:
 _VECTORS = f"""{VOCABULARY}, {dense_lines('vector')},
 vectors AS (
     SELECT line_id, line_id AS id, doc, split_part(doc, '.', 1) AS label
-    FROM vector_checks WHERE NOT bad_shape AND NOT bad_number
+    FROM vector_parsed WHERE NOT bad_shape AND NOT bad_number
 )"""
 
 _FROM_FILE = f"""{_VECTORS}, {dense_lines('centroid')},
@@ -65,12 +65,12 @@ _ASSIGNED = "SELECT line_id, doc, cluster_id, similarity, distance FROM vectors"
 
 PARSED_DENSE_VECTORS = f"""
 WITH {_VECTORS}
-SELECT line_id, doc, numbers AS weights FROM vector_checks SEMI JOIN vector_cells USING (line_id)
+SELECT line_id, doc, numbers AS weights FROM vector_parsed SEMI JOIN vector_cells USING (line_id)
 """
 
 PARSED_LABELLED_VECTORS = f"""
 WITH {LABELLED}
-SELECT line_id, doc, terms, numbers AS weights FROM labelled_checks
+SELECT line_id, doc, terms, numbers AS weights FROM labelled_parsed
 WHERE NOT bad_shape AND NOT bad_number AND len([v FOR v IN numbers IF v != 0]) > 0
 """
 

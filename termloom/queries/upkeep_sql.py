@@ -14,7 +14,7 @@ from termloom.queries.catalog_sql import (
 
 _CHECKS = " UNION ALL ".join(
     f"SELECT '{name}_lines' AS input_name, line_id, raw_line, bad_shape, bad_number"
-    f" FROM {name}_checks"
+    f" FROM {name}_parsed"
     for name in ("triple", "point", "vector", "labelled")
 )
 
@@ -35,7 +35,7 @@ WITH {LABELLED}
 FROM (
     SELECT line_id, doc, generate_subscripts(terms, 1)::INT - 1 AS idx, unnest(terms) AS term,
         unnest(numbers) AS weight
-    FROM labelled_checks WHERE NOT bad_shape AND NOT bad_number
+    FROM labelled_parsed WHERE NOT bad_shape AND NOT bad_number
 )
 WHERE weight != 0
 """

@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, source: str, numbered: bool = True) -> DataF
     """The lines of a source. Those of text files are numbered from 1, files in name order.
 
     Numbering text costs a further pass. A job that never uses ``line_id`` can do without it,
-    and then finds that column null.
+    and then finds that column null and a ``source_file`` beside it.
     """
     if is_table(source):
         return spread(read_table(spark, source, LINES_SCHEMA), source, "line_id")
@@ -37,8 +37,10 @@ def read_lines(spark: SparkSession, source: str, numbered: bool = True) -> DataF
 
 
 def unnumbered(text: DataFrame) -> DataFrame:
-    """Rows of Spark's text source as lines without a ``line_id``."""
-    return text.selectExpr("CAST(NULL AS bigint) AS line_id", "value AS raw_line")
+    """Rows of Spark's text source as lines that name their file instead of having a number."""
+    return text.selectExpr(
+        "CAST(NULL AS bigint) AS line_id", "value AS raw_line", "_metadata.file_path AS source_file"
+    )
 
 
 def read_stopwords(spark: SparkSession, source: str) -> DataFrame:

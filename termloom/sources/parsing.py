@@ -1,6 +1,6 @@
 """Turning lines into typed rows.
 
-Every ``parse_`` function keeps ``line_id`` and ``raw_line``, adds the typed columns, and sets
+Every ``parse_`` function keeps the line and its origin, adds the typed columns, and sets
 ``reason`` on a malformed line to the first of these that applies:
 
 * ``blank``: the line is null or only white space;
@@ -23,12 +23,12 @@ TERM_FILE_SEPARATOR = "#####"
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The well-formed lines, as ``line_id`` and the typed columns."""
-    return parsed.where("reason IS NULL").drop("raw_line", "reason")
+    return parsed.where("reason IS NULL").drop("raw_line", "source_file", "reason")
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
     """The other lines, unchanged, with their reason."""
-    return parsed.where("reason IS NOT NULL").select("line_id", "raw_line", "reason")
+    return parsed.where("reason IS NOT NULL").select(*_line_columns(parsed), "reason")
 
 
 def parse_triples(lines: DataFrame) -> DataFrame:
@@ -136,7 +136,11 @@ def _with_reason(split: DataFrame, shape: str, number: str, typed: list[str]) ->
     """Name the reason. A blank line always has a bad shape, so only such lines are searched."""
     shape_or_blank = F.when(F.col("raw_line").rlike(r"\S"), "shape").otherwise("blank")
     reason = F.when(F.expr(shape), shape_or_blank).when(F.expr(number), "number")
-    return split.withColumn("reason", reason).selectExpr("line_id", "raw_line", "reason", *typed)
+    return split.withColumn("reason", reason).selectExpr(*_line_columns(split), "reason", *typed)
+
+
+def _line_columns(lines: DataFrame) -> list[str]:
+    return [name for name in ("line_id", "raw_line", "source_file") if name in lines.columns]
 
 
 def _with_fields(lines: DataFrame, fields: Column | None = None) -> DataFrame:

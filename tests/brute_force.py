@@ -38,7 +38,7 @@ def dense_lines(tables, name="vector"):
     found = run_sql(
         tables,
         f"""WITH {catalog_sql.VOCABULARY}, {catalog_sql.dense_lines(name)}
-        SELECT line_id, doc, numbers FROM {name}_checks SEMI JOIN {name}_cells USING (line_id)
+        SELECT line_id, doc, numbers FROM {name}_parsed SEMI JOIN {name}_cells USING (line_id)
         ORDER BY line_id""",
     ).to_pydict()
     return found["line_id"], found["doc"], np.array(found["numbers"])

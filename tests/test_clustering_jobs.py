@@ -46,7 +46,8 @@ def test_a_stopped_point_run_repeats_no_pass(spark, tmp_path, point_files):
     assert passes.call_count == 2
     assert_rows(centres.drop("moved"), [(0, 1.0, 0.0, 3, 3), (1, 11.0, 0.0, 3, 3)])
     assert_rows(points.read_history(spark, str(work)), [(1, 2, 6.2), (2, 2, 4.8), (3, 2, 0.0)])
-    assert_rows(spark.read.parquet(f"{work}/quarantine").drop("line_id"), [("id,x,y", "number")])
+    quarantine = spark.read.parquet(f"{work}/quarantine")
+    assert_rows(quarantine, [(None, "id,x,y", f"file:{point_files[0]}", "number")])
 
 
 def test_one_pass_writes_centres_that_the_next_starts_from(spark, tmp_path, point_files):

@@ -68,7 +68,8 @@ def test_running_totals_survive_restarts(spark, tmp_path):
 
     assert_rows(deliver_and_run("third", "c d.3 0.9\n"), [("b", 3, 1), ("c", 2, 2), ("a", 1, 3)])
     assert lines_in(tmp_path / "work/top") == ["b 3", "c 2", "a 1"]
-    assert_rows(spark.read.parquet(f"{tmp_path}/work/quarantine").select("raw_line"), [("broken",)])
+    (bad,) = spark.read.parquet(f"{tmp_path}/work/quarantine").collect()
+    assert bad.raw_line == "broken" and bad.source_file.endswith("counts/first")
 
 
 def test_drift_is_reported_before_any_point_has_come(spark, tmp_path):
