@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -34,13 +34,13 @@ def row_bytes(table: DataFrame) -> Column:
 
 
 def _bytes(value: Column, data_type: DataType) -> Column | int:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, (StringType, BinaryType)):
         return 16 + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(data_type, StructType):
         return 16 + sum(_bytes(value[field.name], field.dataType) for field in data_type)
     if not isinstance(data_type, ArrayType):
         return 8
-    if not isinstance(data_type.elementType, (StringType, StructType, ArrayType)):
+    if not isinstance(data_type.elementType, (StringType, BinaryType, StructType, ArrayType)):
         return 24 + 8 * F.coalesce(F.array_size(value), F.lit(0))
     sizes = F.transform(value, lambda element: _bytes(element, data_type.elementType))
     return F.coalesce(F.aggregate(sizes, F.lit(24), lambda total, size: total + size), F.lit(8))
