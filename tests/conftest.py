@@ -29,19 +29,30 @@ def no_broadcast_spark(spark):
     return new_session(spark, {**NO_BROADCASTS, "spark.sql.session.timeZone": "Pacific/Auckland"})
 
 
+def given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_tables():
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
-def setups(spark, no_broadcast_spark, sample_tables, tmp_path_factory):
+def setups(spark, no_broadcast_spark, sample_tables, larger_tables, tmp_path_factory):
     """The sessions and folders of tables on which the queries are tested, by name."""
     odd = odd_tables.write(tmp_path_factory.mktemp("odd"))
     file_by_file = new_session(spark, {BATCH_SETTING: "1"})
     return {
         "sample": (spark, sample_tables),
-        "larger": (spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")),
+        "larger": (spark, larger_tables),
         "odd": (spark, odd),
         "odd-no-broadcast": (no_broadcast_spark, odd),
         "odd-in-batches": (file_by_file, odd_tables.write(tmp_path_factory.mktemp("odd"), 3)),
