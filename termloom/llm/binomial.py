@@ -20,7 +20,8 @@ def upper_bound(events: Column, trials: Column, error: float) -> Column:
     def bisect(log_ways: Column) -> Column:
         def lower_if_safe(bound: Column, halving: Column) -> Column:
             trial = bound - (1 - events / trials) * F.pow(0.5, halving)
-            return F.when(_at_most(events, trials, trial, log_ways) <= error, trial).otherwise(bound)
+            is_safe = _at_most(events, trials, trial, log_ways) <= error
+            return F.when(is_safe, trial).otherwise(bound)
 
         return F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.lit(1.0), lower_if_safe)
 

@@ -68,8 +68,9 @@ def assemble(segments: DataFrame, turns_per_example: int | None = 1024) -> DataF
     more than ``turns_per_example`` turns continues in further examples; with None it is one row.
     """
     example_no = F.floor(F.col("turn_no") / turns_per_example) if turns_per_example else F.lit(0)
+    placed = F.struct("turn_no", "segment_no", "text", "loss")
     gathered = segments.groupBy("conv_id", example_no.cast("bigint").alias("example_no")).agg(
-        F.sort_array(F.collect_list(F.struct("turn_no", "segment_no", "text", "loss"))).alias("all"),
+        F.sort_array(F.collect_list(placed)).alias("all"),
         F.sort_array(F.collect_set("fault")).alias("faults"),
     )
 

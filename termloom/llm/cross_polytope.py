@@ -14,7 +14,7 @@ _CELLS_AT_ONCE = 2**20
 
 
 class CrossPolytopeHash:
-    """``tables`` independent ways to put vectors of up to ``dimensions`` into 2**``bits`` buckets."""
+    """``tables`` independent ways to put vectors of ``dimensions`` into 2**``bits`` buckets."""
 
     def __init__(self, dimensions: int, bits: int, tables: int, seed: int):
         self.dimensions, self.buckets = dimensions, 2**bits
@@ -30,11 +30,11 @@ class CrossPolytopeHash:
         Buckets are numbered across the tables. No vector may be zero.
         """
         step = max(_CELLS_AT_ONCE // (2 * self._width * probes), 1)
-        blocks = (self._units(vectors[start : start + step]) for start in range(0, len(vectors), step))
-        tables = range(len(self._signs))
-        return np.concatenate(
-            [np.stack([self._best(units, table, probes) for table in tables], 1) for units in blocks]
-        )
+        tables, found = range(len(self._signs)), []
+        for start in range(0, len(vectors), step):
+            units = self._units(vectors[start : start + step])
+            found.append(np.stack([self._best(units, table, probes) for table in tables], axis=1))
+        return np.concatenate(found)
 
     def _units(self, vectors: np.ndarray) -> np.ndarray:
         """Unit vectors as columns. Scaling first keeps extreme values from vanishing as squares."""

@@ -1,4 +1,4 @@
-"""Telling a text's language in two steps: its family first, then the language within that family."""
+"""Telling a text's language in two steps: its family first, then the language within it."""
 
 import math
 from collections.abc import Iterator, Mapping

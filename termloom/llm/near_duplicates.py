@@ -150,7 +150,8 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     mixed = Lookup.save(buckets.where("is_mixed"), "bucket")
     rows = mixed.attach(labelled.where(~is_pivot), "pivot_label", "least_size", spread_by=["node"])
     is_open = (F.col("label") != F.col("pivot_label")).alias("is_open")
-    return materialize(rows.select("bucket", "node", "size", "least_size", "label", is_open), "open")
+    rows = rows.select("bucket", "node", "size", "least_size", "label", is_open)
+    return materialize(rows, "unsettled")
 
 
 def _able_to_match(unsettled: DataFrame, contents: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -173,7 +174,7 @@ def _able_to_match(unsettled: DataFrame, contents: DataFrame, method: OrderMinHa
 
 
 def _block_tiles(members: DataFrame) -> DataFrame:
-    """Deal each bucket's members into blocks, the open ones first, and pair those with all blocks."""
+    """Deal each bucket's members into blocks, the open ones first, and pair those with all."""
     weight = F.greatest("size", F.lit(BLOCK_SHINGLES // 1024)) / BLOCK_SHINGLES
 
     def blocks(is_counted: Column) -> Column:
@@ -194,11 +195,11 @@ def _block_tiles(members: DataFrame) -> DataFrame:
         tile = F.xxhash64("bucket", held, visiting)
         return F.struct(tile.alias("tile"), F.lit(is_held).alias("is_held"))
 
-    later, earlier = F.sequence(own, n_open + n_settled - 1), F.sequence(F.lit(0), own)
+    later = F.sequence(own, n_open + n_settled - 1)
+    earlier_open = F.sequence(F.lit(0), F.least(own, n_open - 1))
     as_held = F.transform(later, lambda block: seat(own, block, True))
-    as_visitor = F.transform(earlier, lambda block: seat(block, own, False))
-    as_settled = F.transform(F.sequence(F.lit(0), n_open - 1), lambda block: seat(block, own, False))
-    seats = F.when(F.col("is_open"), F.concat(as_held, as_visitor)).otherwise(as_settled)
+    as_visitor = F.transform(earlier_open, lambda block: seat(block, own, False))
+    seats = F.when(F.col("is_open"), F.concat(as_held, as_visitor)).otherwise(as_visitor)
     return rows.select(F.inline(seats), "node", "label")
 
 

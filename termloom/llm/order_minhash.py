@@ -64,13 +64,12 @@ class OrderMinHash:
         """One number for each sketch of a text."""
         picks = min(self.picks, len(shingles))
         step = max(_CELLS_AT_ONCE // len(shingles), 1)
-        least = [
-            np.argpartition(self._orders[start : start + step, None] * shingles, picks - 1)
-            [:, :picks].copy()
-            for start in range(0, self.sketches, step)
-        ]
+        least = np.empty((self.sketches, picks), np.int64)
+        for start in range(0, self.sketches, step):
+            ranks = self._orders[start : start + step, None] * shingles
+            least[start : start + step] = ranks.argpartition(picks - 1)[:, :picks]
         keys = self._orders
-        for picked in shingles[np.sort(np.concatenate(least))].T:
+        for picked in shingles[np.sort(least)].T:
             keys = keys * _STEP + picked
         return keys.view(np.int64)
 
@@ -92,7 +91,9 @@ class _Member(NamedTuple):
     words: np.ndarray
 
 
-def sketch_texts(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[pa.RecordBatch]:
+def sketch_texts(
+    batches: Iterator[pa.RecordBatch], method: OrderMinHash
+) -> Iterator[pa.RecordBatch]:
     """Replace ``words`` by ``size``, the number of shingles, and ``buckets``."""
     for batch in batches:
         sizes = np.empty(len(batch), np.int32)

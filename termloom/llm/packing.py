@@ -18,7 +18,7 @@ from termloom.plans.bounded import join_groups
 from termloom.workspace.scratch import materialize
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SLOTS = "first_rank bigint, end_rank bigint, each bigint, first_sequence bigint, first_offset bigint"
+_SLOTS = "first_rank long, end_rank long, each long, first_sequence long, first_offset long"
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -40,7 +40,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     gives the n-th piece of a length its place, and the pieces of a length are numbered in the order
     of a hash, in slices. Sequences are numbered from 0, and have no gaps between their pieces.
 
-    Repeated rows each get a place. A length that is null, or not from 1 to ``capacity``, is refused.
+    Repeated rows each get a place. A length that isn't from 1 to ``capacity`` is refused.
     """
     length = F.col("length").cast("bigint")
     rows = wrap(

@@ -48,7 +48,8 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> Plan:
         waiting = counts[length]
         while waiting:
             place = bisect_left(groups, (length,))
-            gap, layout, alike = groups.pop(place) if place < len(groups) else (capacity, (), waiting)
+            unused = capacity, (), waiting
+            gap, layout, alike = groups.pop(place) if place < len(groups) else unused
             each = min(gap // length, waiting)
             filled = min(alike, waiting // each)
             waiting -= each * filled

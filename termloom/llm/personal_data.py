@@ -148,9 +148,9 @@ def _revealing_spans(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 def _holders(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The different texts that hold an entity, with their ``entities`` and number of ``copies``."""
-    mentions = find_all_spans(F.col("text"), policy.detectors)
+    mentioned = F.transform(find_all_spans(F.col("text"), policy.detectors), _entity)
     return (
-        texts.withColumn("entities", computed_once(F.array_distinct(F.transform(mentions, _entity))))
+        texts.withColumn("entities", computed_once(F.array_distinct(mentioned)))
         .where(F.size("entities") > 0)
         .groupBy("text", "entities")
         .agg(F.count("*").alias("copies"))

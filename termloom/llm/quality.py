@@ -134,8 +134,8 @@ def _verdicts(docs: DataFrame, cutoffs: DataFrame, policy: QualityPolicy) -> Dat
     names = F.lit([rule.name for rule in policy.rules])
     ratios = F.map_from_arrays(names, F.array(*(rule.ratio(counts) for rule in policy.rules)))
     exceeded = F.filter("limits", lambda limit: ratios[limit["rule"]] > limit["cutoff"])
-    failed_rules = F.coalesce(exceeded["rule"], F.array())
-    rows = rows.withColumns({"base_failed": policy.fails_base(counts), "failed_rules": failed_rules})
+    failed = F.coalesce(exceeded["rule"], F.array())
+    rows = rows.withColumns({"base_failed": policy.fails_base(counts), "failed_rules": failed})
     return rows.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
@@ -161,7 +161,9 @@ def _holdout(docs: DataFrame, labels: DataFrame, policy: QualityPolicy) -> DataF
     return labelled.where(~policy.fails_base(F.col("counts")))
 
 
-def _bound_options(outcomes: DataFrame, options: list[dict], rate: float, error: float) -> DataFrame:
+def _bound_options(
+    outcomes: DataFrame, options: list[dict], rate: float, error: float
+) -> DataFrame:
     """For each stratum, the cutoffs whose bound is within the rate, and what each would gain."""
     each = outcomes.select("*", F.posexplode("rejects").alias("option", "is_rejected"))
     rejected = F.col("is_rejected").cast("int")

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 from termloom.workspace.scratch import materialize
 from termloom.workspace.tables import local_table
 
+LETTERS = "ghilmnoprstuä"
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names of the operators' working columns and results, as columns of the input.
 CLASHING = "row size draw slice before spans kept counts fingerprint class_id score _salt".split()
@@ -21,7 +22,7 @@ def split_words(text):
 def prose(seed, count):
     """Random words in lines of twelve."""
     chance = random.Random(seed)
-    words = ["".join(chance.choices("ghilmnoprstuä", k=chance.randint(3, 8))) for _ in range(count)]
+    words = ["".join(chance.choices(LETTERS, k=chance.randint(3, 8))) for _ in range(count)]
     return "\n".join(" ".join(words[start : start + 12]) for start in range(0, count, 12))
 
 
@@ -37,7 +38,7 @@ def listed(spans):
 
 
 def replaced(text, spans):
-    """Apply ordered ``(start, end, replacement)``; overlapping spans share the first replacement."""
+    """Apply ordered ``(start, end, replacement)``; overlapping spans share the first."""
     parts, covered = [], 0
     for start, end, replacement in spans:
         if start >= covered:

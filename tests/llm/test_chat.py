@@ -11,7 +11,7 @@ from termloom.workspace.tables import local_table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 # All turns are made up for the test; these fragments are meant to be mistaken for markers.
-FRAGMENTS = [*INSTRUCT.control, "\\", "[\\INST]", "<", "[", "/s>", " ", "\n", "😀", "\ufeff", "$1"]
+FRAGMENTS = [*INSTRUCT.control, "\\", "[\\INST]", "<", "[", "/s>", "$1", *" \n😀\ufeff"]
 
 
 def hostile(seed):

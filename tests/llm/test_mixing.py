@@ -11,7 +11,9 @@ from tests.llm.samples import documents, prose, split_words
 KNOTS = (0.0, 0.25, 1.0)
 CYCLE = [(6, 4, 0), (0, 0, 3), (2, 2, 2)]
 SOURCES = ["Z", "a", "hot", "é", "😀", None]
-ROWS = [(i, prose(i, 5 + i * 7 % 40), "en", "hot" if i % 2 else SOURCES[i // 2 % 6]) for i in range(300)]
+ROWS = [
+    (i, prose(i, 5 + i * 7 % 40), "en", "hot" if i % 2 else SOURCES[i // 2 % 6]) for i in range(300)
+]
 ROWS += [(None, "no id here", "en", "a"), (300, None, "en", "a"), (301, " ", None, "Z"), ROWS[4]]
 
 

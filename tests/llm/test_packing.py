@@ -63,7 +63,8 @@ def test_documents_can_be_rebuilt_from_the_sequences(spark):
     rows += [(703, prose(0, 20_000))]
     vocabulary = Vocabulary(spark, "word_bpe_49k.json", end_id=1)
     packed = pack(cut_pieces(documents(spark, rows), vocabulary, 64), 64)
-    sequences = {r.sequence_id: np.frombuffer(r.ids, ID_TYPE) for r in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assembled}
 
     expected, tokenizer = Counter(), load_tokenizer("word_bpe_49k.json")
     for doc_id, text in rows:
@@ -79,8 +80,8 @@ def test_documents_can_be_rebuilt_from_the_sequences(spark):
 
 
 def test_other_columns_pass_through_and_unusable_lengths_are_refused(spark):
-    pieces = spark.range(4).selectExpr("id AS doc_id", "0 AS piece", "id + 1 AS length", "9 AS each")
-    packed = pack(pieces.selectExpr("*", "'old' AS offset"), 5)
+    pieces = spark.range(4).selectExpr("id AS doc_id", "0 AS piece", "id + 1 AS length")
+    packed = pack(pieces.selectExpr("*", "9 AS each", "'old' AS offset"), 5)
     assert sorted(packed.select("each", "sequence_id", "offset", "length").collect()) == [
         (9, 0, 0, 4),
         (9, 0, 4, 1),

@@ -7,8 +7,8 @@ from termloom.llm.personal_data import DisclosurePolicy, sanitise
 from tests.llm.samples import documents, listed, prose, replaced
 
 # All addresses and numbers here are made up for the test.
-FRAGMENTS = "a@b.c _d@e.f @ . - + ( ) x 1 25 256 007 1.2.3.4 4111111111111111 +1 555 😀 \ufeff".split()
-FRAGMENTS += [" ", "4111 1111 1111 1111", "+49 (30) 1234-5678", "\n"]
+FRAGMENTS = "a@b.c _d@e.f @ . - + ( ) x 1 25 256 007 1.2.3.4 4111111111111111 +1 555".split()
+FRAGMENTS += [" ", "4111 1111 1111 1111", "+49 (30) 1234-5678", "\n", "😀", "\ufeff"]
 
 
 def digits(match):

@@ -80,8 +80,8 @@ def test_span_reports(results, docs, query, plain):
 
 
 def test_shards_hold_the_ids_of_every_document(results, docs):
-    start = 0
-    for ids, row in zip(encoded(docs, "byte_bpe_50k.json", 0), results[queries.token_shard_contents]):
+    start, found = 0, results[queries.token_shard_contents]
+    for ids, row in zip(encoded(docs, "byte_bpe_50k.json", 0), found, strict=True):
         assert tuple(row.values())[1:] == (start, len(ids), zlib.crc32(ids))
         start += len(ids)
 

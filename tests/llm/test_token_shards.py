@@ -60,7 +60,7 @@ def folder(spark, vocabulary, tmp_path):
 def test_shards_read_back_in_id_order_also_by_a_plain_decoder(spark, vocabulary, folder):
     found = sorted(read_documents(spark, str(folder)).collect(), key=lambda row: row.start)
     assert [row.doc_id for row in found] == sorted(n for n, _ in ROWS if n is not None) + [None] * 2
-    assert [row.start for row in found] == np.cumsum([0] + [r.n_tokens for r in found[:-1]]).tolist()
+    assert [row.start for row in found] == [0] + [row.start + row.n_tokens for row in found[:-1]]
     encodings = load_tokenizer("byte_bpe_50k.json").encode_batch([text or "" for _, text in ROWS])
     expected = [np.array(one.ids + [0], ID_TYPE).tobytes() for one in encodings]
     written = Counter((row.doc_id, bytes(row.ids)) for row in found)
