@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termloom.plans.sizing import broadcast_limit, fits_broadcast, row_bytes
 from termloom.plans.skew import key_loads, salted_join
 from termloom.workspace import files
-from termloom.workspace.scratch import materialize, scratch_folder
+from termloom.workspace.scratch import materialize, ready_to_save, scratch_folder
 from termloom.workspace.tables import save_table
 
 # Joining the busiest keys apart reads the other side twice, so it must spare this much shuffling.
@@ -40,7 +40,7 @@ class Lookup:
     ) -> "Lookup":
         """Write the table to ``folder``, or to a scratch folder, and measure it."""
         folder = folder or scratch_folder(table.sparkSession, f"by-{on}")
-        saved = save_table(table, folder)
+        saved = save_table(ready_to_save(table), folder)
         return cls(saved, _is_small(saved, folder), on, rows)
 
     @classmethod

@@ -15,6 +15,7 @@ _SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"termloom-{uuid.uuid4().hex}"
 _first_use = threading.Lock()
 _passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+_most_files: ContextVar[int | None] = ContextVar("most_files", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -36,13 +37,35 @@ def passing_scratch(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
+@contextmanager
+def small_scratch_tables(spark: SparkSession, most_files: int) -> Iterator[None]:
+    """Declare that so many files are enough for each scratch table of a block.
+
+    Adaptive execution usually sees to that. In a session where it doesn't, every shuffle partition
+    would write a nearly empty file, so the rows are gathered first.
+    """
+    settings = "spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"
+    coalesces = all(spark.conf.get(setting) == "true" for setting in settings)
+    has_spare_partitions = most_files < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    token = _most_files.set(most_files if has_spare_partitions and not coalesces else None)
+    try:
+        yield
+    finally:
+        _most_files.reset(token)
+
+
+def ready_to_save(rows: DataFrame) -> DataFrame:
+    """The rows, in no more partitions than ``small_scratch_tables`` has declared."""
+    return rows.repartition(most) if (most := _most_files.get()) else rows
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into a scratch table.
 
     This cuts the lineage, and unlike a cache the table outlives any executor.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    ready_to_save(rows).write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
