@@ -6,15 +6,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-_TEXT_BYTES = 2 * 2**20
+_BATCH_BYTES = 2 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python two megabytes at a time, unless the session has chosen a size.
+
+    Its default of 10,000 documents is held several times over, all outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices with about two megabytes of ``text`` each, and more only to end a long text."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-        starts = np.unique((np.cumsum(sizes) - sizes) // _TEXT_BYTES, return_index=True)[1]
+        starts = np.unique((np.cumsum(sizes) - sizes) // _BATCH_BYTES, return_index=True)[1]
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 

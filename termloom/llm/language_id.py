@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import list_views, small_batches
+from termloom.llm.batches import list_views, prefer_small_batches, small_batches
 from termloom.llm.columns import unwrap, whole_text, wrap
 from termloom.llm.language_model import LanguageModel, Tournament, fit_svm, gram_features
 from termloom.plans.bounded import collect_groups, join_groups
@@ -55,6 +55,7 @@ def train(
     Rows without a label or a letter are ignored, and repeated rows count once. If that leaves
     nothing, the model calls every text undetermined.
     """
+    prefer_small_batches(labelled.sparkSession)
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     texts = texts.withColumn("draw", F.xxhash64("lang", "text"))
@@ -91,6 +92,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und``, with the score 0. A tie goes to the first
     language by code point. Nothing is shuffled, and equal texts get equal answers.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(_as_plain(model))
     fields = pa.struct({"family": pa.string(), "lang_pred": pa.string(), "score": pa.float64()})
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.text import words
+from termloom.llm.batches import prefer_small_batches
 from termloom.llm.columns import fingerprint, unwrap, whole_text, wrap
 from termloom.llm.components import connected_components
 from termloom.llm.order_minhash import (
@@ -30,10 +31,16 @@ from termloom.llm.order_minhash import (
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import top_per_group
 from termloom.plans.skew import key_loads, salted_join
-from termloom.workspace.scratch import materialize, passing_scratch, scratch_folder
+from termloom.workspace.scratch import (
+    materialize,
+    passing_scratch,
+    scratch_folder,
+    small_scratch_tables,
+)
 
 # A block of a tile holds about this many shingles, and a short text counts as a 1,024th of that.
 BLOCK_SHINGLES = 2**18
+_NODES_PER_FILE = 2**14
 
 
 def classify_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -59,13 +66,15 @@ def drop_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataF
 def _with_classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     """The wrapped documents with the columns of ``_classes``, which are null where no copy is."""
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     texts = texts.withColumn("fingerprint", fingerprint(F.col("text")))
     folder = scratch_folder(spark, "classes")
     with passing_scratch(spark):
         nodes = _sketch_nodes(texts, method)
-        classes = _classes(nodes, _connect(nodes, texts, method))
-        classes = Lookup.save(classes, "fingerprint", folder=folder)
+        with small_scratch_tables(spark, 1 + nodes.count() // _NODES_PER_FILE):
+            classes = _classes(nodes, _connect(nodes, texts, method))
+            classes = Lookup.save(classes, "fingerprint", folder=folder)
     rows = wrap(docs, doc_id=F.col("doc_id").cast("bigint"), fingerprint=fingerprint(whole_text()))
     columns = "class_id", "class_size", "is_first_text"
     return classes.attach(rows, *columns, spread_by=["doc_id"], how="left")
