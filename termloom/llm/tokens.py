@@ -1,6 +1,8 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library, for use inside tasks."""
 
 import os
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -9,16 +11,21 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from termloom.llm.batches import prefer_small_batches
+
 # How ids are laid out in binary columns: ``numpy.frombuffer(ids, ID_TYPE)`` reads them.
 ID_TYPE = np.dtype("<u4")
 
-_ID_LISTS = pa.large_list(pa.uint32())
+_ID_LISTS = pa.list_(pa.uint32())
 _MAX_FILE_BYTES = 64 * 2**20
-_MEMO_BYTES = 64 * 2**20
+_MEMO_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 8192
 # In UTF-8, white space outside ASCII starts with one of these bytes.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_LATIN_LETTERS = list(filter(str.isalpha, map(chr, range(0x180))))
+_MARKS = sorted(set(string.punctuation) - set("'_"))
 _PROBE = "It's 12 34,  a \n b\t c . ! 's ÉΣ ς \u0301x 漢 字\u00a0 y \u2003 z \r\n\r\n   end "
+_PROBE += "".join(f"a{mark}b {mark} c{mark}{mark} " for mark in _MARKS)
 
 
 class Vocabulary:
@@ -42,6 +49,7 @@ class Vocabulary:
             raise ValueError(f"{path} is too large to be a tokenizer file")
         definition = path.read_text(encoding="utf-8")
         self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        prefer_small_batches(spark)
         self._end_id, self._specials_as_text = end_id, specials_as_text
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
@@ -59,8 +67,8 @@ class Vocabulary:
 class _Encoder:
     """Gives the ids that the tokenizer gives for whole texts, but asks it once about each word.
 
-    That is sound for a tokenizer that starts a new unit at the space before a word. Any other is
-    given whole texts.
+    That is sound for a tokenizer that starts a new unit at the space before a word, and at the
+    punctuation after it. Any other is given whole texts.
     """
 
     def __init__(self, definition: str, specials_as_text: bool):
@@ -70,55 +78,86 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
         specials = self._tokenizer.get_added_tokens_decoder().values()
+        reserved = "".join(token.content for token in specials)
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[_SPACE_LEADS + [token.content.encode()[0] for token in specials]] = False
+        self._is_letter = np.isin(range(256), list(string.ascii_letters.encode()))
+        self._is_mark = np.isin(range(256), [ord(mark) for mark in _MARKS if mark not in reserved])
+
         words = self._cut(pa.array([_PROBE]))[0].to_pylist()
-        splits_at_words = [unit for word in words for unit in self._units(word)] == self._units(_PROBE)
-        if not splits_at_words or any(" " in token.content or token.rstrip for token in specials):
-            self._starts_word[:] = False
+        word_by_word = [unit for word in words for unit in self._units(word)]
+        are_plain = not any(t.rstrip or t.single_word or t.content.isalpha() for t in specials)
+        is_sound = word_by_word == self._units(_PROBE) and are_plain and " " not in reserved
+        self._starts_word &= is_sound
+        self._is_mark &= is_sound
+        self._spelling = self._learn_spelling() if is_sound else {}
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = self._cut(texts)
         coded = words.dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
 
-    def _cut(self, texts: pa.StringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-        """Cut the texts before each space that a word follows; also tell where each text starts."""
-        _, offsets, content = pa.concat_arrays([texts.cast(pa.large_string())]).buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    def _cut(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+        """Cut the texts into words with their leading space; also tell where each text starts."""
+        _, offsets, content = pa.concat_arrays([texts.cast(pa.string())]).buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
         data = np.frombuffer(content, np.uint8, bounds[-1])
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut[spaces[self._starts_word[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+        marks = np.flatnonzero(self._is_mark[data])
+        is_cut[marks[self._is_letter[data[marks - 1]]]] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
         return words, np.searchsorted(cuts, bounds)
 
-    def _look_up(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+    def _look_up(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of distinct words. A full memo keeps its older half, where common words are."""
         if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        remembered = np.flatnonzero(asked >= 0)
         places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        places[asked[remembered]] = remembered
 
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         starts = range(0, len(new), _WORDS_PER_CALL)
-        encoded = [self._ask(new[start : start + _WORDS_PER_CALL]) for start in starts]
+        encoded = [self._ask(new[start : start + _WORDS_PER_CALL].to_pylist()) for start in starts]
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
-    def _ask(self, words: pa.LargeStringArray) -> pa.LargeListArray:
-        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+    def _ask(self, words: list[str]) -> pa.ListArray:
+        """A word of known letters goes straight to the tokenizer's model, at a quarter the cost."""
+        letters = "".join(map(chr, self._spelling)).strip()
+        is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
+        others = [word for word in words if not is_plain(word)]
+        encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        known = {word: encoding.ids for word, encoding in zip(others, encoded)}
+        tokenize = self._tokenizer.model.tokenize
+
+        def of_unit(word: str) -> list[int]:
+            return [token.id for token in tokenize(word.translate(self._spelling))]
+
+        return pa.array([known[w] if w in known else of_unit(w) for w in words], _ID_LISTS)
+
+    def _learn_spelling(self) -> dict[int, str]:
+        """How a leading space and each Latin letter appear in a unit, if a word is one unit."""
+        images = {" ": "".join(self._units(" a"))[:-1]}
+        for letter in _LATIN_LETTERS:
+            if len(units := self._units(f"a{letter}a")) == 1:
+                images[letter] = units[0][1:-1]
+        spelling, word = str.maketrans(images), "".join(images)
+        trials = word, word[1:], word[:0:-1]
+        return spelling if all(self._units(w) == [w.translate(spelling)] for w in trials) else {}
 
     def _units(self, text: str) -> list[str]:
         """The stretches of a text that the tokenizer's model encodes independently."""

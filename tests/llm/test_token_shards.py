@@ -15,7 +15,7 @@ from termloom.llm.tokens import ID_TYPE, Vocabulary
 from tests.llm.samples import documents, load_tokenizer, prose
 
 FRAGMENTS = [" ", " ", " ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", "\x00", "\u0301"]
-FRAGMENTS += "the It 's ' re 12 3 ... é ΟΔΟΣ İ 漢字 😀 — < <|endoftext|>".split()
+FRAGMENTS += "the It 's ' re 12 3 ... , !! _ = ß Ÿ ŉ é ΟΔΟΣ İ 漢字 😀 — < <|endoftext|>".split()
 TEXTS = ["".join(random.Random(n).choices(FRAGMENTS, k=n % 14)) for n in range(4000)]
 ROWS = [(n * 37 % 500 - 5, prose(n, n % 90)) for n in range(500)]
 ROWS += [(None, "no id"), (None, None), (7, ""), ROWS[3], (2**40, prose(0, 400_000))]
