@@ -97,7 +97,7 @@ def _write_range(
         draft = f"data/.draft-{uuid.uuid4().hex}"
         doc_ids, sizes = [], []
         with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-            writer = ShardWriter(stream, 2 if vocabulary.largest_id < 2**16 else 4)
+            writer = ShardWriter(stream, 2 if vocabulary.largest_id() < 2**16 else 4)
             for doc_id, ids in chain([first], documents):
                 writer.add(doc_id, ids)
                 doc_ids.append(doc_id)

@@ -48,20 +48,25 @@ class Vocabulary:
         if path.stat().st_size > _MAX_FILE_BYTES:
             raise ValueError(f"{path} is too large to be a tokenizer file")
         definition = path.read_text(encoding="utf-8")
-        self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         prefer_small_batches(spark)
         self._end_id, self._specials_as_text = end_id, specials_as_text
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that aren't null, end to end, and the bounds of each text among them."""
-        # A worker keeps a broadcast value from task to task, and so the encoder stored in it.
+        ids, bounds = self._encoder().encode(texts)
+        ended = np.insert(ids, bounds[1:], self._end_id).astype(ID_TYPE, copy=False)
+        return ended, bounds + np.arange(len(bounds))
+
+    def largest_id(self) -> int:
+        return max(self._end_id, self._encoder().largest_id)
+
+    def _encoder(self) -> "_Encoder":
+        """A worker keeps a broadcast value from task to task, and so the encoder stored in it."""
         state = self._shared.value
         if "encoder" not in state:
             state["encoder"] = _Encoder(state["definition"], self._specials_as_text)
-        ids, bounds = state["encoder"].encode(texts)
-        ended = np.insert(ids, bounds[1:], self._end_id).astype(ID_TYPE, copy=False)
-        return ended, bounds + np.arange(len(bounds))
+        return state["encoder"]
 
 
 class _Encoder:
@@ -78,6 +83,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
+        self.largest_id = max(self._tokenizer.get_vocab().values())
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
         specials = self._tokenizer.get_added_tokens_decoder().values()

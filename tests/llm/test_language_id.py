@@ -23,7 +23,8 @@ def speech(language, seed, count=40):
     return " ".join("".join(chance.choices(SYLLABLES[language].split(), k=2)) for _ in range(count))
 
 
-TRAINING = [(n, speech(lang, n), lang) for lang in SYLLABLES for n in range(400 if lang == "da" else 30)]
+TRAINING = [(n, speech(lang, n), lang) for lang in SYLLABLES for n in range(30)]
+TRAINING += [(n, speech("da", n), "da") for n in range(30, 400)]
 TRAINING += [(None, None, "de"), (1, "123", "digits"), (2, speech("es", 0), None), TRAINING[0]]
 
 

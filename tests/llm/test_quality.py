@@ -13,8 +13,9 @@ from tests.helpers import plan_of
 from tests.llm.samples import documents, prose, split_words
 
 LABELS = "doc_id bigint, quality int"
-ODD_TEXTS = [None, "", " \n\t", "a", "a a a", "a a a a", "x y\nx y\n\n \nx y\r\nx y", "😀 a\u00a0b #|<"]
+ODD_TEXTS = [None, "", " \n\t", "a", "a a a", "a a a a", "x y\nx y\n\n \nx y\r\nx y"]
 ODD_TEXTS += [" ".join(random.Random(n).choices("abcde", k=20 * n)) for n in range(1, 9)]
+ODD_TEXTS += ["😀 a\u00a0b #|<"]
 ODD_TEXTS += [prose(0, 49), prose(0, 50), prose(1, 60_000) + " " + prose(1, 20_000)]
 
 
@@ -85,8 +86,8 @@ def test_counts_and_base_rules_equal_plain_python(spark, cutoffs):
 
 
 def test_the_bound_is_where_the_binomial_tail_equals_the_error(spark):
-    cases = [(0, 1), (0, 300), (1, 2), (3, 19), (20, 41), (150, 1000), (4000, 200_000), (5, 5), (0, 0)]
-    table = local_table(spark, cases, "k bigint, n bigint")
+    cases = [(0, 1), (0, 300), (1, 2), (3, 19), (20, 41), (150, 1000), (4000, 200_000)]
+    table = local_table(spark, [*cases, (5, 5), (0, 0)], "k bigint, n bigint")
     for events, trials, bound in table.select("*", upper_bound(table.k, table.n, 0.001)).collect():
         if events == trials:
             assert bound == 1
@@ -125,5 +126,5 @@ def test_the_bounds_of_all_chosen_rules_add_up_to_the_allowed_rate(spark):
 
 
 def test_empty_tables_give_no_cutoffs_and_no_rows(spark):
-    docs = documents(spark, [])
-    assert quality.keep_good(docs, quality.calibrate(docs, local_table(spark, [], LABELS))).isEmpty()
+    docs, labels = documents(spark, []), local_table(spark, [], LABELS)
+    assert quality.keep_good(docs, quality.calibrate(docs, labels)).isEmpty()
