@@ -1,59 +1,60 @@
-"""Topics by latent Dirichlet allocation: a soft alternative to clusters."""
+"""Topics as a soft alternative to clusters: each document is a mixture of distributions of terms.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The fit is expectation-maximisation with Dirichlet priors. The model is a table with each term's
+expected count in each topic, and every pass joins it to all counts of all documents. Its start
+comes from a hash of the term, so the result doesn't depend on how the input is divided.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.clustering.blocks import as_column
 from termloom.clustering.seeding import SEED
-from termloom.functions.expressions import computed_once
-from termloom.operators.counting import row_term_counts
+from termloom.operators.counting import row_term_counts, term_statistics
 from termloom.operators.ranking import SCORE_DECIMALS, TOP_CLUSTER_TERMS, top_terms_per
 from termloom.operators.weighting import inverse_frequency, tf_relative
-from termloom.plans.caching import cached
-from termloom.plans.sizing import model_limit
+from termloom.plans.caching import cached_by
+from termloom.plans.lookup import Lookup
+from termloom.workspace.scratch import materialize
 
 TOPICS = 8
+PASSES = 15
 
-# A term in fewer documents says nothing about what occurs together, and only adds noise.
-_MIN_DOCUMENTS = 3
-# Smooth priors keep documents from settling on the random topics of the first updates.
-_PRIORS = {"docConcentration": [2.0], "topicConcentration": 0.5, "optimizeDocConcentration": False}
-_UPDATES = 15
-_SMALLEST_BATCH = 2_000
+# Counts added to every topic of a document and of a term. They keep documents and rare terms from
+# settling on the random topics of the first passes.
+_DOCUMENT_PRIOR = 1.0
+_TERM_PRIOR = 0.5
+_STEPS_PER_DOCUMENT = 20
 
 
-def topic_mixtures(docs: DataFrame, topics: int = TOPICS, seed: int = SEED) -> DataFrame:
-    """Add ``shares`` to rows of ``tokens``: an array, by topic, that sums to 1.
+def topic_mixtures(
+    docs: DataFrame, key: str, topics: int = TOPICS, seed: int = SEED, passes: int = PASSES
+) -> DataFrame:
+    """Add ``shares`` to rows of ``tokens`` with a unique key: an array, by topic, that sums to 1.
 
-    Every task needs the whole model, so it covers as many of the most frequent terms as fit
-    within the model limit. A document without any of them gets equal shares.
+    Only a document without tokens is left with the prior's equal shares.
     """
-    equal_shares = F.array_repeat(F.lit(1 / topics), topics)
-    room = max(1, model_limit(docs.sparkSession) // topics)
-    counter = CountVectorizer(
-        minDF=_MIN_DOCUMENTS, vocabSize=room, inputCol="tokens", outputCol="features"
-    ).fit(docs)
-    if not counter.vocabulary:
-        return docs.withColumn("shares", equal_shares)
-
-    counted = counter.transform(docs)
-    with cached(counted.select("features")) as training:
-        # Together the batches are at least as large as the corpus.
-        batch_share = min(1.0, max(1 / _UPDATES, _SMALLEST_BATCH / training.count()))
-        model = LDA(
-            k=topics,
-            maxIter=_UPDATES,
-            subsamplingRate=batch_share,
-            learningOffset=1.0,
-            seed=seed,
-            **_PRIORS,
-        ).fit(training)
-    inferred = computed_once(vector_to_array(F.col("topicDistribution")))
-    shares = F.when(F.array_max("inferred") > 0, F.col("inferred")).otherwise(equal_shares)
-    mixtures = model.transform(counted).withColumn("inferred", inferred)
-    return mixtures.select(*docs.columns, shares.alias("shares"))
+
+    def drawn_share(topic: int) -> Column:
+        return (1 + F.xxhash64(F.lit(seed), F.lit(topic), "term") / 2.0**64) / topics
+
+    def expected_count(topic: int) -> Column:
+        return F.expr(f"sum(n * shares[{topic}] * chances[{topic}] / chance)")
+
+    chance = F.expr(" + ".join(f"shares[{topic}] * chances[{topic}]" for topic in range(topics)))
+    with cached_by(row_term_counts(docs, key).drop("length"), key) as cells:
+        start = F.array(*(F.col("total") * drawn_share(topic) for topic in range(topics)))
+        model = term_statistics(cells).select("term", start.alias("counts"), "df")
+        for _ in range(passes):
+            explained = _infer(cells, key, model, topics).select("shares", F.inline("cells"))
+            by_term = explained.withColumn("chance", chance).groupBy("term")
+            counts = F.array(*map(expected_count, range(topics)))
+            model = by_term.agg(counts.alias("counts"), F.count("*").alias("df"))
+        inferred = materialize(_infer(cells, key, model, topics).drop("cells"), "shares")
+    shares = F.coalesce("shares", F.array_repeat(F.lit(1 / topics), topics))
+    return docs.join(inferred, key, "left").withColumn("shares", shares)
 
 
 def topic_terms(mixtures: DataFrame, topics: int = TOPICS, k: int = TOP_CLUSTER_TERMS) -> DataFrame:
@@ -73,3 +74,35 @@ def topic_terms(mixtures: DataFrame, topics: int = TOPICS, k: int = TOP_CLUSTER_
         (F.col("tf") * inverse_frequency(mixtures.count())).alias("weight"),
     )
     return top_terms_per(weights, ["topic_no"], "weight", k, SCORE_DECIMALS)
+
+
+def _infer(cells: DataFrame, key: str, model: DataFrame, topics: int) -> DataFrame:
+    """``(key, cells, shares)``, where each cell has its term's ``chances`` in every topic."""
+    saved = Lookup.save(model, "term", "df")
+    smoothed = [F.col("counts")[topic] + _TERM_PRIOR for topic in range(topics)]
+    masses = saved.table.agg(*map(F.sum, smoothed)).first()
+    chances = F.array(*(count / (mass or 1.0) for count, mass in zip(smoothed, masses)))
+
+    @F.arrow_udf("array<double>")
+    def best_shares(counts: pa.Array, chances: pa.Array) -> pa.Array:
+        by_cell = chances.flatten().to_numpy().reshape(-1, topics)
+        lengths = counts.value_lengths().to_numpy()
+        return as_column(_best_shares(lengths, counts.flatten().to_numpy(), by_cell))
+
+    return (
+        saved.attach(cells, "counts", spread_by=[key])
+        .groupBy(key)
+        .agg(F.collect_list(F.struct("term", "n", chances.alias("chances"))).alias("cells"))
+        .withColumn("shares", best_shares("cells.n", F.flatten("cells.chances")))
+    )
+
+
+def _best_shares(lengths: np.ndarray, counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """The most probable shares of documents that have ``lengths`` consecutive cells each."""
+    starts = np.cumsum(lengths) - lengths
+    shares = np.ones((len(lengths), chances.shape[1]))
+    for _ in range(_STEPS_PER_DOCUMENT):
+        chance = np.einsum("ij,ij->i", np.repeat(shares, lengths, axis=0), chances)
+        shares *= np.add.reduceat(chances * (counts / chance)[:, None], starts)
+        shares += _DOCUMENT_PRIOR
+    return shares / shares.sum(axis=1, keepdims=True)

@@ -112,7 +112,7 @@ def topic_mixtures(
     progress = Progress(spark, work, [corpus, stop_words], job="topics", k=k, seed=seed)
     cleaned = cleaned_stage(progress, corpus, stop_words)
     docs = tokenize_whitespace(cleaned).select("file_path", "label", "tokens")
-    mixtures = progress.table("mixtures", lambda: topics.topic_mixtures(docs, k, seed))
+    mixtures = progress.table("mixtures", lambda: topics.topic_mixtures(docs, "file_path", k, seed))
     terms = progress.table("topic_terms", lambda: topics.topic_terms(mixtures, k))
 
     in_order = F.sort_array(F.collect_list(F.struct("term_rank", "term")))["term"]

@@ -17,3 +17,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def cached_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Cache rows hashed and sorted by a key, so that no grouping or join by it shuffles them."""
+    with cached(hashed_by(rows, key).sortWithinPartitions(key)) as ready:
+        # The planner knows how a cache is partitioned only once it is filled.
+        ready.write.format("noop").mode("append").save()
+        yield ready
+
+
+def hashed_by(rows: DataFrame, key: str) -> DataFrame:
+    """Partition rows as ``cached_by`` does. Rows that already are stay where they lie."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

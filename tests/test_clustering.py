@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from termloom.clustering import axes, grouped, hierarchy, kmeans, neighbours, sampled
+from termloom.clustering import axes, grouped, hierarchy, kmeans, neighbours, sampled, topics
 from termloom.clustering.dense import DenseSpace, vector_space
 from termloom.clustering.point_seeding import learn_centres
 from termloom.clustering.points import Centre, assign_points
@@ -116,9 +116,9 @@ def test_small_samples_find_the_clusters(spark, monkeypatch):
 
 
 def test_the_leaves_of_a_tree_are_the_topics(spark):
-    topics = np.array([[4, 1, 0, 0], [4, 0, 1, 0], [0, 1, 0, 4], [0, 0, 1, 4]])
+    centres = np.array([[4, 1, 0, 0], [4, 0, 1, 0], [0, 1, 0, 4], [0, 0, 1, 4]])
     noise = np.random.default_rng(4).uniform(0, 0.1, size=(200, 4))
-    vectors = vectors_of(spark, topics[np.arange(200) % 4] + noise)
+    vectors = vectors_of(spark, centres[np.arange(200) % 4] + noise)
     leaves = hierarchy.grow_tree(vectors, 4, depth=2).assign(vectors).collect()
     pairs = {(row.line_id % 4, row.node_id) for row in leaves}
     assert sorted(node for _, node in pairs) == [4, 5, 6, 7]
@@ -160,3 +160,17 @@ def test_a_crowded_position_hides_no_other(spark):
     points = spark.range(3000).selectExpr("id AS line_id", "if(id < 4, id, 0.1D) AS x", "0.3D AS y")
     learned = [(centre.x, centre.members, centre.cost) for centre in learn_centres(points)]
     assert learned == [(0, 1, 0), (0.1, 2996, 0), (1, 1, 0), (2, 1, 0), (3, 1, 0)]
+
+
+def test_every_term_shapes_the_topics_however_the_work_is_divided(spark, no_broadcast_spark):
+    texts = ["goal team goal", "team goal", "bank loan", "loan bank bank", "unique " * 9, ""]
+    rows = [(number, text.split()) for number, text in enumerate(texts)]
+
+    def shares(session, partitions):
+        docs = local_table(session, rows, "id int, tokens array<string>").repartition(partitions)
+        found = topics.topic_mixtures(docs, "id", topics=2, passes=2).orderBy("id").collect()
+        return np.array([row.shares for row in found])
+
+    together = shares(spark, 1)
+    assert shares(no_broadcast_spark, 5) == pytest.approx(together, abs=1e-12)
+    assert [first == 0.5 for first, _ in together] == [False] * 5 + [True]
