@@ -7,18 +7,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.clustering.blocks import as_column, as_matrix, sum_over_blocks
+from termloom.clustering.blocks import as_column, as_matrix, sum_over_blocks, triangular_factor
 from termloom.clustering.seeding import SEED
 from termloom.plans.sizing import model_limit
 from termloom.workspace.tables import local_table
 
 AXES = 10
 
-# An eigenvalue of A'A below this share of the largest can't be told from zero.
-_RANK_CUTOFF = 1e-12
+# Rounding errors reach about this share of the largest singular value.
+_ROUNDING = 256 * np.finfo(float).eps
 # Subspace iteration ends when every axis is an eigenvector of A'A to this relative error.
 _RESIDUAL = 1e-6
-_MAX_SCANS = 200
+_BASIS_PER_AXIS = 8
 
 
 @dataclass(frozen=True)
@@ -52,42 +52,38 @@ class LatentAxes:
 def latent_axes(vectors: DataFrame, width: int, k: int = AXES) -> LatentAxes:
     """The ``k`` main axes of the vectors, neither centred nor scaled; fewer if the rank is lower.
 
-    If A'A is within the model limit, one scan sums it. Otherwise it is never formed, and a
-    narrow basis is multiplied by it, one scan at a time, until the basis holds the axes.
+    The axes are those of the triangular factor of A, since A'A would lose small singular values
+    beside large ones. If that factor is beyond the model limit, a narrow basis is improved, scan
+    by scan, until it holds the axes.
     """
-    columns_within_limit = model_limit(vectors.sparkSession) // max(width, 1)
-    if width <= columns_within_limit:
-        gram = sum_over_blocks(vectors, width, (width, width), lambda block: block.T @ block)
-        squares, loadings = _leading_eigenvectors(gram, k)
-    elif k < columns_within_limit:
-        squares, loadings = _iterate_subspace(vectors, width, k, min(columns_within_limit, 8 * k))
+    if width * width <= model_limit(vectors.sparkSession):
+        values, loadings = _singular(triangular_factor(vectors, width))
     else:
-        raise ValueError(f"{k} axes of width {width} exceed the model limit")
-
+        values, loadings = _iterate_subspace(vectors, width, k)
+    values, loadings = values[:k], loadings[:, :k]
     for axis in loadings.T:
         axis *= np.sign(axis[np.abs(axis).argmax()])
-    return LatentAxes(np.sqrt(squares), loadings)
+    return LatentAxes(values, loadings)
 
 
-def _iterate_subspace(
-    vectors: DataFrame, width: int, k: int, columns: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _iterate_subspace(vectors: DataFrame, width: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     def image_of(basis: np.ndarray) -> np.ndarray:
         return sum_over_blocks(vectors, width, basis.shape, lambda block: block.T @ (block @ basis))
 
-    image = np.random.default_rng(SEED).normal(size=(width, columns))
-    for _ in range(_MAX_SCANS):
+    image = np.random.default_rng(SEED).normal(size=(width, min(_BASIS_PER_AXIS * k, width)))
+    while True:
         basis = np.linalg.qr(image).Q
-        image = image_of(basis)
-        squares, rotation = _leading_eigenvectors(basis.T @ image, k)
+        values, rotation = _singular(triangular_factor(vectors, width, basis))
         loadings = basis @ rotation
-        errors = np.linalg.norm(image @ rotation - loadings * squares, axis=0)
-        if (errors <= _RESIDUAL * squares).all():
-            return squares, loadings
-    raise ArithmeticError(f"the axes did not settle within {_MAX_SCANS} scans")
-
-
-def _leading_eigenvectors(symmetric: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    values, vectors = np.linalg.eigh(symmetric)
-    leading = np.flatnonzero(values > _RANK_CUTOFF * values.max(initial=0.0))[::-1][:k]
-    return values[leading], vectors[:, leading]
+        image = image_of(loadings)
+        errors = np.linalg.norm(image - basis @ (basis.T @ image), axis=0)
+        allowed = values * (_RESIDUAL * values + _ROUNDING * values.max(initial=0.0))
+        if (errors <= allowed)[:k].all():
+            return values, loadings
+
+
+def _singular(factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The singular values that rounding can't explain, and their right vectors as columns."""
+    _, values, rows = np.linalg.svd(factor, full_matrices=False)
+    is_real = values > _ROUNDING * values.max(initial=0.0)
+    return values[is_real], rows[is_real].T

@@ -10,6 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.workspace.scratch import materialize
+
+_FACTORS_PER_MERGE = 64
+
 
 def as_matrix(weights: pa.Array, width: int) -> np.ndarray:
     """A column of equally long arrays as the rows of a matrix."""
@@ -67,3 +71,28 @@ def sum_over_blocks(
     total = np.zeros(shape)
     total.flat[sums["position"].to_numpy()] = sums["value"].to_numpy()
     return total
+
+
+def triangular_factor(
+    vectors: DataFrame, width: int, basis: np.ndarray | None = None
+) -> np.ndarray:
+    """R of the QR decomposition of the matrix of ``weights``, or of its product with a basis.
+
+    Each task reduces its rows to one factor. The rows of those factors have the same R again, so
+    they are merged in a tree until few enough are left to collect.
+    """
+    columns = width if basis is None else basis.shape[1]
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factor = np.zeros((0, columns))
+        for batch in batches:
+            block = as_matrix(batch["weights"], width)
+            rows = block if basis is None else block @ basis
+            factor = np.linalg.qr(np.concatenate([factor, rows]), mode="r")
+        yield pa.record_batch({"weights": as_column(factor)})
+
+    factors = vectors.select("weights").mapInArrow(reduce, "weights array<double>")
+    factors = materialize(factors, "factors")
+    if merges := factors.count() // (_FACTORS_PER_MERGE * max(columns, 1)):
+        return triangular_factor(factors.repartition(merges), columns)
+    return np.linalg.qr(as_matrix(factors.toArrow()["weights"].combine_chunks(), columns), mode="r")

@@ -23,10 +23,11 @@ from termloom.clustering.blocks import (
 from termloom.clustering.kmeans import PASSES, require_passes
 from termloom.clustering.seeding import SEED
 from termloom.operators.ranking import TOP_CLUSTER_TERMS
-from termloom.plans.sizing import model_limit
 from termloom.workspace.tables import local_table
 
 DEPTH = 3
+# A tree holds one vector per node: at this depth still fewer than one batch of its input.
+MAX_DEPTH = 12
 # A cluster of fewer vectors is not split.
 MIN_SPLIT_SIZE = 4
 # Vectors this close to a plane go left, so that rounding noise can't part parallel vectors.
@@ -80,9 +81,9 @@ def grow_tree(
 ) -> TopicTree:
     """Split non-zero vectors ``depth`` times, with ``passes`` passes for each level."""
     require_passes(passes)
+    if not 0 <= depth <= MAX_DEPTH:
+        raise ValueError(f"the depth must be from 0 to {MAX_DEPTH}, not {depth}")
     n_nodes = 2 ** (depth + 1)
-    if n_nodes * width > model_limit(vectors.sparkSession):
-        raise ValueError(f"a tree of depth {depth} and width {width} exceeds the model limit")
     random = np.random.default_rng(seed)
     tree = _measure(vectors, np.zeros((n_nodes, width)))
     for level in range(depth):

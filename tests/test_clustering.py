@@ -174,3 +174,15 @@ def test_every_term_shapes_the_topics_however_the_work_is_divided(spark, no_broa
     together = shares(spark, 1)
     assert shares(no_broadcast_spark, 5) == pytest.approx(together, abs=1e-12)
     assert [first == 0.5 for first, _ in together] == [False] * 5 + [True]
+
+
+@pytest.mark.parametrize("session", ["spark", "no_broadcast_spark"])
+def test_one_huge_weight_hides_no_axis_at_any_width(request, monkeypatch, session):
+    monkeypatch.setattr("termloom.clustering.blocks._FACTORS_PER_MERGE", 2)
+    matrix = topical_matrix(300, topics=3, width=30)
+    matrix[0, 0] = 1e9
+    vectors = vectors_of(request.getfixturevalue(session), matrix)
+    found, exact = axes.latent_axes(vectors, 30, k=3), np.linalg.svd(matrix)
+    assert found.singular_values == pytest.approx(exact.S[:3])
+    assert np.abs(exact.Vh[:3] @ found.loadings) == pytest.approx(np.eye(3), abs=1e-4)
+    assert hierarchy.grow_tree(vectors, 30, depth=1, passes=1).members[1] == 300
