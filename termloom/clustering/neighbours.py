@@ -6,10 +6,10 @@ random, give a pair several chances to meet. Blocks are cut by rank, so all are
 whatever the data, and the work grows in step with the number of vectors.
 
 How much this finds depends on the data. It is therefore measured, against an exact search for a
-few probe vectors, and further orders are added until the probes reach the wanted quality.
+few probe vectors, and further orders are added until the probes reach the wanted quality. Should
+the orders run out first, ever more blocks are compared with each other, in the end all of them.
 """
 
-import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +25,6 @@ from termloom.functions.expressions import constant
 from termloom.plans.concurrency import run_together
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import top_per_group, with_running_totals
-from termloom.plans.sizing import model_limit
 from termloom.workspace.scratch import materialize
 
 NEIGHBOURS = 5
@@ -56,19 +55,32 @@ def related_documents(vectors: DataFrame, width: int, k: int = NEIGHBOURS) -> Da
     )
 
     is_probe = F.array_contains(constant(probes, "array<string>"), F.col("original"))
-    attempts = 1
-    while (reached := _total_similarity(found.table.where(is_probe))) < QUALITY * attainable:
-        if attempts == len(BLOCK_SIZES):
-            warnings.warn(f"the neighbours found reach only {reached / attainable:.0%} of the best")
-            break
-        more = _search_blocks(pool, width, k, attempts)
+    further = _further_searches(pool, width, k)
+    while _total_similarity(found.table.where(is_probe)) < QUALITY * attainable:
+        more = next(further)
         found = Lookup.save(_best(more.union(found.table.select(more.columns)), k), "original")
-        attempts += 1
 
     columns = ["related_rank", "related_line_id", "similarity"]
     return found.attach(vectors, *columns, spread_by=["line_id"]).select("line_id", *columns)
 
 
+def _further_searches(pool: DataFrame, width: int, k: int) -> Iterator[DataFrame]:
+    """More pairs, time after time, until each vector has met every other."""
+    for attempt in range(1, len(BLOCK_SIZES)):
+        yield _search_blocks(pool, width, k, attempt)
+
+    size = BLOCK_SIZES[-1]
+    places = with_running_totals(pool, ["line_id"], place=F.lit(1))
+    dealt = places.withColumn("block", F.expr(f"(place - 1) DIV {size}"))
+    blocks = -(-pool.count() // size)
+    for doublings in range(blocks.bit_length()):
+        first, last = 2**doublings - 1, min(2 ** (doublings + 1) - 1, blocks) - 1
+        staying = dealt.withColumn("shift", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        moved = staying.withColumn("block", (F.col("block") + F.col("shift")) % blocks)
+        tiles = staying.groupBy("shift", "block").cogroup(moved.groupBy("shift", "block"))
+        yield tiles.applyInArrow(lambda left, right: _closest(left, right, width, k), _PAIRS)
+
+
 def _search_blocks(pool: DataFrame, width: int, k: int, attempt: int) -> DataFrame:
     # With these factors a dimension comes first with a chance in proportion to its weight^4.
     random = np.random.default_rng([SEED, attempt])
@@ -102,8 +114,7 @@ def _search_blocks(pool: DataFrame, width: int, k: int, attempt: int) -> DataFra
 
 def _probe(pool: DataFrame, width: int, k: int) -> tuple[list[str], float]:
     """A few originals, and the summed similarity of their true neighbours, from one scan."""
-    count = min(_PROBES, max(1, model_limit(pool.sparkSession) // max(width, 1)))
-    probes = pool.where("copy = 1").orderBy(F.xxhash64("original")).limit(count).toArrow()
+    probes = pool.where("copy = 1").orderBy(F.xxhash64("original")).limit(_PROBES).toArrow()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -124,8 +124,11 @@ def test_the_leaves_of_a_tree_are_the_topics(spark):
     assert sorted(node for _, node in pairs) == [4, 5, 6, 7]
 
 
-def test_the_neighbour_search_goes_on_until_it_is_good_enough(spark, monkeypatch):
+@pytest.mark.parametrize("quality", [0.95, 1 - 1e-9])
+def test_the_neighbour_search_goes_on_until_it_is_good_enough(spark, monkeypatch, quality):
     monkeypatch.setattr(neighbours, "BLOCK_SIZES", (2, 128))
+    monkeypatch.setattr(neighbours, "QUALITY", quality)
+    monkeypatch.setattr(neighbours, "_PROBES", 256 if quality == 0.95 else 600)
     matrix = topical_matrix(600)
     matrix[:200] = matrix[0]
     docs = ["copied"] * 200 + [f"d{line}" for line in range(400)]
@@ -133,7 +136,7 @@ def test_the_neighbour_search_goes_on_until_it_is_good_enough(spark, monkeypatch
 
     cosines = np.where(np.equal.outer(docs, docs), 0, unit(matrix) @ unit(matrix).T)
     assert set(found.groupby("line_id").size()) == {5} and found.line_id.nunique() == 600
-    assert found.similarity.sum() >= 0.95 * np.sort(cosines, axis=1)[:, -5:].sum()
+    assert found.similarity.sum() >= quality * np.sort(cosines, axis=1)[:, -5:].sum()
 
 
 def test_axes_of_a_wide_matrix_are_found_without_its_gram_matrix(spark):
