@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TEXT_SUFFIX = ".txt"
+_FOLDER_NAME_BYTES = 240
 
 
 def file_name(path: Column | str) -> Column:
@@ -16,9 +17,13 @@ def folder_label(path: Column | str) -> Column:
     return F.lower(F.split_part(path, F.lit("/"), F.lit(-2)))
 
 
-def as_folder_name(label: Column | str) -> Column:
-    """As much of a label as is sure to fit in the name of a subfolder, even when escaped."""
-    return F.regexp_extract(label, r"\A[^\x00]{0,60}", 0)
+def as_folder_name(label: Column) -> Column:
+    """A subfolder's name that no other label has: the label itself if that fits once escaped."""
+    escapes = F.regexp_count(label, F.lit(r"[\p{Punct}\p{Cntrl}]"))
+    fits = (F.octet_length(label) + 2 * escapes <= _FOLDER_NAME_BYTES) & ~label.contains("\x00")
+    # Labels are lower-cased, so none can look like this.
+    shortened = F.concat(F.regexp_extract(label, r"\A\w{0,40}", 0), F.lit("-H"), F.sha2(label, 256))
+    return F.when(fits, label).otherwise(shortened)
 
 
 def doc_key(path: Column | str) -> Column:

@@ -87,8 +87,8 @@ def read_changes(
 
 def write_corpus(corpus: DataFrame, folder: str) -> DataFrame:
     """Save a corpus as a table with one subfolder per class, and return what was written."""
-    saved = save_table(corpus.withColumn("label", as_folder_name("label")), folder, "label")
-    return saved.withColumn("label", folder_label("file_path"))
+    filed = corpus.withColumn("class", as_folder_name(F.col("label")))
+    return save_table(filed, folder, divide_by="class").drop("class")
 
 
 def _table_at(spark: SparkSession, source: str) -> str | None:

@@ -13,7 +13,7 @@ from termloom.sources.layouts import Layout
 from termloom.sources.parsing import accepted, malformed
 from termloom.workspace import files
 from termloom.workspace.scratch import materialize
-from termloom.workspace.tables import save_table
+from termloom.workspace.tables import replacing, save_table
 
 Result = TypeVar("Result")
 
@@ -23,9 +23,8 @@ def write_lines(rows: DataFrame, layout: Layout, folder: str, divide_by: str | N
     divisions = [divide_by] if divide_by else []
     if layout.order:
         rows = rows.orderBy(*divisions, *layout.order)
-    files.require_replaceable(rows.sparkSession, folder)
     lines = rows.select(layout.line().alias("value"), *divisions)
-    lines.write.mode("overwrite").partitionBy(divisions).text(folder)
+    replacing(lines, folder).partitionBy(divisions).text(folder)
 
 
 def write_checked_lines(rows: DataFrame, layout: Layout, folder: str) -> None:

@@ -94,7 +94,7 @@ def route_arrivals(
         routed = routed.selectExpr(
             "change_id", "file_path", "body", "similarity", "cluster_id AS routed_label"
         )
-        filed = routed.withColumn("class", as_folder_name("routed_label"))
+        filed = routed.withColumn("class", as_folder_name(routed.routed_label))
         # Gathers each class into few files per batch; adaptive execution splits a large class.
         runner.append_batch(filed.hint("rebalance", "class"), table, number, divide_by="class")
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,10 +45,14 @@ def save_table(rows: DataFrame, folder: str, divide_by: str | None = None) -> Da
     With ``divide_by``, each value of that column gets a subfolder, to which every task adds its
     own file. Spark reads an empty string in that column back as null.
     """
-    spark = rows.sparkSession
-    files.require_replaceable(spark, folder)
-    rows.write.parquet(folder, mode="overwrite", partitionBy=divide_by)
-    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    replacing(rows, folder).parquet(folder, partitionBy=divide_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that leaves no subfolder of a job's earlier output, whatever the session prefers."""
+    files.require_replaceable(rows.sparkSession, folder)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -5,12 +5,13 @@ import pytest
 from termloom.jobs.corpus import ingest_corpus
 from termloom.jobs.loading import load_dense_vectors, validate_line_inputs
 from termloom.sources import layouts, tree
-from termloom.sources.corpus import read_corpus, read_flat_corpus
+from termloom.sources.corpus import as_corpus, read_corpus, read_flat_corpus, write_corpus
 from termloom.sources.lines import read_lines, read_stopwords
 from termloom.sources.sinks import write_lines
 from termloom.sources.vectors import read_centres, read_centroids
 from termloom.workspace import files
-from tests.helpers import assert_rows, lines_in, rows, write_file, write_files
+from termloom.workspace.tables import local_table
+from tests.helpers import assert_rows, lines_in, new_session, rows, write_file, write_files
 
 AWKWARD_FILES = {
     "top.txt": "lies in the root",
@@ -112,3 +113,15 @@ def test_validation_accounts_for_every_line_or_strictly_writes_nothing(spark, tm
     malformed = validate_line_inputs(spark, str(out), points=points).drop("input_name")
     assert_rows(malformed, [(1, "id,x,y", "number"), (3, "", "blank"), (4, "1;2;3", "shape")])
     assert_rows(spark.read.parquet(f"{out}/accepted/point_lines"), [(2, 1.0, 2.0)])
+
+
+def test_long_labels_stay_apart_and_a_rerun_leaves_no_earlier_class(spark, tmp_path):
+    session = new_session(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    labels = ["x" * 60 + "a", "x" * 60 + "b", "%" * 99 + "a", "%" * 99 + "b", "\0", ""]
+    for current in (["earlier"], labels):
+        texts = [(f"{label}/1.txt", "") for label in current]
+        corpus = as_corpus(local_table(session, texts, "file_path string, body string"))
+        write_corpus(corpus, str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path)).select("label"), zip(labels))
+    assert len(list(tmp_path.glob("class=*"))) == len(labels)
+    assert (tmp_path / f"class={labels[0]}").exists()

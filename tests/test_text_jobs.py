@@ -45,7 +45,7 @@ def test_cleaning_class_folders(spark, tmp_path, stop_words):
 
     rerun = corpus.clean_corpus(spark, [f"{root}/Pets"], stop_words, str(out), stem=False)
     assert_rows(rerun.drop("file_path"), [("pets", "cats dont chase cats")])
-    assert [path.name for path in out.glob("cleaned.parquet/label=*")] == ["label=pets"]
+    assert [path.name for path in out.glob("cleaned.parquet/class=*")] == ["class=pets"]
     assert Path(root, "Pets/1.txt").read_text() == raw["Pets/1.txt"]
 
     counts = frequency.count_terms(spark, str(out), str(tmp_path / "counts"))
