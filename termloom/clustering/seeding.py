@@ -22,9 +22,15 @@ def draw_documents(
     if not 1 <= k <= MAX_GROUPS:
         raise ValueError(f"k must be from 1 to {MAX_GROUPS}, not {k}")
     docs = vectors.groupBy(F.col(doc).alias("doc")).agg(F.min(key).alias("key"))
-    tickets = docs.withColumn("seed", F.explode(F.lit(sorted(set(seeds))).cast("array<bigint>")))
     order = [F.xxhash64("seed", "doc"), "doc"]
-    drawn = top_per_group(tickets, ["seed"], order, k, "draw").collect()
+    if k <= int(vectors.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        every_seed = F.explode(F.lit(sorted(set(seeds))).cast("array<bigint>"))
+        parts = [top_per_group(docs.withColumn("seed", every_seed), ["seed"], order, k, "draw")]
+    else:
+        # For so large a k, a window would no longer be cut short before its shuffle.
+        tickets = (docs.withColumn("seed", F.lit(seed).cast("bigint")) for seed in set(seeds))
+        parts = [some.orderBy(*order).limit(k) for some in tickets]
+    drawn = [row for part in parts for row in part.collect()]
     draws = [{row["doc"]: row["key"] for row in drawn if row["seed"] == seed} for seed in seeds]
     if len(draws[0]) < k:
         raise ValueError(f"can't draw {k} starting vectors from {len(draws[0])} documents")

@@ -5,9 +5,10 @@ names that start with ``_`` or ``.``. A corpus must lose no file, since even an
 in IDF, so here the listing is itself a table.
 """
 
-from collections import deque
+import os
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,14 +20,13 @@ from termloom.workspace import files
 from termloom.workspace.scratch import materialize
 from termloom.workspace.tables import local_table
 
-# A task lists this many folders below those it was given, then hands the rest to other tasks.
-FOLDERS_PER_TASK = 256
+ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_TASK = 64 * 2**20
 # Opening a file takes about as long as reading this much.
 _OPEN_COST_BYTES = 16 * 2**10
 _BYTES_PER_BATCH = 16 * 2**20
 
-_ENTRIES = "root string, path string, is_folder boolean, size bigint"
+_ENTRIES = "root string, path string, is_folder boolean, size bigint, modified bigint"
 
 
 def read_tree(
@@ -44,11 +44,14 @@ def read_tree(
 def list_tree(
     spark: SparkSession, roots: Sequence[str], recursive: bool = True, suffix: str = ""
 ) -> DataFrame:
-    """``(root, path, size)`` for each file with the suffix."""
+    """``(root, path, size, modified)`` for each file with the suffix.
+
+    The tree is listed level by level, and the folders of a level are shared among the tasks.
+    """
     distinct_roots = sorted({files.absolute(spark, root) for root in roots})
-    folders = local_table(spark, [(root, "", True, 0) for root in distinct_roots], _ENTRIES)
+    folders = local_table(spark, [(root, "", True, 0, 0) for root in distinct_roots], _ENTRIES)
     waiting = len(distinct_roots)
-    walk = partial(_list_folders, recursive=recursive, suffix=suffix, budget=FOLDERS_PER_TASK)
+    walk = partial(_list_folders, recursive=recursive, suffix=suffix, at_once=ENTRIES_PER_BATCH)
     found = []
     while waiting:
         tasks = min(waiting, 4 * spark.sparkContext.defaultParallelism)
@@ -69,23 +72,29 @@ def open_root(root: str) -> fs.FileSystem:
 
 
 def _list_folders(
-    batches: Iterator[pa.RecordBatch], recursive: bool, suffix: str, budget: int
+    batches: Iterator[pa.RecordBatch], recursive: bool, suffix: str, at_once: int
 ) -> Iterator[pa.RecordBatch]:
-    for root, system, start in _paths(batches):
-        waiting = deque([start])
-        while waiting:
-            found = []
-            for entry in system.get_file_info(fs.FileSelector(waiting.popleft())):
-                if entry.is_file and entry.path.endswith(suffix):
-                    found.append((root, entry.path, False, entry.size))
-                elif entry.type == fs.FileType.Directory and recursive:
-                    if budget > 0:
-                        budget -= 1
-                        waiting.append(entry.path)
-                    else:
-                        found.append((root, entry.path, True, 0))
-            if found:
-                yield _batch(found, ["root", "path", "is_folder", "size"])
+    wanted = (
+        (root, path, is_folder, size, modified)
+        for root, system, folder in _paths(batches)
+        for path, is_folder, size, modified in _entries(root, system, folder)
+        if (recursive if is_folder else path.endswith(suffix))
+    )
+    while found := list(islice(wanted, at_once)):
+        yield _batch(found, ["root", "path", "is_folder", "size", "modified"])
+
+
+def _entries(root: str, system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int, int]]:
+    """The files and folders in a folder. A mounted one is read as it goes; PyArrow can't page."""
+    if root.startswith("file:"):
+        for entry in os.scandir(files.join(root.removeprefix("file:"), folder)):
+            if entry.is_file() or entry.is_dir():
+                path, status = files.join(folder, entry.name), entry.stat()
+                yield path, entry.is_dir(), status.st_size, status.st_mtime_ns
+        return
+    for entry in system.get_file_info(fs.FileSelector(folder)):
+        if entry.type in (fs.FileType.File, fs.FileType.Directory):
+            yield entry.path, not entry.is_file, entry.size or 0, entry.mtime_ns or 0
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -189,3 +189,11 @@ def test_one_huge_weight_hides_no_axis_at_any_width(request, monkeypatch, sessio
     assert found.singular_values == pytest.approx(exact.S[:3])
     assert np.abs(exact.Vh[:3] @ found.loadings) == pytest.approx(np.eye(3), abs=1e-4)
     assert hierarchy.grow_tree(vectors, 30, depth=1, passes=1).members[1] == 300
+
+
+def test_a_large_draw_needs_no_window_and_extends_a_small_one(spark, monkeypatch):
+    vectors = spark.range(5000).selectExpr("id AS line_id", "string(id) AS doc")
+    (few,) = draw_documents(vectors, 1000, [7])
+    monkeypatch.delattr("termloom.clustering.seeding.top_per_group")
+    (many,) = draw_documents(vectors, 2000, [7])
+    assert len(many) == 2000 and set(list(many)[:1000]) == set(few)

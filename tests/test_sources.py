@@ -38,12 +38,18 @@ def test_ingesting_loses_no_file(spark, tmp_path):
     assert rows(again.select("file_path")) == [("top.txt",)]
 
 
-def test_a_wide_tree_is_listed_by_further_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tree, "FOLDERS_PER_TASK", 1)
+def test_a_tree_is_listed_whole_in_batches_of_any_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tree, "ENTRIES_PER_BATCH", 1)
     listing = tree.list_tree(spark, [write_files(tmp_path, AWKWARD_FILES)])
     assert_rows(listing.select("path"), zip(AWKWARD_FILES))
 
 
+def test_class_folders_are_listed_by_several_tasks(spark, tmp_path):
+    root = write_files(tmp_path, {f"class{number}/1.txt": "" for number in range(8)})
+    written = spark.read.parquet(*tree.list_tree(spark, [root]).inputFiles())
+    assert written.where("NOT is_folder").select("_metadata.file_path").distinct().count() > 2
+
+
 def test_a_flat_corpus_names_files_by_their_file_names(spark, tmp_path):
     corpus = read_flat_corpus(spark, write_files(tmp_path, AWKWARD_FILES))
     assert_rows(corpus.select("file_path"), [("top.txt",), ("top.md",)])
