@@ -132,7 +132,7 @@ class PassLog:
         return f"pass-{number:04d}"
 
     def _folder(self, number: int) -> str:
-        return files.join(self.progress.folder, "passes", self._name(number))
+        return files.join(self.progress.passes_folder, self._name(number))
 
 
 def require_passes(passes: int) -> None:

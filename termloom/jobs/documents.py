@@ -229,6 +229,7 @@ def corpus_clusters(
             lambda: _write_memberships(run.assignments(), work),
             lambda: save_table(run.final_centroids(), files.join(work, "centroids")),
         )
+    progress.close()
     return memberships.select("file_path", "norm", "is_start", "cluster_id")
 
 

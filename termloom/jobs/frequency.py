@@ -123,7 +123,9 @@ def corpus_top_stems(
     counts = progress.table("counts", lambda: counting.term_counts(cleaned).drop("length"))
     kept = progress.table("filtered", lambda: counting.filter_rare_pairs(counts, min_count))
     totals = progress.table("totals", lambda: counting.term_totals(kept))
-    return write_report(ranking.top_terms(totals, k), layouts.TOP_TERMS, files.join(work, "top"))
+    top = write_report(ranking.top_terms(totals, k), layouts.TOP_TERMS, files.join(work, "top"))
+    progress.close()
+    return top
 
 
 def estimate_vocabulary(spark: SparkSession, corpus: str, out: str) -> DataFrame:

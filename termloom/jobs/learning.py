@@ -114,6 +114,7 @@ def topic_mixtures(
     docs = tokenize_whitespace(cleaned).select("file_path", "label", "tokens")
     mixtures = progress.table("mixtures", lambda: topics.topic_mixtures(docs, "file_path", k, seed))
     terms = progress.table("topic_terms", lambda: topics.topic_terms(mixtures, k))
+    progress.close()
 
     in_order = F.sort_array(F.collect_list(F.struct("term_rank", "term")))["term"]
     names = terms.groupBy("topic_no").agg(F.array_join(in_order, " ").alias("top_terms"))

@@ -47,7 +47,7 @@ def kmeans_points(
 
     def record(run: PointRun) -> None:
         name = f"pass-{len(run.passes):04d}.txt"
-        write_centres(spark, run.centres, files.join(work, "passes", name))
+        write_centres(spark, run.centres, files.join(progress.passes_folder, name))
         progress.finish("passes", run.passes)
 
     start = progress.once("start", lambda: read_centres(spark, centres))

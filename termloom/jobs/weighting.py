@@ -118,7 +118,9 @@ def corpus_class_keywords(
     weights = progress.table("weights", weigh)
     means = progress.table("class_means", lambda: ranking.class_term_average(weights, "weight"))
     best = ranking.top_class_terms(means, k)
-    return write_report(best, layouts.CLASS_TOP_TERMS, files.join(work, "top"))
+    top = write_report(best, layouts.CLASS_TOP_TERMS, files.join(work, "top"))
+    progress.close()
+    return top
 
 
 def build_vocabulary(spark: SparkSession, corpus: str, out: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small operations on paths, through the same Hadoop file systems that Spark reads and writes."""
+"""Small operations on paths, through the same file systems that Spark reads and writes."""
 
 import json
 import os
@@ -16,7 +16,7 @@ _MARK = "_TERMLOOM"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop ``FileSystem`` and ``Path`` of a path."""
+    """The JVM's ``FileSystem`` and ``Path`` of a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -40,12 +40,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return f"file:{os.path.realpath(name[5:])}" if name.startswith("file:") else name
 
 
-def signature(spark: SparkSession, path: str) -> str:
-    """Name, file count, size and time of an input: enough to notice that it was replaced."""
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The size and time of a single file, or None for a folder."""
     system, location = locate(spark, path)
-    summary = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return f"{absolute(spark, path)} {summary.getFileCount()} {summary.getLength()} {modified}"
+    status = system.getFileStatus(location)
+    return (status.getLen(), status.getModificationTime()) if status.isFile() else None
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:

@@ -5,27 +5,37 @@ from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termloom.sources.tree import list_tree
 from termloom.workspace import files
 from termloom.workspace.journal import Journal
-from termloom.workspace.tables import save_table
+from termloom.workspace.tables import is_table, save_table
 
 
 class Progress:
     """The finished stages of the run in a work folder.
 
-    They count only for the same inputs and settings. If those differ, the job starts afresh.
+    They count only for the same inputs and settings. If those differ, or if the last run was
+    closed, a new run starts afresh.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inputs: Iterable[str], **settings: Any):
         self.spark = spark
         self.folder = folder
         self._journal = Journal(spark, files.join(folder, "progress"))
-        signatures = [files.signature(spark, path) for path in inputs]
+        signatures = [_signature(spark, path) for path in inputs]
         self._run = json.loads(json.dumps({"inputs": signatures, "settings": settings}))
+        self._run_no = self._journal.latest.get("run_no", 1)
         if self._journal.latest.get("run", self._run) != self._run:
-            self._journal.append(run=self._run, finished={})
+            self._run_no += 1
+            self._record({})
+
+    @property
+    def passes_folder(self) -> str:
+        """Where this run keeps its passes, apart from those of a longer run before it."""
+        return files.join(self.folder, "passes", f"run-{self._run_no:04d}")
 
     @property
     def finished(self) -> dict[str, Any]:
@@ -34,7 +44,11 @@ class Progress:
 
     def finish(self, stage: str, outcome: Any = None) -> None:
         """Record that all of a stage's output is written, with an outcome that JSON can hold."""
-        self._journal.append(run=self._run, finished={**self.finished, stage: outcome})
+        self._record({**self.finished, stage: outcome})
+
+    def close(self) -> None:
+        """Record that the run has ended, so that the next one has nothing to continue."""
+        self._journal.append(run=None, run_no=self._run_no)
 
     def once(self, stage: str, action: Callable[[], Any]) -> Any:
         """Run a stage unless it is finished, and return its outcome either way."""
@@ -47,3 +61,17 @@ class Progress:
         folder = files.join(self.folder, stage)
         schema = self.once(stage, lambda: save_table(build(), folder).schema.jsonValue())
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(folder)
+
+    def _record(self, finished: dict[str, Any]) -> None:
+        self._journal.append(run=self._run, run_no=self._run_no, finished=finished)
+
+
+def _signature(spark: SparkSession, path: str) -> str:
+    """An input's name, with a digest of the path, size and time of every file in it."""
+    if not (stamp := files.file_stamp(spark, path)):
+        if is_table(path):
+            found = spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+        else:
+            found = list_tree(spark, [path])
+        stamp = found.agg(F.sum(F.xxhash64(*found.columns).cast("decimal(38)"))).first()[0]
+    return f"{files.absolute(spark, path)} {stamp}"

@@ -38,7 +38,7 @@ def test_a_stopped_point_run_repeats_no_pass(spark, tmp_path, point_files):
     work = tmp_path / "work"
     with failing(point_kmeans, "move_centres", after_calls=1):
         points.kmeans_points(spark, *point_files, str(work))
-    assert (work / "passes/pass-0001.txt").read_text() == "0\t0.0 0.0\n1\t7.2 0.0\n"
+    assert (work / "passes/run-0001/pass-0001.txt").read_text() == "0\t0.0 0.0\n1\t7.2 0.0\n"
 
     with counting_calls(point_kmeans, "move_centres") as passes:
         for _ in range(2):
@@ -65,7 +65,7 @@ def test_a_stopped_document_run_continues_and_reports_each_pass_once(spark, tmp_
     work = tmp_path / "work"
     with failing(DenseSpace, "advance", after_calls=1):
         documents.kmeans_documents_from_file(spark, *vector_files, str(work), passes=2)
-    assert lines_in(work / "passes/pass-0001")[1] == "d3 0.0 1.5 3.0"
+    assert lines_in(work / "passes/run-0001/pass-0001")[1] == "d3 0.0 1.5 3.0"
 
     with counting_calls(DenseSpace, "advance") as passes:
         for _ in range(2):

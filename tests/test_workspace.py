@@ -9,7 +9,7 @@ from termloom.plans.concurrency import run_together
 from termloom.workspace import files, scratch
 from termloom.workspace.progress import Progress
 from termloom.workspace.tables import save_table
-from tests.helpers import write_file
+from tests.helpers import write_file, write_files
 
 
 def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
@@ -65,3 +65,25 @@ def test_finished_stages_count_only_for_the_same_inputs_and_settings(spark, tmp_
     assert [run("a", k=1), run("b", k=1), run("c", k=2), run("d", k=1)] == ["a", "a", "c", "d"]
     write_file(tmp_path / "input.txt", "another")
     assert run("e", k=1) == "e"
+
+
+@pytest.mark.parametrize("name", ["texts", "texts.parquet"])
+def test_an_edit_of_equal_size_or_a_move_deep_in_a_tree_starts_a_new_run(spark, tmp_path, name):
+    source = write_files(tmp_path / name, {"a/x/1.txt": "one", "a/y/2.txt": "two"})
+
+    def run(outcome):
+        progress = Progress(spark, str(tmp_path / "work"), [source])
+        return progress.once("stage", lambda: outcome), Path(progress.passes_folder).name
+
+    assert run("first") == run("same") == ("first", "run-0001")
+    write_file(tmp_path / name / "a/x/1.txt", "eno")
+    assert run("edited") == ("edited", "run-0002")
+    (tmp_path / name / "a/x/1.txt").rename(tmp_path / name / "a/y/1.txt")
+    assert run("moved") == ("moved", "run-0003")
+
+
+def test_a_closed_run_is_not_continued(spark, tmp_path):
+    progress = Progress(spark, str(tmp_path), [])
+    progress.finish("stage")
+    progress.close()
+    assert Progress(spark, str(tmp_path), []).finished == {}
