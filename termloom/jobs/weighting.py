@@ -15,6 +15,7 @@ from termloom.operators.cleaning import (
 )
 from termloom.operators.counting import corpus_size, row_term_counts, term_counts
 from termloom.operators.weighting import distinct_terms, idf, save_idf, tf_log, tf_relative, tfidf
+from termloom.plans.caching import cached
 from termloom.plans.concurrency import run_together
 from termloom.plans.lookup import Lookup
 from termloom.sources import layouts
@@ -110,12 +111,13 @@ def corpus_class_keywords(
     files.claim_outputs(spark, [corpus, stop_words], [work])
     progress = Progress(spark, work, [corpus, stop_words], job="class_keywords")
     cleaned = cleaned_stage(progress, corpus, stop_words)
-    frequencies = progress.table("frequencies", lambda: _shares(cleaned))
 
-    def weigh() -> DataFrame:
-        return tfidf(frequencies, save_idf(frequencies, corpus_size(cleaned))).drop("tf")
+    with cached(_shares(cleaned)) as frequencies:
 
-    weights = progress.table("weights", weigh)
+        def weigh() -> DataFrame:
+            return tfidf(frequencies, save_idf(frequencies, corpus_size(cleaned))).drop("tf")
+
+        weights = progress.table("weights", weigh)
     means = progress.table("class_means", lambda: ranking.class_term_average(weights, "weight"))
     best = ranking.top_class_terms(means, k)
     top = write_report(best, layouts.CLASS_TOP_TERMS, files.join(work, "top"))

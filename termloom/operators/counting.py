@@ -3,14 +3,15 @@
 Counts have one row per term and document, with the number of occurrences in ``n``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import tally
 from termloom.operators.cleaning import Tokenizer, token_rows, tokenize_whitespace
 from termloom.plans.bounded import collect_groups
 from termloom.plans.lookup import Lookup
-from termloom.plans.skew import hot_keys
+from termloom.plans.sizing import fits_broadcast
+from termloom.plans.skew import key_loads
 from termloom.workspace.scratch import materialize
 
 # Fewer occurrences than this make a term rare.
@@ -22,22 +23,23 @@ def term_counts(
 ) -> DataFrame:
     """``(term, key, n, length)``, where the files that share a key form one document.
 
-    Texts are much smaller than their counts, so it is the texts that are brought together; the
-    counts and the document's ``length`` in tokens then need no shuffle. The files of a key that
-    would overfill a task are instead counted where they lie, and their counts merged.
+    Every file is counted in its own row, so no text is shuffled. Only the counts of files that
+    share their key are merged, by term and key, which spreads a document of any size.
     """
 
     def count(texts: DataFrame) -> DataFrame:
-        return token_rows(tokenize(texts), key).groupBy("term", key).agg(F.count("*").alias("n"))
-
-    crowded = hot_keys(corpus, key)
-    is_crowded = F.col(key).isin(crowded)
-    counts = count(corpus.where(~is_crowded).repartition(key))
-    counts = counts.withColumn("length", F.sum("n").over(Window.partitionBy(key)))
-    if not crowded:
-        return counts
-    merged = materialize(count(corpus.where(is_crowded)), "crowded-counts")
-    return counts.unionByName(with_lengths(merged, key))
+        return row_term_counts(tokenize(texts), key).select("term", key, "n", "length")
+
+    repeated = key_loads(corpus, key).where("_rows > 1")
+    shared = Lookup(repeated, fits_broadcast(repeated), key, "_rows")
+    alone = count(shared.attach(corpus, spread_by=corpus.columns, how="left_anti"))
+    parts = count(shared.attach(corpus, spread_by=corpus.columns))
+    merged = parts.groupBy("term", key).agg(F.sum("n").alias("n"))
+    if not shared.is_small:
+        return alone.unionByName(with_lengths(materialize(merged, "merged-counts"), key))
+    # There is one length for each shared key, and those were measured.
+    lengths = F.broadcast(doc_lengths(merged, key).drop("n_terms"))
+    return alone.unionByName(merged.join(lengths, key))
 
 
 def row_term_counts(docs: DataFrame, *columns: str) -> DataFrame:

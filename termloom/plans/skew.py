@@ -1,7 +1,7 @@
 """Finding the keys that would overfill a task, and joining in spite of them.
 
 A key is *hot* if it has more rows than half of a shuffle partition's fair share. There are
-therefore fewer hot keys than twice the partitions, which is why they may be collected or broadcast.
+therefore fewer hot keys than twice the partitions, which is why they may be broadcast.
 """
 
 from collections.abc import Sequence
@@ -9,21 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# So few rows fit in any task, whatever their share of a small table.
-_FEW_ROWS = 50
-
 
 def key_loads(rows: DataFrame, key: str) -> DataFrame:
     """``(key, _rows)``: the number of rows with each key."""
     return rows.groupBy(key).agg(F.count("*").alias("_rows"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The hot values of a column."""
-    repeated = key_loads(rows, key).where(F.col("_rows") > _FEW_ROWS)
-    return [row[key] for row in _slices(repeated, key, rows.count()).collect()]
-
-
 def salted_join(
     facts: DataFrame, table: DataFrame, load: DataFrame, on: str, spread_by: Sequence[str], how: str
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The layouts of the text files that jobs write."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import Formatter
 
 from pyspark.sql import Column
@@ -56,9 +56,9 @@ _LABELLED = "{array_join(cells, ' ')}"
 
 COUNTS = _term_doc("{n}.0")
 FILTERED_COUNTS = _term_doc("{n}")
-FREQUENCIES = _term_doc("{tf}")
+FREQUENCIES = replace(_term_doc("{tf}"), order=())
 WEIGHTS = _term_doc("{weight}")
-LOG_FREQUENCIES = _term_file("{tf}")
+LOG_FREQUENCIES = replace(_term_file("{tf}"), order=())
 LOG_WEIGHTS = _term_file("{weight}")
 
 TOTALS = Layout("{term}\t{total}", ("term",), _single_fields("term"))

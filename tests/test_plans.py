@@ -69,11 +69,14 @@ def test_cleaning_and_counting_a_file_needs_no_shuffle_and_no_python(spark, samp
     assert plan.count("lower(body") == 1
 
 
-def test_counting_by_document_shuffles_once_and_spreads_a_crowded_key(no_broadcast_spark):
-    texts = no_broadcast_spark.range(300).selectExpr("id", "concat('a a w', id) AS body")
-    even = counting.term_counts(texts.withColumn("doc", F.expr("id DIV 2")))
-    assert plan_of(even).count("Exchange") == 1
+def test_counting_by_document_shuffles_no_text(spark, sample_tables, capsys):
+    counting.term_counts(catalog.news(spark, sample_tables)).explain("formatted")
+    exchanges = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in step]
+    assert exchanges and not any("body" in step or "tokens" in step for step in exchanges)
+
 
+def test_counting_by_document_spreads_a_crowded_key(no_broadcast_spark):
+    texts = no_broadcast_spark.range(300).selectExpr("id", "concat('a a w', id) AS body")
     crowded = counting.term_counts(texts.withColumn("doc", F.expr("least(id, 200)")))
     last = crowded.withColumn("task", F.spark_partition_id()).where("doc = 200").collect()
     assert len({row.task for row in last}) > 1 and {row.length for row in last} == {300}

@@ -97,7 +97,7 @@ def test_class_averages_merge_ties_and_are_written_ascending(spark, tmp_path):
 
 def test_relative_tfidf_with_a_fixed_number_of_documents(spark, tmp_path, texts):
     weights = weighting.tfidf_relative(spark, texts, f"{tmp_path}/tf", f"{tmp_path}/w", n_docs=100)
-    assert lines_in(tmp_path / "tf/lines")[0] == "bank business.002\t0.25"
+    assert min(lines_in(tmp_path / "tf/lines")) == "bank business.002\t0.25"
     assert lines_in(tmp_path / "w/lines")[0] == "bank business.002\t0.5"
     assert_rows(weights.where("tf = 1"), [("news", "town talk.001", 1.0, math.log10(20))])
 
@@ -113,7 +113,7 @@ def test_no_weights_are_written_if_the_first_stage_fails(spark, tmp_path, texts)
 def test_the_second_log_stage_can_start_from_the_written_lines(spark, tmp_path):
     flat = write_files(tmp_path / "flat", {"a b.txt": "Oh, - Oh # x", "c": "x\n-\t-", "empty": ""})
     weights = rows(weighting.tfidf_log(spark, flat, f"{tmp_path}/out"))
-    assert lines_in(tmp_path / "out/tf/lines") == [
+    assert sorted(lines_in(tmp_path / "out/tf/lines")) == [
         ", -#####a b.txt\t1.0",
         "Oh#####a b.txt\t1.3010299956639813",
         "x#####a b.txt\t1.0",
