@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.clustering.kmeans import COSINE_DECIMALS, PASSES, require_passes
-from termloom.functions.vectors import dot, to_sparse
+from termloom.functions.vectors import length, to_sparse
 from termloom.operators.vectors import dense_vectors
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import top_per_group
@@ -16,9 +16,9 @@ from termloom.workspace.scratch import materialize
 
 SUBTOPICS = 3
 
-_DOT = "aggregate(cells, 0D, (total, cell) -> total + cell.weight * c.weights[cell.idx])"
+_SHADOW = "aggregate(cells, 0D, (sum, x) -> sum + x.weight * (c.weights[x.idx] / c.length))"
 _BEST = f"""array_min(transform(centroids, c -> struct(
-    -round(try_divide({_DOT}, length * c.length), {COSINE_DECIMALS}), c.cluster_id AS cluster_id
+    -round(try_divide({_SHADOW}, length), {COSINE_DECIMALS}), c.cluster_id AS cluster_id
 ))).cluster_id"""
 
 
@@ -31,8 +31,7 @@ def kmeans_within_groups(
     """
     require_passes(passes)
     sparse = vectors.select(key, group, to_sparse("weights").alias("cells"))
-    length = F.sqrt(dot("cells.weight", "cells.weight"))
-    sparse = materialize(sparse.withColumn("length", length), "vectors")
+    sparse = materialize(sparse.withColumn("length", length("cells.weight")), "vectors")
 
     members = top_per_group(sparse, [group], [key], k, "place").withColumn("cluster_id", F.col(key))
     for _ in range(passes):
@@ -52,6 +51,5 @@ def _centroids(members: DataFrame, group: str, width: int) -> DataFrame:
     )
     clusters = dense_vectors(sums.repartition(group), [group, "cluster_id"], width)
     # Summed in the order of the array, so that equal centroids get exactly equal lengths and tie.
-    length = F.sqrt(dot("weights", "weights")).alias("length")
-    centroids = F.collect_list(F.struct("cluster_id", "weights", length))
+    centroids = F.collect_list(F.struct("cluster_id", "weights", length("weights").alias("length")))
     return clusters.groupBy(group).agg(centroids.alias("centroids"))

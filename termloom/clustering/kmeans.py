@@ -8,6 +8,7 @@ distances to the centroids joined, before the update; it need not fall.
 MLlib's k-means is no substitute: it takes no starting centroids, and normalises its own.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -103,31 +104,36 @@ class Clustering:
         return local_table(self.space.spark, rows, "iteration int, clusters int, loss double")
 
 
-@dataclass(frozen=True)
-class PassLog:
-    """Saves every finished pass in a work folder, so that a stopped run loses at most one.
-
-    ``write`` puts centroid cells into a folder and ``read`` gets them back.
-    """
+class PassLog(ABC):
+    """Saves every finished pass in a work folder, so that a stopped run loses at most one."""
 
-    progress: Progress
-    write: Callable[[DataFrame, str], Any]
-    read: Callable[[str], DataFrame]
+    def __init__(self, progress: Progress):
+        self.progress = progress
 
-    def record(self, space: Space, number: int, step: Step) -> None:
-        """Save a pass. It counts as finished only once its centroids are written."""
-        self.write(space.cells(step.centroids), self._folder(number))
-        outcome = {"members": list(step.members.items()), "loss": step.loss}
+    def advance(self, run: Clustering) -> Step:
+        """Make the next pass. It counts as finished only once its centroids are written."""
+        number = len(run.steps) + 1
+        step, summary = self._save(run.space, run.centroids, run.least, self._folder(number))
+        outcome = {"members": list(step.members.items()), "loss": step.loss, "summary": summary}
         self.progress.finish(self._name(number), outcome)
+        return step
 
     def restore(self, space: Space) -> list[Step]:
         """The passes that are finished."""
         steps = []
         while saved := self.progress.finished.get(self._name(len(steps) + 1)):
-            centroids = space.load(self.read(self._folder(len(steps) + 1)))
+            centroids = self._open(space, self._folder(len(steps) + 1), saved["summary"])
             steps.append(Step(centroids, dict(saved["members"]), saved["loss"]))
         return steps
 
+    @abstractmethod
+    def _save(self, space: Space, old: Centroids, least: bool, folder: str) -> tuple[Step, Any]:
+        """Make a pass and write its centroids; also return what else it takes to open them."""
+
+    @abstractmethod
+    def _open(self, space: Space, folder: str, summary: Any) -> Centroids:
+        """The centroids that ``_save`` wrote."""
+
     def _name(self, number: int) -> str:
         return f"pass-{number:04d}"
 
@@ -135,6 +141,27 @@ class PassLog:
         return files.join(self.progress.passes_folder, self._name(number))
 
 
+class CellPassLog(PassLog):
+    """Saves centroids as cells: ``write`` puts them into a folder and ``read`` gets them back."""
+
+    def __init__(
+        self,
+        progress: Progress,
+        write: Callable[[DataFrame, str], Any],
+        read: Callable[[str], DataFrame],
+    ):
+        super().__init__(progress)
+        self._write, self._read = write, read
+
+    def _save(self, space: Space, old: Centroids, least: bool, folder: str) -> tuple[Step, Any]:
+        (step,) = space.advance([old], least)
+        self._write(space.cells(step.centroids), folder)
+        return step, None
+
+    def _open(self, space: Space, folder: str, summary: Any) -> Centroids:
+        return space.load(self._read(folder))
+
+
 def require_passes(passes: int) -> None:
     """Refuse a run without passes."""
     if passes < 1:
@@ -153,9 +180,7 @@ def fit(
     require_passes(passes)
     run = Clustering(space, start, least, log.restore(space) if log else [])
     while len(run.steps) < passes and not run.is_stable(tolerance):
-        run.steps += space.advance([run.centroids], least)
-        if log:
-            log.record(space, len(run.steps), run.steps[-1])
+        run.steps += [log.advance(run)] if log else space.advance([run.centroids], least)
     return run
 
 

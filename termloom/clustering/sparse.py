@@ -7,20 +7,25 @@ collected.
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.clustering.kmeans import COSINE_DECIMALS, Step
+from termloom.clustering.kmeans import COSINE_DECIMALS, PassLog, Step
 from termloom.functions.expressions import constant
 from termloom.operators.term_matrix import TermMatrix, with_slots
 from termloom.plans.bounded import collect_groups
-from termloom.plans.caching import cached
+from termloom.plans.caching import cached_by
+from termloom.plans.concurrency import run_together
+from termloom.plans.lookup import Lookup
+from termloom.workspace.scratch import materialize
 
 # Below this share of the two squared lengths, their difference is rounding noise.
 _NOISE = 1e-12
-_CELLS_PER_TASK = 4_000_000
+# Below this share it has lost too many digits, and a distance is measured term by term instead.
+_CLOSE = 1e-6
 
 
 def difference_length(square_a: Column, square_b: Column, dot: Column) -> Column:
@@ -34,14 +39,13 @@ def difference_length(square_a: Column, square_b: Column, dot: Column) -> Column
 class SparseCentroids:
     """Centroids as the summed vectors of their members, one matrix column per ascending id.
 
-    ``squares`` holds the squared length of each sum, which is 0 for a centroid that has vanished.
+    The column of a centroid that has vanished is all zero.
     """
 
     sums: TermMatrix
     ids: list
     id_type: str
     members: list[int]
-    squares: list[float]
 
     @classmethod
     def of_groups(
@@ -51,14 +55,7 @@ class SparseCentroids:
         ids = sorted(sizes)
         sums = TermMatrix.save(with_slots(cells, group, ids), len(ids), **matrix_options)
         id_type = cells.schema[group].dataType.simpleString()
-        return cls.of_sums(sums, ids, id_type, [sizes[name] for name in ids])
-
-    @classmethod
-    def of_sums(
-        cls, sums: TermMatrix, ids: list, id_type: str, members: list[int]
-    ) -> "SparseCentroids":
-        """Complete a matrix of sums with the lengths of its columns."""
-        return cls(sums, ids, id_type, members, *sums.column_sums("{entry} * {entry}"))
+        return cls(sums, ids, id_type, [sizes[name] for name in ids])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, summary: Mapping) -> "SparseCentroids":
@@ -70,13 +67,11 @@ class SparseCentroids:
         return {name: value for name, value in vars(self).items() if name != "sums"}
 
     def heads(self) -> Column:
-        """A literal array, by slot, of ``(slot, cluster_id, members, square)``."""
-        names = ("slot", "cluster_id", "members", "square")
-        rows = zip(range(len(self.ids)), self.ids, self.members, self.squares)
-        return constant(
-            [dict(zip(names, row)) for row in rows],
-            f"array<struct<slot: int, cluster_id: {self.id_type}, members: long, square: double>>",
-        )
+        """A literal array, by slot, of ``(slot, cluster_id, members, square, length)``."""
+        names = ("slot", "cluster_id", "members", "square", "length")
+        rows = zip(count(), self.ids, self.members, self.sums.squares, self.sums.lengths)
+        fields = f"slot int, cluster_id {self.id_type}, members long, square double, length double"
+        return constant([dict(zip(names, row)) for row in rows], f"array<struct<{fields}>>")
 
     def cells(self) -> DataFrame:
         """The non-zero coordinates of the means."""
@@ -90,37 +85,22 @@ class SparseCentroids:
 
 
 class SparseSpace:
-    """Vectors as ``(key, dimension, weight)`` cells; ``rows`` has one row for each key.
+    """Vectors as ``(key, dimension, weight)`` cells; ``rows`` has one row for each key."""
 
-    ``partitions`` tells that the cells are already hashed by key into so many partitions.
-    """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        cells: DataFrame,
-        key: str,
-        dimension: str = "term",
-        partitions: int | None = None,
-    ):
+    def __init__(self, rows: DataFrame, cells: DataFrame, key: str, dimension: str = "term"):
         self.spark = rows.sparkSession
         self._rows = rows
         self._cells = cells.select(key, dimension, "weight")
         self._key = key
         self._dimension = dimension
-        self._partitions = partitions
+        self._last_asked, self._last_choices = (None, False), None
 
     @classmethod
     @contextmanager
     def for_passes(cls, rows: DataFrame, cells: DataFrame, key: str) -> Iterator["SparseSpace"]:
         """A space whose saved cells are cached by vector, so no pass shuffles them by key again."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(cores, cells.count() // _CELLS_PER_TASK)
-        by_vector = cells.select(key, "term", "weight").repartition(partitions, key)
-        with cached(by_vector.sortWithinPartitions(key)) as ready:
-            # The planner knows how a cache is partitioned only once it is filled.
-            ready.count()
-            yield cls(rows, ready, key, partitions=partitions)
+        with cached_by(cells.select(key, "term", "weight"), key) as ready:
+            yield cls(rows, ready, key)
 
     def load(self, cells: DataFrame) -> SparseCentroids:
         ids = collect_groups(cells.select("cluster_id").distinct(), "centroids")
@@ -131,47 +111,116 @@ class SparseSpace:
         return centroids.cells()
 
     def assign(self, centroids: SparseCentroids, least: bool = False) -> DataFrame:
-        chosen = self._choose(centroids, least).drop("slot")
+        chosen = self._choices(centroids, least)
+        if not chosen.where("is_close").isEmpty():
+            close = chosen.drop("distance").join(self._distances(chosen, centroids), self._key)
+            chosen = chosen.where("NOT is_close").unionByName(close)
+        chosen = chosen.select(self._key, "cluster_id", "similarity", "distance")
         return self._rows.join(chosen, self._key, "left")
 
-    def advance(self, runs: Sequence[SparseCentroids], least: bool = False) -> list[Step]:
-        return [self._advance(centroids, least) for centroids in runs]
-
-    def _advance(self, old: SparseCentroids, least: bool) -> Step:
-        choices = self._choose(old, least).select(self._key, "slot", "distance")
-        if self._partitions:
-            choices = choices.repartition(self._partitions, self._key)
-        with cached(choices) as chosen:
-            clusters = chosen.groupBy("slot").agg(F.count("*"), F.sum("distance")).collect()
-            placed = self._cells.join(chosen.hint("merge"), self._key)
-            sums = TermMatrix.save(placed, len(old.ids), self._dimension, for_same_cells=True)
-        sizes = {old.ids[slot]: members for slot, members, _ in sorted(clusters)}
+    def lengths(self) -> DataFrame:
+        """``(key, length)`` for the non-zero vectors, as the latest assignment measured them."""
+        return self._last_choices.select(self._key, "length")
+
+    def advance(
+        self, runs: Sequence[SparseCentroids], least: bool = False, folder: str | None = None
+    ) -> list[Step]:
+        """With a single run, its new sums can be saved in a given ``folder``."""
+        return [self._advance(centroids, least, folder) for centroids in runs]
+
+    def _advance(self, old: SparseCentroids, least: bool, folder: str | None) -> Step:
+        chosen = self._choices(old, least)
+        placed = self._cells.join(chosen.select(self._key, "slot").hint("merge"), self._key)
+
+        def tally() -> tuple[dict, float]:
+            totals = F.count("*"), F.sum("distance"), F.bool_or("is_close")
+            clusters = sorted(chosen.groupBy("slot").agg(*totals).collect())
+            loss = sum((distance or 0.0 for _, _, distance, _ in clusters), 0.0)
+            if any(has_close for *_, has_close in clusters):
+                loss += self._distances(chosen, old).agg(F.sum("distance")).first()[0]
+            return {old.ids[slot]: members for slot, members, *_ in clusters}, loss
+
+        def add_up() -> TermMatrix:
+            columns = len(old.ids)
+            return TermMatrix.save(placed, columns, self._dimension, folder, for_same_cells=True)
+
+        sums, (sizes, loss) = run_together(self.spark, add_up, tally)
         members = [sizes.get(cluster_id, 0) for cluster_id in old.ids]
-        new = SparseCentroids.of_sums(sums, old.ids, old.id_type, members)
-        return Step(new, sizes, sum((loss for _, _, loss in sorted(clusters)), 0.0))
+        return Step(SparseCentroids(sums, old.ids, old.id_type, members), sizes, loss)
+
+    def _choices(self, centroids: SparseCentroids, least: bool) -> DataFrame:
+        """Each vector's centroid. The choices of a pass also serve the report that follows it."""
+        if self._last_asked[0] is not centroids or self._last_asked[1] != least:
+            self._last_choices = materialize(self._choose(centroids, least), "choices")
+            self._last_asked = centroids, least
+        return self._last_choices
 
     def _choose(self, centroids: SparseCentroids, least: bool) -> DataFrame:
         def option(head: Column) -> Column:
-            dot = F.col("dots")[head["slot"]]
-            cosine = dot / (F.sqrt("square") * F.sqrt(head["square"]))
+            cosine = F.col("shadows")[head["slot"]] / F.col("length")
             rank = F.round(cosine if least else -cosine, COSINE_DECIMALS)
-            return F.struct(rank, head.alias("head"), dot.alias("dot"), cosine.alias("cosine"))
+            return F.struct(rank, head.alias("head"), cosine.alias("cosine"))
 
-        live = F.filter(centroids.heads(), lambda head: head["square"] > 0)
+        live = F.filter(centroids.heads(), lambda head: head["length"] > 0)
+        shadow = "weight * try_divide({entry}, {length})"
         best = (
-            centroids.dots(self._cells, [self._key])
-            .where(F.lit(any(centroids.squares)))
+            centroids.sums.multiply(self._cells, [self._key], with_length=True, shadows=shadow)
+            .where((F.col("length") > 0) & any(centroids.sums.lengths))
             .withColumn("best", F.array_min(F.transform(live, option)))
         )
-        distance = difference_length(
-            F.col("square"),
-            F.expr("best.head.square / best.head.members / best.head.members"),
-            F.expr("best.dot / best.head.members"),
-        )
+        own, other = F.col("length"), F.expr("best.head.length / best.head.members")
+        both = own * own + other * other
+        difference = both - 2 * own * other * F.col("best.cosine")
+        is_close = difference < _CLOSE * both
         return best.select(
             self._key,
+            "length",
             "best.head.slot",
             "best.head.cluster_id",
             F.col("best.cosine").alias("similarity"),
-            distance.alias("distance"),
+            F.when(~is_close, F.sqrt(difference)).alias("distance"),
+            is_close.alias("is_close"),
         )
+
+    def _distances(self, chosen: DataFrame, centroids: SparseCentroids) -> DataFrame:
+        """``(key, distance)``, to full precision, for the vectors close to their centroid.
+
+        The centroid's squares on the terms that a vector lacks are all its squares less those met.
+        To survive that subtraction, each is split into a coarse part, whose sums are exact, and a
+        fine remainder.
+        """
+        head, place = centroids.heads()[F.col("slot")], F.struct("slot", self._dimension)
+        mean = F.col("weight") / head["members"]
+        larger = 4 * head["square"] / head["members"] ** 2
+        coarse = mean * mean + larger - larger
+        parts = {"place": place, "mean": mean, "coarse": coarse, "fine": mean * mean - coarse}
+        means = Lookup.save(centroids.sums.cells().withColumns(parts), "place")
+        totals = means.table.groupBy("slot").agg(
+            F.sum("coarse").alias("all_coarse"), F.sum("fine").alias("all_fine")
+        )
+        near = self._cells.join(chosen.where("is_close").select(self._key, "slot"), self._key)
+        near = near.withColumn("place", place)
+        return (
+            means.attach(near, "mean", "coarse", "fine", spread_by=[self._key], how="left")
+            .fillna(0.0, ["mean", "coarse", "fine"])
+            .join(F.broadcast(totals), "slot")
+            .groupBy(self._key, "all_coarse", "all_fine")
+            .agg(
+                F.expr("sum(pow(weight - mean, 2)) AS met"),
+                F.expr("(all_coarse - sum(coarse)) + (all_fine - sum(fine)) AS lacking"),
+            )
+            .selectExpr(self._key, "sqrt(met + greatest(lacking, 0)) AS distance")
+        )
+
+
+class SparsePassLog(PassLog):
+    """Has each pass write its sums straight into its folder."""
+
+    def _save(
+        self, space: SparseSpace, old: SparseCentroids, least: bool, folder: str
+    ) -> tuple[Step, Any]:
+        (step,) = space.advance([old], least, folder)
+        return step, step.centroids.summary()
+
+    def _open(self, space: SparseSpace, folder: str, summary: Any) -> SparseCentroids:
+        return SparseCentroids.load(space.spark, folder, summary)

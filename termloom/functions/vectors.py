@@ -34,3 +34,13 @@ def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product of two dense vectors."""
     products = F.zip_with(left, right, lambda a, b: a * b)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def length(weights: Column | str) -> Column:
+    """The Euclidean length of a dense vector. Tiny weights are enlarged before they are squared."""
+
+    def relative_to(largest: Column) -> Column:
+        squares = F.transform(weights, lambda weight: F.try_divide(weight, largest) ** 2)
+        return largest * F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, one: total + one))
+
+    return bind(F.greatest(F.array_max(weights), -F.array_min(weights)), relative_to)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from termloom.clustering import kmeans, seeding
 from termloom.clustering.dense import vector_space
-from termloom.clustering.kmeans import PASSES, Clustering, PassLog
+from termloom.clustering.kmeans import PASSES, CellPassLog, Clustering
 from termloom.clustering.sampled import fit_on_samples
 from termloom.clustering.seeding import SEED, draw_documents, drawn_rows
-from termloom.clustering.sparse import SparseSpace
+from termloom.clustering.sparse import SparseCentroids, SparsePassLog, SparseSpace
 from termloom.functions.expressions import constant
 from termloom.jobs.corpus import cleaned_stage
 from termloom.operators.cleaning import tokenize_whitespace
@@ -211,22 +211,19 @@ def corpus_clusters(
     cells = progress.table("vectors", weigh)
     by_path = {"doc": "file_path", "key": "file_path"}
     draw = progress.once("draw", lambda: draw_documents(cells, k, [seed], **by_path)[0])
-    norms = cells.groupBy("file_path").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    rows = docs.join(norms, "file_path", "left").select(
-        "file_path",
-        F.coalesce("norm", F.lit(0.0)).alias("norm"),
-        F.col("file_path").isin(list(draw)).alias("is_start"),
-        F.col("file_path").alias("doc"),
-    )
+    is_start = F.col("file_path").isin(list(draw)).alias("is_start")
+    rows = docs.select("file_path", is_start, F.col("file_path").alias("doc"))
 
+    start = _as_centroids(drawn_rows(cells, draw, **by_path), draw)
     with SparseSpace.for_passes(rows, cells, "file_path") as space:
-        log = PassLog(progress, save_table, spark.read.parquet)
-        run = kmeans.fit(space, space.load(drawn_rows(cells, draw, **by_path)), passes, log=log)
+        run = kmeans.fit(space, start, passes, log=SparsePassLog(progress))
+        assigned = run.assignments().join(space.lengths(), "file_path", "left")
+        assigned = assigned.withColumnRenamed("length", "norm").fillna(0.0, "norm")
         memberships = _write_reports(
             run,
             run.centroid_history(),
             work,
-            lambda: _write_memberships(run.assignments(), work),
+            lambda: _write_memberships(assigned, work),
             lambda: save_table(run.final_centroids(), files.join(work, "centroids")),
         )
     progress.close()
@@ -298,10 +295,14 @@ def _fit_with_log(
 
     space, (start,) = vector_space(rows, "line_id", width, saved)
     progress = Progress(spark, work, inputs, passes=passes, tolerance=tolerance)
-    log = PassLog(progress, partial(write_centroids, width=width), read_pass)
+    log = CellPassLog(progress, partial(write_centroids, width=width), read_pass)
     return terms, kmeans.fit(space, start, passes, tolerance, log=log)
 
 
+def _as_centroids(drawn_cells: DataFrame, draw: dict) -> SparseCentroids:
+    return SparseCentroids.of_groups(drawn_cells, "cluster_id", dict.fromkeys(draw, 1))
+
+
 def _full_centroids(run: Clustering, vectors: DataFrame, draw: dict[str, int]) -> DataFrame:
     """The final centroids with a row, if need be of weight 0, for every term of any vector."""
     clusters = [

@@ -8,16 +8,26 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.functions.expressions import constant
 from termloom.plans.bounded import join_groups
 from termloom.plans.lookup import Lookup
+from termloom.plans.sizing import broadcast_limit, row_bytes
+from termloom.workspace.scratch import scratch_folder
+from termloom.workspace.tables import save_table
 
 # A table row holds a block of up to this many columns. A cell then meets one row per block in
 # the join, instead of one per column, and blocks in which a term is absent take no room.
 BLOCK_COLUMNS = 16
 
+# The squares of very small weights vanish. They are therefore also summed enlarged, and that sum
+# gives the length wherever the plain one is below this bound.
+_TINY_SQUARE = 1e-200
+_ENLARGEMENT = 2.0**600
+_ENLARGED_SQUARE = f"({{entry}} * {_ENLARGEMENT}D) * ({{entry}} * {_ENLARGEMENT}D)"
+
 
 def with_slots(rows: DataFrame, column: str, ids: Sequence) -> DataFrame:
     """Add ``slot``, the position of a column's value among ``ids``."""
@@ -26,10 +36,15 @@ def with_slots(rows: DataFrame, column: str, ids: Sequence) -> DataFrame:
 
 @dataclass(frozen=True)
 class TermMatrix:
-    """The saved table, and the number of columns, which are known by their ``slot`` from 0."""
+    """The saved table, and the length of each column. Columns go by their ``slot``, from 0."""
 
     lookup: Lookup
-    columns: int
+    squares: list[float]
+    lengths: list[float]
+
+    @property
+    def columns(self) -> int:
+        return len(self.lengths)
 
     @classmethod
     def save(
@@ -49,12 +64,26 @@ class TermMatrix:
         table = cells.groupBy(on, F.expr(f"CAST(slot DIV {lanes} AS int) AS block")).agg(
             entries.alias("entries"), F.count("*").alias("n_cells")
         )
-        return cls(Lookup.save(table, on, "n_cells" if for_same_cells else None, folder), columns)
+        saved = save_table(table, folder or scratch_folder(cells.sparkSession, "matrix"))
+        return cls._measured(saved, columns, on, "n_cells" if for_same_cells else None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, columns: int) -> "TermMatrix":
         """Open a matrix by term that was saved earlier."""
-        return cls(Lookup.load(spark, folder, "term"), columns)
+        return cls._measured(spark.read.parquet(folder), columns, "term", None)
+
+    @classmethod
+    def _measured(cls, table: DataFrame, columns: int, on: str, rows: str | None) -> "TermMatrix":
+        """One scan gives both the size of the table and the lengths of its columns."""
+        squared = (_lane_sums(f, columns) for f in ("{entry} * {entry}", _ENLARGED_SQUARE))
+        sums = table.groupBy("block").agg(*squared, F.sum(row_bytes(table))).collect()
+        squares, enlarged = (_by_slot(sums, field, columns) for field in (1, 2))
+        lengths = [
+            math.sqrt(square) if square > _TINY_SQUARE else math.sqrt(other) / _ENLARGEMENT
+            for square, other in zip(squares, enlarged)
+        ]
+        is_small = sum(row[3] for row in sums) <= broadcast_limit(table.sparkSession)
+        return cls(Lookup(table, is_small, on, rows), squares, lengths)
 
     def cells(self) -> DataFrame:
         """The non-zero entries as ``(term, slot, weight)``."""
@@ -64,25 +93,30 @@ class TermMatrix:
 
     def column_sums(self, *formulas: str) -> list[list[float]]:
         """For each SQL formula of ``{entry}``, which must map 0 to 0, its sum in every column."""
-        sums = self.lookup.table.groupBy("block").agg(*map(self._lane_sums, formulas)).collect()
-        lanes = _lanes(self.columns)
-        totals = [[0.0] * (self._blocks * lanes) for _ in formulas]
-        for block, *values in sums:
-            for total, value in zip(totals, values):
-                total[block * lanes : (block + 1) * lanes] = value
-        return [total[: self.columns] for total in totals]
-
-    def multiply(self, cells: DataFrame, key: Sequence[str], **formulas: str) -> DataFrame:
+        by_lane = (_lane_sums(formula, self.columns) for formula in formulas)
+        sums = self.lookup.table.groupBy("block").agg(*by_lane).collect()
+        return [_by_slot(sums, field + 1, self.columns) for field in range(len(formulas))]
+
+    def multiply(
+        self, cells: DataFrame, key: Sequence[str], with_length: bool = False, **formulas: str
+    ) -> DataFrame:
         """One row per vector of ``(*key, term, weight)`` cells, even if it meets no term here.
 
         Each formula is SQL of ``weight`` and ``{entry}`` that is 0 where the entry is 0. It gives
         an array with its sum for every column. ``square`` is the vector's own squared length.
+        ``with_length`` adds its ``length``, and lets formulas name the column's as ``{length}``.
         """
         joined = self.lookup.attach(cells, "block", "entries", spread_by=key, how="left")
-        square = F.expr("sum(weight * weight) AS square")
-        sums = [self._lane_sums(formula).alias(name) for name, formula in formulas.items()]
+        square = F.expr("sum(weight * weight)")
+        measures = {"square": square}
+        if with_length:
+            joined = joined.withColumn("lengths", constant(self.lengths, "array<double>"))
+            tiny = F.sqrt(F.sum(F.expr(_ENLARGED_SQUARE.format(entry="weight")))) / _ENLARGEMENT
+            measures["length"] = F.when(square > _TINY_SQUARE, F.sqrt(square)).otherwise(tiny)
+        own = [measure.alias(name) for name, measure in measures.items()]
+        sums = [_lane_sums(formula, self.columns).alias(name) for name, formula in formulas.items()]
         if self._blocks == 1:
-            return joined.groupBy(*key).agg(square, *sums)
+            return joined.groupBy(*key).agg(*own, *sums)
 
         by_block = joined.where("block IS NOT NULL").groupBy(*key, "block").agg(*sums)
         blocks = F.map_from_entries(F.collect_list(F.struct("block", F.struct(*formulas))))
@@ -94,11 +128,11 @@ class TermMatrix:
         ]
         return (
             cells.groupBy(*key)
-            .agg(square)
+            .agg(*own)
             .join(met, list(key), "left")
             .selectExpr(
                 *key,
-                "square",
+                *measures,
                 *(f"slice({a}, 1, {self.columns}) AS {name}" for a, name in zip(arrays, formulas)),
             )
         )
@@ -107,9 +141,20 @@ class TermMatrix:
     def _blocks(self) -> int:
         return max(1, math.ceil(self.columns / BLOCK_COLUMNS))
 
-    def _lane_sums(self, formula: str) -> Column:
-        terms = (formula.format(entry=f"entries[{lane}]") for lane in range(_lanes(self.columns)))
-        return _array(f"coalesce(sum({term}), 0D)" for term in terms)
+
+def _lane_sums(formula: str, columns: int) -> Column:
+    lanes = _lanes(columns)
+    terms = (
+        formula.format(entry=f"entries[{lane}]", length=f"get(lengths, block * {lanes} + {lane})")
+        for lane in range(lanes)
+    )
+    return _array(f"coalesce(sum({term}), 0D)" for term in terms)
+
+
+def _by_slot(blocks: list[Row], field: int, columns: int) -> list[float]:
+    lanes = _lanes(columns)
+    found = {row["block"]: row[field] for row in blocks}
+    return [found.get(slot // lanes, [0.0] * lanes)[slot % lanes] for slot in range(columns)]
 
 
 def _lanes(columns: int) -> int:

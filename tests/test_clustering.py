@@ -197,3 +197,18 @@ def test_a_large_draw_needs_no_window_and_extends_a_small_one(spark, monkeypatch
     monkeypatch.delattr("termloom.clustering.seeding.top_per_group")
     (many,) = draw_documents(vectors, 2000, [7])
     assert len(many) == 2000 and set(list(many)[:1000]) == set(few)
+
+
+@pytest.mark.parametrize("session", ["spark", "no_broadcast_spark"])
+def test_all_engines_agree_on_tiny_weights_and_distances(request, session):
+    spark = request.getfixturevalue(session)
+    start = {"a": [1000, 0, 0, 0], "b": [0, 1e-200, 0, 0], "c": [0, 0, 1000, 0.0005]}
+    matrix = [[1000, 0.0005, 0, 0], [0, 1e-200, 0, 0], [0, 0, 1000, 0], [0, 3, 0, 0]]
+    vectors = vectors_of(spark, matrix, ["one"] * 4)
+    space, (loaded,) = vector_space(vectors, "line_id", 4, centroids_of(spark, start))
+    run = kmeans.fit(space, loaded, 1)
+    assert run.steps[0].loss == pytest.approx(3.001, abs=1e-12)
+    expected = [(0, "a", 0.0005), (1, "b", 0.0), (2, "c", 0.0005), (3, "b", 3.0)]
+    assert_rows(run.assignments().select("line_id", "cluster_id", "distance"), expected, 1e-12)
+    joined = grouped.kmeans_within_groups(vectors, "doc", "line_id", 4, passes=1)
+    assert_rows(joined.drop("doc"), [(0, 0), (1, 1), (2, 2), (3, 1)])
