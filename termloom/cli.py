@@ -64,6 +64,7 @@ JOBS = (
     documents.kmeans_documents_best_start,
     documents.kmeans_documents_on_samples,
     documents.kmeans_labelled,
+    documents.kmeans_labelled_from_file,
     documents.corpus_clusters,
     documents.assign_documents,
     documents.sample_start_vectors,

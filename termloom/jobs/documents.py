@@ -4,7 +4,7 @@ A run writes four reports into its work folder: ``memberships``, the final ``cen
 pass's ``top_terms`` and each pass's ``loss``. Malformed and all-zero lines go to ``quarantine``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,7 @@ from termloom.operators.vectors import (
     vector_cells,
 )
 from termloom.operators.weighting import distinct_terms, idf, row_weights
+from termloom.plans.bounded import collect_groups
 from termloom.plans.concurrency import run_together
 from termloom.plans.lookup import Lookup
 from termloom.sources import layouts, sinks
@@ -35,6 +36,7 @@ from termloom.sources.parsing import accepted, parse_dense_vectors
 from termloom.sources.vectors import (
     read_centroids,
     read_dense_vectors,
+    read_labelled_centroids,
     read_labelled_vectors,
     read_run_inputs,
     write_centroids,
@@ -170,18 +172,24 @@ def kmeans_labelled(
     kmeans.require_passes(passes)
     rows = read_labelled_vectors(spark, vectors, work)
     (draw,) = draw_documents(rows, k, [seed])
-    cells = labelled_vector_cells(rows, "line_id", "doc")
-    space = SparseSpace(rows.select("line_id", "doc"), cells, "line_id")
-    run = kmeans.fit(space, space.load(drawn_rows(cells, draw)), passes, least=least_similar)
+    start = _as_centroids(drawn_rows(labelled_vector_cells(rows, "line_id", "doc"), draw), draw)
+    return _run_labelled(rows, start, draw, work, passes, least_similar)[0]
 
-    def write_centroid_files() -> DataFrame:
-        table = save_table(_full_centroids(run, rows, draw), files.join(work, "centroid_table"))
-        width = table.where("cluster_no = 1").count()
-        write_labelled_centroids(table, files.join(work, "centroids"), width)
-        return table
 
-    write_members = partial(_write_memberships, run.assignments(), work, bare=True)
-    return _write_reports(run, run.centroid_history(), work, write_centroid_files, write_members)
+def kmeans_labelled_from_file(
+    spark: SparkSession, vectors: str, centroids: str, work: str, passes: int = 1
+) -> DataFrame:
+    """Cluster ``doc term:v ...`` vectors from ``id term:v ...`` centroids, as a run wrote them.
+
+    Returns the cluster that each vector joined in the last pass, and its cosine.
+    """
+    files.claim_outputs(spark, [vectors, centroids], [work])
+    kmeans.require_passes(passes)
+    saved = read_labelled_centroids(spark, centroids)
+    rows = read_labelled_vectors(spark, vectors, work)
+    ids = collect_groups(saved.select("cluster_id").distinct(), "centroids")
+    start = _as_centroids(saved, (cluster_id for (cluster_id,) in ids))
+    return _run_labelled(rows, start, {}, work, passes, least=False)[1].drop("distance")
 
 
 def corpus_clusters(
@@ -299,15 +307,35 @@ def _fit_with_log(
     return terms, kmeans.fit(space, start, passes, tolerance, log=log)
 
 
-def _as_centroids(drawn_cells: DataFrame, draw: dict) -> SparseCentroids:
-    return SparseCentroids.of_groups(drawn_cells, "cluster_id", dict.fromkeys(draw, 1))
+def _as_centroids(cells: DataFrame, ids: Iterable) -> SparseCentroids:
+    return SparseCentroids.of_groups(cells, "cluster_id", dict.fromkeys(ids, 1))
+
+
+def _run_labelled(
+    rows: DataFrame, start: SparseCentroids, draw: dict, work: str, passes: int, least: bool
+) -> list[DataFrame]:
+    """Cluster labelled vectors and write the reports; return the centroids and the memberships."""
+    cells = labelled_vector_cells(rows, "line_id")
+    with SparseSpace.for_passes(rows.select("line_id", "doc"), cells, "line_id") as space:
+        run = kmeans.fit(space, start, passes, least=least)
+
+    def write_centroid_files() -> DataFrame:
+        table = save_table(_full_centroids(run, rows, draw), files.join(work, "centroid_table"))
+        write_labelled_centroids(table, files.join(work, "centroids"))
+        return table
+
+    def write_members() -> DataFrame:
+        return _write_memberships(run.assignments(), work, bare=True)
+
+    write_both = partial(run_together, space.spark, write_centroid_files, write_members)
+    return _write_reports(run, run.centroid_history(), work, write_both)
 
 
 def _full_centroids(run: Clustering, vectors: DataFrame, draw: dict[str, int]) -> DataFrame:
     """The final centroids with a row, if need be of weight 0, for every term of any vector."""
     clusters = [
-        {"cluster_no": number, "cluster_id": doc, "start_line_id": draw[doc], "members": members}
-        for number, (doc, members) in enumerate(sorted(run.steps[-1].members.items()), 1)
+        {"cluster_no": number, "cluster_id": doc, "start_line_id": draw.get(doc), "members": size}
+        for number, (doc, size) in enumerate(sorted(run.steps[-1].members.items()), 1)
     ]
     fields = "cluster_no: int, cluster_id: string, start_line_id: long, members: long"
     terms = vectors.select(F.explode("terms").alias("term")).distinct()

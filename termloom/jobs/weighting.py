@@ -85,7 +85,7 @@ def weigh_log_frequencies(
     """Run the second stage of log-scaled TF-IDF alone, from the lines that the first wrote.
 
     The first stage's ``rejects`` are read too if they are there, and so is its number of files,
-    unless ``n_docs`` is given.
+    unless ``n_docs`` is given. With ``n_docs``, any folder of such lines will do.
     """
     files.claim_outputs(spark, [tf_folder], [out])
     if n_docs is None:
@@ -97,7 +97,8 @@ def weigh_log_frequencies(
             frequencies = frequencies.union(read_table(spark, rejects, frequencies.schema.toDDL()))
         return _write_log_weights(frequencies, n_docs, out)
 
-    lines = read_lines(spark, files.join(tf_folder, "lines"), numbered=False)
+    inner = files.join(tf_folder, "lines")
+    lines = read_lines(spark, inner if files.exists(spark, inner) else tf_folder, numbered=False)
     return with_quarantine(parse_file_triples(lines), out, write)
 
 

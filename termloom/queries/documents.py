@@ -99,6 +99,12 @@ def kmeans_labelled(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.kmeans_labelled(spark, catalog.path(tables, "labelled_lines"), _work(spark))
 
 
+def kmeans_labelled_least_similar(spark: SparkSession, tables: str) -> DataFrame:
+    """The centroids after a pass in which each term:value vector joins the least similar one."""
+    vectors = catalog.path(tables, "labelled_lines")
+    return jobs.kmeans_labelled(spark, vectors, _work(spark), least_similar=True)
+
+
 def cluster_assignments(spark: SparkSession, tables: str) -> DataFrame:
     """The centroid that each dense vector joins in the fifth pass from the saved ones."""
     _, run = catalog.run_from_saved_centroids(spark, tables)

@@ -1,13 +1,12 @@
 """Reading and writing the files of the clustering jobs."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.clustering.points import Centre
-from termloom.operators.vectors import dense_vectors
+from termloom.operators.vectors import dense_vectors, labelled_vector_cells
 from termloom.plans.bounded import collect_groups
 from termloom.sources import layouts
 from termloom.sources.lines import read_lines, read_vocabulary
@@ -22,9 +21,6 @@ from termloom.sources.parsing import (
 from termloom.sources.sinks import labelled_cells, screen, write_lines
 from termloom.workspace import files
 
-# A labelled centroid with more terms than this goes on in further lines that repeat its id.
-CELLS_PER_LINE = 1_000_000
-
 
 def read_points(spark: SparkSession, source: str, quarantine_in: str | None = None) -> DataFrame:
     """``(line_id, x, y)`` for the well-formed ``id,x,y`` lines."""
@@ -73,6 +69,16 @@ def read_centroids(spark: SparkSession, source: str, width: int) -> DataFrame:
     )
 
 
+def read_labelled_centroids(spark: SparkSession, source: str) -> DataFrame:
+    """The non-zero ``(cluster_id, term, weight)`` of ``id term:v ...`` lines, as for dense ones."""
+    usable = read_labelled_vectors(spark, files.output_within(spark, source, "centroids"))
+    if usable.isEmpty():
+        raise ValueError(f"{source} holds no usable centroid")
+    last = F.max_by(F.struct("terms", "weights"), "line_id").alias("last")
+    centroids = usable.groupBy(F.col("doc").alias("cluster_id")).agg(last)
+    return labelled_vector_cells(centroids.select("cluster_id", "last.*"), "cluster_id").drop("idx")
+
+
 def read_run_inputs(
     spark: SparkSession,
     vectors: str,
@@ -91,10 +97,9 @@ def write_centroids(cells: DataFrame, folder: str, width: int) -> None:
     write_lines(dense_vectors(cells, ["cluster_id"], width), layouts.DENSE_CENTROIDS, folder)
 
 
-def write_labelled_centroids(cells: DataFrame, folder: str, width: int) -> None:
-    """Write ``(cluster_id, term, weight)`` cells, ``width`` per id, as ``id term:v ...`` lines."""
-    line = F.pmod(F.xxhash64("term"), max(1, math.ceil(width / CELLS_PER_LINE)))
+def write_labelled_centroids(cells: DataFrame, folder: str) -> None:
+    """Write ``(cluster_id, term, weight)`` cells as one ``id term:v ...`` line for each id."""
     in_order = F.sort_array(F.collect_list(F.struct("term", "weight")))
-    lines = cells.groupBy("cluster_id", line).agg(in_order.alias("pairs"))
+    lines = cells.groupBy("cluster_id").agg(in_order.alias("pairs"))
     lines = lines.select("cluster_id", labelled_cells("pairs.term", "pairs.weight"))
     write_lines(lines, layouts.LABELLED_CENTROIDS, folder)

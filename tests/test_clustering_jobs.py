@@ -8,6 +8,7 @@ from termloom.clustering import points as point_kmeans
 from termloom.clustering.dense import DenseSpace
 from termloom.clustering.sparse import SparseSpace
 from termloom.jobs import documents, learning, points
+from termloom.sources.vectors import write_labelled_centroids
 from tests import odd_tables
 from tests.helpers import assert_rows, counting_calls, failing, lines_in, rows, write_file
 
@@ -139,3 +140,25 @@ def test_latent_coordinates_feed_the_point_jobs(spark, tmp_path, vector_files):
     centres = points.learn_point_centres(spark, f"{tmp_path}/axes/points", f"{tmp_path}/learned")
     assert_rows(centres.select("members", "cost"), [(1, 0.0)] * 5)
     assert len(Path(tmp_path, "learned/centres.txt").read_text().splitlines()) == 5
+
+
+def test_a_labelled_run_continues_from_the_centroids_of_an_earlier_one(spark, tmp_path):
+    vectors = table_of(tmp_path, "vectors", ["d1 a:4", "d2 b:4 a:3", "d3 b:1 c:9", "d4 c:2", "bad"])
+    start = write_file(tmp_path / "start.txt", "x c:1\nx a:1 other:1\ny b:1\nzero a:0\n")
+    first = documents.kmeans_labelled_from_file(spark, vectors, start, f"{tmp_path}/1")
+    assert [row[2] for row in rows(first)] == ["x", "y", "y", "x"]
+    written = sorted(lines_in(tmp_path / "1/centroids"))
+    assert written == ["x a:2.0 b:0.0 c:1.0", "y a:1.5 b:2.5 c:4.5"]
+
+    second = documents.kmeans_labelled_from_file(spark, vectors, f"{tmp_path}/1", f"{tmp_path}/2")
+    assert [row[2] for row in rows(second)] == ["x", "y", "y", "y"]
+    assert rows(second)[0] == (1, "d1", "x", pytest.approx(2 / 5**0.5))
+    with pytest.raises(ValueError, match="no usable centroid"):
+        empty = write_file(tmp_path / "empty.txt", "zero a:0\n")
+        documents.kmeans_labelled_from_file(spark, vectors, empty, f"{tmp_path}/3")
+
+
+def test_a_labelled_centroid_is_one_line_at_any_width(spark, tmp_path):
+    cells = spark.range(1_000_001).selectExpr("1 AS cluster_id", "hex(id) AS term", "1D AS weight")
+    write_labelled_centroids(cells, str(tmp_path))
+    assert [line.count(":") for line in lines_in(tmp_path)] == [1_000_001]
