@@ -15,6 +15,7 @@ from termloom.jobs import (
     loading,
     points,
     reports,
+    retrieval,
     upkeep,
     weighting,
 )
@@ -54,6 +55,9 @@ JOBS = (
     weighting.build_vocabulary,
     weighting.doc_term_matrix,
     weighting.export_dense_matrix,
+    retrieval.index_corpus,
+    retrieval.search_corpus,
+    retrieval.related_terms,
     points.kmeans_points,
     points.kmeans_points_one_pass,
     points.assign_points,

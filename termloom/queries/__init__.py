@@ -1,7 +1,7 @@
 """Ready-made analyses over a folder of Parquet tables with standard names.
 
 Each is a function of ``(spark, tables)`` that returns a DataFrame. Those that run a job give it a
-scratch folder for its output. The README lists the tables. Beside each module, a ``_sql`` module
+scratch folder for its output. The README lists the tables. Beside most modules, a ``_sql`` module
 states in DuckDB's SQL what its queries return, and the tests hold the two to each other.
 """
 
@@ -11,7 +11,9 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-SUBJECTS = "corpus frequency weighting points documents learning upkeep streams exports".split()
+SUBJECTS = """
+    corpus frequency weighting retrieval points documents learning upkeep streams exports
+""".split()
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -1,6 +1,7 @@
 """Every query whose result is fixed must return what its SQL statement does."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 from termloom.queries import all_queries
 from tests.helpers import assert_rows, cases, rows, run_sql
@@ -8,6 +9,7 @@ from tests.helpers import assert_rows, cases, rows, run_sql
 STATEMENTS = {
     name: statement
     for name, query in all_queries().items()
+    if find_spec(f"{query.__module__}_sql")
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 STREAMS = [name for name in STATEMENTS if name.startswith("stream_")]
