@@ -1,45 +1,85 @@
-"""Cosine k-means that sees each vector once and gradually forgets it."""
+"""Cosine k-means that sees each vector once and gradually forgets it.
+
+A centroid is the mean of all vectors that ever joined it, each weighted by its age: the number of
+vectors that came after it. Vectors join by their cosine to the *anchors*, which are copies of the
+centroids taken at fixed places in the stream. So the size of the batches changes nothing.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.clustering.dense import vector_space
-from termloom.operators.vectors import dense_vectors
+from termloom.operators.vectors import dense_vectors, vector_cells
+from termloom.plans.ordering import Order, with_running_totals
 from termloom.workspace.scratch import materialize
-from termloom.workspace.tables import local_table
 
 # The number of later vectors that halves the influence of a vector.
 HALF_LIFE = 10_000.0
+# The anchors are renewed after this many vectors, then at every doubling, up to a longest step.
+FIRST_STEP = 256
+LONGEST_STEP = 2**20
+
+STATE = "cluster_id string, weights array<double>, anchor array<double>, mass double, seen bigint"
+
 
+def initial_state(centroids: DataFrame) -> DataFrame:
+    """The state before any vector, from rows of ``(cluster_id, weights)``."""
+    return centroids.selectExpr("*", "weights AS anchor", "0D AS mass", "0L AS seen")
 
-def fold_in(centroids: DataFrame, batch: DataFrame, width: int, half_life: float) -> DataFrame:
-    """Update ``(cluster_id, weights, mass)`` with a batch of non-zero ``weights``.
 
-    ``mass`` is the number of vectors behind a centroid, each discounted by its age. It fades with
-    the size of the batch, and the centroid then moves to the weighted mean of itself and its new
-    members. A centroid stays where it is if it gets none, or if that mean is all zero.
+def fold_in(
+    state: DataFrame, batch: DataFrame, order: Order, width: int, half_life: float
+) -> DataFrame:
+    """The state after a batch of non-zero ``weights``, which came in the given order.
+
+    ``mass`` is the summed influence of a centroid's vectors. A centroid stays where it is until it
+    gets one, and whenever its mean would be all zero.
     """
-    keyed = batch.select("weights", F.monotonically_increasing_id().alias("row_id"))
-    space, loaded = vector_space(materialize(keyed, "batch"), "row_id", width, centroids)
-    (step,) = space.advance(loaded)
-    means = dense_vectors(space.cells(step.centroids), ["cluster_id"], width)
-    sizes = local_table(space.spark, step.members.items(), "cluster_id string, members bigint")
-
-    faded = F.col("mass") * 0.5 ** (sum(step.members.values()) / half_life)
-    members = F.coalesce("members", F.lit(0))
-
-    def blend(old: Column, new: Column) -> Column:
-        return (old * faded + new * members) / (faded + members)
-
-    joined = (
-        centroids.join(sizes, "cluster_id", "left")
-        .join(means.withColumnRenamed("weights", "mean"), "cluster_id", "left")
-        .withColumn("mean", F.coalesce("mean", F.array_repeat(F.lit(0.0), width)))
-        .withColumn("blend", F.when(members > 0, F.zip_with("weights", "mean", blend)))
-    )
-    has_direction = F.exists("blend", lambda weight: weight != 0)
-    return joined.select(
-        "cluster_id",
-        F.when(has_direction, F.col("blend")).otherwise(F.col("weights")).alias("weights"),
-        (faded + members).alias("mass"),
+    seen = state.first()["seen"]
+    placed = with_running_totals(batch, order, place=F.lit(1))
+    placed = materialize(placed.select((F.col("place") + seen).alias("place"), "weights"), "batch")
+    last = seen + placed.count()
+    while seen < last:
+        step = min(max(2 ** seen.bit_length(), FIRST_STEP), LONGEST_STEP)
+        renewal = (seen // step + 1) * step
+        end = min(renewal, last)
+        members = placed.where(F.col("place").between(seen + 1, end))
+        state = _absorb(state, members, end, width, half_life)
+        if end == renewal:
+            state = state.withColumn("anchor", F.col("weights"))
+        state, seen = materialize(state, "centroids"), end
+    return state
+
+
+def _absorb(
+    state: DataFrame, vectors: DataFrame, end: int, width: int, half_life: float
+) -> DataFrame:
+    def influence(place: str) -> Column:
+        return F.pow(0.5, (end - F.col(place)) / half_life)
+
+    anchors = state.selectExpr("cluster_id", "anchor AS weights")
+    space, (loaded,) = vector_space(vectors, "place", width, anchors)
+    # A further dimension that is always 1 sums to the mass.
+    joined = space.assign(loaded).withColumn("weights", F.array_append("weights", 1.0))
+    cells = vector_cells(joined, "cluster_id", "place").groupBy("cluster_id", "idx")
+    sums = cells.agg(F.sum(F.col("weight") * influence("place")).alias("weight"))
+    sums = dense_vectors(sums, ["cluster_id"], width + 1).withColumnRenamed("weights", "sums")
+
+    faded, added = F.col("mass") * influence("seen"), F.nvl(F.get("sums", width), F.lit(0.0))
+
+    def blend(old: Column, idx: Column) -> Column:
+        return (old * faded + F.get("sums", idx)) / (faded + added)
+
+    means = F.when(added > 0, F.transform("weights", blend))
+    has_direction = F.exists("means", lambda weight: weight != 0)
+    return (
+        state.join(sums, "cluster_id", "left")
+        .withColumn("means", means)
+        .select(
+            "cluster_id",
+            F.when(has_direction, F.col("means")).otherwise(F.col("weights")).alias("weights"),
+            "anchor",
+            (faded + added).alias("mass"),
+            F.lit(end).cast("bigint").alias("seen"),
+        )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.clustering.online import HALF_LIFE, fold_in
+from termloom.clustering.online import HALF_LIFE, STATE, fold_in, initial_state
 from termloom.clustering.points import Centre, assign_points, centre_drift, point_centroids
 from termloom.operators.vectors import label_dimensions, vector_cells
 from termloom.sources.lines import read_vocabulary
@@ -18,13 +18,12 @@ from termloom.sources.vectors import read_centres, read_centroids
 from termloom.streaming import runner
 from termloom.workspace import files
 from termloom.workspace.progress import Progress
+from termloom.workspace.tables import is_table
 
 DRIFT = Table(
     "drift", "cluster_id int, members bigint, drift double, needs_refit boolean", ("cluster_id",)
 )
-CENTROIDS = Table(
-    "centroids", "cluster_id string, weights array<double>, mass double", ("cluster_id",)
-)
+CENTROIDS = Table("centroids", STATE, ("cluster_id",))
 
 
 def track_centre_drift(
@@ -61,8 +60,9 @@ def online_kmeans(
 ) -> DataFrame:
     """Update document centroids with every batch of dense vectors, gradually forgetting old ones.
 
-    A vector's influence halves with every ``half_life`` vectors of later batches. Returns the
-    non-zero coordinates of the centroids, with the ``mass`` of vectors that each still rests on.
+    A vector's influence halves with every ``half_life`` later vectors. Vectors go by ``line_id``,
+    or in text files by file name and doc; if files land in that order, batching has no effect.
+    Returns the non-zero coordinates of the centroids, with the ``mass`` that each still rests on.
     """
     files.claim_outputs(spark, [vectors, vocabulary, centroids], [work])
     if half_life <= 0:
@@ -71,15 +71,16 @@ def online_kmeans(
     initial = runner.open_store(spark, work)
     if not initial.holds(CENTROIDS):
         start = read_centroids(spark, centroids, len(terms))
-        initial.stage(CENTROIDS, start.withColumn("mass", F.lit(0.0)))
+        initial.stage(CENTROIDS, initial_state(start))
         initial.commit()
 
     def update(batch: DataFrame, _: int, store: TableStore) -> None:
-        store.stage(CENTROIDS, fold_in(store.read(CENTROIDS), batch, len(terms), half_life))
+        order = ["line_id"] if is_table(vectors) else ["source_file", "doc", "weights"]
+        store.stage(CENTROIDS, fold_in(store.read(CENTROIDS), batch, order, len(terms), half_life))
 
     lines = runner.read_line_stream(spark, vectors)
     parsed = reject_zero_vectors(parse_dense_vectors(lines, len(terms)))
-    updates = runner.committing(accepted(parsed), work, update)
+    updates = runner.committing(parsed.where("reason IS NULL").drop("raw_line"), work, update)
     runner.run(spark, follow, updates, runner.quarantining(parsed, work))
 
     cells = vector_cells(runner.open_store(spark, work).read(CENTROIDS), "cluster_id", "mass")

@@ -110,15 +110,22 @@ def test_clusters_fitted_on_samples_are_nearly_as_cohesive(result, tables):
     assert reached >= 0.97 * brute_force.cohesion(matrix, full)
 
 
-@cases("stream_online_kmeans", "sample", "odd", "odd-no-broadcast")
-def test_a_first_batch_moves_the_centroids_like_one_pass(result, tables):
-    start = saved_centroids(tables)
-    run = cosine_kmeans(dense_lines(tables)[2], start, 1)
+@cases("stream_online_kmeans", "larger", "odd", "odd-no-broadcast")
+def test_online_centroids_follow_the_vectors_one_by_one(result, tables):
+    anchors = saved_centroids(tables)
+    centroids, masses = dict(anchors), dict.fromkeys(anchors, 0.0)
+    for seen, vector in enumerate(dense_lines(tables)[2], 1):
+        (joined,) = cosine_kmeans(vector[None], anchors, 1).joined
+        masses = {name: mass * 0.5 ** (1 / 10_000) for name, mass in masses.items()}
+        masses[joined] += 1
+        centroids[joined] = centroids[joined] + (vector - centroids[joined]) / masses[joined]
+        if seen >= 256 and seen.bit_count() == 1:
+            anchors = dict(centroids)
     assert_rows(
         result.drop_columns("term"),
         [
-            (name, idx, weight, float(run.joined.count(name)))
-            for name, centroid in {**start, **run.centroids}.items()
+            (name, idx, weight, masses[name])
+            for name, centroid in centroids.items()
             for idx, weight in enumerate(centroid)
             if weight != 0
         ],

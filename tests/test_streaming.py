@@ -1,5 +1,6 @@
 """Streams that are stopped, before or after a commit, and started again."""
 
+import operator
 from contextlib import contextmanager
 from unittest import mock
 
@@ -31,15 +32,20 @@ def stopping_just_after_a_commit():
     [
         (arrivals.clean_arrivals, "stop_words", streams_sql.STREAM_CLEAN_ARRIVALS),
         (terms.new_terms, "news_files", streams_sql.STREAM_NEW_TERMS),
+        (arrivals.score_arrivals, "news_files", streams_sql.STREAM_TFIDF_SCORES),
+        (arrivals.route_arrivals, "news_files", streams_sql.STREAM_ROUTE_ARRIVALS),
+        (terms.daily_class_terms, "stop_words", streams_sql.STREAM_DAILY_CLASS_TERMS),
+        (terms.live_class_counts, None, streams_sql.STREAM_LIVE_CLASS_COUNTS),
     ],
-    ids=["appending", "adding-up"],
+    ids=["cleaning", "new-terms", "scoring", "routing", "daily-terms", "live-counts"],
 )
 def test_a_feed_loses_and_repeats_nothing(spark, setups, tmp_path, job, side_table, statement):
     _, tables = setups["odd"]
 
     def deliver_and_run(name, changes):
         odd_tables.write_table(tmp_path / "feed" / f"{name}.parquet", odd_tables.CHANGES, changes)
-        return job(spark, f"{tmp_path}/feed", f"{tables}/{side_table}.parquet", f"{tmp_path}/work")
+        sides = [f"{tables}/{side_table}.parquet"] if side_table else []
+        return job(spark, f"{tmp_path}/feed", *sides, f"{tmp_path}/work")
 
     with stopping_just_after_a_commit():
         deliver_and_run("first", odd_tables.FEED[:4])
@@ -96,8 +102,9 @@ def test_online_centroids_forget_old_vectors_gradually(spark, tmp_path):
         return clusters.online_kmeans(spark, *inputs, f"{tmp_path}/work", half_life=2)
 
     deliver_and_run("first", "d1 2 0\nd2 4 0\n")
-    # Two more vectors halve the first two: (1 * 3 + 2 * 9) / (1 + 2) is 7.
+    influences = [0.5**1.5, 0.5, 0.5**0.5, 1]
+    mean = sum(map(operator.mul, [2, 4, 8, 10], influences)) / sum(influences)
     assert_rows(
         deliver_and_run("second", "d3 8 0\nd4 10 0\n"),
-        [("x", 0, "a", 7.0, 3.0), ("idle", 1, "b", 1.0, 0.0)],
+        [("x", 0, "a", mean, sum(influences)), ("idle", 1, "b", 1.0, 0.0)],
     )
