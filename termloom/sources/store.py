@@ -2,16 +2,19 @@
 
 An update writes only the rows that change, as a new folder, and then publishes one journal
 record that lists the folders of every table. A stop at any point leaves the earlier tables
-readable, and tables that must agree with each other change together.
+readable, and tables that must agree with each other change together. A large part is
+divided by a hash of the key, so that looking up a few keys reads only a few of its subfolders.
 """
 
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termloom.plans.sizing import broadcast_if_small
 from termloom.workspace import files
@@ -21,6 +24,10 @@ from termloom.workspace.tables import local_table
 
 # Updates are folded together when a table has more folders than this.
 MAX_PARTS = 8
+# A part of over twice this size is divided into buckets of about this size, but at most 2**16.
+BUCKET_BYTES = 64 * 2**20
+_MOST_BUCKET_BITS = 16
+_DIVIDED = "-by-key"
 
 # Picks rows by their keys, from each part of a table as it is scanned.
 KeyFilter = Callable[[DataFrame], DataFrame]
@@ -59,11 +66,22 @@ class TableStore:
         return rows.where("NOT _removed").drop("_removed", "_commit")
 
     def matching(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The committed rows whose key is among ``rows``. Few keys cost a scan but no shuffle."""
+        """The committed rows whose key is among ``rows``. Only their buckets are scanned."""
         if not self.holds(table):
             return self.read(table)
         keys = broadcast_if_small(rows.select(*table.key))
-        return self.read(table, lambda part: part.join(keys, list(table.key), "left_semi"))
+        touched = []
+        if any(part.endswith(_DIVIDED) for part in self._parts(table)):
+            hashes = rows.select(_bucket(table, _MOST_BUCKET_BITS)).distinct().collect()
+            levels = range(_MOST_BUCKET_BITS)
+            touched = sorted({finest >> dropped for (finest,) in hashes for dropped in levels})
+
+        def pick(part: DataFrame) -> DataFrame:
+            if "_bucket" in part.columns:
+                part = part.where(f"_bucket IN ({', '.join(map(str, touched or [0]))})")
+            return part.join(keys, list(table.key), "left_semi")
+
+        return self.read(table, pick)
 
     def combine(self, table: Table, rows: DataFrame, **how: Callable[[str], Column]) -> DataFrame:
         """Fold the stored values into rows with unique keys, by an aggregate for each column."""
@@ -127,11 +145,32 @@ class TableStore:
         schema = f"{table.schema}, _removed boolean, _commit bigint"
         if not parts:
             return local_table(self._spark, [], schema)
-        folders = [files.join(self._folder, part) for part in parts]
-        rows = self._spark.read.schema(schema).parquet(*folders)
-        return rows if pick is None else pick(rows)
+
+        def scan(part: str) -> DataFrame:
+            fields = f"{schema}, _bucket int" if part.endswith(_DIVIDED) else schema
+            rows = self._spark.read.schema(fields).parquet(files.join(self._folder, part))
+            return (rows if pick is None else pick(rows)).drop("_bucket")
+
+        return reduce(DataFrame.unionByName, map(scan, parts))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         part = files.join(table.name, f"{self._journal.next_number:010d}-{uuid.uuid4().hex[:8]}")
-        rows.write.parquet(files.join(self._folder, part))
-        return part
+        folder = files.join(self._folder, part)
+        rows.write.parquet(folder)
+        bits = (files.size(self._spark, folder) // (2 * BUCKET_BYTES)).bit_length()
+        if not bits:
+            return part
+
+        bucket = _bucket(table, min(bits, _MOST_BUCKET_BITS))
+        written = self._spark.read.parquet(folder).withColumn("_bucket", bucket)
+        written.repartition("_bucket").write.parquet(folder + _DIVIDED, partitionBy="_bucket")
+        system, undivided = files.locate(self._spark, folder)
+        system.delete(undivided, True)
+        return part + _DIVIDED
+
+
+def _bucket(table: Table, bits: int) -> Column:
+    """The leading bits of the key's hash after a 1, so that halving gives the coarser bucket."""
+    types = {field.name: field.dataType for field in StructType.fromDDL(table.schema)}
+    hashed = F.xxhash64(*(F.col(name).cast(types[name]) for name in table.key))
+    return (F.shiftrightunsigned(hashed, 64 - bits) + 2**bits).cast("int")

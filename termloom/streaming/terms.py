@@ -55,9 +55,12 @@ def running_term_totals(
 
     def upsert(changed: DataFrame, _: int, store: TableStore) -> None:
         changed = store.stage(TOTALS, changed)
-        # Counts can be negative, so a term that the batch doesn't touch may still move up.
+        leaders = store.read(TOP_TERMS).drop("term_rank")
+        compared = changed.join(F.broadcast(leaders.toDF("term", "before")), "term")
+        # An untouched term can move up only if a negative count has lowered a leader.
+        rivals = leaders if compared.where("total < before").isEmpty() else store.read(TOTALS)
         touched = broadcast_if_small(changed.select("term"))
-        current = store.read(TOTALS).join(touched, "term", "left_anti").unionByName(changed)
+        current = rivals.join(touched, "term", "left_anti").unionByName(changed)
         best = store.stage(TOP_TERMS, ranking.top_terms(current))
         write_lines(best, layouts.TOP_TERMS, files.join(work, "top"))
 

@@ -1,5 +1,6 @@
 """Tables that take upserts."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +52,19 @@ def test_finding_a_few_keys_shuffles_none_of_the_table(spark, tmp_path):
     found = store.matching(STOCK, stock(session, {2: 0, 3: 0, 4: 0}))
     assert "Exchange hashpartitioning" not in plan_of(found)
     assert_rows(found, [(2, 20), (3, 3)])
+
+
+def test_a_small_delivery_reads_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 4000)
+    store = TableStore(spark, str(tmp_path))
+    store.stage(STOCK, spark.range(5000).selectExpr("id AS item", "id AS amount"))
+    store.commit()
+    assert store.read(STOCK).count() == 5000
+
+    parts = list(tmp_path.rglob("part-*.parquet"))
+    untouched = [part for part in parts if 7 not in pq.read_table(part)["item"].to_pylist()]
+    assert len(untouched) == len(parts) - 1 > 4
+    for part in untouched:
+        part.write_text("damaged on purpose, so that reading it would fail")
+    combined = store.combine(STOCK, stock(spark, {7: 1}), amount=F.sum)
+    assert_rows(store.stage(STOCK, combined), [(7, 8)])
