@@ -27,6 +27,13 @@ def cosine_kmeans(matrix, centroids, passes):
     return Outcome([ids[slot] for slot in slots], centroids, losses)
 
 
+def last_pass(matrix, centroids, passes):
+    """The id and cosine of the centroid that each row joins in the last pass."""
+    before = cosine_kmeans(matrix, centroids, passes - 1).centroids if passes > 1 else centroids
+    joined = cosine_kmeans(matrix, before, 1).joined
+    return [(name, unit(row) @ unit(before[name])) for row, name in zip(matrix, joined)]
+
+
 def cohesion(matrix, groups):
     """The mean cosine of the rows to the mean of their group."""
     parts = [matrix[np.array(groups) == group] for group in set(groups)]

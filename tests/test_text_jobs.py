@@ -153,3 +153,18 @@ def test_exported_matrices_read_back_to_the_same_weights(spark, tmp_path, texts,
     )
     labelled = loading.load_labelled_vectors(spark, f"{out}/labelled/lines", f"{tmp_path}/labelled")
     assert rows(dense.drop("line_id")) == rows(labelled.drop("line_id")) == sorted(expected)
+
+
+def test_the_keyword_chain_continues_after_a_stop_but_not_after_its_end(
+    spark, tmp_path, texts, stop_words
+):
+    def run():
+        return rows(weighting.corpus_class_keywords(spark, texts, stop_words, f"{tmp_path}/w", k=1))
+
+    with failing(ranking, "class_term_average"):
+        run()
+    with counting_calls(weighting, "save_idf") as weighed:
+        restarted = run()
+        assert weighed.call_count == 0
+        assert run() == restarted and weighed.call_count == 1
+    assert restarted[0] == ("business", 1, "profit", pytest.approx(0.6 * math.log10(5)))
