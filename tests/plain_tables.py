@@ -70,7 +70,10 @@ def archive_counts(tables):
 
 
 def totals(counts):
-    return Counter(term for one in counts.values() for term in one.elements())
+    summed = Counter()
+    for one in counts.values():
+        summed.update(one)
+    return summed
 
 
 def holders(counts):
