@@ -1,5 +1,7 @@
 """Counts that tell prose from junk, taken within each text's row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from termloom.functions.expressions import bind
 from termloom.functions.text import words
 
 _WINDOW_WORDS = 3
+_START_BITS = 31
 
 
 def measure(text: Column) -> Column:
@@ -37,22 +40,41 @@ def measure(text: Column) -> Column:
 
 
 def _repeated_words(tokens: Column) -> Column:
-    """Sorting puts equal windows side by side, which keeps a long text from costing its square."""
+    """Sorting puts equal windows side by side, which keeps a long text from costing its square.
+
+    Numbers sort far faster than strings, so windows are first sorted as a hash with their start in
+    its low bits. Only those whose hash recurs are then compared by their words.
+    """
     shifts = range(_WINDOW_WORDS)
 
-    def window(start: Column) -> Column:
-        joined = F.concat_ws(" ", *(F.get(tokens, start + shift) for shift in shifts))
-        return F.struct(joined.alias("words"), start.alias("start"))
+    def words_at(start: Column) -> list[Column]:
+        return [F.get(tokens, start + shift) for shift in shifts]
 
-    def covered(ordered: Column) -> Column:
-        def recurs(one: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (one["words"] == before["words"]) | (one["words"] == after["words"])
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_at(start)), _START_BITS).bitwiseOR(start)
+
+    def spelled(code: Column) -> Column:
+        start = code.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *words_at(start)).alias("words"), start.alias("start"))
 
-        def places(one: Column) -> Column:
-            return F.array(*(one["start"] + shift for shift in shifts))
+    def places(window: Column) -> Column:
+        return F.array(*(window["start"] + shift for shift in shifts))
+
+    codes = F.transform(F.sequence(F.lit(0), F.size(tokens) - _WINDOW_WORDS), hashed)
+    suspects = _recurring(codes, lambda code: F.shiftright(code, _START_BITS))
+    repeated = _recurring(F.transform(suspects, spelled), lambda window: window["words"])
+    covered = F.array_distinct(F.flatten(F.transform(repeated, places)))
+    return F.when(F.size(tokens) < _WINDOW_WORDS, 0).otherwise(F.size(covered))
+
+
+def _recurring(values: Column, leading: Callable[[Column], Column]) -> Column:
+    """The values that share with another the ``leading`` part, by which they sort first."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def recurs(one: Column, i: Column) -> Column:
+            before, after = leading(F.get(ordered, i - 1)), leading(F.get(ordered, i + 1))
+            return (leading(one) == before) | (leading(one) == after)
 
-        return F.size(F.array_distinct(F.flatten(F.transform(F.filter(ordered, recurs), places))))
+        return F.filter(ordered, recurs)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(tokens) - _WINDOW_WORDS), window)
-    return F.when(F.size(tokens) < _WINDOW_WORDS, 0).otherwise(bind(F.sort_array(windows), covered))
+    return bind(F.sort_array(values), beside_an_equal)
