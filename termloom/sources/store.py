@@ -161,6 +161,7 @@ class TableStore:
         if not bits:
             return part
 
+        # The size is known only now. The undivided copy is this call's own, and was never listed.
         bucket = _bucket(table, min(bits, _MOST_BUCKET_BITS))
         written = self._spark.read.parquet(folder).withColumn("_bucket", bucket)
         written.repartition("_bucket").write.parquet(folder + _DIVIDED, partitionBy="_bucket")
