@@ -1,7 +1,6 @@
 """Watching and updating clusters as points and vectors come in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termloom.clustering.online import HALF_LIFE, STATE, fold_in, initial_state
 from termloom.clustering.points import Centre, assign_points, centre_drift, point_centroids
