@@ -44,7 +44,8 @@ def test_held_out_texts_get_their_family_and_language(spark, model):
     rows += [(1, speech("es", 0, 5000) + " " + speech("sv", 0, 100_000), None, "sv")]
     rows += [(2, text, None, "und") for text in (None, "", "12 + 😀")]
     found = language_id.identify(documents(spark, rows), model).collect()
-    assert [row.lang_pred for row in found] == [row[3] for row in rows]
+    assert len(found) == len(rows)
+    assert {row.text: row.lang_pred for row in found} == {row[1]: row[3] for row in rows}
     for row in found:
         assert row.family == language_id.FAMILIES.get(row.lang_pred, row.lang_pred)
         assert row.score == 0 if row.lang_pred == "und" else 0.5 < row.score <= 1
