@@ -1,6 +1,7 @@
 """A series of small JSON records, of which the latest is the truth."""
 
 import json
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        last = files.last_match(spark, files.join(folder, "[0-9]*.json"))
+        last = self._last_path()
         self.latest: dict[str, Any] = files.read_json(spark, last) if last else {}
 
     @property
@@ -24,6 +25,23 @@ class Journal:
     def append(self, **fields: Any) -> None:
         """Publish the next record. Fails if another run has published one in the meantime."""
         text = json.dumps({**fields, "number": self.next_number})
-        path = files.join(self._folder, f"{self.next_number:010d}.json")
-        files.publish_text(self._spark, path, text)
+        files.publish_text(self._spark, self._path(self.next_number), text)
         self.latest = json.loads(text)
+
+    def _path(self, number: int) -> str:
+        return files.join(self._folder, f"{number:010d}.json")
+
+    def _is_missing(self, number: int) -> bool:
+        return not files.exists(self._spark, self._path(number))
+
+    def _last_path(self) -> str | None:
+        """Numbers have no gaps, so the last is found by doubling and halving, however many exist.
+
+        The folder is listed only if it is new or its oldest records have been cleared.
+        """
+        if self._is_missing(1):
+            return files.last_match(self._spark, files.join(self._folder, "[0-9]*.json"))
+        beyond = 2
+        while not self._is_missing(beyond):
+            beyond *= 2
+        return self._path(bisect_left(range(beyond), True, beyond // 2, key=self._is_missing) - 1)

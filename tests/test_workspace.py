@@ -7,6 +7,7 @@ import pytest
 
 from termloom.plans.concurrency import run_together
 from termloom.workspace import files, scratch
+from termloom.workspace.journal import Journal
 from termloom.workspace.progress import Progress
 from termloom.workspace.tables import save_table
 from tests.helpers import write_file, write_files
@@ -87,3 +88,17 @@ def test_a_closed_run_is_not_continued(spark, tmp_path):
     progress.finish("stage")
     progress.close()
     assert Progress(spark, str(tmp_path), []).finished == {}
+
+
+def test_a_journal_finds_its_latest_record_without_a_listing(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    with mock.patch.object(files, "last_match", side_effect=AssertionError):
+        for number in range(1, 19):
+            journal.append()
+            assert Journal(spark, str(tmp_path)).latest == {"number": number}
+
+
+def test_a_journal_goes_on_without_its_oldest_records(spark, tmp_path):
+    for number in (6, 7):
+        write_file(tmp_path / f"{number:010d}.json", f'{{"number": {number}}}')
+    assert Journal(spark, str(tmp_path)).next_number == 8
