@@ -19,11 +19,12 @@ from termloom.sources.lines import read_lines
 from termloom.sources.parsing import accepted, malformed, parse_triples
 from termloom.sources.store import Table, TableStore
 from termloom.workspace import files
-from termloom.workspace.tables import save_table
+from termloom.workspace.tables import local_table, save_table
 
 COUNTS = Table(
     "counts", "term string, doc string, n bigint, first_in int, last_in int", ("term", "doc")
 )
+DELIVERIES = Table("deliveries", "name string, number int", ("name",))
 CORPUS = Table("corpus", f"{VERSION_COLUMNS}, body string", ("file_path",))
 STATISTICS = LiveTermStatistics(tokenize_whitespace)
 
@@ -48,20 +49,22 @@ def merge_count_files(
     tables = _open(spark, delivery, store)
     lines = read_lines(spark, delivery, numbered=False)
     name = name or _digest(lines, "raw_line")
-    merged = tables.notes.get("count_files", [])
-    if name not in merged:
-        merged = [*merged, name]
+    merged = tables.notes.get("count_files", 0)
+    if not merged or tables.read(DELIVERIES, lambda part: part.where(part.name == name)).isEmpty():
+        merged += 1
         parsed = parse_triples(lines)
+        receipt = local_table(spark, [(name, merged)], DELIVERIES.schema)
         run_together(
             spark,
-            lambda: _stage_counts(tables, whole_counts(accepted(parsed)), len(merged)),
-            lambda: _quarantine(malformed(parsed), store, "lines", len(merged)),
+            lambda: _stage_counts(tables, whole_counts(accepted(parsed)), merged),
+            lambda: _quarantine(malformed(parsed), store, "lines", merged),
+            lambda: tables.stage(DELIVERIES, receipt),
         )
         tables.commit(count_files=merged)
 
     outcome = (
-        F.when(F.col("first_in") == len(merged), "inserted")
-        .when(F.col("last_in") == len(merged), "updated")
+        F.when(F.col("first_in") == merged, "inserted")
+        .when(F.col("last_in") == merged, "updated")
         .otherwise("kept")
     )
     return tables.read(COUNTS).select("term", "doc", "n", outcome.alias("outcome"))

@@ -27,6 +27,16 @@ def test_a_delivery_of_counts_is_merged_once(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{store}/quarantine/lines").select("raw_line"), [("broken",)])
 
 
+def test_deliveries_are_remembered_without_growing_the_commits(spark, tmp_path):
+    store, delivery = str(tmp_path / "store"), write_file(tmp_path / "day/part", "a d.1\t3\n")
+    for name in ("monday", "tuesday", "monday"):
+        merged = upkeep.merge_count_files(spark, delivery, store, name)
+    assert_rows(merged, [("a", "d.1", 6, "updated")])
+    tables = TableStore(spark, store)
+    assert tables.notes == {"count_files": 2}
+    assert_rows(tables.read(upkeep.DELIVERIES), [("monday", 1), ("tuesday", 2)])
+
+
 @pytest.mark.parametrize(
     "start, apply, statement",
     [
