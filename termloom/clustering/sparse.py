@@ -189,17 +189,17 @@ class SparseSpace:
         To survive that subtraction, each is split into a coarse part, whose sums are exact, and a
         fine remainder.
         """
-        head, place = centroids.heads()[F.col("slot")], F.struct("slot", self._dimension)
+        head, entry = centroids.heads()[F.col("slot")], F.struct("slot", self._dimension)
         mean = F.col("weight") / head["members"]
         larger = 4 * head["square"] / head["members"] ** 2
         coarse = mean * mean + larger - larger
-        parts = {"place": place, "mean": mean, "coarse": coarse, "fine": mean * mean - coarse}
-        means = Lookup.save(centroids.sums.cells().withColumns(parts), "place")
+        parts = {"_entry": entry, "mean": mean, "coarse": coarse, "fine": mean * mean - coarse}
+        means = Lookup.save(centroids.sums.cells().withColumns(parts), "_entry")
         totals = means.table.groupBy("slot").agg(
             F.sum("coarse").alias("all_coarse"), F.sum("fine").alias("all_fine")
         )
         near = self._cells.join(chosen.where("is_close").select(self._key, "slot"), self._key)
-        near = near.withColumn("place", place)
+        near = near.withColumn("_entry", entry)
         return (
             means.attach(near, "mean", "coarse", "fine", spread_by=[self._key], how="left")
             .fillna(0.0, ["mean", "coarse", "fine"])
