@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import list_views, prefer_small_batches, small_batches
@@ -17,6 +17,7 @@ from termloom.llm.language_model import LanguageModel, Tournament, fit_svm, gram
 from termloom.plans.bounded import collect_groups, join_groups
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import top_per_group
+from termloom.workspace.scratch import materialize
 
 # Groups of closely related languages, by their ISO 639-1 codes.
 _RELATED = {
@@ -59,7 +60,7 @@ def train(
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     texts = texts.withColumn("draw", F.xxhash64("lang", "text"))
-    draws = texts.select("lang", "draw").distinct()
+    draws = _shortlist(materialize(texts.select("lang", "draw").distinct(), "draws"), sample_size)
     drawn = Lookup.save(top_per_group(draws, ["lang"], ["draw"], sample_size, "place"), "draw")
 
     members: dict[str, list[str]] = {}
@@ -105,6 +106,22 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return unwrap(rows, "family", "lang_pred", "score")
 
 
+def _shortlist(draws: DataFrame, size: int) -> DataFrame:
+    """The ``size`` least of each language's ``(lang, draw)``, and up to about as many more.
+
+    Draws are counted by their order of magnitude, and only the orders needed to reach ``size``
+    stay. Ranking a language then takes one small task, however many texts or partitions it has.
+    """
+    unsigned = F.col("draw").bitwiseXOR(F.lit(-(2**63)))
+    magnitude = F.length(F.bin(unsigned))
+    counts = draws.groupBy("lang", magnitude.alias("magnitude")).count()
+    smaller = F.sum("count").over(Window.partitionBy("lang").orderBy("magnitude")) - F.col("count")
+    needed = counts.withColumn("smaller", smaller).where(F.col("smaller") < size)
+    largest = collect_groups(needed.groupBy("lang").agg(F.max("magnitude")), "languages")
+    with_largest = join_groups(draws, "lang", largest, "largest int")
+    return with_largest.where(magnitude <= F.col("largest")).drop("largest")
+
+
 def _roles(members: dict[str, list[str]], sample_size: int) -> Iterator[tuple[str, int, int, int]]:
     """``(lang, machine, sign, quota)``: who trains each machine, on which side, with how much."""
     contests = [list(members.values())]

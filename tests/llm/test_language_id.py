@@ -5,6 +5,7 @@ import pytest
 
 from termloom.llm import language_id, language_model
 from termloom.llm.language_model import fit_svm, gram_features
+from termloom.workspace.tables import local_table
 from tests.llm.samples import documents
 
 # Made-up languages. Those of one family share most of their syllables.
@@ -56,6 +57,21 @@ def test_the_model_depends_on_neither_row_order_nor_broadcasts(no_broadcast_spar
     assert (again.families.weights == model.families.weights).all()
 
 
+def test_the_shortlist_holds_the_least_draws_of_each_language_and_few_others(spark):
+    chance = random.Random(0)
+    draws = {
+        "da": sorted(chance.getrandbits(64) - 2**63 for _ in range(20_000)),
+        "sv": [-(2**63), -1, 0, 2**63 - 1],
+    }
+    rows = [(lang, draw) for lang in draws for draw in draws[lang]]
+    kept = language_id._shortlist(local_table(spark, rows, "lang string, draw bigint"), 100)
+    found = kept.orderBy("draw").collect()
+    common, rare = ([row.draw for row in found if row.lang == lang] for lang in draws)
+    assert 100 <= len(common) < 250
+    assert common == draws["da"][: len(common)]
+    assert rare == draws["sv"]
+
+
 @pytest.mark.parametrize("rows, answer", [([], "und"), ([(1, "only one", "fr")], "fr")])
 def test_no_language_or_a_single_one_needs_no_machine(spark, rows, answer):
     model = language_id.train(documents(spark, rows))
