@@ -1,7 +1,7 @@
 """Masking personal data, and the terms from which it could be inferred again.
 
 The protected *entities* are the values that the detectors find. Masking one is not enough if a
-term beside it, such as a rare name, occurs almost only where that entity does. Following Sánchez
+term in its text, such as a rare name, occurs almost only where that entity does. Following Sánchez
 and Batet ("C-sanitized", 2016), an entity holds -log p(entity) of information, and a term
 discloses log(p(entity | term) / p(entity)) of it. Both are counted in documents, over the whole
 corpus. A term that discloses too much gives way to its narrowest generalisation that doesn't, and
@@ -19,6 +19,7 @@ from termloom.llm.columns import fingerprint, unwrap, whole_text, wrap
 from termloom.llm.spans import Detector, find_all_spans, outermost, replace_spans, with_replacement
 from termloom.plans.lookup import Lookup
 from termloom.plans.sizing import fits_broadcast
+from termloom.plans.skew import key_loads
 from termloom.workspace.scratch import materialize, passing_scratch, scratch_folder
 
 REMOVED = "[REMOVED]"
@@ -71,8 +72,8 @@ def leading_characters(term: Column) -> Column:
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    A *term* is a lower-cased run of letters and digits. It occurs with an entity in a document if
-    it stands within ``context_terms`` of a mention. It is sanitised if it discloses more than the
+    A *term* is a lower-cased run of letters and digits. It occurs with an entity in every document
+    that holds both, however far apart they stand. It is sanitised if it discloses more than the
     share ``max_disclosure`` of the entity's information, and the two occur together in at least
     ``min_texts`` different texts: with a single one, every rare word would qualify.
 
@@ -83,7 +84,6 @@ class DisclosurePolicy:
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.8
     min_texts: int = 2
-    context_terms: int = 50
     generalisations: Sequence[Callable[[Column], Column]] = (leading_characters,)
 
     def forms(self, term: Column) -> Column:
@@ -121,15 +121,18 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 def _revealing_spans(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """``(fingerprint, terms)``: the spans of the revealing terms of each text that has any."""
     holders = materialize(_holders(texts, policy), "holders")
-    nearby = materialize(_nearby_forms(holders, policy), "nearby")
-    risky = Lookup.save(_risky_pairs(nearby, texts, policy), "pair")
+    mentions = materialize(_recurring_mentions(holders, texts.count(), policy), "mentions")
+    suspects = materialize(_suspect_forms(holders, mentions, texts, policy), "suspects")
+    pairs = _pairs(suspects, mentions)
+    risky = Lookup.save(_risky_pairs(pairs, policy), "pair")
 
     def is_safe(form: Column, level: Column) -> Column:
         return form.isNotNull() & ~F.array_contains("levels", level)
 
     narrowest_safe = F.get(F.filter(policy.forms(F.col("term")), is_safe), 0)
     decisions = (
-        risky.attach(nearby, spread_by=["fingerprint"])
+        risky.attach(pairs, spread_by=["fingerprint"])
+        .select("fingerprint", "level", F.explode("terms").alias("term"))
         .groupBy("fingerprint", "term")
         .agg(F.collect_set("level").alias("levels"))
         .where(F.array_contains("levels", 0))
@@ -158,54 +161,79 @@ def _holders(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     )
 
 
-def _nearby_forms(holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """For each text and recurring entity, every form of every term near one of its mentions."""
+def _recurring_mentions(holders: DataFrame, documents: int, policy: DisclosurePolicy) -> DataFrame:
+    """``(entity, fingerprint, prior, form_limit)`` for each text and recurring entity in it.
+
+    A form in more than ``form_limit`` documents can't disclose too much of the entity, even if it
+    stands in all that hold it. Entities of exactly the same texts are revealed by the same forms,
+    so one of them stands for all.
+    """
+    mentions = holders.select(F.explode("entities").alias("entity"), "fingerprint", "copies")
+    prior = F.col("with_entity") / documents
+    form_limit = F.ceil(F.col("with_entity") * F.pow(prior, policy.max_disclosure - 1))
     recurring = (
-        holders.select(F.explode("entities").alias("entity"), "copies")
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
+        mentions.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("with_entity"),
+            F.count("*").alias("texts"),
+            F.bit_xor(F.xxhash64("fingerprint")).alias("which_texts"),
+        )
         .where(F.col("texts") >= policy.min_texts)
+        .groupBy("which_texts", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", prior.alias("prior"), form_limit.alias("form_limit"))
+    )
+    return Lookup.save(recurring, "entity").attach(
+        mentions.drop("copies"), "prior", "form_limit", spread_by=["fingerprint"]
     )
 
-    def contexts(tokens: Column) -> Column:
-        def around(token: Column, i: Column) -> Column:
-            first = F.greatest(i - policy.context_terms, F.lit(0))
-            window = F.slice(tokens, first + 1, i - first + policy.context_terms + 1)
-            terms = F.filter(window, lambda other: other["kind"] == _TERM.kind)["value"]
-            context = F.struct(_entity(token).alias("entity"), terms.alias("terms"))
-            return F.when(token["kind"] != _TERM.kind, context)
-
-        return F.array_compact(F.transform(tokens, around))
 
-    mentions = holders.select("fingerprint", "copies", F.inline(bind(_tokens(policy), contexts)))
-    terms = F.array_distinct(F.transform("terms", lambda term: F.lower(term)))
-    return (
-        Lookup.save(recurring, "entity")
-        .attach(mentions, "with_entity", spread_by=["fingerprint"])
-        .select("fingerprint", "copies", "entity", "with_entity", F.explode(terms).alias("term"))
+def _suspect_forms(
+    holders: DataFrame, mentions: DataFrame, texts: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
+    """Each text's forms that are rare enough to reveal one of its entities, and their ``terms``."""
+    limits = mentions.groupBy("fingerprint").agg(F.max("form_limit").alias("form_limit"))
+    exposed = holders.join(limits, "fingerprint")
+    shared = _distinct_forms(exposed, policy).groupBy("form").count()
+    shared = materialize(shared.where(F.col("count") >= policy.min_texts).select("form"), "shared")
+    forms = (
+        exposed.select("fingerprint", "copies", "form_limit", F.explode(_terms()).alias("term"))
         .select("*", F.posexplode(policy.forms(F.col("term"))).alias("level", "form"))
         .where(F.isnotnull("form"))
         .withColumn("form", F.xxhash64("level", "form"))
+    )
+    return (
+        Lookup.save(_form_frequencies(texts, shared, policy), "form")
+        .attach(forms, "with_form", spread_by=["fingerprint"])
+        .where(F.col("with_form") <= F.col("form_limit"))
+        .groupBy("fingerprint", "copies", "form", "level", "with_form")
+        .agg(F.collect_list("term").alias("terms"))
+    )
+
+
+def _pairs(suspects: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each suspect form of a text with each entity of that text that it could reveal.
+
+    A text has up to its entities times its forms of these, so its forms are dealt over all tasks.
+    """
+    loads = key_loads(suspects, "fingerprint").withColumnRenamed("_rows", "forms")
+    entities = Lookup.save(mentions.join(loads, "fingerprint"), "fingerprint", rows="forms")
+    partitions = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = suspects.repartition(partitions, "fingerprint", "form")
+    return (
+        entities.attach(dealt, "entity", "prior", "form_limit", spread_by=["form"])
+        .where(F.col("with_form") <= F.col("form_limit"))
         .withColumn("pair", F.xxhash64("entity", "form"))
-        .drop("entity")
     )
 
 
-def _risky_pairs(nearby: DataFrame, texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _risky_pairs(pairs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The pairs of an entity and a form that discloses too much of it."""
-    pairs = (
-        nearby.select("pair", "form", "with_entity", "fingerprint", "copies")
-        .distinct()
-        .groupBy("pair", "form", "with_entity")
+    prior, posterior = F.col("prior"), F.col("with_both") / F.col("with_form")
+    return (
+        pairs.groupBy("pair", "prior", "with_form")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
-    )
-    pairs = materialize(pairs, "pairs")
-    frequencies = Lookup.save(_form_frequencies(texts, pairs.select("form"), policy), "form")
-    prior = F.col("with_entity") / texts.count()
-    posterior = F.col("with_both") / F.greatest("with_form", "with_both")
-    return (
-        frequencies.attach(pairs, "with_form", spread_by=["pair"], how="left")
         .where(F.log(posterior / prior) > -policy.max_disclosure * F.log(prior))
         .select("pair")
     )
@@ -213,20 +241,30 @@ def _risky_pairs(nearby: DataFrame, texts: DataFrame, policy: DisclosurePolicy)
 
 def _form_frequencies(texts: DataFrame, wanted: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """``(form, with_form)``: how many of all documents hold each form, or at least each wanted."""
+    forms = _distinct_forms(texts, policy)
+    if fits_broadcast(wanted):
+        forms = forms.join(F.broadcast(wanted), "form", "left_semi")
+    return forms.groupBy("form").agg(F.count("*").alias("with_form"))
+
+
+def _distinct_forms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """One row of ``form`` for each text that holds it."""
 
     def by_level(terms: Column) -> Column:
         broader = (F.array_distinct(F.transform(terms, step)) for step in policy.generalisations)
         return F.array(terms, *broader)
 
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM.pattern), 0))
-    forms = (
-        texts.select(F.posexplode(bind(terms, by_level)).alias("level", "forms"))
+    return (
+        texts.select(F.posexplode(bind(_terms(), by_level)).alias("level", "forms"))
         .select("level", F.explode("forms").alias("form"))
         .select(F.xxhash64("level", "form").alias("form"))
     )
-    if fits_broadcast(wanted):
-        forms = forms.join(F.broadcast(wanted), "form", "left_semi")
-    return forms.groupBy("form").agg(F.count("*").alias("with_form"))
+
+
+def _terms() -> Column:
+    """A text's different terms, each lower-cased on its own, as it is when its span is found."""
+    written = F.regexp_extract_all("text", F.lit(_TERM.pattern), 0)
+    return F.array_distinct(F.transform(written, lambda term: F.lower(term)))
 
 
 def _tokens(policy: DisclosurePolicy) -> Column:

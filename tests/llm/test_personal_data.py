@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -71,6 +72,73 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(request, session
     assert {row.text: row.sanitised for row in found} == texts | dict(zip(background, background))
 
 
+def test_a_name_reveals_its_entity_from_anywhere_in_the_text(spark):
+    far = " ".join(["the"] * 20_000)
+    texts = {
+        f"Zyxxon {far} jo@mail.example": f"[REMOVED] {far} [EMAIL]",
+        f"jo@mail.example {far} Zyxxon": f"[EMAIL] {far} [REMOVED]",
+        "Vrumble 10.0.0.1": "[REMOVED] [IP]",
+        "10.0.0.1 Vrumble": "[IP] [REMOVED]",
+        f"Vrumble {far} 10.0.0.1": f"[REMOVED] {far} [IP]",
+    }
+    rows = list(enumerate([*texts, *(f"the page{n}" for n in range(200))]))
+    found = sanitise(documents(spark, rows)).collect()
+    assert len(found) == len(rows)
+    assert [row.doc_id for row in found if row.sanitised != texts.get(row.text, row.text)] == []
+
+
+def plainly_sanitised(texts):
+    """Judge every word of a text against each of its addresses, with nothing pruned."""
+
+    def forms(term):
+        return [term, f"{term[:3]}*"] if len(term) > 3 else [term]
+
+    holding = {}
+    for n, text in enumerate(texts):
+        terms = re.findall("[a-z0-9]+", text)
+        for held in [*re.findall(r"\S+@\S+", text), *(f for term in terms for f in forms(term))]:
+            holding.setdefault(held, set()).add(n)
+
+    def reveals(form, entity):
+        both, prior = holding[form] & holding[entity], len(holding[entity]) / len(texts)
+        disclosed = math.log(len(both) / len(holding[form]) / prior)
+        return len({texts[n] for n in both}) >= 2 and disclosed > -0.8 * math.log(prior)
+
+    def instead(word, text):
+        entities = re.findall(r"\S+@\S+", text)
+        safe = (f for f in forms(word) if not any(reveals(f, entity) for entity in entities))
+        return "[EMAIL]" if word in entities else next(safe, "[REMOVED]")
+
+    return [" ".join(instead(word, text) for word in text.split()) for text in texts]
+
+
+@pytest.mark.parametrize("session", ["spark", "no_broadcast_spark"])
+def test_sanitised_terms_equal_a_plain_count_over_whole_texts(request, session):
+    draw, texts = random.Random(7), []
+    for n in range(300):
+        words = [f"w{int(draw.paretovariate(0.5))}" for _ in range(150)] + ["all@site.example"]
+        for person in draw.sample(range(40), 30 if n < 2 else draw.choice([0, 0, 1, 2])):
+            words += [f"u{person}@mail.example"] * (draw.random() < 0.8)
+            words += [f"name{person}", f"{person}surname"][: draw.randrange(3)]
+        texts.append(" ".join(draw.sample(words, len(words))))
+    texts += texts[:20] + [f"{text} again" for text in texts[15:30]]
+    texts += [f"{text} one@pair.example two@pair.example" for text in texts[40:42]]
+    expected = plainly_sanitised(texts)
+    assert {"nam*", "[REMOVED]"} <= set(" ".join(expected).split())
+
+    found = sanitise(documents(request.getfixturevalue(session), list(enumerate(texts)))).collect()
+    assert len(found) == len(texts)
+    assert [row.doc_id for row in found if row.sanitised != expected[row.doc_id]] == []
+
+
+def test_every_name_in_a_long_directory_is_sanitised(spark):
+    names = " ".join(f"name{n}" for n in range(3000))
+    addresses = " ".join(f"u{n}@host.example" for n in range(3000))
+    texts = [f"{names} {addresses}", f"{addresses} {names}", *(f"names {n}" for n in range(200))]
+    found = sanitise(documents(spark, list(enumerate(texts)))).where("doc_id < 2").collect()
+    assert [row.sanitised.count("nam*") for row in found] == [3000, 3000]
+
+
 def test_an_entity_that_every_document_holds_has_nothing_to_disclose(spark):
     docs = documents(spark, [(n, f"footer {n} help@site.example") for n in range(5)])
     assert {span.kind for row in sanitise(docs).collect() for span in row.spans} == {"email"}
