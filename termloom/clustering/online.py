@@ -2,7 +2,8 @@
 
 A centroid is the mean of all vectors that ever joined it, each weighted by its age: the number of
 vectors that came after it. Vectors join by their cosine to the *anchors*, which are copies of the
-centroids taken at fixed places in the stream. So the size of the batches changes nothing.
+centroids taken at fixed places in the stream, at most one half-life apart. So the anchors keep up
+with a drift, and the size of the batches changes nothing.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,7 @@ def fold_in(
     placed = materialize(placed.select((F.col("place") + seen).alias("place"), "weights"), "batch")
     last = seen + placed.count()
     while seen < last:
-        step = min(max(2 ** seen.bit_length(), FIRST_STEP), LONGEST_STEP)
+        step = min(max(2 ** seen.bit_length(), FIRST_STEP), _longest_step(half_life))
         renewal = (seen // step + 1) * step
         end = min(renewal, last)
         members = placed.where(F.col("place").between(seen + 1, end))
@@ -51,6 +52,12 @@ def fold_in(
     return state
 
 
+def _longest_step(half_life: float) -> int:
+    """The greatest power of two within both a half-life and ``LONGEST_STEP``, and at least 1."""
+    within = int(min(max(half_life, 1), LONGEST_STEP))
+    return 2 ** (within.bit_length() - 1)
+
+
 def _absorb(
     state: DataFrame, vectors: DataFrame, end: int, width: int, half_life: float
 ) -> DataFrame:

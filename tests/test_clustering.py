@@ -4,9 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termloom.clustering import axes, grouped, hierarchy, kmeans, neighbours, sampled, topics
 from termloom.clustering.dense import DenseSpace, vector_space
+from termloom.clustering.online import HALF_LIFE, fold_in, initial_state
 from termloom.clustering.point_seeding import learn_centres
 from termloom.clustering.points import Centre, assign_points
 from termloom.clustering.seeding import draw_documents, lowest_keys
@@ -212,3 +214,23 @@ def test_all_engines_agree_on_tiny_weights_and_distances(request, session):
     assert_rows(run.assignments().select("line_id", "cluster_id", "distance"), expected, 1e-12)
     joined = grouped.kmeans_within_groups(vectors, "doc", "line_id", 4, passes=1)
     assert_rows(joined.drop("doc"), [(0, 0), (1, 1), (2, 2), (3, 1)])
+
+
+@pytest.mark.parametrize("half_life, seen, batches", [(HALF_LIFE, 2**20, 1), (5.0, 0, 2)])
+def test_online_centroids_follow_a_drift_within_one_half_life(spark, half_life, seen, batches):
+    # The later vectors are nearer to "idle" than to where "moving" was a half-life before them.
+    count = 2 * int(half_life)
+    vectors = spark.range(count).selectExpr(
+        "id", f"IF(id < {half_life}, array(5D, 4D), array(4D, 5D)) AS weights"
+    )
+    state = initial_state(centroids_of(spark, {"moving": [1, 0], "idle": [0, 1]}))
+    state = state.withColumn("seen", F.lit(seen).cast("bigint"))
+    for batch in range(batches):
+        arrived = vectors.where(f"id * {batches} DIV {count} = {batch}")
+        state = fold_in(state, arrived, ["id"], 2, half_life)
+
+    mass = sum(0.5 ** (age / half_life) for age in range(count))
+    assert_rows(
+        state.selectExpr("cluster_id", "weights[0]", "weights[1]", "mass"),
+        [("moving", 13 / 3, 14 / 3, mass), ("idle", 0.0, 1.0, 0.0)],
+    )
