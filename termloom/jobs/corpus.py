@@ -14,6 +14,7 @@ from termloom.sources.corpus import (
     write_corpus,
 )
 from termloom.sources.lines import read_stopwords
+from termloom.sources.listing import list_tree
 from termloom.sources.tree import read_tree
 from termloom.workspace import files
 from termloom.workspace.progress import Progress
@@ -34,6 +35,20 @@ def ingest_corpus(
     return write_corpus(corpus, files.join(out, INGESTED_TABLE))
 
 
+def inventory_corpus(spark: SparkSession, root: str, out: str, flat: bool = False) -> DataFrame:
+    """Size up a tree of text files from its listing alone, without opening any.
+
+    Writes ``listing``, with a row for each file, and ``folders``, with the number and bytes of the
+    files in each folder. With ``flat``, subfolders are left out.
+    """
+    files.claim_outputs(spark, [root], [out])
+    found = list_tree(spark, [root], not flat).selectExpr(
+        "path AS file_path", "size AS n_bytes", "timestamp_micros(modified DIV 1000) AS modified_at"
+    )
+    listing = save_table(found, files.join(out, "listing"))
+    return save_table(profiling.folder_sizes(listing), files.join(out, "folders"))
+
+
 def audit_corpus(spark: SparkSession, corpus: str, out: str) -> DataFrame:
     """List the files whose paths would merge documents, break a layout or escape cleaning.
 

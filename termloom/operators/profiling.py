@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.keys import is_text_file
+from termloom.functions.keys import folder_label, is_text_file
 from termloom.functions.text import tally
 from termloom.operators.cleaning import (
     StopList,
@@ -30,6 +30,18 @@ _STAGES = ["raw", "normalised", "stopped", "stemmed", "filtered"]
 _RULES = ("per_document", "whole_corpus")
 
 
+def folder_sizes(listing: DataFrame) -> DataFrame:
+    """The files and bytes in each folder that has any, from rows of ``(file_path, n_bytes)``."""
+    folder = F.regexp_replace("file_path", r"/?[^/]*\z", "").alias("folder")
+    return listing.groupBy(folder, folder_label("file_path").alias("label")).agg(
+        F.count("*").alias("n_files"),
+        F.count_if(is_text_file("file_path")).alias("n_text_files"),
+        F.count_if(F.col("n_bytes") == 0).alias("n_empty_files"),
+        F.sum("n_bytes").alias("total_bytes"),
+        F.max("n_bytes").alias("largest_bytes"),
+    )
+
+
 def audit_document_keys(corpus: DataFrame) -> DataFrame:
     """One row per file and ``problem`` that its path would cause in later jobs.
 

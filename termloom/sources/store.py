@@ -165,8 +165,7 @@ class TableStore:
         bucket = _bucket(table, min(bits, _MOST_BUCKET_BITS))
         written = self._spark.read.parquet(folder).withColumn("_bucket", bucket)
         written.repartition("_bucket").write.parquet(folder + _DIVIDED, partitionBy="_bucket")
-        system, undivided = files.locate(self._spark, folder)
-        system.delete(undivided, True)
+        files.remove_own_folder(self._spark, folder)
         return part + _DIVIDED
 
 

@@ -1,33 +1,19 @@
-"""Listing and reading a tree of many small files in Spark tasks.
+"""Reading a tree of many small files in Spark tasks, each of which gets a like share of bytes."""
 
-Spark's own file sources hold the whole listing in one process, and pass over empty files and
-names that start with ``_`` or ``.``. A corpus must lose no file, since even an empty one counts
-in IDF, so here the listing is itself a table.
-"""
-
-import os
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from itertools import islice
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.workspace import files
-from termloom.workspace.scratch import materialize
-from termloom.workspace.tables import local_table
+from termloom.sources.listing import list_tree
+from termloom.workspace.storage import open_root
 
-ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_TASK = 64 * 2**20
 # Opening a file takes about as long as reading this much.
 _OPEN_COST_BYTES = 16 * 2**10
 _BYTES_PER_BATCH = 16 * 2**20
 
-_ENTRIES = "root string, path string, is_folder boolean, size bigint, modified bigint"
-
 
 def read_tree(
     spark: SparkSession, roots: Sequence[str], recursive: bool = True, suffix: str = ""
@@ -41,85 +27,23 @@ def read_tree(
     )
 
 
-def list_tree(
-    spark: SparkSession, roots: Sequence[str], recursive: bool = True, suffix: str = ""
-) -> DataFrame:
-    """``(root, path, size, modified)`` for each file with the suffix.
-
-    The tree is listed level by level, and the folders of a level are shared among the tasks.
-    """
-    distinct_roots = sorted({files.absolute(spark, root) for root in roots})
-    folders = local_table(spark, [(root, "", True, 0, 0) for root in distinct_roots], _ENTRIES)
-    waiting = len(distinct_roots)
-    walk = partial(_list_folders, recursive=recursive, suffix=suffix, at_once=ENTRIES_PER_BATCH)
-    found = []
-    while waiting:
-        tasks = min(waiting, 4 * spark.sparkContext.defaultParallelism)
-        listed = folders.repartition(tasks, "root", "path").mapInArrow(walk, _ENTRIES)
-        listed = materialize(listed, "listing")
-        found.append(listed.where("NOT is_folder").drop("is_folder"))
-        folders = listed.where("is_folder")
-        waiting = folders.count() if recursive else 0
-    return reduce(DataFrame.unionByName, found)
-
-
-def open_root(root: str) -> fs.FileSystem:
-    """The files below a fully qualified folder."""
-    if root.startswith("file:"):
-        return fs.SubTreeFileSystem(root.removeprefix("file:"), fs.LocalFileSystem())
-    system, path = fs.FileSystem.from_uri(quote(root, safe="/:@").replace("s3a://", "s3://", 1))
-    return fs.SubTreeFileSystem(path, system)
-
-
-def _list_folders(
-    batches: Iterator[pa.RecordBatch], recursive: bool, suffix: str, at_once: int
-) -> Iterator[pa.RecordBatch]:
-    wanted = (
-        (root, path, is_folder, size, modified)
-        for root, system, folder in _paths(batches)
-        for path, is_folder, size, modified in _entries(root, system, folder)
-        if (recursive if is_folder else path.endswith(suffix))
-    )
-    while found := list(islice(wanted, at_once)):
-        yield _batch(found, ["root", "path", "is_folder", "size", "modified"])
-
-
-def _entries(root: str, system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int, int]]:
-    """The files and folders in a folder. A mounted one is read as it goes; PyArrow can't page."""
-    if root.startswith("file:"):
-        for entry in os.scandir(files.join(root.removeprefix("file:"), folder)):
-            if entry.is_file() or entry.is_dir():
-                path, status = files.join(folder, entry.name), entry.stat()
-                yield path, entry.is_dir(), status.st_size, status.st_mtime_ns
-        return
-    for entry in system.get_file_info(fs.FileSelector(folder)):
-        if entry.type in (fs.FileType.File, fs.FileType.Directory):
-            yield entry.path, not entry.is_file, entry.size or 0, entry.mtime_ns or 0
-
-
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["root", "path", "body", "n_bytes"]
-    rows, held = [], 0
-    for root, system, path in _paths(batches):
-        with system.open_input_stream(path, compression=None) as stream:
-            content = stream.read()
-        rows.append((root, path, content.decode(errors="replace"), len(content)))
-        held += len(content) + _OPEN_COST_BYTES
-        if held >= _BYTES_PER_BATCH:
-            yield _batch(rows, names)
-            rows, held = [], 0
-    if rows:
-        yield _batch(rows, names)
-
-
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, fs.FileSystem, str]]:
-    systems = {}
+    systems, rows, held = {}, [], 0
     for batch in batches:
         for root, path in zip(batch["root"].to_pylist(), batch["path"].to_pylist()):
             if root not in systems:
                 systems[root] = open_root(root)
-            yield root, systems[root], path
+            with systems[root].open_input_stream(path, compression=None) as stream:
+                content = stream.read()
+            rows.append((root, path, content.decode(errors="replace"), len(content)))
+            held += len(content) + _OPEN_COST_BYTES
+            if held >= _BYTES_PER_BATCH:
+                yield _batch(rows)
+                rows, held = [], 0
+    if rows:
+        yield _batch(rows)
 
 
-def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(column) for column in zip(*rows)], names)
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = [pa.array(column) for column in zip(*rows)]
+    return pa.record_batch(columns, ["root", "path", "body", "n_bytes"])

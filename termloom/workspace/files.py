@@ -1,77 +1,123 @@
-"""Small operations on paths, through the same file systems that Spark reads and writes."""
+"""Small operations on paths.
+
+They go straight to the storage, through PyArrow. An input that only Spark can open, for its scheme
+or its credentials, is looked at through Spark's readers instead. Outputs must be open to both.
+"""
 
 import json
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
+from functools import lru_cache
 from typing import Any
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termloom.workspace.storage import storage_at
 
 join = posixpath.join
 
 _MARK = "_TERMLOOM"
+_URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:(?=/)(?://[^/]*)?)(.*)", re.DOTALL)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, free of ``..`` and, on a local disk, of symbolic links."""
+    origin, below = found.groups() if (found := _URI.match(path)) else (_default_origin(spark), path)
+    if origin.startswith("file:"):
+        return f"file:{os.path.realpath(below)}"
+    home = f"/user/{spark.sparkContext.sparkUser()}"
+    return origin + posixpath.normpath(join(home, below or "/"))
+
+
+def locate(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path, and the path within it."""
+    origin, below = _URI.match(absolute(spark, path)).groups()
+    system, top = _connect(origin)
+    return system, top.rstrip("/") + below
+
 
+def is_direct(spark: SparkSession, path: str) -> bool:
+    """Whether a path can be reached without Spark's readers."""
+    return _status(spark, path) is not None
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The JVM's ``FileSystem`` and ``Path`` of a path."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+def require_direct(spark: SparkSession, path: str) -> None:
+    """Refuse a path that only Spark's readers can reach."""
+    if not is_direct(spark, path):
+        raise ValueError(f"PyArrow can't open {path}; see termloom.workspace.storage.SCHEMES")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
-    system, location = locate(spark, path)
-    return system.exists(location)
+    if status := _status(spark, path):
+        return status.type != fs.FileType.NotFound
+    try:
+        visible_files(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    """The bytes in a file, or in the files below a folder that Spark would read."""
+    if not (status := _status(spark, path)):
+        return visible_files(spark, path).agg(F.sum("length")).first()[0] or 0
+    if status.is_file:
+        return status.size
+    return sum(entry.size for entry in _contents(spark, path, recursive=True) if entry.is_file)
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, free of ``..`` and, on a local disk, of symbolic links."""
-    system, location = locate(spark, path)
-    name = system.makeQualified(location).toString()
-    return f"file:{os.path.realpath(name[5:])}" if name.startswith("file:") else name
+def visible_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(path, modificationTime, length)`` of the files that Spark's readers find at a path."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
 
 
 def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """The size and time of a single file, or None for a folder."""
-    system, location = locate(spark, path)
-    status = system.getFileStatus(location)
-    return (status.getLen(), status.getModificationTime()) if status.isFile() else None
+    """The size and time of a single file; None for a folder, or a path that is not direct."""
+    status = _status(spark, path)
+    return (status.size, status.mtime_ns) if status and status.is_file else None
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in name order, that matches a glob pattern."""
-    system, location = locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    """The last path, in name order, whose file name matches a glob pattern."""
+    folder, wanted = posixpath.split(pattern)
+    names = (entry.base_name for entry in _contents(spark, folder, allow_not_found=True))
+    return max((join(folder, name) for name in names if fnmatchcase(name, wanted)), default=None)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    if not is_direct(spark, path):
+        return "".join(text for (text,) in spark.read.text(path, wholetext=True).take(1))
     system, location = locate(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    with system.open_input_stream(location, compression=None) as stream:
+        return stream.read().decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
+    require_direct(spark, path)
     system, location = locate(spark, path)
-    stream = system.create(location, True)
-    try:
+    system.create_dir(posixpath.dirname(location))
+    with system.open_output_stream(location, compression=None) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made under a name of its own, if it can be reached."""
+    if (status := _status(spark, folder)) and status.type == fs.FileType.Directory:
+        system, location = locate(spark, folder)
+        system.delete_dir(location)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -88,9 +134,10 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all, and fail if it is already there."""
     draft = join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
     write_text(spark, draft, text)
-    system, location = locate(spark, path)
-    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
+    if exists(spark, path):
         raise FileExistsError(f"{path} was written by another run")
+    system, location = locate(spark, path)
+    system.move(locate(spark, draft)[1], location)
 
 
 def output_within(spark: SparkSession, source: str, *names: str) -> str:
@@ -133,11 +180,9 @@ def claim_outputs(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to write over a folder that holds anything but the output of a Spark job."""
-    system, location = locate(spark, folder)
-    if not system.exists(location) or exists(spark, join(folder, "_SUCCESS")):
+    if not exists(spark, folder) or exists(spark, join(folder, "_SUCCESS")):
         return
-    for entry in system.listStatus(location):
-        name = entry.getPath().getName()
+    for name in (entry.base_name for entry in _contents(spark, folder)):
         if not name.startswith(("part-", "_temporary", ".spark-staging")) and "=" not in name:
             raise FileExistsError(f"{folder} holds {name}, which is not the output of a job")
 
@@ -148,9 +193,37 @@ def _is_claimed(spark: SparkSession, folder: str) -> bool:
 
 
 def _is_unused(spark: SparkSession, folder: str) -> bool:
-    system, location = locate(spark, folder)
-    return not system.exists(location) or not system.listStatus(location)
+    return not exists(spark, folder) or not _contents(spark, folder)
 
 
 def _as_folder(spark: SparkSession, path: str) -> str:
     return absolute(spark, path).rstrip("/") + "/"
+
+
+def _status(spark: SparkSession, path: str) -> fs.FileInfo | None:
+    """What PyArrow finds at a path, or None if it can't look there."""
+    try:
+        system, location = locate(spark, path)
+        return system.get_file_info(location)
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def _contents(spark: SparkSession, path: str, **selection: bool) -> list[fs.FileInfo]:
+    """What a folder holds, without the checksums that Spark adds on a local disk; or a file."""
+    system, location = locate(spark, path)
+    if (status := system.get_file_info(location)).is_file:
+        return [status]
+    found = system.get_file_info(fs.FileSelector(location, **selection))
+    return [entry for entry in found if not fnmatchcase(entry.base_name, ".*.crc")]
+
+
+@lru_cache
+def _connect(origin: str) -> tuple[fs.FileSystem, str]:
+    return storage_at(f"{origin}/").connect()
+
+
+@lru_cache(maxsize=8)
+def _default_origin(spark: SparkSession) -> str:
+    """The scheme and host that Spark gives to a path without any."""
+    return _URI.match(spark.sql("SET fs.defaultFS").first()["value"])[1]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termloom.sources.tree import list_tree
+from termloom.sources.listing import list_tree
 from termloom.workspace import files
 from termloom.workspace.journal import Journal
 from termloom.workspace.tables import is_table, save_table
@@ -69,8 +69,8 @@ class Progress:
 def _signature(spark: SparkSession, path: str) -> str:
     """An input's name, with a digest of the path, size and time of every file in it."""
     if not (stamp := files.file_stamp(spark, path)):
-        if is_table(path):
-            found = spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+        if is_table(path) or not files.is_direct(spark, path):
+            found = files.visible_files(spark, path)
         else:
             found = list_tree(spark, [path])
         stamp = found.agg(F.sum(F.xxhash64(*found.columns).cast("decimal(38)"))).first()[0]

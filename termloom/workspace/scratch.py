@@ -1,12 +1,14 @@
 """Intermediate results in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import atexit
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.workspace import files
@@ -14,6 +16,7 @@ from termloom.workspace import files
 _SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"termloom-{uuid.uuid4().hex}"
 _first_use = threading.Lock()
+_run_folders: set[str] = set()
 _passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 _most_files: ContextVar[int | None] = ContextVar("most_files", default=None)
 
@@ -33,8 +36,7 @@ def passing_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _passing_folder.reset(token)
-        system, location = files.locate(spark, folder)
-        system.delete(location, True)
+        files.remove_own_folder(spark, folder)
 
 
 @contextmanager
@@ -71,13 +73,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def _run_folder(spark: SparkSession) -> str:
     folder = files.join(_shared_root(spark), _RUN_FOLDER)
-    system, location = files.locate(spark, folder)
-    if not system.exists(location):
-        system.mkdirs(location)
-        system.deleteOnExit(location)
+    with _first_use:
+        if folder not in _run_folders and files.is_direct(spark, folder):
+            atexit.register(_remove_at_exit, *files.locate(spark, folder))
+        _run_folders.add(folder)
     return folder
 
 
+def _remove_at_exit(system: fs.FileSystem, run_folder: str) -> None:
+    with suppress(FileNotFoundError):
+        system.delete_dir(run_folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     if root := spark.conf.get(_SETTING, None):
         return root

@@ -4,7 +4,7 @@ import pytest
 
 from termloom.jobs.corpus import ingest_corpus
 from termloom.jobs.loading import load_dense_vectors, validate_line_inputs
-from termloom.sources import layouts, tree
+from termloom.sources import layouts, listing
 from termloom.sources.corpus import as_corpus, read_corpus, read_flat_corpus, write_corpus
 from termloom.sources.lines import read_lines, read_stopwords
 from termloom.sources.sinks import write_lines
@@ -39,14 +39,14 @@ def test_ingesting_loses_no_file(spark, tmp_path):
 
 
 def test_a_tree_is_listed_whole_in_batches_of_any_size(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tree, "ENTRIES_PER_BATCH", 1)
-    listing = tree.list_tree(spark, [write_files(tmp_path, AWKWARD_FILES)])
-    assert_rows(listing.select("path"), zip(AWKWARD_FILES))
+    monkeypatch.setattr(listing, "ENTRIES_PER_BATCH", 1)
+    listed = listing.list_tree(spark, [write_files(tmp_path, AWKWARD_FILES)])
+    assert_rows(listed.select("path"), zip(AWKWARD_FILES))
 
 
 def test_class_folders_are_listed_by_several_tasks(spark, tmp_path):
     root = write_files(tmp_path, {f"class{number}/1.txt": "" for number in range(8)})
-    written = spark.read.parquet(*tree.list_tree(spark, [root]).inputFiles())
+    written = spark.read.parquet(*listing.list_tree(spark, [root]).inputFiles())
     assert written.where("NOT is_folder").select("_metadata.file_path").distinct().count() > 2
 
 

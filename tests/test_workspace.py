@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from termloom.plans.concurrency import run_together
+from termloom.sources.lines import read_lines
 from termloom.workspace import files, scratch
 from termloom.workspace.journal import Journal
 from termloom.workspace.progress import Progress
@@ -31,6 +32,23 @@ def test_passing_scratch_takes_only_its_own_folders_with_it(spark):
     assert [files.exists(spark, path) for path in (lasting, *passing)] == [True, False, False]
 
 
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_a_path_has_one_absolute_form(spark, tmp_path, prefix):
+    assert files.absolute(spark, f"{prefix}{tmp_path}/a/../b c/") == f"file:{tmp_path}/b c"
+    assert files.absolute(spark, "s3a://bucket/a/../b/") == "s3a://bucket/b"
+
+
+def test_an_input_that_only_spark_can_open_is_read_through_spark(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a.txt": "one", "deep/b.txt": "three"})
+    assert not files.is_direct(spark, "unheard-of://host/in")
+    with mock.patch.object(files, "locate", side_effect=OSError("a failure made up for the test")):
+        assert files.exists(spark, source) and not files.exists(spark, f"{source}/nothing")
+        assert (files.size(spark, source), files.read_text(spark, f"{source}/a.txt")) == (8, "one")
+        assert sorted(read_lines(spark, source).collect()) == [(1, "one"), (2, "three")]
+        with pytest.raises(ValueError, match="can't open"):
+            files.write_text(spark, f"{source}/c.txt", "")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
