@@ -37,6 +37,7 @@ def query(spark: SparkSession, name: str, tables: str, out: str) -> DataFrame:
 
 JOBS = (
     corpus.ingest_corpus,
+    corpus.inventory_corpus,
     corpus.audit_corpus,
     corpus.clean_corpus,
     frequency.count_terms,
@@ -58,6 +59,7 @@ JOBS = (
     retrieval.index_corpus,
     retrieval.search_corpus,
     retrieval.related_terms,
+    retrieval.corpus_phrases,
     points.kmeans_points,
     points.kmeans_points_one_pass,
     points.assign_points,

@@ -1,9 +1,10 @@
-"""Searching a corpus by keyword, and building a thesaurus from stored counts."""
+"""Searching a corpus by keyword, and finding the terms that go together."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.operators import retrieval
+from termloom.operators import cooccurrence, retrieval
 from termloom.operators.cleaning import StopList, clean_corpus, tokenize_whitespace
+from termloom.operators.counting import MIN_COUNT
 from termloom.sources.corpus import read_corpus
 from termloom.sources.counts import read_partial_counts
 from termloom.sources.lines import read_stopwords
@@ -34,14 +35,33 @@ def search_corpus(
 
 
 def related_terms(
-    spark: SparkSession, counts: str, out: str, k: int = retrieval.RELATED_TERMS
+    spark: SparkSession, counts: str, out: str, k: int = cooccurrence.RELATED_TERMS
 ) -> DataFrame:
     """Find the k terms that most typically share documents with each; write them as ``related``."""
     files.claim_outputs(spark, [counts], [out])
-    related = retrieval.related_terms(read_partial_counts(spark, counts), k)
+    related = cooccurrence.related_terms(read_partial_counts(spark, counts), k)
     return save_table(related, files.join(out, "related"))
 
 
+def corpus_phrases(
+    spark: SparkSession,
+    corpus: str,
+    stop_words: str,
+    out: str,
+    min_count: int = MIN_COUNT,
+    min_lift: float = cooccurrence.MIN_LIFT,
+) -> DataFrame:
+    """Clean the .txt files, and find the stems that follow each other far more than by chance.
+
+    Writes ``phrases``: the pairs that occur at least min_count times, and at least min_lift times
+    as often as chance would have it. A pair may span dropped stop words and the ends of lines.
+    """
+    files.claim_outputs(spark, [corpus, stop_words], [out])
+    texts = read_corpus(spark, corpus, only_txt=True)
+    docs = _stems(texts, read_stopwords(spark, stop_words), "file_path")
+    return save_table(cooccurrence.phrases(docs, min_count, min_lift), files.join(out, "phrases"))
+
+
 def _stems(texts: DataFrame, stop_words: DataFrame, key: str) -> DataFrame:
     cleaned = clean_corpus(texts, StopList(stop_words), key=key)
     return tokenize_whitespace(materialize(cleaned.selectExpr(key, "clean_text AS body"), "stems"))

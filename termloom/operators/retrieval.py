@@ -1,19 +1,16 @@
-"""Keyword search over log-scaled TF-IDF, and a thesaurus from shared documents."""
+"""Keyword search over log-scaled TF-IDF."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.counting import MIN_COUNT, row_term_counts
-from termloom.operators.ranking import CENTROID_DECIMALS, SCORE_DECIMALS
+from termloom.operators.counting import row_term_counts
+from termloom.operators.ranking import SCORE_DECIMALS
 from termloom.operators.weighting import save_row_idf, tf_log, tfidf
 from termloom.plans.bounded import collect_if_few
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import top_per_group
-from termloom.plans.skew import key_loads, salted_join
-from termloom.workspace.scratch import materialize
 
 HITS = 10
-RELATED_TERMS = 5
 
 # Up to this many searched terms are named to the scan of the index, which then skips the others.
 _PUSHED_TERMS = 1_000
@@ -39,43 +36,3 @@ def best_hits(index: DataFrame, searches: DataFrame, k: int = HITS) -> DataFrame
     order = [F.round("score", SCORE_DECIMALS).desc(), "file_path"]
     ranked = top_per_group(hits, ["search_no"], order, k, "hit_rank")
     return ranked.select("search_no", "hit_rank", "file_path", "matched", "score")
-
-
-def related_terms(
-    counts: DataFrame, k: int = RELATED_TERMS, min_shared: int = MIN_COUNT
-) -> DataFrame:
-    """For each term, the ``k`` others of highest cosine between their sets of documents.
-
-    Two terms are related if ``min_shared`` documents hold both. Exact counts need the pairs within
-    each document, which are summed as they arise, and those of a long document in many tasks. The
-    ``min_shared - 1`` longest documents make no pairs at all: related terms also meet elsewhere,
-    and each term carries a list of which of those documents hold it.
-    """
-    cells = materialize(counts.select("term", "doc").distinct(), "cells")
-    longest = key_loads(cells, "doc").orderBy(F.desc("_rows"), "doc").take(min_shared - 1)
-    names = F.lit([row["doc"] for row in longest]).cast("array<string>")
-    place = F.nullif(F.array_position(names, F.col("doc")), F.lit(0))
-    terms = cells.groupBy("term").agg(
-        F.count("*").alias("df"), F.collect_list(place).alias("in_longest")
-    )
-    common = Lookup.save(terms.where(F.col("df") >= min_shared), "term", "df")
-    rest = materialize(common.attach(cells.where(place.isNull()), spread_by=["doc"]), "cells")
-
-    work = key_loads(rest, "doc").withColumn("_rows", F.col("_rows") ** 2)
-    others = rest.withColumnRenamed("term", "related_term")
-    pairs = salted_join(rest, others, work, "doc", ["term"], "inner").where("term != related_term")
-    met = materialize(pairs.groupBy("term", "related_term").count(), "pairs")
-
-    renamed = common.table.toDF("related_term", "related_df", "also_in")
-    for side in (common.table, renamed):
-        on, *columns = side.columns
-        lookup = Lookup(side, common.is_small, on)
-        met = lookup.attach(met, *columns, spread_by=["term", "related_term"])
-    related = (
-        met.withColumn("shared_docs", F.expr("count + size(array_intersect(in_longest, also_in))"))
-        .where(F.col("shared_docs") >= min_shared)
-        .withColumn("score", F.expr("shared_docs / sqrt(double(df) * related_df)"))
-    )
-    order = [F.round("score", CENTROID_DECIMALS).desc(), "related_term"]
-    ranked = top_per_group(related, ["term"], order, k, "related_rank")
-    return ranked.select("term", "related_rank", "related_term", "shared_docs", "score")

@@ -1,4 +1,4 @@
-"""Keyword search and related terms."""
+"""Keyword search, related terms and phrases."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,3 +26,9 @@ def related_terms(spark: SparkSession, tables: str) -> DataFrame:
     """For each term of the archive, the five that most typically occur in the same documents."""
     archive = catalog.path(tables, "archive_counts")
     return jobs.related_terms(spark, archive, scratch_folder(spark, "thesaurus"))
+
+
+def corpus_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The pairs of stems that follow each other three times or more, and ten times above chance."""
+    inputs = catalog.paths(tables, "news_files", "stop_words")
+    return jobs.corpus_phrases(spark, *inputs, scratch_folder(spark, "phrases"))
