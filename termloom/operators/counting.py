@@ -10,7 +10,6 @@ from termloom.functions.text import tally
 from termloom.operators.cleaning import Tokenizer, token_rows, tokenize_whitespace
 from termloom.plans.bounded import collect_groups
 from termloom.plans.lookup import Lookup
-from termloom.plans.sizing import fits_broadcast
 from termloom.plans.skew import key_loads
 from termloom.workspace.scratch import materialize
 
@@ -30,8 +29,9 @@ def term_counts(
     def count(texts: DataFrame) -> DataFrame:
         return row_term_counts(tokenize(texts), key).select("term", key, "n", "length")
 
-    repeated = key_loads(corpus, key).where("_rows > 1")
-    shared = Lookup(repeated, fits_broadcast(repeated), key, "_rows")
+    shared = Lookup.save(key_loads(corpus, key).where("_rows > 1"), key, "_rows")
+    if shared.table.isEmpty():
+        return count(corpus)
     alone = count(shared.attach(corpus, spread_by=corpus.columns, how="left_anti"))
     parts = count(shared.attach(corpus, spread_by=corpus.columns))
     merged = parts.groupBy("term", key).agg(F.sum("n").alias("n"))
