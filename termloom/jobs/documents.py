@@ -31,7 +31,7 @@ from termloom.plans.bounded import collect_groups
 from termloom.plans.concurrency import run_together
 from termloom.plans.lookup import Lookup
 from termloom.sources import layouts, sinks
-from termloom.sources.lines import read_lines, read_vocabulary
+from termloom.sources.lines import read_lines, read_vocabulary, vocabulary_size
 from termloom.sources.parsing import accepted, parse_dense_vectors
 from termloom.sources.vectors import (
     read_centroids,
@@ -252,7 +252,7 @@ def assign_documents(
     vectors are in its table, without a cluster, and have no line.
     """
     files.claim_outputs(spark, [vectors, vocabulary, centroids], [out])
-    width = len(read_vocabulary(spark, vocabulary))
+    width = vocabulary_size(spark, vocabulary)
     saved = read_centroids(spark, centroids, width)
     rows = sinks.screen(parse_dense_vectors(read_lines(spark, vectors), width), out)
     space, (fixed,) = vector_space(rows, "line_id", width, saved)
@@ -269,7 +269,7 @@ def sample_start_vectors(
 ) -> DataFrame:
     """Draw k documents without replacement, and write their vectors as ``centroids``."""
     files.claim_outputs(spark, [vectors, vocabulary], [out])
-    rows = read_dense_vectors(spark, vectors, len(read_vocabulary(spark, vocabulary)), out)
+    rows = read_dense_vectors(spark, vectors, vocabulary_size(spark, vocabulary), out)
     drawn = seeding.sample_seeds(rows, k, seed)
     sinks.write_lines(drawn, layouts.DENSE_CENTROIDS, files.join(out, "centroids"))
     return drawn

@@ -12,7 +12,7 @@ from termloom.operators.changes import arrivals
 from termloom.operators.cleaning import tokenize_normalized, tokenize_whitespace
 from termloom.sources import layouts
 from termloom.sources.corpus import read_changes, read_corpus
-from termloom.sources.lines import read_vocabulary
+from termloom.sources.lines import read_vocabulary, vocabulary_size
 from termloom.sources.sinks import write_lines
 from termloom.sources.vectors import read_dense_vectors
 from termloom.workspace import files
@@ -91,7 +91,7 @@ def related_documents(
 ) -> DataFrame:
     """Find about the k most similar documents of every dense vector; write them as ``related``."""
     files.claim_outputs(spark, [vectors, vocabulary], [out])
-    width = len(read_vocabulary(spark, vocabulary))
+    width = vocabulary_size(spark, vocabulary)
     related = neighbours.related_documents(read_dense_vectors(spark, vectors, width, out), width, k)
     return save_table(related, files.join(out, "related"))
 

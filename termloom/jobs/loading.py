@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.vectors import label_dimensions, labelled_vector_cells, vector_cells
 from termloom.sources import parsing
-from termloom.sources.lines import read_lines, read_vocabulary
+from termloom.sources.lines import read_lines, read_vocabulary, vocabulary_size
 from termloom.sources.sinks import save_tables, screen
 from termloom.workspace import files
 from termloom.workspace.tables import save_table
@@ -35,7 +35,7 @@ def validate_line_inputs(
     sources = [source for source in (triples, points, vectors, vocabulary, labelled) if source]
     files.check_paths(spark, sources, [out])
 
-    width = len(read_vocabulary(spark, vocabulary)) if vectors else 0
+    width = vocabulary_size(spark, vocabulary) if vectors else 0
     inputs = [
         ("triple_lines", triples, parsing.parse_triples),
         ("point_lines", points, parsing.parse_points),

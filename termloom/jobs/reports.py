@@ -11,7 +11,7 @@ from termloom.operators import cleaning, counting, profiling, ranking, weighting
 from termloom.operators.cleaning import StopList, tokenize_normalized, tokenize_whitespace
 from termloom.sources.corpus import read_corpus
 from termloom.sources.counts import read_triples
-from termloom.sources.lines import read_stopwords, read_vocabulary
+from termloom.sources.lines import read_stopwords, vocabulary_size
 from termloom.sources.sinks import save_tables, screen
 from termloom.sources.vectors import read_centres, read_dense_vectors, read_points, read_run_inputs
 from termloom.workspace import files
@@ -89,7 +89,7 @@ def split_classes(
 ) -> DataFrame:
     """Split each class of dense vectors into k sub-topics, in the table ``memberships``."""
     files.claim_outputs(spark, [vectors, vocabulary], [out])
-    width = len(read_vocabulary(spark, vocabulary))
+    width = vocabulary_size(spark, vocabulary)
     rows = read_dense_vectors(spark, vectors, width, out).withColumn("label", doc_class("doc"))
     found = grouped.kmeans_within_groups(rows, "label", "line_id", width, k, passes)
     return save_tables(out, memberships=found)

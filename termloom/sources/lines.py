@@ -59,6 +59,12 @@ def read_vocabulary(spark: SparkSession, source: str) -> list[str]:
     return first[0] if first else []
 
 
+def vocabulary_size(spark: SparkSession, source: str) -> int:
+    """The number of terms on the first line of a source, counted where the line is read."""
+    first = F.min_by(F.size(words("raw_line")), "line_id")
+    return read_lines(spark, source).agg(first).first()[0] or 0
+
+
 def _split_into_lines(whole: DataFrame) -> DataFrame:
     """Cut a file as Spark's text source does, without a byte order mark or a last empty line."""
     trimmed = F.regexp_replace("value", r"\A\uFEFF|(?:\r\n|\r|\n)\z", "")

@@ -19,6 +19,10 @@ from termloom.workspace.tables import is_table, local_table, read_table, save_ta
 
 BATCH_SETTING = "spark.termloom.batchBytes"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+# A stream remembers the names of its files for this long, and ignores files that are older than
+# the newest by more. Spark's own week would lose late files silently, so there is no default limit.
+FILE_AGE_SETTING = "spark.termloom.maxFileAge"
+_ANY_AGE = "36500d"
 _FOLLOW_INTERVAL = "30 seconds"
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -151,8 +155,7 @@ def _reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(
         maxBytesPerTrigger=spark.conf.get(BATCH_SETTING, str(default)),
         recursiveFileLookup=True,
-        # By default a file is ignored if it is a week older than the newest one.
-        maxFileAge="36500d",
+        maxFileAge=spark.conf.get(FILE_AGE_SETTING, _ANY_AGE),
     )
 
 
