@@ -1,6 +1,6 @@
 """Moving between Arrow batches and NumPy arrays inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -21,21 +21,37 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices with about two megabytes of ``text`` each, and more only to end a long text."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Slices with about two megabytes in ``column`` each, and more only to end a long value."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
         starts = np.unique((np.cumsum(sizes) - sizes) // _BATCH_BYTES, return_index=True)[1]
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 
 
+def in_slices(work: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    """Apply ``work`` to about two megabytes of texts at a time, and join its results."""
+    parts = small_batches([pa.record_batch({"text": values})])
+    return pa.concat_arrays([work(part["text"]) for part in parts])
+
+
 def list_views(lists: pa.ListArray) -> Iterator[np.ndarray]:
     """Each list of numbers as an array, without copying."""
     values = lists.values.to_numpy()
     return (values[start:end] for start, end in pairwise(lists.offsets.to_pylist()))
 
 
+def as_matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
+    """Vectors as rows of doubles; shorter ones are padded with zeros."""
+    matrix = np.zeros((len(vectors), dimensions))
+    is_given = np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]
+    matrix[is_given] = vectors.flatten().to_numpy()
+    return matrix
+
+
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """Each row of a matrix as a list."""
     rows, width = matrix.shape
@@ -47,3 +63,10 @@ def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     offsets = (bounds * values.itemsize).astype(np.int64)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def from_binary(packed: pa.BinaryArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Undo ``as_binary``."""
+    _, offsets, content = pa.concat_arrays([packed.cast(pa.large_binary())]).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(packed) + 1) // dtype.itemsize
+    return np.frombuffer(content, dtype, bounds[-1]), bounds
