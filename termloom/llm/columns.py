@@ -1,5 +1,6 @@
 """Column expressions that several operators share."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,12 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
 
 
+def lower_ascii(word: Column) -> Column:
+    """A word with A to Z lower-cased. Most have no capital, and are spared the slow translation."""
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.lower(word) == word, word).otherwise(translated)
+
+
 def fingerprint(text: Column) -> Column:
     """Sixteen bytes that identify a text."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
