@@ -10,12 +10,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.text import words
-from termloom.llm import language_id, mixing, packing, personal_data, quality, recipe, secret_scan
+from termloom.llm import (
+    language_id,
+    lm_scoring,
+    mixing,
+    packing,
+    personal_data,
+    quality,
+    recipe,
+    secret_scan,
+    spelling,
+    unigram,
+    whitening,
+)
+from termloom.llm.columns import fingerprint, whole_text
 from termloom.llm.near_duplicates import classify_copies
 from termloom.llm.neighbours import NeighbourIndex
 from termloom.llm.spans import Detector, list_spans
 from termloom.llm.token_shards import read_documents, write_shards
 from termloom.llm.tokens import Vocabulary
+from termloom.plans.lookup import Lookup
 from termloom.workspace.scratch import materialize, scratch_folder
 
 
@@ -99,6 +113,33 @@ def copy_classes(spark: SparkSession, tables: str) -> DataFrame:
     return classify_copies(docs).select("doc_id", "class_id")
 
 
+def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Each text's score under a word baseline and an attention model, with a seventh held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2).alias("held_out")
+    docs = recipe.documents(spark, tables).select(
+        "doc_id", held_out, "text", fingerprint(whole_text()).alias("fingerprint")
+    )
+    vocabulary = recipe.scoring_vocabulary(spark)
+    encoded = materialize(lm_scoring.encode(docs, vocabulary).drop("doc_id", "text"), "ids")
+    model = lm_scoring.train(encoded.where("NOT held_out"), vocabulary)
+    scored = lm_scoring.score(encoded, model).groupBy("fingerprint", "n_subwords")
+    scores = Lookup.save(scored.agg(F.min("score").alias("score")), "fingerprint")
+
+    baseline = unigram.score(docs, unigram.train(docs.where("NOT held_out")))
+    return scores.attach(baseline, "score", "n_subwords", spread_by=["doc_id"]).drop("fingerprint")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 16 leading components of each embedding, scaled to unit variance."""
+    return whitening.audit(recipe.embeddings(spark, tables), recipe.WHITENED_COMPONENTS)
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Each word of the corpus with the more frequent spellings that it leads to."""
+    runs = spelling.letter_runs(recipe.documents(spark, tables))
+    return spelling.group_variants(spelling.count_words(runs))
+
+
 def _span_report(found: DataFrame, base: Sequence[Detector]) -> DataFrame:
     """The number of spans of each base kind, a digest of those spans, and a list of all spans."""
 

@@ -8,6 +8,7 @@ from termloom.queries.catalog import path
 from termloom.workspace.tables import spread
 
 SEQUENCE_TOKENS = 4096
+WHITENED_COMPONENTS = 16
 
 # Weights at the start, middle and end of training. Their means are 3, 1 and 2: the first kind of
 # source fades, the second is saved for the end, and the third peaks in the middle.
@@ -44,3 +45,8 @@ def curriculum(docs: DataFrame) -> Curriculum:
 def packing_vocabulary(spark: SparkSession) -> Vocabulary:
     """The vocabulary in which sequences are packed."""
     return Vocabulary(spark, "word_bpe_49k.json", end_id=1)
+
+
+def scoring_vocabulary(spark: SparkSession) -> Vocabulary:
+    """The subwords of the language model. Like its baseline, they ignore case and white space."""
+    return Vocabulary(spark, "word_bpe_49k.json", end_id=49407, specials_as_text=True)

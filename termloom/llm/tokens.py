@@ -49,17 +49,21 @@ class Vocabulary:
             raise ValueError(f"{path} is too large to be a tokenizer file")
         definition = path.read_text(encoding="utf-8")
         prefer_small_batches(spark)
-        self._end_id, self._specials_as_text = end_id, specials_as_text
+        self.end_id, self._specials_as_text = end_id, specials_as_text
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that aren't null, end to end, and the bounds of each text among them."""
         ids, bounds = self._encoder().encode(texts)
-        ended = np.insert(ids, bounds[1:], self._end_id).astype(ID_TYPE, copy=False)
+        ended = np.insert(ids, bounds[1:], self.end_id).astype(ID_TYPE, copy=False)
         return ended, bounds + np.arange(len(bounds))
 
     def largest_id(self) -> int:
-        return max(self._end_id, self._encoder().largest_id)
+        return max(self.end_id, self._encoder().largest_id)
+
+    def compact_type(self) -> np.dtype:
+        """The narrowest type that holds every id."""
+        return np.dtype("<u2") if self.largest_id() < 2**16 else ID_TYPE
 
     def _encoder(self) -> "_Encoder":
         """A worker keeps a broadcast value from task to task, and so the encoder stored in it."""

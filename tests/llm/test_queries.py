@@ -3,16 +3,16 @@
 import hashlib
 import zlib
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
-from inspect import getmembers, isfunction
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from termloom.llm import queries
+from termloom.llm import queries, queries_sql
+from tests.helpers import run_sql
 from tests.llm import test_personal_data, test_secret_scan
 from tests.llm.samples import load_tokenizer, split_words
+from tests.llm.test_lm_scoring import plain_baseline
 from tests.llm.test_mixing import shared_by_weight
 from tests.llm.test_near_duplicates import plain_classes
 from tests.llm.test_quality import plain_counts
@@ -20,16 +20,15 @@ from tests.llm.test_quality import plain_counts
 
 @pytest.fixture(scope="module")
 def results(spark, larger_tables):
-    """The rows of every query, sorted by its first two columns. The queries run side by side."""
+    """The rows of a query, sorted by its first two columns."""
 
-    def run(query):
-        table = query(spark, larger_tables).toArrow()
-        return table.sort_by([(name, "ascending") for name in table.column_names[:2]]).to_pylist()
+    class Results(dict):
+        def __missing__(self, query):
+            table = query(spark, larger_tables).toArrow()
+            order = [(name, "ascending") for name in table.column_names[:2]]
+            return self.setdefault(query, table.sort_by(order).to_pylist())
 
-    members = getmembers(queries, isfunction)
-    public = [f for name, f in members if f.__module__ == queries.__name__ and name[0] != "_"]
-    with ThreadPoolExecutor(5) as pool:
-        return dict(zip(public, pool.map(run, public)))
+    return Results()
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +120,31 @@ def test_languages_of_held_out_documents(results, docs):
 def test_copy_classes_equal_those_from_all_pairs(results, docs):
     expected = [docs[first]["doc_id"] for first in plain_classes([doc["text"] for doc in docs])]
     assert [row["class_id"] for row in results[queries.copy_classes]] == expected
+
+
+def test_text_probabilities_match_the_baseline_and_find_junk_unlikely(results, docs, larger_tables):
+    found = results[queries.text_probabilities]
+    held_out = [zlib.crc32(str(doc["doc_id"]).encode()) % 7 == 2 for doc in docs]
+    baseline = plain_baseline([doc["text"] for doc, out in zip(docs, held_out) if not out])
+    for doc, out, row in zip(docs, held_out, found, strict=True):
+        assert tuple(row.values())[:6] == (doc["doc_id"], out, *baseline(doc["text"]))
+
+    labels = pq.read_table(f"{larger_tables}/labels.parquet").to_pydict()
+    quality = dict(zip(labels["doc_id"], labels["quality"]))
+    junk, good = (
+        np.mean([r["score"] / r["n_subwords"] for r in found if quality.get(r["doc_id"]) == label])
+        for label in (0, 1)
+    )
+    assert junk < good and -2.5 < good < 0
+
+
+def test_whitened_embeddings_have_the_identity_as_covariance(results):
+    found = results[queries.whitened_embeddings]
+    whitened = np.reshape([row["whitened"] for row in found], (-1, 16))
+    assert np.cov(whitened.T, bias=True) == pytest.approx(np.eye(16), abs=1e-10)
+    assert found[0]["identity_error"] < 1e-10
+
+
+def test_spelling_variants_match_their_statement(results, larger_tables):
+    expected = run_sql(larger_tables, queries_sql.SPELLING_VARIANTS).sort_by("word")
+    assert results[queries.spelling_variants] == expected.to_pylist()
