@@ -14,7 +14,7 @@ from termloom.workspace.scratch import materialize
 RELATED_TERMS = 5
 MIN_LIFT = 10.0
 
-_MOST_SPARED_DOCUMENTS = 62
+_MASK_BITS = 62
 
 
 def related_terms(
@@ -38,8 +38,10 @@ def related_terms(
     named = Lookup.save(first_terms, "other_documents").attach(
         nearest, "related_term", spread_by=["documents"]
     )
-    lists = Lookup.save(top_per_group(named, ["documents"], _best_first(), k + 1, "place"), "documents")
-    related = lists.attach(terms, "related_term", "shared_docs", "score", spread_by=["term"])
+    lists = top_per_group(named, ["documents"], _best_first(), k + 1, "place")
+    related = Lookup.save(lists, "documents").attach(
+        terms, "related_term", "shared_docs", "score", spread_by=["term"]
+    )
     others = related.where("term != related_term")
     ranked = top_per_group(others, ["term"], _best_first(), k, "related_rank")
     return ranked.select("term", "related_rank", "related_term", "shared_docs", "score")
@@ -54,7 +56,7 @@ def phrases(docs: DataFrame, min_count: int = MIN_COUNT, min_lift: float = MIN_L
     """
 
     def consecutive(tokens: Column) -> Column:
-        pairs = F.transform(tokens, lambda token, i: F.concat(token, F.lit(" "), F.get(tokens, i + 1)))
+        pairs = F.transform(tokens, lambda own, i: F.concat(own, F.lit(" "), F.get(tokens, i + 1)))
         return F.array_compact(pairs)
 
     by_row = row_term_counts(docs.select(bind(F.col("tokens"), consecutive).alias("tokens")))
@@ -68,7 +70,9 @@ def phrases(docs: DataFrame, min_count: int = MIN_COUNT, min_lift: float = MIN_L
     is_frequent = F.col("n") >= min_count
     found = pairs.where(is_frequent)
     for side, total in ("first_term", "starting"), ("second_term", "ending"):
-        sums = pairs.groupBy(side).agg(F.sum("n").alias(total), F.count_if(is_frequent).alias("kept"))
+        sums = pairs.groupBy(side).agg(
+            F.sum("n").alias(total), F.count_if(is_frequent).alias("kept")
+        )
         margin = Lookup.save(sums.where("kept > 0"), side, "kept")
         found = margin.attach(found, total, spread_by=["first_term", "second_term"])
 
@@ -102,7 +106,7 @@ def _shared_documents(cells: DataFrame, groups: Lookup, min_shared: int) -> Data
     held = groups.attach(cells, "group", spread_by=["doc"]).select("doc", "group")
     held = materialize(held, "cells")
     sizes = materialize(key_loads(held, "doc"), "sizes")
-    longest = sizes.orderBy(F.desc("_rows"), "doc").take(min(min_shared - 1, _MOST_SPARED_DOCUMENTS))
+    longest = sizes.orderBy(F.desc("_rows"), "doc").take(min(min_shared - 1, _MASK_BITS))
     spared = F.lit([row["doc"] for row in longest]).cast("array<string>")
     held = held.withColumn("place", F.array_position(spared, F.col("doc")).cast("int"))
     masks = held.where("place > 0").groupBy("group").agg(F.expr("bit_or(1L << place) AS mask"))

@@ -30,7 +30,8 @@ _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:(?=/)(?://[^/]*)?)(.*)", re.DOTALL)
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme, free of ``..`` and, on a local disk, of symbolic links."""
-    origin, below = found.groups() if (found := _URI.match(path)) else (_default_origin(spark), path)
+    uri = _URI.match(path)
+    origin, below = uri.groups() if uri else (_default_origin(spark), path)
     if origin.startswith("file:"):
         return f"file:{os.path.realpath(below)}"
     home = f"/user/{spark.sparkContext.sparkUser()}"

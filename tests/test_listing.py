@@ -39,7 +39,7 @@ class Bucket:
         return sorted({prefix + "".join(rest.partition("/")[:2]) for rest in below})
 
     def list_objects_v2(self, **request):
-        prefix, size, token = request["Prefix"], request["MaxKeys"], request.get("ContinuationToken")
+        prefix, size, token = map(request.get, ["Prefix", "MaxKeys", "ContinuationToken"])
         assert size <= 20 and request["Delimiter"] == "/"
         names = self.names(prefix, lambda key: key > (token or request["StartAfter"]))
         names = [name for name in names if name != token]
@@ -127,8 +127,8 @@ def test_the_sizes_in_a_large_mounted_folder_are_fetched_apart(spark, tmp_path,
 def test_cuts_divide_any_range_of_names_without_loss_or_overlap(kind):
     chance = random.Random(0)
     for _ in range(40):
-        names = {"".join(chance.choices("ab.0é\U0010ffff", k=chance.randint(1, 5))) for _ in range(80)}
-        names = sorted(name + chance.choice(["", "", "/"]) for name in names)
+        names = {"".join(chance.choices("ab.0é\U0010ffff", k=1 + n % 5)) for n in range(80)}
+        names = sorted(name + chance.choice(["", "", "/"]) for name in sorted(names))
         store = kind("any://bucket")
         store.client = Bucket(name + "inner" * name.endswith("/") for name in names)
         after, until = chance.choice(names[:20]), chance.choice([None, *names[40:]])
@@ -160,7 +160,8 @@ def test_a_store_that_cannot_page_still_loses_no_file(spark, tmp_path, monkeypat
 
 
 def test_an_inventory_sizes_up_each_folder(spark, tmp_path):
-    root = write_files(tmp_path / "in", {"a/Sport/1.txt": "12345", "a/Sport/2.md": "", "3.txt": "é"})
+    texts = {"a/Sport/1.txt": "12345", "a/Sport/2.md": "", "3.txt": "é"}
+    root = write_files(tmp_path / "in", texts)
     assert_rows(
         inventory_corpus(spark, root, str(tmp_path / "out")),
         [("a/Sport", "sport", 2, 1, 1, 5, 5), ("", "", 1, 1, 0, 2, 2)],
