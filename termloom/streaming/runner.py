@@ -1,7 +1,6 @@
 """Reading streams, and running them so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from termloom.operators.changes import arrivals
 from termloom.plans.concurrency import run_together
+from termloom.session import defaulting
 from termloom.sources.corpus import CHANGES_SCHEMA
 from termloom.sources.lines import LINES_SCHEMA, unnumbered
 from termloom.sources.parsing import malformed
@@ -114,7 +114,7 @@ def run(spark: SparkSession, follow: bool, *writers: DataStreamWriter) -> None:
     trigger = {"processingTime": _FOLLOW_INTERVAL} if follow else {"availableNow": True}
     queries = []
     try:
-        with _state_on_disk(spark):
+        with defaulting(spark, {_STATE_STORE_SETTING: _ROCKSDB}):
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
         enough_have_ended = any if follow else all
@@ -137,19 +137,6 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return read_table(spark, folder, schema).drop("batch")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with their state in RocksDB, unless the session has chosen a state store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
 def _reader(spark: SparkSession) -> DataStreamReader:
     default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     return spark.readStream.options(
