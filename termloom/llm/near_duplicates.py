@@ -6,10 +6,9 @@ are never listed:
 
 1. Each member is compared with one *pivot*. That settles buckets of two, and groups of near copies
    of any size, in linear time.
-2. In buckets that still hold several classes, a member with too many shingles of its own to match
-   anything is set aside. That settles buckets that only a common passage made, also in linear time.
-3. The remaining members outside the pivot's class are compared with all others that remain, in
-   tiles of bounded size that return only links that join two classes.
+2. Buckets that still hold several classes, as a common passage makes them, go to the exact filter
+   of ``prefix_filter``. It names the few pairs of different classes that are left to align, each
+   once, however many buckets they share.
 """
 
 from functools import partial
@@ -18,29 +17,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.text import words
-from termloom.llm.batches import prefer_small_batches
 from termloom.llm.columns import fingerprint, unwrap, whole_text, wrap
 from termloom.llm.components import connected_components
-from termloom.llm.order_minhash import (
-    TOLERANCE,
-    OrderMinHash,
-    link_tiles,
-    list_shingles,
-    sketch_texts,
-)
+from termloom.llm.order_minhash import OrderMinHash, link_tiles, sketch_texts
+from termloom.llm.prefix_filter import rival_pairs
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import top_per_group
 from termloom.plans.skew import key_loads, salted_join
-from termloom.workspace.scratch import (
-    materialize,
-    passing_scratch,
-    scratch_folder,
-    small_scratch_tables,
-)
+from termloom.session import SMALL_BATCHES, defaulting
+from termloom.workspace.scratch import materialize, passing_scratch, scratch_folder
 
-# A block of a tile holds about this many shingles, and a short text counts as a 1,024th of that.
-BLOCK_SHINGLES = 2**18
-_NODES_PER_FILE = 2**14
+# A task holds about this many words at most, while the texts to compare them with stream past.
+TILE_WORDS = 2**19
 
 
 def classify_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -66,15 +54,13 @@ def drop_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataF
 def _with_classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     """The wrapped documents with the columns of ``_classes``, which are null where no copy is."""
     spark = docs.sparkSession
-    prefer_small_batches(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     texts = texts.withColumn("fingerprint", fingerprint(F.col("text")))
     folder = scratch_folder(spark, "classes")
-    with passing_scratch(spark):
+    with passing_scratch(spark), defaulting(spark, SMALL_BATCHES):
         nodes = _sketch_nodes(texts, method)
-        with small_scratch_tables(spark, 1 + nodes.count() // _NODES_PER_FILE):
-            classes = _classes(nodes, _connect(nodes, texts, method))
-            classes = Lookup.save(classes, "fingerprint", folder=folder)
+        classes = _classes(nodes, _connect(nodes, texts, method))
+        classes = Lookup.save(classes, "fingerprint", folder=folder)
     rows = wrap(docs, doc_id=F.col("doc_id").cast("bigint"), fingerprint=fingerprint(whole_text()))
     columns = "class_id", "class_size", "is_first_text"
     return classes.attach(rows, *columns, spread_by=["doc_id"], how="left")
@@ -99,12 +85,14 @@ def _connect(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
     found = Lookup.save(wanted, "fingerprint").attach(texts, "node", spread_by=["doc_id"])
     contents = materialize(found.select("node", _word_hashes()).dropDuplicates(["node"]), "words")
 
-    roots = connected_components(_verify(_pivot_tiles(members, method), contents, method))
-    unsettled = _unsettled(members, roots)
+    alone = contents.withColumn("label", F.col("node"))
+    roots = connected_components(_verify(_pivot_pairs(members, method), alone, method))
+    unsettled = contents.join(_unsettled(members, roots), "node")
+    unsettled = materialize(unsettled.withColumn("size", F.size("words")), "unsettled")
     if unsettled.isEmpty():
         return roots
-    tiles = _block_tiles(_able_to_match(unsettled, contents, method))
-    return connected_components(_verify(tiles, contents, method).union(roots))
+    links = _verify(rival_pairs(unsettled, method), unsettled, method)
+    return connected_components(links.union(roots))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -128,97 +116,38 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _pivot_tiles(members: DataFrame, method: OrderMinHash) -> DataFrame:
-    """A tile for each different pair of a member and its pivot whose sizes allow a match."""
-    ratio = F.least("size", "pivot_size") / F.greatest("size", "pivot_size")
-    pairs = members.where("node != pivot").where(ratio >= method.min_overlap - TOLERANCE)
-    sides = F.posexplode(F.array("pivot", "node")).alias("side", "node")
-    return (
-        pairs.select("pivot", "node")
-        .distinct()
-        .select(F.xxhash64("pivot", "node").alias("tile"), sides)
-        .select("tile", (F.col("side") == 0).alias("is_held"), "node", F.col("node").alias("label"))
-    )
+def _pivot_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    """``(node, other)`` for each pivot and member whose sizes allow a match."""
+    limit = method.edit_share * F.greatest("size", "pivot_size")
+    pairs = members.where("node != pivot").where(F.expr("abs(size - pivot_size)") <= limit)
+    return pairs.select("pivot", "node").toDF("node", "other")
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members, pivots aside, of buckets in which they are not yet of one class.
-
-    ``label`` is a member's class so far, and ``is_open`` tells that it is not the pivot's.
-    """
-    labelled = members.join(roots, "node", "left").select(
-        "bucket", "node", "size", "pivot", F.coalesce("root", "node").alias("label")
-    )
-    is_pivot = F.col("node") == F.col("pivot")
-    other_label = F.when(~is_pivot, F.col("label"))
-    buckets = labelled.groupBy("bucket").agg(
-        (F.min(other_label) < F.max(other_label)).alias("is_mixed"),
-        F.max(F.when(is_pivot, F.col("label"))).alias("pivot_label"),
-        F.min("size").alias("least_size"),
-    )
+    """``(node, label)`` for the members of buckets that, pivots aside, hold several classes."""
+    labelled = members.where("node != pivot").join(roots, "node", "left")
+    labelled = labelled.select("bucket", "node", F.coalesce("root", "node").alias("label"))
+    buckets = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("is_mixed"))
     mixed = Lookup.save(buckets.where("is_mixed"), "bucket")
-    rows = mixed.attach(labelled.where(~is_pivot), "pivot_label", "least_size", spread_by=["node"])
-    is_open = (F.col("label") != F.col("pivot_label")).alias("is_open")
-    rows = rows.select("bucket", "node", "size", "least_size", "label", is_open)
-    return materialize(rows, "unsettled")
-
-
-def _able_to_match(unsettled: DataFrame, contents: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Drop the members whose overlap with any other is provably too small."""
-    private = (
-        contents.join(unsettled.select("node").distinct(), "node", "left_semi")
-        .mapInArrow(partial(list_shingles, method=method), "node bigint, shingles array<bigint>")
-        .select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("private"))
-    )
-    own = F.coalesce("private", F.lit(0))
-    most_shared = F.col("size") - own
-    best_overlap = most_shared / (own + F.greatest("least_size", most_shared))
-    able = unsettled.join(private, "node", "left")
-    return materialize(able.where(best_overlap >= method.min_overlap - TOLERANCE), "able")
-
+    return mixed.attach(labelled, spread_by=["node"]).select("node", "label").distinct()
 
-def _block_tiles(members: DataFrame) -> DataFrame:
-    """Deal each bucket's members into blocks, the open ones first, and pair those with all."""
-    weight = F.greatest("size", F.lit(BLOCK_SHINGLES // 1024)) / BLOCK_SHINGLES
 
-    def blocks(is_counted: Column) -> Column:
-        return F.ceil(F.sum(F.when(is_counted, F.least(weight, F.lit(1))).otherwise(0)))
+def _verify(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The links ``(a, b)`` between labels, for pairs among texts of ``(node, label, words)``.
 
-    buckets = members.groupBy("bucket").agg(
-        blocks(F.col("is_open")).alias("open_blocks"),
-        blocks(~F.col("is_open")).alias("settled_blocks"),
-        (F.min("label") < F.max("label")).alias("is_mixed"),
-    )
-    rows = Lookup.save(buckets.where("is_mixed"), "bucket").attach(
-        members, "open_blocks", "settled_blocks", spread_by=["node"]
-    )
-    n_open, n_settled, draw = F.col("open_blocks"), F.col("settled_blocks"), F.xxhash64("node")
-    own = F.when(F.col("is_open"), F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_settled))
-
-    def seat(held: Column, visiting: Column, is_held: bool) -> Column:
-        tile = F.xxhash64("bucket", held, visiting)
-        return F.struct(tile.alias("tile"), F.lit(is_held).alias("is_held"))
-
-    later = F.sequence(own, n_open + n_settled - 1)
-    earlier_open = F.sequence(F.lit(0), F.least(own, n_open - 1))
-    as_held = F.transform(later, lambda block: seat(own, block, True))
-    as_visitor = F.transform(earlier_open, lambda block: seat(block, own, False))
-    seats = F.when(F.col("is_open"), F.concat(as_held, as_visitor)).otherwise(as_visitor)
-    return rows.select(F.inline(seats), "node", "label")
-
-
-def _verify(tiles: DataFrame, contents: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The links ``(a, b)`` between labels, from rows of ``(tile, is_held, node, label)``."""
-    tiles = materialize(tiles, "tiles")
+    Each ``other`` is dealt to one tile by its hash, and each ``node`` visits the tiles that hold
+    any of its partners. So a text is sent once per tile at most, and a large group fills all tasks.
+    """
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = max((texts.agg(F.sum(F.size("words"))).first()[0] or 0) // TILE_WORDS, partitions)
+    visits = pairs.groupBy("node", F.pmod(F.xxhash64("other"), tiles).alias("tile"))
+    visits = materialize(visits.agg(F.collect_set("other").alias("partners")), "visits")
+    held = visits.select(F.explode("partners").alias("node"), "tile").distinct()
+    seats = visits.unionByName(held, allowMissingColumns=True)
     return (
-        salted_join(tiles, contents, key_loads(tiles, "node"), "node", ["tile"], "inner")
-        .repartition("tile")
-        .sortWithinPartitions("tile", F.desc("is_held"))
+        salted_join(seats, texts, key_loads(visits, "node"), "node", ["tile"], "inner")
+        .repartition(partitions, "tile")
+        .sortWithinPartitions("tile", F.isnotnull("partners"))
         .mapInArrow(partial(link_tiles, method=method), "a bigint, b bigint")
     )
 

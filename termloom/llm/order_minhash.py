@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from termloom.llm.alignment import within_edits
 from termloom.llm.batches import as_lists, list_views
 
 # Thresholds are decimal fractions, which doubles miss by less than this.
-TOLERANCE = 1e-9
+_TOLERANCE = 1e-9
 
 # The constants of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -29,158 +30,133 @@ _CELLS_AT_ONCE = 2**20
 class OrderMinHash:
     """What counts as a near copy, and how candidates are found.
 
-    A *shingle* is a run of ``shingle_words`` lower-cased words, labelled with the number of times
-    that the text has already had that run; a shorter text is a single shingle. Two texts are near
-    copies if the Jaccard similarity of their shingles is at least ``min_overlap`` and their edit
-    similarity, 1 - word edits / words of the longer, is at least ``min_edit_similarity``. So texts
-    with the same passages in another order are not.
+    Two texts are near copies if their edit similarity, 1 - word edits / words of the longer, is at
+    least ``min_similarity``. Words are lower-cased. Only alignment decides this, so a few scattered
+    changes leave a near copy, and the same passages in another order do not.
 
-    Each of the ``sketches`` takes the ``picks`` shingles of least hash, in the order of the text.
-    Texts with an equal sketch are candidates. If their shared shingles are in the same order, they
-    are missed with a probability near (1 - overlap ** picks) ** sketches: 3 in a million at 0.8.
+    A *shingle* is a run of ``shingle_words`` words, labelled with the number of times that the text
+    has already had that run; a shorter text is a single shingle. Each of the ``sketches`` takes the
+    ``picks`` shingles of least hash, in the order of the text. Texts with an equal sketch are
+    candidates. If their shingles have the Jaccard similarity J, they are missed with a probability
+    near (1 - J ** picks) ** sketches. With words changed at random, that is 4 in a million at an
+    edit similarity of 0.9, 5 in a thousand at 0.85, and 8 in a hundred at 0.8.
     """
 
     shingle_words: int = 5
-    min_overlap: float = 0.8
-    min_edit_similarity: float = 0.8
-    picks: int = 4
-    sketches: int = 24
+    min_similarity: float = 0.8
+    picks: int = 2
+    sketches: int = 64
     seed: int = 0
 
+    @property
+    def edit_share(self) -> float:
+        """The edits that are allowed for each word of the longer text."""
+        return 1 - self.min_similarity + _TOLERANCE
+
     def shingles(self, words: np.ndarray) -> np.ndarray:
         """The hashes of a text's shingles, in order. They are all different."""
-        count = max(len(words) - self.shingle_words + 1, 1)
-        spread = _mix(words.astype(np.uint64) + _STEP)
-        hashes = np.zeros(count, np.uint64)
-        for shift in range(min(self.shingle_words, len(words))):
-            hashes = hashes * _STEP + spread[shift : shift + count]
-        ordered = np.sort(hashes)
-        if (ordered[1:] == ordered[:-1]).any():
-            occurrences = np.arange(count) - np.searchsorted(ordered, ordered)
-            hashes[np.argsort(hashes, kind="stable")] += occurrences.astype(np.uint64)
-        return _mix(hashes)
+        return label_occurrences(hash_runs(words, min(self.shingle_words, len(words))))
 
     def buckets(self, shingles: np.ndarray) -> np.ndarray:
         """One number for each sketch of a text."""
-        picks = min(self.picks, len(shingles))
-        step = max(_CELLS_AT_ONCE // len(shingles), 1)
-        least = np.empty((self.sketches, picks), np.int64)
+        step, short = max(_CELLS_AT_ONCE // len(shingles), 1), shingles.astype(np.uint32)
+        least = np.empty((min(self.picks, len(shingles)), self.sketches), np.int64)
         for start in range(0, self.sketches, step):
-            ranks = self._orders[start : start + step, None] * shingles
-            least[start : start + step] = ranks.argpartition(picks - 1)[:, :picks]
-        keys = self._orders
-        for picked in shingles[np.sort(least)].T:
+            ranks = self._orders[start : start + step, None] * short
+            for pick in least[:, start : start + step]:
+                ranks[np.arange(len(ranks)), ranks.argmin(axis=1, out=pick)] = 2**32 - 1
+        keys = self._orders.astype(np.uint64)
+        for picked in shingles[np.sort(least, axis=0)]:
             keys = keys * _STEP + picked
         return keys.view(np.int64)
 
-    def aligns(self, first: np.ndarray, second: np.ndarray) -> bool:
-        longer = max(len(first), len(second))
-        limit = math.floor((1 - self.min_edit_similarity + TOLERANCE) * longer)
-        return within_edits(first, second, limit)
+    def aligns(self, first: "Text", second: "Text") -> bool:
+        """Whether two texts are near copies. Each word that only the longer has takes an edit."""
+        longer = max(len(first.words), len(second.words))
+        limit = math.floor(self.edit_share * longer)
+        shared = len(np.intersect1d(first.bag, second.bag, assume_unique=True))
+        return longer - shared <= limit and within_edits(first.words, second.words, limit)
 
     @cached_property
     def _orders(self) -> np.ndarray:
         """Multiplying by each of these odd numbers puts the shingles in another random order."""
-        return np.random.default_rng(self.seed).integers(2**64, size=self.sketches, dtype="u8") | 1
+        return np.random.default_rng(self.seed).integers(2**32, size=self.sketches, dtype="u4") | 1
+
 
+class Text(NamedTuple):
+    """A text's class so far, its words, and those words labelled by their occurrence."""
 
-class _Member(NamedTuple):
-    tile: int
-    is_held: bool
     label: int
     words: np.ndarray
+    bag: np.ndarray
 
 
-def sketch_texts(
-    batches: Iterator[pa.RecordBatch], method: OrderMinHash
-) -> Iterator[pa.RecordBatch]:
-    """Replace ``words`` by ``size``, the number of shingles, and ``buckets``."""
-    for batch in batches:
-        sizes = np.empty(len(batch), np.int32)
-        buckets = np.empty((len(batch), method.sketches), np.int64)
-        for row, words in enumerate(list_views(batch["words"])):
-            shingles = method.shingles(words)
-            sizes[row], buckets[row] = len(shingles), method.buckets(shingles)
-        sized = batch.drop_columns("words").append_column("size", pa.array(sizes))
-        yield sized.append_column("buckets", as_lists(buckets))
+def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of so many words, in order."""
+    hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    spread = _mix(words.astype(np.uint64) + _STEP)
+    for shift in range(length):
+        hashes = hashes * _STEP + spread[shift : shift + len(hashes)]
+    return hashes
+
 
+def label_occurrences(hashes: np.ndarray) -> np.ndarray:
+    """Hash each value together with the number of times that it has come before."""
+    ordered = np.sort(hashes)
+    if (ordered[1:] == ordered[:-1]).any():
+        occurrences = np.empty_like(hashes)
+        earlier = np.arange(len(hashes)) - np.searchsorted(ordered, ordered)
+        occurrences[np.argsort(hashes, kind="stable")] = earlier
+        hashes = hashes + occurrences
+    return _mix(hashes)
 
-def list_shingles(
+
+def sketch_texts(
     batches: Iterator[pa.RecordBatch], method: OrderMinHash
 ) -> Iterator[pa.RecordBatch]:
-    """Replace ``words`` by ``shingles``."""
+    """Replace ``words`` by their number, ``size``, and by ``buckets``."""
     for batch in batches:
-        lists = [method.shingles(words).view(np.int64) for words in list_views(batch["words"])]
-        shingles = pa.array(lists, pa.list_(pa.int64()))
-        yield batch.drop_columns("words").append_column("shingles", shingles)
+        buckets = [method.buckets(method.shingles(words)) for words in list_views(batch["words"])]
+        sized = batch.drop_columns("words").append_column("size", batch["words"].value_lengths())
+        yield sized.append_column("buckets", as_lists(np.array(buckets)))
 
 
 def link_tiles(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[pa.RecordBatch]:
     """Pairs ``(a, b)`` of labels that connect the near copies within each tile.
 
-    The rows come by tile, its held members first. Each other member is compared with those.
+    The rows come by tile, first those to be held. Each other row names its ``partners`` among them.
     """
 
-    def members() -> Iterator[_Member]:
+    def members() -> Iterator[tuple]:
         for batch in batches:
-            fields = (batch[name].to_pylist() for name in ("tile", "is_held", "label"))
-            yield from map(_Member, *fields, list_views(batch["words"]))
+            fields = (batch[name].to_pylist() for name in ("tile", "node", "label", "partners"))
+            yield from zip(*fields, list_views(batch["words"]))
 
-    def as_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.array(pairs, np.int64).reshape(-1, 2).T), ["a", "b"])
+    for _, tile in groupby(members(), itemgetter(0)):
+        if links := list(_link_tile(tile, method)):
+            yield pa.record_batch(list(np.array(links, np.int64).T), ["a", "b"])
 
-    links = []
-    for _, tile in groupby(members(), lambda member: member.tile):
-        links += _link_tile(tile, method)
-        if len(links) >= 2**16:
-            yield as_batch(links)
-            links = []
-    yield as_batch(links)
 
-
-def _link_tile(tile: Iterable[_Member], method: OrderMinHash) -> Iterator[tuple[int, int]]:
+def _link_tile(tile: Iterable[tuple], method: OrderMinHash) -> Iterator[tuple[int, int]]:
     """Texts that are already connected are not aligned, so there are fewer links than members."""
-    held, postings, parents = [], None, {}
+    held, parents = {}, {}
 
     def root(label: int) -> int:
         while label in parents:
             parents[label] = label = parents.get(parents[label], parents[label])
         return label
 
-    for member in tile:
-        if member.is_held:
-            held.append(member)
-            continue
-        if not held:
-            return
-        postings = postings or _Postings([method.shingles(other.words) for other in held])
-        overlaps = postings.jaccard(method.shingles(member.words))
-        for number in np.flatnonzero(overlaps >= method.min_overlap - TOLERANCE):
-            own, other = root(member.label), root(held[number].label)
-            if own != other and method.aligns(member.words, held[number].words):
-                parents[own] = other
+    for _, node, label, partners, words in tile:
+        text = Text(label, words, label_occurrences(hash_runs(words, 1)))
+        if partners is None:
+            held[node] = text
+        for partner in map(held.get, partners or ()):
+            own, other = root(label), root(partner.label)
+            if own != other and method.aligns(text, partner):
+                parents[other] = own
                 yield own, other
 
 
-class _Postings:
-    """The shingles of several texts in one sorted array, to compare another text with all."""
-
-    def __init__(self, texts: list[np.ndarray]):
-        self._sizes = np.array([len(shingles) for shingles in texts])
-        shingles = np.concatenate(texts)
-        order = np.argsort(shingles)
-        self._shingles = shingles[order]
-        self._owners = np.repeat(np.arange(len(texts)), self._sizes)[order]
-
-    def jaccard(self, shingles: np.ndarray) -> np.ndarray:
-        ordered = np.sort(shingles)
-        ends = np.searchsorted(self._shingles, ordered, "right")
-        counts = ends - np.searchsorted(self._shingles, ordered, "left")
-        places = np.arange(counts.sum()) + np.repeat(ends - np.cumsum(counts), counts)
-        shared = np.bincount(self._owners[places], minlength=len(self._sizes))
-        return shared / (self._sizes + len(shingles) - shared)
-
-
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> 30) * _MIXERS[0]
     values = (values ^ values >> 27) * _MIXERS[1]

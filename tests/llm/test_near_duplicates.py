@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,35 +11,58 @@ from termloom.llm.alignment import within_edits
 from termloom.llm.components import connected_components
 from termloom.llm.near_duplicates import classify_copies, drop_copies
 from termloom.llm.order_minhash import OrderMinHash
+from termloom.llm.prefix_filter import rival_pairs
 from termloom.workspace.tables import local_table
 from tests.llm.samples import documents, prose, split_words
 
 
 def edit_distance(first, second):
-    row = list(range(len(second) + 1))
-    for i, a in enumerate(first, 1):
-        above, row = row, [i]
-        for j, b in enumerate(second):
-            row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
-    return row[-1]
+    """The full table, row by row."""
+    second, steps = np.array(second), np.arange(len(second) + 1)
+    row = steps
+    for word in first:
+        row = np.append(row[0] + 1, np.minimum(row[:-1] + (second != word), row[1:] + 1))
+        row = np.minimum.accumulate(row - steps) + steps
+    return int(row[-1])
 
 
 def plain_classes(texts):
-    """The first text of each text's class, from all pairs."""
-    words = [split_words((text or "").lower()) for text in texts]
-    shingles = [Counter(tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))) for w in words]
-    classes = list(range(len(texts)))
+    """The first text of each text's class, from the edit similarity of all pairs."""
+    words = [list(map(hash, split_words((text or "").lower()))) for text in texts]
+    bags, classes = list(map(Counter, words)), list(range(len(texts)))
     for a, b in combinations(classes, 2):
-        if classes[a] == classes[b] or shingles[a].keys().isdisjoint(shingles[b].keys()):
+        shorter, longer = sorted([len(words[a]), len(words[b])])
+        # Each word that only the longer text has takes an edit, which rules most pairs out.
+        if classes[a] == classes[b] or 5 * shorter < 4 * longer:
             continue
-        if 5 * (shingles[a] & shingles[b]).total() < 4 * (shingles[a] | shingles[b]).total():
+        if 5 * (bags[a] & bags[b]).total() < 4 * longer:
             continue
-        if 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b])):
+        if 5 * edit_distance(words[a], words[b]) <= longer:
             kept, merged = sorted([classes[a], classes[b]])
             classes = [kept if each == merged else each for each in classes]
     return classes
 
 
+def classes_and_pairs(spark, texts):
+    """The class of each text, and how many pairs were sent to be aligned."""
+    verify, pairs = near_duplicates._verify, []
+
+    def counting(scheduled, *others):
+        pairs.append(scheduled.distinct().count())
+        return verify(scheduled, *others)
+
+    with mock.patch.object(near_duplicates, "_verify", counting):
+        found = classify_copies(documents(spark, list(enumerate(texts))))
+    return [row.class_id for row in found.orderBy("doc_id").collect()], pairs
+
+
+def scattered(text, seed, edits):
+    words = split_words(text)
+    for place in random.Random(seed).sample(range(len(words)), edits):
+        words[place] = f"new{seed}at{place}"
+    return " ".join(words)
+
+
 def edited(text, seed, edits, choices=10**9):
     chance, words = random.Random(seed), split_words(text)
     for _ in range(edits):
@@ -62,7 +86,7 @@ def mixed_texts():
 
 @pytest.mark.parametrize("session", ["spark", "no_broadcast_spark"])
 def test_classes_equal_those_from_all_pairs(request, monkeypatch, session):
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1024)
+    monkeypatch.setattr(near_duplicates, "TILE_WORDS", 1024)
     texts = mixed_texts()
     found = classify_copies(documents(request.getfixturevalue(session), list(enumerate(texts))))
     expected = plain_classes(texts)
@@ -71,19 +95,52 @@ def test_classes_equal_those_from_all_pairs(request, monkeypatch, session):
     ]
 
 
-def test_a_large_group_and_a_common_passage_need_no_comparison_of_blocks(spark, monkeypatch):
+def test_a_large_group_and_a_common_passage_need_no_comparison_beyond_pivots(spark):
     texts = [edited(prose(0, 200), n, 1) for n in range(1000)]
     texts += [f"{prose(1, 70)} {prose(n, 30)}" for n in range(1000, 2000)]
-    block_tiles, left_over = near_duplicates._block_tiles, []
-
-    def counting(members):
-        left_over.append(members.count())
-        return block_tiles(members)
-
-    monkeypatch.setattr(near_duplicates, "_block_tiles", counting)
-    found = classify_copies(documents(spark, list(enumerate(texts))))
-    assert sorted(row.class_id for row in found.collect()) == [0] * 1000 + list(range(1000, 2000))
-    assert left_over == [0]
+    classes, pairs = classes_and_pairs(spark, texts)
+    assert classes == [0] * 1000 + list(range(1000, 2000))
+    assert pairs[1:] == [0]
+
+
+def test_two_groups_with_a_common_passage_cost_linear_work(spark):
+    work = []
+    for size in (1000, 2000):
+        bases = [f"{prose(0, 140)} {prose(group, 60)}" for group in (1, 2)]
+        texts = [scattered(bases[n // size], n, 3) for n in range(2 * size)]
+        texts += [scattered(base, -1, 50) for base in bases]
+        classes, pairs = classes_and_pairs(spark, texts)
+        assert classes == [0] * size + [size] * size + [2 * size, 2 * size + 1]
+        work.append(sum(pairs))
+    assert work[1] < 2.4 * work[0] and work[1] < 4 * 4000
+
+
+def test_scattered_edits_up_to_the_threshold_are_caught_and_none_beyond(spark):
+    originals = [prose(n, 200) for n in range(450)]
+    edits = [1 + n % 45 for n in range(450)]
+    copies = map(scattered, originals, range(450), edits)
+    classes, _ = classes_and_pairs(spark, [*originals, *copies])
+    caught = Counter(count for n, count in enumerate(edits) if classes[450 + n] == n)
+    assert all(caught[count] == 10 for count in range(1, 21))
+    assert caught.total() >= 0.97 * 400 and max(caught) == 40
+    assert len(set(classes)) == 900 - caught.total()
+
+
+def test_the_prefix_filter_loses_no_pair_of_different_classes(spark):
+    chance, texts = random.Random(0), []
+    for base in (chance.choices(range(most), k=size) for most in (3, 900) for size in (5, 14, 40)):
+        for _ in range(40):
+            texts.append(list(base))
+            for place in chance.choices(range(len(base)), k=chance.randint(0, len(base) // 4)):
+                added = chance.choices(range(999), k=chance.randint(0, 1))
+                texts[-1][place : place + chance.randint(0, 1)] = added
+    rows = [(n, max(n % 7, 3), len(words), words) for n, words in enumerate(texts)]
+    table = local_table(spark, rows, "node bigint, label bigint, size int, words array<int>")
+    found = set(map(frozenset, rival_pairs(table, OrderMinHash()).collect()))
+    across = [(a, b) for a, b in combinations(rows, 2) if a[1] != b[1]]
+    near = [(a, b) for a, b in across if 5 * edit_distance(a[3], b[3]) <= max(a[2], b[2])]
+    near, across = ({frozenset([a[0], b[0]]) for a, b in pairs} for pairs in (near, across))
+    assert len(near) > 500 and near <= found < across
 
 
 def test_exactly_one_row_of_each_class_stays(spark):
@@ -110,7 +167,7 @@ def test_banded_alignment_agrees_with_the_full_table():
 
 
 def test_sketches_collide_by_overlap_and_notice_order_and_repeats():
-    method = OrderMinHash(sketches=4000)
+    method = OrderMinHash(picks=4, sketches=4000)
 
     def collisions(first, second):
         sketches = [method.buckets(method.shingles(np.int32(words))) for words in (first, second)]
