@@ -10,6 +10,7 @@ source's cumulative demand reaches its middle.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,9 @@ from termloom.functions.expressions import constant
 from termloom.functions.text import words
 from termloom.llm.columns import group_key, unwrap, wrap
 from termloom.llm.slices import SlicedGroups
+from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import with_running_totals
+from termloom.plans.skew import key_loads
 from termloom.workspace.scratch import materialize
 
 
@@ -74,7 +77,7 @@ def assign_positions(
     Null is a source like any other. A source without a schedule, and a document of null or no
     size, is never taken. Repeated rows are separate documents that follow each other.
     """
-    placed = _place(docs, curriculum, size, identity)
+    placed = _place(_describe(docs, curriculum, size, identity), curriculum)
     placed = placed.withColumn("taken", F.col("size") * F.size("positions"))
     return unwrap(placed, "size", "source_size", "target", "taken", "positions")
 
@@ -88,25 +91,49 @@ def mix(
 ) -> DataFrame:
     """The training stream: a row for each entry of ``assign_positions``, sorted by ``position``.
 
-    The sort is by range, so written files hold the stream in the order of their names. Equal
-    positions go by source.
+    ``epoch`` counts the earlier uses of the document. The sort is by range, so written files hold
+    the stream in the order of their names. Equal positions go by source. Only sizes and hashes are
+    placed; the texts get their positions afterwards, by broadcast if those are few enough.
     """
-    placed = _place(docs, curriculum, size, identity)
-    stream = placed.select("row", "source_key", F.explode("positions").alias("position"))
-    stream = stream.orderBy("position", "source_key")
-    return unwrap(stream, "position") if with_position else unwrap(stream)
-
-
-def _place(
+    rows = _describe(docs, curriculum, size, identity)
+    sizes = materialize(rows.drop("row"), "sizes")
+    due = F.posexplode("positions").alias("epoch", "position")
+    uses = Lookup.save(_place(sizes, curriculum).select("content", due), "content")
+    rows = rows.select("row", "source_key", "content", F.spark_partition_id().alias("task"))
+
+    # Equal rows can't be told apart, so one of them stands in for all their uses.
+    repeated = Lookup.save(key_loads(sizes, "content").where("_rows > 1"), "content")
+    parts = []
+    if not repeated.table.isEmpty():
+        copies = repeated.attach(rows, spread_by=["task"]).dropDuplicates(["content"])
+        stand_ins = Lookup.save(copies, "content")
+        parts.append(stand_ins.attach(uses.table, "row", "source_key", spread_by=["position"]))
+        rows = repeated.attach(rows, spread_by=["task"], how="left_anti")
+    parts.append(uses.attach(rows, "epoch", "position", spread_by=["task"]).drop("task"))
+    stream = reduce(DataFrame.unionByName, parts).orderBy("position", "source_key")
+    return unwrap(stream, "position", "epoch") if with_position else unwrap(stream)
+
+
+def _describe(
     docs: DataFrame, curriculum: Curriculum, size: Column | None, identity: Sequence[str]
 ) -> DataFrame:
+    """Wrap the documents. Beside the ``draw``, ``content`` has 128 bits that identify a row."""
     size = F.size(words("text")) if size is None else size
-    rows = wrap(
+    draw = F.xxhash64(F.lit(curriculum.seed), *identity)
+    others = F.struct("*")
+    for name in identity:
+        others = others.withField(name, F.isnull(name))
+    check = F.xxhash64(F.to_json(others), *identity)
+    return wrap(
         docs,
         source_key=group_key("source"),
         size=F.greatest(size.cast("bigint"), F.lit(0)),
-        draw=F.xxhash64(F.lit(curriculum.seed), *identity),
+        draw=draw,
+        content=F.struct(draw.alias("draw"), check.alias("check")),
     )
+
+
+def _place(rows: DataFrame, curriculum: Curriculum) -> DataFrame:
     supply = SlicedGroups(rows, "source_key", "size")
     demand = _demand(supply.totals(), curriculum)
     knots = range(len(curriculum.knots))

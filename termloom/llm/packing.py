@@ -1,63 +1,99 @@
 """Packing documents into few training sequences, cutting only those longer than a sequence."""
 
+import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termloom.llm.batches import as_binary, small_batches
 from termloom.llm.columns import unwrap, whole_text, wrap
 from termloom.llm.packing_plan import Plan, plan_sequences
 from termloom.llm.slices import SlicedGroups
 from termloom.llm.tokens import Vocabulary
-from termloom.plans.bounded import join_groups
+from termloom.plans.bounded import collect_groups, join_groups
+from termloom.plans.lookup import Lookup
+from termloom.session import SMALL_BATCHES, defaulting
 from termloom.workspace.scratch import materialize
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SLOTS = "first_rank long, end_rank long, each long, first_sequence long, first_offset long"
+# The fewest sequences in a phase. Each phase leaves about half a sequence empty.
+PHASE_SEQUENCES = 16
 
+_PIECES = "piece int, start bigint, length bigint, ids binary"
+_SLOTS = "first_rank", "end_rank", "each", "first_sequence", "first_offset"
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
-def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
+
+def cut_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int, keep: Sequence[str] = ()
+) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``, with ``ids`` in the layout ``tokens.ID_TYPE``.
 
     Every piece of a document but its last has ``capacity`` ids. A null or empty text is one piece
-    with just the end id, and each repeated row has pieces of its own. Other columns are ignored.
+    with just the end id, and each repeated row has pieces of its own. The columns named in ``keep``
+    follow, and the others are ignored.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(partial(_cut, vocabulary=vocabulary, capacity=capacity), _PIECES)
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), *keep)
+    doc_id, _, *kept = texts.schema
+    schema = StructType([doc_id, *StructType.fromDDL(_PIECES), *kept])
+    return texts.mapInArrow(partial(_cut, vocabulary=vocabulary, capacity=capacity), schema)
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int, order: str | None = None, max_phases: int = 100
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
-    Only the number of pieces of each length leaves the cluster. The plan made from those numbers
-    gives the n-th piece of a length its place, and the pieces of a length are numbered in the order
-    of a hash, in slices. Sequences are numbered from 0, and have no gaps between their pieces.
+    A plan is made from just the number of pieces of each length, and gives the n-th piece of a
+    length its place. The pieces of a length are numbered in the order of a hash, in slices.
+    Sequences are numbered from 0, and have no gaps between their pieces.
+
+    ``order`` names a number that sequences should follow, such as a curriculum's position. Its
+    range is cut into up to ``max_phases`` equal *phases*, with null in the last. Each phase is
+    packed apart, and its sequences are shuffled and numbered after those of the phase before.
 
     Repeated rows each get a place. A length that isn't from 1 to ``capacity`` is refused.
     """
-    length = F.col("length").cast("bigint")
+    length, time = F.col("length").cast("bigint"), F.col(order) if order else F.lit(None)
     rows = wrap(
         pieces,
-        length=F.when(length.between(1, capacity), length).otherwise(0),
-        draw=F.xxhash64("doc_id", "piece"),
+        length=F.when(length.between(1, capacity), length),
+        time=time.cast("double"),
+        draw=F.xxhash64("doc_id", "piece", time),
     )
-    by_length = SlicedGroups(materialize(rows, "pieces").withColumn("n", F.lit(1)), "length", "n")
-    counts = dict(by_length.totals().collect())
-    if 0 in counts:
-        raise ValueError(f"{counts[0]} pieces don't have a length from 1 to {capacity}")
-
-    slots = _slots(plan_sequences(counts, capacity))
+    with defaulting(pieces.sparkSession, SMALL_BATCHES):
+        rows = materialize(rows, "pieces")
+    unfit, tokens, first, last = rows.agg(
+        F.count_if(F.isnull("length")), F.sum("length"), F.min("time"), F.max("time")
+    ).first()
+    if unfit:
+        raise ValueError(f"{unfit} pieces don't have a length from 1 to {capacity}")
+
+    phases = max(min((tokens or 0) // (PHASE_SEQUENCES * capacity), max_phases), 1)
+    phase = F.least(F.width_bucket("time", F.lit(first), F.lit(last), phases), F.lit(phases))
+    kind = F.struct(phase.alias("phase"), "length")
+    by_kind = SlicedGroups(rows.withColumns({"kind": kind, "n": F.lit(1)}), "kind", "n")
+    histograms = by_kind.totals().select("kind.*", "total").groupBy("phase")
+    schema = ", ".join(f"{name} bigint" for name in ("phase", "sequences", "length", *_SLOTS))
+    planned = histograms.applyInArrow(lambda counts: _plan_phase(counts, capacity), schema)
+    keys = {"kind": F.struct("phase", "length"), "pieces": F.expr("end_rank - first_rank")}
+    slots = Lookup.save(planned.withColumns(keys), "kind", "pieces")
+
+    placed = slots.attach(by_kind.accumulate(), "phase", *_SLOTS, spread_by=["before"])
+    numbering = _number_phases(slots.table.select("phase", "sequences").distinct(), bool(order))
+    within = "CAST(first_sequence + (before - first_rank) DIV each AS decimal(18))"
     placed = (
-        join_groups(by_length.accumulate(), "length", slots, _SLOTS)
+        join_groups(placed, "phase", numbering, "sequences bigint, earlier bigint, stride bigint")
         .where("before >= first_rank AND before < end_rank")
-        .withColumn("sequence_id", F.expr("first_sequence + (before - first_rank) DIV each"))
+        .withColumn("sequence_id", F.expr(f"earlier + bigint({within} * stride % sequences)"))
         .withColumn("offset", F.expr("first_offset + (before - first_rank) % each * length"))
     )
     return unwrap(placed, "sequence_id", "offset")
@@ -78,6 +114,27 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _plan_phase(histogram: pa.Table, capacity: int) -> pa.Table:
+    """The slots of a phase, from at most ``capacity`` rows of its lengths and their totals."""
+    counts = dict(zip(histogram["length"].to_pylist(), histogram["total"].to_pylist()))
+    plan = plan_sequences(counts, capacity)
+    shared = histogram["phase"][0].as_py(), sum(sequences for _, sequences in plan)
+    rows = np.array([(*shared, *slot) for slot in _slots(plan)])
+    return pa.table(list(rows.T), ["phase", "sequences", "length", *_SLOTS])
+
+
+def _number_phases(phases: DataFrame, shuffled: bool) -> Iterator[tuple[int, int, int, int]]:
+    """Each phase with its sequences, the sequences before it, and a stride that shuffles its own.
+
+    A plan goes from long pieces to short ones, which would be a curriculum that nobody asked for.
+    """
+    earlier = 0
+    for phase, sequences in sorted(collect_groups(phases, "phases")):
+        strides = count(round(sequences * _GOLDEN_SECTION) if shuffled else 1)
+        yield phase, sequences, earlier, next(n for n in strides if math.gcd(n, sequences) == 1)
+        earlier += sequences
+
+
 def _slots(plan: Plan) -> Iterator[tuple[int, ...]]:
     """For each length of each layout, the ranks of the pieces that it takes, and their places."""
     taken, first_sequence = Counter(), 0
@@ -107,5 +164,6 @@ def _cut(
                 "start": piece * capacity,
                 "length": np.diff(piece_bounds),
                 "ids": as_binary(ids, piece_bounds),
+                **{name: batch[name].take(row) for name in batch.column_names[2:]},
             }
         )

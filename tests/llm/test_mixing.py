@@ -78,6 +78,23 @@ def test_the_stream_is_sorted_and_the_same_under_any_partitioning(spark, placed)
     assert "rangepartitioning" in plan_of(stream) and "Python" not in plan_of(stream)
 
 
+def test_equal_positions_go_by_source_and_repeats_are_numbered(spark):
+    docs = documents(spark, [(1, "same size", "en", source) for source in "cab"])
+    stream = mix(docs, Curriculum(cycle_schedules(docs, [(1, 1)]), budget=2, max_epochs=2))
+    assert [(row.position, row.source, row.epoch) for row in stream.collect()] == [
+        (position, source, epoch) for epoch, position in enumerate([3, 9]) for source in "abc"
+    ]
+    assert plan_of(stream).split("Initial Plan")[0].count("- Exchange") == 1
+
+
+def test_rows_that_are_equal_in_some_or_all_columns_are_each_taken(no_broadcast_spark):
+    rows = [(1, "a b", "en")] * 50 + [(1, "a b", "de"), (1, "a b", None), (None, "a b", "en")]
+    docs = documents(no_broadcast_spark, rows)
+    stream = mix(docs, curriculum(docs, budget=2)).collect()
+    assert Counter(row[:3] for row in stream) == Counter(rows * 2)
+    assert len({row.position for row in stream}) == len(stream)
+
+
 def test_a_source_without_a_schedule_gives_nothing_and_others_stop_at_their_limit(spark):
     schedules = local_table(spark, [("a", [1.0, 1.0])], "source string, weights array<double>")
     docs = documents(spark, [(1, prose(1, 50_000), "en", "a"), (2, "b c", "en", "b")])

@@ -92,6 +92,19 @@ def test_other_columns_pass_through_and_unusable_lengths_are_refused(spark):
         pack(pieces, 3)
 
 
+def test_sequences_follow_an_order_and_not_the_lengths(spark):
+    due = "if(id = 0, NULL, id * 7919 % 6000) AS due"
+    length = "1 + id % 47 AS length"
+    pieces = spark.range(6000).selectExpr("id AS doc_id", "0 AS piece", length, due)
+    packed = pack(pieces, 64, "due", max_phases=20).toPandas()
+    sequences = packed.groupby("sequence_id").agg({"length": ["sum", "max"], "due": np.ptp})
+    assert list(sequences.index) == list(range(len(sequences)))
+    assert sequences["length", "sum"].max() == 64 and len(sequences) < 1.01 * 6000 * 24 / 64
+    assert sequences["due", "ptp"].max() < 6000 / 20 and packed.due.corr(packed.sequence_id) > 0.99
+    assert abs(sequences["length", "max"].autocorr()) < 0.6
+    assert packed.sequence_id[packed.due.isna()].item() > 0.94 * len(sequences)
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     vocabulary = Vocabulary(spark, "word_bpe_49k.json", end_id=1)
     assert pack(cut_pieces(documents(spark, []), vocabulary, 8), 8).isEmpty()
