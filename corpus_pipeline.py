@@ -2,8 +2,10 @@
 
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. Its
 result is written as Parquet and read again by the next, so a lost executor never sends the work
-back beyond one stage. All stages but the last return the columns that they were given. Nulls,
-repeated rows and empty tables are treated as the operator behind each stage states.
+back beyond one stage.
+
+All stages but the last return the columns that they were given, whatever their names; mixing adds
+two. Every stage processes texts of any length whole, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -17,29 +19,53 @@ from termloom.workspace.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules reject, or the cutoffs that the labels justify in its language."""
+    """Drop what the base rules reject, or the cutoffs that the labels justify in its language.
+
+    Null and empty texts go. Repeated rows share a verdict, and a ratio equal to its cutoff stays.
+    """
     return quality.keep_good(docs, quality.calibrate(docs, recipe.labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of exact and near copies: the one with the least id."""
+    """Keep one row of each class of exact and near copies: the one with the least id.
+
+    A null id comes last, and a tie goes by the rows' content. Null and empty texts are one class.
+    """
     return near_duplicates.drop_copies(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker, and count ``n_chars`` again. No document is dropped."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace credentials by a marker, and count ``n_chars`` again if there is such a column.
+
+    No row is dropped, and a null text stays null. Credentials that overlap share one marker.
+    """
+    redacted = secret_scan.redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the documents in training order, each as often as the curriculum takes it."""
-    return mixing.mix(docs, recipe.curriculum(docs), with_position=False)
+    """List the documents in training order, each as often as the curriculum takes it.
+
+    Each use has its ``position`` and ``epoch``, which replace columns of those names. Equal
+    positions go by source. Texts without a word are never taken; repeated rows are each taken.
+    """
+    return mixing.mix(docs, recipe.curriculum(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its token ids, its sequence and its offset there."""
-    pieces = packing.cut_pieces(docs, recipe.packing_vocabulary(spark), recipe.SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), recipe.SEQUENCE_TOKENS)
+    """Give every piece of every row its token ids, its sequence and its offset there.
+
+    If the rows come from the mix, sequences are numbered in its order, and pieces keep their
+    ``position`` and ``epoch``. A null or empty text is its end token. Pieces of equal length are
+    placed by a hash, and every repeated row is packed.
+    """
+    is_mixed = {("position", "double"), ("epoch", "int")} <= set(docs.dtypes)
+    order, keep = ("position", ["position", "epoch"]) if is_mixed else (None, [])
+    capacity = recipe.SEQUENCE_TOKENS
+    pieces = packing.cut_pieces(docs, recipe.packing_vocabulary(spark), capacity, keep)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity, order)
 
 
 STAGES = [
@@ -65,7 +91,8 @@ def main() -> None:
     parser.add_argument("output", help="a new folder for the table of sequences")
     arguments = parser.parse_args()
     pieces = run(build_session(), arguments.tables)
-    packing.assemble_sequences(pieces).write.parquet(arguments.output)
+    sequences = packing.assemble_sequences(pieces.repartitionByRange("sequence_id"))
+    sequences.sortWithinPartitions("sequence_id").write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
