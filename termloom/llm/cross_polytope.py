@@ -10,7 +10,9 @@ import numpy as np
 _ROUNDS = 3
 # Fewer dimensions than this have too few different rotations.
 _LEAST_WIDTH = 16
-_CELLS_AT_ONCE = 2**20
+_CELLS_AT_ONCE = 2**17
+_RADIX = 16
+_KERNEL = np.float32([[(-1) ** (i & j).bit_count() for j in range(_RADIX)] for i in range(_RADIX)])
 
 
 class CrossPolytopeHash:
@@ -29,7 +31,7 @@ class CrossPolytopeHash:
 
         Buckets are numbered across the tables. No vector may be zero.
         """
-        step = max(_CELLS_AT_ONCE // (2 * self._width * probes), 1)
+        step = max(_CELLS_AT_ONCE // (self._width + probes), 1)
         tables, found = range(len(self._signs)), []
         for start in range(0, len(vectors), step):
             units = self._units(vectors[start : start + step])
@@ -51,23 +53,29 @@ class CrossPolytopeHash:
             rotated = units
             for flips in signs:
                 rotated = hadamard(rotated * flips)
-            signed = np.concatenate([rotated[:axes], -rotated[:axes]]).T
-            lags = (signed.max(axis=1, keepdims=True) - signed) ** 2
-            extended = (costs[:, :, None] + lags[:, None, :]).reshape(count, -1)
+            signed = np.concatenate([rotated[:axes], -rotated[:axes]]).T.copy()
             if probes == 1:
-                best = extended.argmin(axis=1)[:, None]
-            else:
-                best = extended.argsort(axis=1, kind="stable")[:, :probes]
-            earlier, axis = np.divmod(best, 2 * axes)
-            buckets = np.take_along_axis(buckets, earlier, 1) * (2 * axes) + axis
+                buckets = buckets * (2 * axes) + signed.argmax(axis=1, keepdims=True)
+                continue
+            nearest = np.argsort(-signed, axis=1)[:, :probes]
+            heights = np.take_along_axis(signed, nearest, 1)
+            lags = (heights[:, :1] - heights) ** 2
+            # The i-th best so far with the j-th best axis has i * j - 1 combinations ahead of it.
+            ranks = (np.arange(1, options.shape[1] + 1) for options in (costs, lags))
+            earlier, axis = np.nonzero(np.multiply.outer(*ranks) <= probes)
+            extended = costs[:, earlier] + lags[:, axis]
+            best = extended.argsort(axis=1)[:, :probes]
+            buckets = np.take_along_axis(buckets, earlier[best], 1) * (2 * axes)
+            buckets += np.take_along_axis(nearest, axis[best], 1)
             costs = np.take_along_axis(extended, best, 1)
         return buckets
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each column, in log n rounds of butterflies."""
-    width = len(columns)
-    for level in range(width.bit_length() - 1):
-        halves = columns.reshape(2**level, 2, -1)
-        columns = np.stack([halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]], axis=1)
+    width, done = len(columns), 1
+    while done < width:
+        radix = min(width // done, _RADIX)
+        columns = _KERNEL[:radix, :radix] @ columns.reshape(done, radix, -1)
+        done *= radix
     return columns.reshape(width, -1) * width**-0.5

@@ -1,29 +1,37 @@
 """Approximate nearest neighbours by inner product, through multiprobe cross-polytope tables."""
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import as_lists
+from termloom.llm.batches import as_lists, as_matrix
+from termloom.llm.cell_search import search_cell
 from termloom.llm.cross_polytope import CrossPolytopeHash
-from termloom.llm.reranking import SCORES, as_matrix, best_matches
+from termloom.llm.probe_plans import ProbePlan, Truth, plan_probes
+from termloom.llm.reranking import SCORES, best_matches
 from termloom.plans.lookup import Lookup
+from termloom.plans.ordering import top_per_group
+from termloom.plans.skew import key_loads
 from termloom.workspace.scratch import materialize
 
-_LEAST_BITS = 7
-_BUCKETS_PER_BATCH = 2**20
+_LEAST_CELL_BITS = 3
+_BUCKET_ROWS = 2
+_BANDS_PER_DOUBLING = 4
+_NUMBERS_PER_BATCH = 2**20
 
 
 class NeighbourIndex:
-    """Hash tables over the directions of all rows of ``(vec_id, embedding)``.
+    """Two layers of hash tables over all rows of ``(vec_id, embedding)``.
 
-    Each of the ``tables`` has a bucket for about every ``bucket_rows`` rows. A bucket with more
-    than ``tile_rows`` rows or queries is searched in tiles of that size, so none is cut short.
+    One coarse hash deals the rows to *cells* of about ``cell_rows``, so each row is shuffled once,
+    and a query once for each cell that it visits. Within a cell, ``tables`` fine hashes pick the
+    rows to score. Those hashes see only directions, so rows are filed in *bands* of similar length,
+    and the bands of longer vectors are probed further. A cell with more than ``tile_rows`` rows or
+    queries is searched in tiles of that size, so none is cut short.
 
     A row takes no part, here or as a query, if its id is null or its vector is null, all zero, or
     holds a null or a value that isn't finite. Shorter vectors count as padded with zeros. Rows that
@@ -33,17 +41,25 @@ class NeighbourIndex:
     def __init__(
         self,
         vectors: DataFrame,
-        tables: int = 8,
-        bucket_rows: int = 512,
-        tile_rows: int = 2048,
+        tables: int = 24,
+        cell_rows: int = 2**14,
+        tile_rows: int = 2**15,
         seed: int = 0,
     ):
         usable = _usable(vectors)
         count, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        bits = max((count // bucket_rows).bit_length(), _LEAST_BITS)
-        self._hash = CrossPolytopeHash(dimensions or 1, bits, tables, seed)
+        cell_bits = max((count // cell_rows).bit_length(), _LEAST_CELL_BITS)
+        bucket_bits = max(((count >> cell_bits) // _BUCKET_ROWS).bit_length(), 1)
+        self._cells = CrossPolytopeHash(dimensions or 1, cell_bits, 1, seed)
+        self._buckets = CrossPolytopeHash(dimensions or 1, bucket_bits, tables, seed + 1)
         self._tile_rows, self._seed = tile_rows, seed
-        self._rows = self._with_buckets(usable, 1)
+        self._rows = materialize(self._with_cells(usable, 1), "cells")
+        self._scored = vectors.sparkSession.sparkContext.accumulator(0)
+
+    @property
+    def pairs_scored(self) -> int:
+        """The inner products that the tables have asked for so far, to hold against brute force."""
+        return self._scored.value
 
     def search(
         self, queries: DataFrame, k: int, recall: float = 0.95, sample_size: int = 256
@@ -51,111 +67,134 @@ class NeighbourIndex:
         """``(query_id, rank, vec_id, score)``: the ``k`` best found for each query, but itself.
 
         Scores are exact inner products in double precision, and ties go to the smaller id. Queries
-        probe as many buckets as ``sample_size`` of them need to find the share ``recall`` of their
-        true neighbours. One that finds fewer than ``k`` probes on, to the last bucket if need be.
+        probe as far as ``sample_size`` of them need to find the share ``recall`` of their true
+        neighbours. One that finds fewer than ``k`` reads ever more cells whole, to the last.
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("k must be positive, and the recall above 0 and at most 1")
-        shortened = F.slice("embedding", 1, self._hash.dimensions).alias("embedding")
-        waiting = _usable(_usable(queries).select("vec_id", shortened))
-        probes = self.probes_needed(waiting, k, recall, sample_size)
-        found = self._search(waiting, k, probes)
-        while probes < self._hash.buckets:
+        family, scored = self._buckets, self._scored
+        shortened = F.slice("embedding", 1, family.dimensions).alias("embedding")
+        waiting, rows = _usable(_usable(queries).select("vec_id", shortened)), self._contenders(k)
+        plan = self._plan(waiting, rows, k, recall, sample_size)
+
+        def through_tables(asked: pa.Table, members: pa.Table) -> pa.Table:
+            found, pairs = search_cell(asked, members, family, plan.buckets, k)
+            scored.add(pairs)
+            return found
+
+        def in_full(asked: pa.Table, members: pa.Table) -> pa.Table:
+            return best_matches(asked, members, family.dimensions, k)
+
+        probed = rows.where(F.col("band").isin(list(plan.buckets)))
+        offered = self._meet(waiting, probed, plan.cells, through_tables)
+        found, cells = materialize(_top(offered, k), "best"), 0
+        while cells < self._cells.buckets:
             served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
             waiting = materialize(waiting.join(served, "vec_id", "left_anti"), "short-queries")
             if waiting.isEmpty():
                 break
-            probes = min(8 * probes, self._hash.buckets)
-            more = self._search(waiting, k, probes)
-            found = materialize(_top(found.unionByName(more).drop("rank"), k), "neighbours")
+            cells = min(8 * max(cells, 1), self._cells.buckets)
+            more = self._meet(waiting, rows, cells, in_full)
+            found = materialize(_top(found.drop("rank").unionByName(more), k), "best")
         return found
 
-    def probes_needed(self, queries: DataFrame, k: int, recall: float, sample_size: int) -> int:
-        """The fewest probes per table that give a sample of usable queries this recall."""
+    def _contenders(self, k: int) -> DataFrame:
+        """The rows that can be among anyone's best: of equal vectors, the ``k + 1`` least ids."""
+        rows = self._rows.withColumn("digest", F.xxhash64("embedding"))
+        copied = Lookup.save(key_loads(rows, "digest").where(F.col("_rows") > k + 1), "digest")
+        if copied.table.isEmpty():
+            return self._rows
+        copies = copied.attach(rows, spread_by=["vec_id"])
+        firsts = top_per_group(copies, ["embedding"], ["vec_id"], k + 1, "place").drop("place")
+        others = copied.attach(rows, spread_by=["vec_id"], how="left_anti")
+        return others.unionByName(materialize(firsts, "first-copies")).drop("digest")
+
+    def _plan(
+        self, queries: DataFrame, rows: DataFrame, k: int, recall: float, sample_size: int
+    ) -> ProbePlan:
+        """Find a sample's true neighbours by brute force, and see where the hashes put them."""
+        dimensions = self._cells.dimensions
         draw = F.xxhash64(F.lit(self._seed), "vec_id", "embedding")
-        sample = queries.select("vec_id", "embedding").orderBy(draw).limit(sample_size).toArrow()
-        homes = self._true_neighbours(sample, k)
-        asked = as_matrix(sample["embedding"].combine_chunks(), self._hash.dimensions)
-        known = [(v, homes[i]) for i, v in zip(sample["vec_id"].to_pylist(), asked) if i in homes]
-        if not known:
-            return self._hash.buckets
-        most = 1
-        while True:
-            most = min(4 * most, self._hash.buckets)
-            places = [self._first_hits(vector, buckets, most) for vector, buckets in known]
-            needed = np.quantile(np.concatenate(places), recall, method="higher")
-            if needed <= most:
-                return int(needed)
-
-    def _true_neighbours(self, sample: pa.Table, k: int) -> dict[int, np.ndarray]:
-        """By brute force, the buckets of each sampled query's ``k`` nearest rows."""
-        dimensions = self._hash.dimensions
+        sample = queries.orderBy(draw).limit(sample_size).toArrow()
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from best_matches(sample, pa.table(batch), dimensions, k).to_batches()
 
-        nearest = _top(self._rows.drop("buckets").mapInArrow(compare, SCORES), k)
-        homes = (
-            self._rows.join(F.broadcast(nearest), "vec_id")
-            .groupBy("query_id", "vec_id")
-            .agg(F.min("buckets").alias("buckets"))
-            .groupBy("query_id")
-            .agg(F.collect_list("buckets"))
-        )
-        return {query_id: np.array(buckets) for query_id, buckets in homes.collect()}
-
-    def _first_hits(self, vector: np.ndarray, homes: np.ndarray, most: int) -> np.ndarray:
-        """The number of probes that finds each neighbour, or ``most + 1`` if it takes more."""
-        is_hit = (self._hash.probe(vector[None], most) == homes[:, :, None]).any(axis=1)
-        return np.where(is_hit.any(axis=1), is_hit.argmax(axis=1), most) + 1
-
-    def _search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        bucket = F.explode("buckets").alias("bucket")
-        members = self._rows.select("vec_id", "embedding", bucket)
-        visitors = self._with_buckets(queries, probes).select("vec_id", "embedding", bucket)
+        nearest = _top(rows.select("vec_id", "embedding").mapInArrow(compare, SCORES), k)
+        pairs = rows.join(F.broadcast(nearest), "vec_id").groupBy("query_id", "vec_id")
+        longest = F.max(F.struct("band", "embedding")).alias("row")
+        known = pairs.agg(longest).select("query_id", "row.*").toArrow()
+        asked = as_matrix(sample["embedding"].combine_chunks(), dimensions)
+        vectors = as_matrix(known["embedding"].combine_chunks(), dimensions)
+        owners, bands = known["query_id"].to_numpy(), known["band"].to_numpy()
+        truths = [
+            Truth(query, vectors[owners == own], bands[owners == own])
+            for own, query in zip(sample["vec_id"].to_pylist(), asked)
+            if own in owners
+        ]
+        if not truths:
+            return ProbePlan(1, {})
+        # Doubles span about 2,100 doublings, which bounds the number of bands.
+        band_sizes = dict(rows.groupBy("band").count().collect())
+        return plan_probes(truths, self._cells, self._buckets, band_sizes, recall)
+
+    def _meet(
+        self,
+        queries: DataFrame,
+        rows: DataFrame,
+        cells: int,
+        search_tile: Callable[[pa.Table, pa.Table], pa.Table],
+    ) -> DataFrame:
+        """Bring each query together with the rows of its likeliest ``cells``, tile by tile."""
+        columns = "vec_id", "embedding", "band"
+        members = rows.select(*columns, F.explode("cells").alias("cell"))
+        visitors = materialize(self._with_cells(queries, cells), "visits")
+        visitors = visitors.select(*columns, F.explode("cells").alias("cell"))
 
-        def blocks(rows: DataFrame, name: str) -> DataFrame:
-            return rows.groupBy("bucket").agg(F.ceil(F.count("*") / self._tile_rows).alias(name))
+        def blocks(side: DataFrame, name: str) -> DataFrame:
+            return side.groupBy("cell").agg(F.ceil(F.count("*") / self._tile_rows).alias(name))
 
-        both = blocks(members, "member_blocks").join(blocks(visitors, "visitor_blocks"), "bucket")
-        tiling = Lookup.save(both, "bucket")
+        both = blocks(members, "member_blocks").join(blocks(visitors, "visitor_blocks"), "cell")
+        tiling, tile = Lookup.save(both, "cell"), ["cell", "member", "visitor"]
 
-        def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
             """Put each row in one block of its own side, to meet every block of the other."""
-            rows = tiling.attach(rows, "member_blocks", "visitor_blocks", spread_by=["vec_id"])
-            return rows.select(
-                "vec_id",
-                "embedding",
-                "bucket",
+            side = tiling.attach(side, "member_blocks", "visitor_blocks", spread_by=["vec_id"])
+            return side.select(
+                *columns,
+                "cell",
                 F.pmod(F.xxhash64("vec_id", "embedding"), F.col(f"{own}_blocks")).alias(own),
                 F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other),
             )
 
-        dimensions, tile = self._hash.dimensions, ["bucket", "member", "visitor"]
-        candidates = (
+        return (
             tiled(visitors, "visitor", "member")
             .groupBy(tile)
             .cogroup(tiled(members, "member", "visitor").groupBy(tile))
-            .applyInArrow(lambda asked, rows: best_matches(asked, rows, dimensions, k), SCORES)
+            .applyInArrow(search_tile, SCORES)
         )
-        return materialize(_top(candidates, k), "neighbours")
-
-    def _with_buckets(self, rows: DataFrame, probes: int) -> DataFrame:
-        schema = rows.withColumn("buckets", F.lit(None).cast("array<bigint>")).schema
-        hashed = rows.mapInArrow(partial(_add_buckets, family=self._hash, probes=probes), schema)
-        return materialize(hashed, "buckets")
-
-
-def _add_buckets(
-    batches: Iterator[pa.RecordBatch], family: CrossPolytopeHash, probes: int
-) -> Iterator[pa.RecordBatch]:
-    step = max(_BUCKETS_PER_BATCH // max(probes, family.dimensions), 1)
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            some = batch.slice(start, step)
-            buckets = family.probe(as_matrix(some["embedding"], family.dimensions), probes)
-            yield some.append_column("buckets", as_lists(buckets.reshape(len(some), -1)))
+
+    def _with_cells(self, rows: DataFrame, cells: int) -> DataFrame:
+        """Each different row with its ``band`` and its likeliest ``cells``, its own first."""
+        family = self._cells
+        step = max(_NUMBERS_PER_BATCH // max(cells, family.dimensions), 1)
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in (part for batch in batches for part in pa.table(batch).to_batches(step)):
+                vectors = as_matrix(some["embedding"], family.dimensions)
+                banded = some.append_column("band", pa.array(_bands(vectors)))
+                yield banded.append_column("cells", as_lists(family.probe(vectors, cells)[:, 0]))
+
+        added = "CAST(NULL AS int) AS band", "CAST(NULL AS array<bigint>) AS cells"
+        return rows.distinct().mapInArrow(describe, rows.selectExpr("*", *added).schema)
+
+
+def _bands(vectors: np.ndarray) -> np.ndarray:
+    """Lengths on a logarithmic scale, with unit vectors in the middle of band 0."""
+    largest = np.abs(vectors).max(axis=1)
+    doublings = np.log2(largest) + np.log2(np.linalg.norm(vectors / largest[:, None], axis=1))
+    return np.rint(_BANDS_PER_DOUBLING * doublings).astype(np.int32)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -3,18 +3,19 @@
 import numpy as np
 import pyarrow as pa
 
+from termloom.llm.batches import as_matrix
+
 SCORES = "query_id bigint, vec_id bigint, score double"
 _CELLS_AT_ONCE = 2**20
 # Relative to the size of the products, rounding moves a score by far less than this.
 _ROUNDING = 1e-10
 
 
-def as_matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
-    """Vectors as rows of doubles; shorter ones are padded with zeros."""
-    matrix = np.zeros((len(vectors), dimensions))
-    is_given = np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]
-    matrix[is_given] = vectors.flatten().to_numpy()
-    return matrix
+def as_scores(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
+    """Join arrays of query ids, row ids and scores into a table of ``SCORES``."""
+    nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    columns = [np.concatenate(parts) for parts in zip(nothing, *found)]
+    return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
 def best_matches(queries: pa.Table, rows: pa.Table, dimensions: int, k: int) -> pa.Table:
@@ -22,7 +23,7 @@ def best_matches(queries: pa.Table, rows: pa.Table, dimensions: int, k: int) ->
 
     Both tables have ``vec_id`` and ``embedding``. An id on several rows scores as its best.
     """
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    found = []
     if len(queries) and len(rows):
         query_ids, asked = _unpack(queries, dimensions)
         ids, vectors = _unpack(rows.sort_by("vec_id"), dimensions)
@@ -30,7 +31,7 @@ def best_matches(queries: pa.Table, rows: pa.Table, dimensions: int, k: int) ->
         for start in range(0, len(asked), step):
             some = slice(start, start + step)
             found.append(_best(query_ids[some], asked[some], ids, vectors, k))
-    return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "vec_id", "score"])
+    return as_scores(found)
 
 
 def _unpack(table: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:

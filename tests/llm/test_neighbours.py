@@ -29,14 +29,14 @@ def test_probes_start_at_a_vectors_own_bucket_and_end_with_all():
     assert (np.sort(every.reshape(20, -1)) == np.arange(512)).all()
 
 
-def test_recall_by_inner_product_is_high_although_few_buckets_are_probed(spark):
+@pytest.mark.parametrize("spread, most_scored", [(0, 0.2), (0.3, 0.1), (1, 0.02)])
+def test_recall_by_inner_product_is_high_although_few_rows_are_scored(spark, spread, most_scored):
     chance = np.random.default_rng(0)
-    vectors = chance.normal(size=(4000, 24)) * chance.lognormal(0, 0.3, (4000, 1))
+    vectors = chance.normal(size=(4000, 24)) * chance.lognormal(0, spread, (4000, 1))
     rows = table(spark, list(enumerate(vectors.tolist())))
-    queries = rows.where("vec_id % 5 = 0")
     index = NeighbourIndex(rows)
-    assert index.probes_needed(queries, 10, 0.95, 256) < 128 / 10
-    found = sorted(index.search(queries, 10).collect())
+    found = sorted(index.search(rows.where("vec_id % 5 = 0"), 10).collect())
+    assert index.pairs_scored < most_scored * 800 * 4000
 
     exact = vectors @ vectors.T - np.diag(np.full(len(vectors), np.inf))
     assert [row[:2] for row in found] == [(q, r) for q in range(0, 4000, 5) for r in range(1, 11)]
@@ -50,7 +50,9 @@ def test_recall_by_inner_product_is_high_although_few_buckets_are_probed(spark):
 def test_a_bucket_of_copies_is_searched_whole_and_ties_go_to_smaller_ids(no_broadcast_spark):
     copied = np.random.default_rng(0).normal(size=50).tolist()
     rows = table(no_broadcast_spark, [(n, copied) for n in [*range(300), 1, 1, 2]])
-    found = NeighbourIndex(rows, tables=2, tile_rows=40).search(rows.where("vec_id % 3 = 0"), 4)
+    index = NeighbourIndex(rows, tables=2, tile_rows=3)
+    found = index.search(rows.where("vec_id % 3 = 0"), 4)
+    assert index.pairs_scored <= 100 * 5
     nearest = {q: [n for n in range(5) if n != q][:4] for q in range(0, 300, 3)}
     expected = [(q, rank, n) for q, ids in nearest.items() for rank, n in enumerate(ids, 1)]
     assert sorted(row[:3] for row in found.collect()) == expected
