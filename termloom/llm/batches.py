@@ -6,35 +6,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 _BATCH_BYTES = 2 * 2**20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python two megabytes at a time, unless the session has chosen a size.
-
-    Its default of 10,000 documents is held several times over, all outside the executor's heap.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def small_batches(
-    batches: Iterable[pa.RecordBatch], column: str = "text"
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = _BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Slices with about two megabytes in ``column`` each, and more only to end a long value."""
+    """Slices with about ``limit`` bytes in ``column`` each, and more only to end a long value."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
-        starts = np.unique((np.cumsum(sizes) - sizes) // _BATCH_BYTES, return_index=True)[1]
+        starts = np.unique((np.cumsum(sizes) - sizes) // limit, return_index=True)[1]
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 
 
-def in_slices(work: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
-    """Apply ``work`` to about two megabytes of texts at a time, and join its results."""
-    parts = small_batches([pa.record_batch({"text": values})])
+def in_slices(
+    work: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int = _BATCH_BYTES
+) -> pa.Array:
+    """Apply ``work`` to about ``limit`` bytes of texts at a time, and join its results."""
+    parts = small_batches([pa.record_batch({"text": texts})], limit=limit)
     return pa.concat_arrays([work(part["text"]) for part in parts])
 
 

@@ -11,31 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import list_views, prefer_small_batches, small_batches
+from termloom.llm.batches import in_slices, list_views, small_batches
 from termloom.llm.columns import unwrap, whole_text, wrap
-from termloom.llm.language_model import LanguageModel, Tournament, fit_svm, gram_features
+from termloom.llm.language_families import FAMILIES, family_of
+from termloom.llm.language_model import LanguageModel, Race, Tournament, fit_svm, gram_features
 from termloom.plans.bounded import collect_groups, join_groups
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import top_per_group
 from termloom.workspace.scratch import materialize
 
-# Groups of closely related languages, by their ISO 639-1 codes.
-_RELATED = {
-    "baltic": "lt lv",
-    "celtic": "br cy ga gd",
-    "dravidian": "kn ml ta te",
-    "finnic": "et fi",
-    "germanic": "af da de en fo fy is lb nb nl nn no sv",
-    "indo-aryan": "as bn gu hi mr ne or pa si ur",
-    "iranian": "fa ku ps tg",
-    "malayo-polynesian": "id jv ms su tl",
-    "romance": "ca es fr gl it la oc pt ro",
-    "semitic": "am ar he mt",
-    "slavic": "be bg bs cs hr mk pl ru sk sl sr uk",
-    "turkic": "az kk ky tk tr tt uz",
-}
-FAMILIES = {code: family for family, codes in _RELATED.items() for code in codes.split()}
-
+# So much text is hashed at once, which keeps its grams in the processor's cache.
+_SLICE_BYTES = 2**15
 _EXAMPLES = "lang string, place int, indices array<int>, values array<float>"
 
 
@@ -49,14 +35,14 @@ def train(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. A language that ``families`` lacks is a family of its own.
 
-    Each side of each machine learns from at most ``sample_size`` different whole texts, drawn by
-    their hash; the languages of a family share that number. The machines are trained side by side.
-    Each has 2**``bits`` weights, and labels that would need over ``max_model_bytes`` are refused.
+    There is a machine for each family, and one for each pair of languages within a family. They are
+    trained side by side. Each side of a machine learns from at most ``sample_size`` different whole
+    texts, drawn by their hash; its languages share that number, with one each at least. A machine
+    has 2**``bits`` weights, or fewer if all together would exceed ``max_model_bytes``.
 
     Rows without a label or a letter are ignored, and repeated rows count once. If that leaves
     nothing, the model calls every text undetermined.
     """
-    prefer_small_batches(labelled.sparkSession)
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     texts = texts.withColumn("draw", F.xxhash64("lang", "text"))
@@ -65,10 +51,10 @@ def train(
 
     members: dict[str, list[str]] = {}
     for (language,) in sorted(collect_groups(drawn.table.select("lang").distinct(), "languages")):
-        members.setdefault(families.get(language, language), []).append(language)
-    sizes = [math.comb(len(classes), 2) for classes in [members, *members.values()]]
-    if sum(sizes) * 4 * 2**bits > max_model_bytes:
-        raise ValueError(f"{sum(sizes)} machines are too many; use more families or fewer bits")
+        members.setdefault(family_of(language, families), []).append(language)
+    sizes = [len(members), *(math.comb(len(languages), 2) for languages in members.values())]
+    affordable_bits = (max_model_bytes // (4 * max(sum(sizes), 1))).bit_length() - 1
+    bits = max(min(bits, affordable_bits), 1)
 
     sample = drawn.attach(texts, "place", spread_by=["draw"]).dropDuplicates(["draw"])
     examples = sample.mapInArrow(partial(_describe, bits=bits), _EXAMPLES)
@@ -82,25 +68,22 @@ def train(
     weights = np.zeros((2**bits, sum(sizes)), np.float32)
     for machine, packed in fitted.collect():
         weights[:, machine] = np.frombuffer(packed, np.float32)
-    among, *within = map(np.ascontiguousarray, np.split(weights, np.cumsum(sizes)[:-1], axis=1))
+    among, *within = map(np.asfortranarray, np.split(weights, np.cumsum(sizes)[:-1], axis=1))
     tournaments = dict(zip(members, map(Tournament, members.values(), within)))
-    return LanguageModel(bits, Tournament(list(members), among), tournaments)
+    return LanguageModel(bits, Race(list(members), among), tournaments)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``family``, ``lang_pred`` and a ``score`` from 0 to 1, from the whole ``text`` alone.
 
     A text that is null or has no letter is ``und``, with the score 0. A tie goes to the first
-    language by code point. Nothing is shuffled, and equal texts get equal answers.
+    family and language by code point. Nothing is shuffled, and equal texts get equal answers.
     """
-    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(_as_plain(model))
-    fields = pa.struct({"family": pa.string(), "lang_pred": pa.string(), "score": pa.float64()})
 
     @F.arrow_udf("family string, lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        local = _from_plain(*shared.value)
-        return pa.array([local.predict(text.as_py()) for text in texts], fields)
+        return in_slices(partial(_answer, _from_plain(*shared.value)), texts, _SLICE_BYTES)
 
     rows = wrap(docs, answer=predict(whole_text())).select("row", "answer.*")
     return unwrap(rows, "family", "lang_pred", "score")
@@ -124,21 +107,22 @@ def _shortlist(draws: DataFrame, size: int) -> DataFrame:
 
 def _roles(members: dict[str, list[str]], sample_size: int) -> Iterator[tuple[str, int, int, int]]:
     """``(lang, machine, sign, quota)``: who trains each machine, on which side, with how much."""
-    contests = [list(members.values())]
-    contests += [[[language] for language in languages] for languages in members.values()]
-    matches = (pair for contest in contests for pair in combinations(contest, 2))
+    everyone = {language for languages in members.values() for language in languages}
+    matches = [(own, sorted(everyone.difference(own))) for own in members.values()]
+    matches += [([a], [b]) for own in members.values() for a, b in combinations(own, 2)]
     for machine, sides in enumerate(matches):
         for sign, languages in zip((1, -1), sides):
-            quota = max(sample_size // len(languages), 1)
+            quota = max(sample_size // max(len(languages), 1), 1)
             yield from ((language, machine, sign, quota) for language in languages)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        indices, values = zip(*(gram_features(text, bits) for text in batch["text"].to_pylist()))
+    for batch in small_batches(batches, limit=_SLICE_BYTES):
+        sizes, indices, values = gram_features(batch["text"].to_pylist(), bits)
+        offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
         described = {
-            "indices": pa.array([some.astype(np.int32) for some in indices], pa.list_(pa.int32())),
-            "values": pa.array(values, pa.list_(pa.float32())),
+            "indices": pa.ListArray.from_arrays(offsets, indices.astype(np.int32)),
+            "values": pa.ListArray.from_arrays(offsets, values),
         }
         yield pa.record_batch({"lang": batch["lang"], "place": batch["place"], **described})
 
@@ -154,6 +138,11 @@ def _fit(rows: pa.Table, bits: int, cost: float) -> pa.Table:
     return pa.table({"machine": rows["machine"][:1], "weights": [weights.tobytes()]})
 
 
+def _answer(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
+    columns = [pa.array(column) for column in model.predict(texts.to_pylist())]
+    return pa.StructArray.from_arrays(columns, ["family", "lang_pred", "score"])
+
+
 def _as_plain(model: LanguageModel) -> tuple:
     """A broadcast value may hold no class of this library, which executors need not have."""
     within = {family: vars(tournament) for family, tournament in model.within.items()}
@@ -162,4 +151,4 @@ def _as_plain(model: LanguageModel) -> tuple:
 
 def _from_plain(bits: int, families: dict, within: dict[str, dict]) -> LanguageModel:
     tournaments = {family: Tournament(**fields) for family, fields in within.items()}
-    return LanguageModel(bits, Tournament(**families), tournaments)
+    return LanguageModel(bits, Race(**families), tournaments)

@@ -2,46 +2,75 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
 UNDETERMINED = "und"
 
-# The indices of a text's features, and their values.
-Features = tuple[np.ndarray, np.ndarray]
-
 _LONGEST_GRAM = 4
-_CHARACTERS_AT_ONCE = 2**18
+_CHARACTERS_AT_ONCE = 2**17
+_CELLS_AT_ONCE = 2**21
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 # A lead as wide as the machine's margin maps to a score of 0.98.
 _STEEPNESS = 4.0
 
 
-def has_letter(text: str) -> bool:
-    return any(map(str.isalpha, text))
+class Features(NamedTuple):
+    """A sparse matrix with a row for each text: how many entries each has, and all entries."""
+
+    sizes: np.ndarray
+    indices: np.ndarray
+    values: np.ndarray
+
+    def pick(self, is_wanted: np.ndarray) -> "Features":
+        entries = is_wanted.repeat(self.sizes)
+        return Features(self.sizes[is_wanted], self.indices[entries], self.values[entries])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product with a dense matrix. A row's result doesn't depend on the other rows."""
+        starts, step = np.cumsum(self.sizes) - self.sizes, _CELLS_AT_ONCE // len(self.values) + 1
+        parts = (weights.T[first : first + step] for first in range(0, weights.shape[1], step))
+        terms = (part.take(self.indices, axis=1) * self.values for part in parts)
+        return np.concatenate([np.add.reduceat(some, starts, axis=1) for some in terms]).T
 
 
-def gram_features(text: str, bits: int) -> Features:
-    """The square roots of the shares of a text's hashed 1- to 4-grams: a vector of length 1."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-    counts = 0
-    for start in range(0, len(points), _CHARACTERS_AT_ONCE):
-        window = points[start : start + _CHARACTERS_AT_ONCE + _LONGEST_GRAM - 1]
-        hashes, grams = np.zeros(min(len(window), _CHARACTERS_AT_ONCE), np.uint32), []
-        for shift in range(_LONGEST_GRAM):
-            following = window[shift : shift + len(hashes)]
-            hashes = hashes[: len(following)]
-            hashes = ((hashes >> 15 ^ hashes) + following) * _GOLDEN_RATIO
-            grams.append(hashes >> (32 - bits))
-        counts = counts + np.bincount(np.concatenate(grams), minlength=2**bits)
-    indices = np.flatnonzero(counts > 0)
-    present = counts[indices]
-    return indices, np.sqrt(present / present.sum(), dtype=np.float32)
+def gram_features(texts: Sequence[str], bits: int) -> Features:
+    """For each text, the square roots of the shares of its hashed 1- to 4-grams.
+
+    The texts are hashed end to end. Sorting the grams by text and hash then counts them.
+    """
+    padded = [f" {text.lower()} " for text in texts]
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    key_type = np.promote_types(np.min_scalar_type(len(texts) << bits), np.uint32)
+    first_keys = np.arange(len(texts) + 1, dtype=key_type) << bits
+    owners = first_keys[:-1].repeat(list(map(len, padded)))
+
+    keys, counts = _count_grams(points, owners, bits)
+    for start in range(_CHARACTERS_AT_ONCE, len(points), _CHARACTERS_AT_ONCE):
+        more_keys, more_counts = _count_grams(points[start:], owners[start:], bits)
+        keys, places = np.unique(np.append(keys, more_keys), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts))
+
+    bounds = np.searchsorted(keys, first_keys)
+    shares = counts / np.add.reduceat(counts, bounds[:-1]).repeat(np.diff(bounds))
+    indices = (keys & (2**bits - 1)).astype(np.intp)
+    return Features(np.diff(bounds), indices, np.sqrt(shares, dtype=np.float32))
+
+
+def _count_grams(points: np.ndarray, owners: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
+    """The keys and counts of the grams that start in the first stretch and stay in their text."""
+    hashes, keys = np.zeros(min(len(points), _CHARACTERS_AT_ONCE), np.uint32), []
+    for shift in range(_LONGEST_GRAM):
+        following = points[shift : shift + len(hashes)]
+        hashes, own = hashes[: len(following)], owners[: len(following)]
+        hashes = ((hashes >> 15 ^ hashes) + following) * _GOLDEN_RATIO
+        keys.append((own | hashes >> (32 - bits))[own == owners[shift : shift + len(own)]])
+    return np.unique(np.concatenate(keys), return_counts=True)
 
 
 def fit_svm(
-    examples: Sequence[Features],
+    examples: Sequence[tuple[np.ndarray, np.ndarray]],
     signs: Sequence[int],
     bits: int,
     cost: float,
@@ -69,6 +98,25 @@ def fit_svm(
     return weights.astype(np.float32)
 
 
+@dataclass(frozen=True)
+class Race:
+    """One machine for each class against the rest, so its size grows only with the classes.
+
+    ``weights`` has a row for each feature and a column for each class.
+    """
+
+    classes: Sequence[str]
+    weights: np.ndarray
+
+    def decide(self, features: Features) -> tuple[np.ndarray, np.ndarray]:
+        """For each text the class of widest margin, and a score from its lead over the second."""
+        if len(self.classes) == 1:
+            return _walkover(features)
+        margins = features.times(self.weights)
+        second, first = np.sort(margins, axis=1)[:, -2:].T
+        return margins.argmax(axis=1), _score((first - second) / 2)
+
+
 @dataclass(frozen=True)
 class Tournament:
     """One machine for every pair of classes; a positive margin is a win for the earlier class.
@@ -79,33 +127,47 @@ class Tournament:
     classes: Sequence[str]
     weights: np.ndarray
 
-    def decide(self, features: Features) -> tuple[str, float]:
+    def decide(self, features: Features) -> tuple[np.ndarray, np.ndarray]:
         """The class with most wins, then the widest margins, and a score from its closest match."""
-        count = len(self.classes)
+        count, texts = len(self.classes), np.arange(len(features.sizes))
         if count == 1:
-            return self.classes[0], 1.0
-        indices, values = features
-        leads = np.zeros((count, count))
-        leads[tuple(zip(*combinations(range(count), 2)))] = values @ self.weights[indices]
-        leads -= leads.T
-        winner = np.lexsort((-leads.sum(axis=1), -(leads > 0).sum(axis=1)))[0]
-        closest = np.delete(leads[winner], winner).min()
-        return self.classes[winner], float(1 + np.tanh(_STEEPNESS * closest / 2)) / 2
+            return _walkover(features)
+        leads = np.zeros((len(texts), count, count))
+        leads[:, *np.triu_indices(count, 1)] = features.times(self.weights)
+        leads -= leads.mT
+        winners = np.lexsort((-leads.sum(axis=2), -(leads > 0).sum(axis=2)))[:, 0]
+        leads[texts, winners, winners] = np.inf
+        return winners, _score(leads[texts, winners].min(axis=1))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tournament among the families, and one ``within`` each family among its languages."""
+    """A race among the families, and a tournament ``within`` each family among its languages."""
 
     bits: int
-    families: Tournament
+    families: Race
     within: dict[str, Tournament]
 
-    def predict(self, text: str) -> tuple[str, str, float]:
-        """The family, the language, and the product of the scores of both decisions."""
-        if not self.within or not has_letter(text):
-            return UNDETERMINED, UNDETERMINED, 0.0
-        features = gram_features(text, self.bits)
-        family, family_score = self.families.decide(features)
-        language, score = self.within[family].decide(features)
-        return family, language, family_score * score
+    def predict(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's family, its language, and the product of the scores of both decisions."""
+        families, languages = np.full((2, len(texts)), UNDETERMINED, object)
+        scores = np.zeros(len(texts))
+        readable = np.flatnonzero([any(map(str.isalpha, text)) for text in texts])
+        if not self.within or not len(readable):
+            return families, languages, scores
+        features = gram_features([texts[number] for number in readable], self.bits)
+        chosen, scores[readable] = self.families.decide(features)
+        for number in np.unique(chosen):
+            family, members = self.families.classes[number], readable[chosen == number]
+            winners, within = self.within[family].decide(features.pick(chosen == number))
+            languages[members] = np.array(self.within[family].classes, object)[winners]
+            families[members], scores[members] = family, scores[members] * within
+        return families, languages, scores
+
+
+def _walkover(features: Features) -> tuple[np.ndarray, np.ndarray]:
+    return np.zeros(len(features.sizes), np.intp), np.ones(len(features.sizes))
+
+
+def _score(leads: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(_STEEPNESS * leads.astype(float) / 2)) / 2

@@ -22,6 +22,7 @@ from termloom.llm.seekable import ShardReader, ShardWriter
 from termloom.llm.tokens import ID_TYPE, Vocabulary
 from termloom.plans.ordering import with_running_totals
 from termloom.plans.sizing import broadcast_if_small
+from termloom.session import SMALL_BATCHES, defaulting
 from termloom.workspace import files
 from termloom.workspace.storage import open_root
 from termloom.workspace.tables import save_table
@@ -56,7 +57,8 @@ def write_shards(
         _write_range, vocabulary=vocabulary, root=files.absolute(spark, folder), limit=shard_bytes
     )
     written = ranges.mapInArrow(write, "doc_id bigint, shard string, frame int, n_tokens bigint")
-    index = save_table(written, files.join(folder, "index"))
+    with defaulting(spark, SMALL_BATCHES):
+        index = save_table(written, files.join(folder, "index"))
 
     sizes = index.groupBy("shard").agg(
         F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")
@@ -97,7 +99,7 @@ def _write_range(
         draft = f"data/.draft-{uuid.uuid4().hex}"
         doc_ids, sizes = [], []
         with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-            writer = ShardWriter(stream, 2 if vocabulary.largest_id() < 2**16 else 4)
+            writer = ShardWriter(stream, vocabulary.compact_type().itemsize)
             for doc_id, ids in chain([first], documents):
                 writer.add(doc_id, ids)
                 doc_ids.append(doc_id)

@@ -1,10 +1,14 @@
+import math
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from termloom.llm import language_id, language_model
-from termloom.llm.language_model import fit_svm, gram_features
+from termloom.llm.language_families import family_of
+from termloom.llm.language_model import LanguageModel, Race, Tournament, fit_svm, gram_features
 from termloom.workspace.tables import local_table
 from tests.llm.samples import documents
 
@@ -24,6 +28,33 @@ def speech(language, seed, count=40):
     return " ".join("".join(chance.choices(SYLLABLES[language].split(), k=2)) for _ in range(count))
 
 
+def plain_features(text, bits):
+    padded, counts = f" {text.lower()} ", np.zeros(2**bits)
+    for size in range(1, 5):
+        for start in range(len(padded) - size + 1):
+            hashed = 0
+            for character in padded[start : start + size]:
+                hashed = ((hashed >> 15 ^ hashed) + ord(character)) * 0x9E3779B1 % 2**32
+            counts[hashed >> (32 - bits)] += 1
+    return np.sqrt(counts / counts.sum())
+
+
+def plain_prediction(model, text):
+    features = plain_features(text, model.bits)
+    margins = dict(zip(model.families.classes, features @ model.families.weights))
+    family, runner_up = sorted(margins, key=lambda name: -margins[name])[:2]
+    languages, weights = model.within[family].classes, model.within[family].weights
+    leads = {language: [] for language in languages}
+    for (a, b), margin in zip(combinations(languages, 2), features @ weights):
+        leads[a].append(margin)
+        leads[b].append(-margin)
+    wins = Counter(language for language in leads for lead in leads[language] if lead > 0)
+    winner = max(languages, key=lambda language: (wins[language], sum(leads[language])))
+    closest = (margins[family] - margins[runner_up]) / 2, min(leads[winner], default=math.inf)
+    score = math.prod(1 / (1 + math.exp(-4 * lead)) for lead in closest)
+    return family, winner, pytest.approx(score, abs=1e-5)
+
+
 TRAINING = [(n, speech(lang, n), lang) for lang in SYLLABLES for n in range(30)]
 TRAINING += [(n, speech("da", n), "da") for n in range(30, 400)]
 TRAINING += [(None, None, "de"), (1, "123", "digits"), (2, speech("es", 0), None), TRAINING[0]]
@@ -34,7 +65,7 @@ def model(spark):
     return language_id.train(documents(spark, TRAINING), sample_size=60)
 
 
-def test_there_is_a_machine_for_each_pair_of_families_and_each_pair_within_one(model):
+def test_there_is_a_machine_for_each_family_and_each_pair_within_one(model):
     assert model.families.classes == ["germanic", "romance", "xx"]
     machines = {family: inner.weights.shape[1] for family, inner in model.within.items()}
     assert machines == {"germanic": 3, "romance": 1, "xx": 0}
@@ -87,6 +118,45 @@ def test_the_machine_finds_the_widest_margin():
 
 
 def test_features_count_the_grams_that_cross_from_one_stretch_to_the_next(monkeypatch):
-    whole = gram_features(speech("de", 0), 12)
-    monkeypatch.setattr(language_model, "_CHARACTERS_AT_ONCE", 7)
-    assert all(map(np.array_equal, gram_features(speech("de", 0), 12), whole))
+    texts = [speech("de", 0), "", "İ😀\0", "a", speech("xx", 0)]
+    for stretch in (7, 2**17):
+        monkeypatch.setattr(language_model, "_CHARACTERS_AT_ONCE", stretch)
+        assert gram_features(texts, 9).times(np.eye(2**9)) == pytest.approx(
+            np.array([plain_features(text, 9) for text in texts])
+        )
+
+
+def test_batches_are_decided_as_by_a_plain_vote_on_each_text(model):
+    texts = [f"{speech(a, 0, 2)} {speech(b, 1, 2)}" for a in SYLLABLES for b in SYLLABLES]
+    assert list(zip(*model.predict(texts))) == [plain_prediction(model, text) for text in texts]
+
+
+@pytest.mark.parametrize("margins, winner", [([0] * 3, "a"), ([1, -1, 1], "a"), ([1, -1, 3], "b")])
+def test_tied_votes_go_to_the_widest_margins_and_then_to_the_first(margins, winner):
+    within = Tournament(["a", "b", "c"], np.tile(np.float32(margins), (2, 1)))
+    model = LanguageModel(1, Race(["x", "y"], np.ones((2, 2))), {"x": within, "y": within})
+    assert list(zip(*model.predict(["text"]))) == [plain_prediction(model, "text")]
+    assert plain_prediction(model, "text")[:2] == ("x", winner)
+
+
+@pytest.mark.parametrize("label", ["de", "deu", "ger", "DE-ch", "eng_Latn"])
+def test_longer_codes_find_their_family(label):
+    assert family_of(label) == "germanic"
+
+
+def test_a_hundred_unrelated_languages_can_be_learned(spark):
+    def text(language, seed):
+        letters = random.Random(language).sample("abcdefghijklmnopqrstuvwxyzäöü", 7)
+        return "".join(random.Random(seed).choices([*letters, " "], k=150))
+
+    rows = [(n, text(language, n), f"q{language:02d}") for language in range(100) for n in range(3)]
+    model = language_id.train(documents(spark, rows))
+    assert model.bits == 15 and model.families.weights.shape[1] == 100
+    _, predicted, _ = model.predict([text(language, 9) for language in range(100)])
+    assert list(predicted) == [f"q{language:02d}" for language in range(100)]
+
+
+def test_a_model_that_would_be_too_large_gets_fewer_features(spark):
+    small = language_id.train(documents(spark, TRAINING[:180]), max_model_bytes=7 * 4 * 2**10)
+    assert small.bits == 10
+    assert list(small.predict([speech(lang, -1) for lang in SYLLABLES])[1]) == list(SYLLABLES)
