@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.expressions import bind, computed_once
 from termloom.llm.columns import fingerprint, unwrap, whole_text, wrap
+from termloom.llm.near_duplicates import classify_copies
 from termloom.llm.spans import Detector, find_all_spans, outermost, replace_spans, with_replacement
 from termloom.plans.lookup import Lookup
 from termloom.plans.sizing import fits_broadcast
@@ -75,7 +76,8 @@ class DisclosurePolicy:
     A *term* is a lower-cased run of letters and digits. It occurs with an entity in every document
     that holds both, however far apart they stand. It is sanitised if it discloses more than the
     share ``max_disclosure`` of the entity's information, and the two occur together in at least
-    ``min_texts`` different texts: with a single one, every rare word would qualify.
+    ``min_texts`` texts that are not exact or near copies of one another: with a single text, every
+    rare word in it would qualify.
 
     ``generalisations`` map a term to ever broader forms, or to null where it has none. A taxonomy
     can serve as one, through a map lookup.
@@ -125,13 +127,15 @@ def _revealing_spans(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     suspects = materialize(_suspect_forms(holders, mentions, texts, policy), "suspects")
     pairs = _pairs(suspects, mentions)
     risky = Lookup.save(_risky_pairs(pairs, policy), "pair")
+    evidence = risky.attach(pairs, spread_by=["fingerprint"])
+    evidence = materialize(evidence.select("pair", "fingerprint", "level", "terms"), "evidence")
 
     def is_safe(form: Column, level: Column) -> Column:
         return form.isNotNull() & ~F.array_contains("levels", level)
 
     narrowest_safe = F.get(F.filter(policy.forms(F.col("term")), is_safe), 0)
     decisions = (
-        risky.attach(pairs, spread_by=["fingerprint"])
+        _corroborated(evidence, holders, policy)
         .select("fingerprint", "level", F.explode("terms").alias("term"))
         .groupBy("fingerprint", "term")
         .agg(F.collect_set("level").alias("levels"))
@@ -239,6 +243,19 @@ def _risky_pairs(pairs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     )
 
 
+def _corroborated(evidence: DataFrame, holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """The evidence on the pairs that enough classes of near copies show, among the texts in it."""
+    if evidence.isEmpty():
+        return evidence
+    witnesses = holders.join(evidence.select("fingerprint").distinct(), "fingerprint")
+    numbered = witnesses.withColumn("doc_id", F.monotonically_increasing_id())
+    classes = classify_copies(materialize(numbered, "witnesses")).select("fingerprint", "class_id")
+    classed = Lookup.save(classes, "fingerprint").attach(evidence, "class_id", spread_by=["pair"])
+    support = classed.groupBy("pair").agg(F.count_distinct("class_id").alias("classes"))
+    upheld = Lookup.save(support.where(F.col("classes") >= policy.min_texts), "pair")
+    return upheld.attach(evidence, spread_by=["fingerprint"])
+
+
 def _form_frequencies(texts: DataFrame, wanted: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """``(form, with_form)``: how many of all documents hold each form, or at least each wanted."""
     forms = _distinct_forms(texts, policy)

@@ -1,9 +1,11 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from termloom.llm import recipe
 from termloom.llm.tokens import ID_TYPE
 from termloom.workspace.scratch import materialize
 from termloom.workspace.tables import local_table
@@ -28,7 +30,8 @@ def write_tables(spark, folder, rows):
 def test_the_decisions_of_each_stage_reach_the_next(spark, tmp_path):
     tables = [write_tables(spark, tmp_path, [*CLEAN, LEAKING, *JUNK, *COPIES])]
     for name, stage in corpus_pipeline.STAGES:
-        assert tables[-1].dtypes == tables[0].dtypes
+        added = [("position", "double"), ("epoch", "int")] * (name == "best_fit_packing")
+        assert tables[-1].dtypes == tables[0].dtypes + added
         tables.append(materialize(stage(spark, tables[-1], str(tmp_path)), name))
     *passed, pieces = (table.collect() for table in tables[1:])
     assert all(row.n_chars == len(row.text) for rows in passed for row in rows)
@@ -47,6 +50,44 @@ def test_the_decisions_of_each_stage_reach_the_next(spark, tmp_path):
     assert Counter(found) == expected
 
 
+def test_sequences_keep_the_curriculum_and_repeats_lie_apart(spark):
+    sizes = {"a": 450, "b": 150, "c": 300}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    docs = documents(spark, [(n, prose(n, 150 + n % 99), "en", s) for n, s in enumerate(sources)])
+    mixed = materialize(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").drop("ids").toPandas()
+
+    last = pieces.sequence_id.max()
+    thirds = [3 * pieces.sequence_id // (last + 1), pieces.doc_id.map(sources.__getitem__)]
+    tokens = pieces.groupby(thirds).length.sum().unstack().to_numpy()
+    times = np.linspace(0, 1, 3001)
+    demands = np.cumsum([np.interp(times, recipe.KNOTS, one) for one in recipe.SCHEDULES], axis=1)
+    ends = np.searchsorted(demands.sum(axis=0), np.linspace(0, demands[:, -1].sum(), 4))
+    expected = np.diff(demands[:, ends]).T
+    assert 3 * tokens / tokens.sum() == pytest.approx(3 * expected / expected.sum(), abs=0.02)
+
+    uses = pieces.pivot(index="doc_id", columns="epoch", values="sequence_id").dropna()
+    assert len(uses) > 400 and (uses[1] - uses[0]).min() > last / 4
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_as_it_states(spark, tmp_path, name, stage):
+    long, plain = prose(0, 60_000), prose(1, 60)
+    rows = [(1, None), (2, ""), (3, long), (4, plain), (4, plain), (None, plain)]
+    write_tables(spark, tmp_path, [])
+    docs = documents(spark, [(*row, None, None) for row in rows]).withColumn("position", F.lit("x"))
+    found = stage(spark, docs, str(tmp_path))
+    kept = Counter(row.doc_id for row in found.collect() if row.asDict().get("piece", 0) == 0)
+    if name == "mix_sources":
+        assert Counter([3, 4, 4, None]) <= kept <= Counter([3, 4, 4, None] * 2)
+    elif name == "best_fit_packing":
+        assert kept == Counter(row[0] for row in rows)
+    else:
+        expected = {"quality_rules": [3, 4, 4, None], "near_dedup": [1, 3, 4]}
+        assert kept == Counter(expected.get(name, [row[0] for row in rows]))
+        assert found.dtypes == docs.dtypes
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -6,6 +6,7 @@ import pytest
 
 from termloom.llm.personal_data import DisclosurePolicy, sanitise
 from tests.llm.samples import documents, listed, prose, replaced
+from tests.llm.test_near_duplicates import plain_classes
 
 # All addresses and numbers here are made up for the test.
 FRAGMENTS = "a@b.c _d@e.f @ . - + ( ) x 1 25 256 007 1.2.3.4 4111111111111111 +1 555".split()
@@ -93,7 +94,7 @@ def plainly_sanitised(texts):
     def forms(term):
         return [term, f"{term[:3]}*"] if len(term) > 3 else [term]
 
-    holding = {}
+    holding, classes = {}, plain_classes(texts)
     for n, text in enumerate(texts):
         terms = re.findall("[a-z0-9]+", text)
         for held in [*re.findall(r"\S+@\S+", text), *(f for term in terms for f in forms(term))]:
@@ -102,7 +103,7 @@ def plainly_sanitised(texts):
     def reveals(form, entity):
         both, prior = holding[form] & holding[entity], len(holding[entity]) / len(texts)
         disclosed = math.log(len(both) / len(holding[form]) / prior)
-        return len({texts[n] for n in both}) >= 2 and disclosed > -0.8 * math.log(prior)
+        return len({classes[n] for n in both}) >= 2 and disclosed > -0.8 * math.log(prior)
 
     def instead(word, text):
         entities = re.findall(r"\S+@\S+", text)
@@ -139,6 +140,13 @@ def test_every_name_in_a_long_directory_is_sanitised(spark):
     assert [row.sanitised.count("nam*") for row in found] == [3000, 3000]
 
 
+def test_near_copies_are_one_piece_of_evidence(spark):
+    text = " ".join(f"rare{n}" for n in range(200)) + " jo@mail.example"
+    texts = [text, f"{text} .", *(f"the page{n}" for n in range(200))]
+    found = sanitise(documents(spark, list(enumerate(texts)))).collect()
+    assert [span.kind for row in found for span in row.spans] == ["email", "email"]
+
+
 def test_an_entity_that_every_document_holds_has_nothing_to_disclose(spark):
     docs = documents(spark, [(n, f"footer {n} help@site.example") for n in range(5)])
     assert {span.kind for row in sanitise(docs).collect() for span in row.spans} == {"email"}

@@ -125,6 +125,17 @@ def test_the_bounds_of_all_chosen_rules_add_up_to_the_allowed_rate(spark):
         assert {row.rule for row in chosen.collect()} == rules
 
 
+def test_a_ratio_equal_to_its_cutoff_passes(spark):
+    docs = documents(spark, [(1, tabular(1))])
+    schema = "stratum string, rule string, cutoff double"
+    (rule,) = [rule for rule in quality.RULES if rule.name == "symbols"]
+    counted = quality.assess(docs, local_table(spark, [], schema))
+    (ratio,) = counted.select(rule.ratio(counted.counts)).first()
+    for cutoff, kept in [(ratio, 1), (math.nextafter(ratio, 0), 0)]:
+        cutoffs = local_table(spark, [('{"lang":"en"}', "symbols", cutoff)], schema)
+        assert quality.keep_good(docs, cutoffs).count() == kept
+
+
 def test_empty_tables_give_no_cutoffs_and_no_rows(spark):
     docs, labels = documents(spark, []), local_table(spark, [], LABELS)
     assert quality.keep_good(docs, quality.calibrate(docs, labels)).isEmpty()
