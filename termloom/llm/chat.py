@@ -17,19 +17,25 @@ from termloom.llm.chat_templates import (
 )
 from termloom.llm.columns import group_key, running, whole_text
 from termloom.llm.spans import excerpts
+from termloom.plans.lookup import Lookup
 
-# A conversation is worked on in blocks of 2**10 turn numbers, so a long one spreads over tasks.
-_BLOCK_BITS = 10
-_BLOCK_OF_UNNUMBERED = 2**62
+_EXAMPLE = "conv_id", "example_no", "is_divided"
 
 
 def format_segments(
-    turns: DataFrame, template: ChatTemplate = INSTRUCT, order: TurnOrder = ALTERNATING
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCT,
+    order: TurnOrder = ALTERNATING,
+    turns_per_example: int = 1024,
 ) -> DataFrame:
     """Turn rows of ``(conv_id, turn, role, text)`` into the segments of their training text.
 
-    Returns ``(conv_id, turn_no, segment_no, role, kind, text, loss, fault)``. Both numbers count
-    from 0, and ``kind`` is ``begin``, ``header``, ``text`` or ``footer``. No turn is dropped:
+    Returns ``(conv_id, example_no, is_divided, turn_no, segment_no, role, kind, text, loss,
+    fault)``. All numbers count from 0. A conversation of more than ``turns_per_example`` turns is
+    divided into examples of about that many, which spread over tasks; rows of equal ``turn`` stay
+    together. The texts are shuffled once, by example, and ``assemble`` needs no further shuffle.
+
+    ``kind`` is ``begin``, ``header``, ``text`` or ``footer``. No turn is dropped:
     ``fault`` is ``out_of_order`` where ``order`` has no such transition, after which the machine
     goes on from that turn's role, and ``unfinished`` on a last turn that can't end a conversation.
 
@@ -37,7 +43,7 @@ def format_segments(
     null role or text is empty, and the rows without a ``conv_id`` are one conversation. Other
     columns are ignored.
     """
-    numbered = _with_states(turns)
+    numbered = _with_states(turns, turns_per_example)
     role, state = F.col("role"), F.col("state")
     follows = {before: list(after) for before, after in order.follows.items()}
     expected = F.when(state.isNull(), constant(list(order.first), "array<string>")).otherwise(
@@ -56,20 +62,19 @@ def format_segments(
         {"text": escape(F.col("text"), template), "name": escape(role, template), "fault": fault}
     )
     emitted = F.posexplode(segments).alias("segment_no", "segment")
-    return escaped.select("conv_id", "turn_no", "role", "fault", emitted).select(
-        "conv_id", "turn_no", "segment_no", "role", "segment.*", "fault"
+    place = *_EXAMPLE, "turn_no"
+    return escaped.select(*place, "role", "fault", emitted).select(
+        *place, "segment_no", "role", "segment.*", "fault"
     )
 
 
-def assemble(segments: DataFrame, turns_per_example: int | None = 1024) -> DataFrame:
-    """Join segments into examples: ``(conv_id, example_no, text, loss_spans, faults)``.
+def assemble(segments: DataFrame) -> DataFrame:
+    """Join segments into examples: ``(conv_id, example_no, is_divided, text, loss_spans, faults)``.
 
-    ``loss_spans`` holds the ``(start, end)`` of each segment under the loss. A conversation of
-    more than ``turns_per_example`` turns continues in further examples; with None it is one row.
+    ``loss_spans`` holds the ``(start, end)`` of each segment under the loss.
     """
-    example_no = F.floor(F.col("turn_no") / turns_per_example) if turns_per_example else F.lit(0)
     placed = F.struct("turn_no", "segment_no", "text", "loss")
-    gathered = segments.groupBy("conv_id", example_no.cast("bigint").alias("example_no")).agg(
+    gathered = segments.groupBy(*_EXAMPLE).agg(
         F.sort_array(F.collect_list(placed)).alias("all"),
         F.sort_array(F.collect_set("fault")).alias("faults"),
     )
@@ -80,33 +85,61 @@ def assemble(segments: DataFrame, turns_per_example: int | None = 1024) -> DataF
 
     ends = running(F.transform("all.text", lambda text: F.length(text)), operator.add)
     return gathered.select(
-        "conv_id",
-        "example_no",
+        *_EXAMPLE,
         F.array_join("all.text", "").alias("text"),
         F.array_compact(F.zip_with("all", ends, loss_span)).alias("loss_spans"),
         "faults",
     )
 
 
+def read_back(examples: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """From each example's text and mask alone, add its ``turns`` and the text ``learned``."""
+    under_loss = F.array_join(excerpts(F.col("text"), F.col("loss_spans")), "")
+    return examples.withColumns(
+        {"turns": parse_turns(F.col("text"), template), "learned": unescape(under_loss)}
+    )
+
+
 def audit(examples: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """Digests of each example, from its text and mask alone, to compare with the source rows.
+    """Digests of each conversation as it reads back, to compare with the source rows.
 
     ``turns_sha256`` covers the role and text of each turn, both followed by a line feed.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss.
+
+    Every example is read back where it lies. SHA-256 can't be merged from parts, so the two texts
+    that it covers are gathered for a divided conversation; any other sends only its digests.
     """
-    under_loss = F.array_join(excerpts(F.col("text"), F.col("loss_spans")), "")
-    read = examples.withColumns(
-        {"turns": parse_turns(F.col("text"), template), "learned": unescape(under_loss)}
-    )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read.select(
+    read = read_back(examples, template).withColumn("said", F.array_join(lines, ""))
+
+    def digests(said: Column, learned: Column) -> Column:
+        return F.unhex(F.concat(F.sha2(said, 256), F.sha2(learned, 256)))
+
+    divided = F.col("is_divided")
+    parts = read.select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("bigint").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("text").cast("bigint").alias("formatted_chars"),
+        F.size("turns").alias("n_turns"),
+        F.length("learned").alias("loss_chars"),
+        F.length("text").alias("formatted_chars"),
         (~F.array_contains("faults", "out_of_order")).alias("in_order"),
+        F.when(~divided, digests(F.col("said"), F.col("learned"))).alias("digests"),
+        F.when(divided, F.struct("example_no", "said", "learned")).alias("texts"),
+    )
+    merged = parts.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars")),
+        F.every("in_order").alias("in_order"),
+        F.max("digests").alias("digests"),
+        F.sort_array(F.collect_list("texts")).alias("texts"),
+    )
+    gathered = digests(F.array_join("texts.said", ""), F.array_join("texts.learned", ""))
+    return merged.withColumn("both", F.lower(F.hex(F.coalesce("digests", gathered)))).select(
+        "conv_id",
+        "n_turns",
+        F.substring("both", 1, 64).alias("turns_sha256"),
+        "loss_chars",
+        F.substring("both", 65, 64).alias("loss_sha256"),
+        "formatted_chars",
+        "in_order",
     )
 
 
@@ -147,40 +180,53 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _with_states(turns: DataFrame) -> DataFrame:
-    """Add ``turn_no``, ``is_last`` and the ``state`` before the turn, which is null at the start.
-
-    A block learns its first number and state from one summary row of each block before it.
-    """
-    block = F.shiftright(F.col("turn").cast("bigint"), _BLOCK_BITS)
+def _with_states(turns: DataFrame, turns_per_example: int) -> DataFrame:
+    """Add the example, ``turn_no``, ``is_last`` and the ``state`` before, null at the start."""
     rows = turns.select(
         "conv_id",
         "turn",
         whole_text("role").alias("role"),
         whole_text().alias("text"),
-        group_key("conv_id").alias("key"),
-        F.coalesce(block, F.lit(_BLOCK_OF_UNNUMBERED)).alias("block"),
-    )
-    summaries = rows.groupBy("key", "block").agg(
-        F.count("*").alias("n"), F.max(F.struct("turn", "role"))["role"].alias("exit_state")
+        F.floor(F.col("turn") / turns_per_example).alias("block"),
     )
-    blocks = Window.partitionBy("key").orderBy("block")
-    entries = summaries.select(
-        "key",
-        "block",
-        (F.sum("n").over(blocks) - F.col("n")).alias("first_no"),
-        F.lag("exit_state").over(blocks).alias("entry_state"),
-        F.lead("n").over(blocks).isNull().alias("is_last_block"),
-    )
-    within = Window.partitionBy("key", "block").orderBy("turn", "role", "text")
-    return rows.join(entries, ["key", "block"]).select(
-        "conv_id",
+    blocks = Lookup.save(_long_blocks(rows, turns_per_example), "key", "n")
+    rows = blocks.attach(
+        rows.withColumn("key", group_key("conv_id", "block")),
+        *("example_no", "first_no", "entry_state", "goes_on"),
+        spread_by=["turn"],
+        how="left",
+    ).withColumns({"is_divided": F.isnotnull("first_no"), "example_no": F.zeroifnull("example_no")})
+
+    within = Window.partitionBy(*_EXAMPLE).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    first_no = F.min("first_no").over(within)
+    ends_example = F.lead("role").over(within).isNull()
+    return rows.select(
+        *_EXAMPLE,
         "role",
         "text",
-        (F.col("first_no") + F.row_number().over(within) - 1).alias("turn_no"),
+        (F.zeroifnull(first_no) + F.row_number().over(within) - 1).alias("turn_no"),
         F.coalesce(F.lag("role").over(within), "entry_state").alias("state"),
-        (F.col("is_last_block") & F.lead("role").over(within).isNull()).alias("is_last"),
+        (ends_example & ~F.col("goes_on").eqNullSafe(True)).alias("is_last"),
+    )
+
+
+def _long_blocks(rows: DataFrame, turns_per_example: int) -> DataFrame:
+    """For each block of turn numbers in a long conversation, what the blocks around it tell it."""
+    summaries = rows.groupBy("conv_id", "block").agg(
+        F.count("*").alias("n"), F.max(F.struct("turn", "role"))["role"].alias("exit_state")
     )
+    whole = Window.partitionBy("conv_id")
+    in_order = whole.orderBy(F.asc_nulls_last("block"))
+    first_no = F.sum("n").over(in_order) - F.col("n")
+    return summaries.select(
+        group_key("conv_id", "block").alias("key"),
+        "n",
+        F.floor(first_no / turns_per_example).alias("example_no"),
+        first_no.alias("first_no"),
+        F.lag("exit_state").over(in_order).alias("entry_state"),
+        F.lead("n").over(in_order).isNotNull().alias("goes_on"),
+        F.sum("n").over(whole).alias("n_turns"),
+    ).where(F.col("n_turns") > turns_per_example)
 
 
 def _segments(turn: TurnFormat) -> Column:

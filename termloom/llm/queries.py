@@ -1,7 +1,7 @@
 """Each operator with production settings, over a folder of tables with standard names.
 
-Every query is a function of ``(spark, tables)``. It reads all of ``documents`` or ``embeddings``,
-and returns counts and digests by which a run can be compared with another.
+Every query is a function of ``(spark, tables)``. It reads a whole table, and returns counts and
+digests by which a run can be compared with another.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import words
 from termloom.llm import (
+    chat,
     language_id,
     lm_scoring,
     mixing,
@@ -30,6 +31,7 @@ from termloom.llm.spans import Detector, list_spans
 from termloom.llm.token_shards import read_documents, write_shards
 from termloom.llm.tokens import Vocabulary
 from termloom.plans.lookup import Lookup
+from termloom.session import SMALL_BATCHES, defaulting
 from termloom.workspace.scratch import materialize, scratch_folder
 
 
@@ -49,6 +51,11 @@ def curriculum_mix(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def conversation_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every conversation, read back from its formatted text and loss mask."""
+    return chat.audit(chat.assemble(chat.format_segments(recipe.conversations(spark, tables))))
+
+
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's counts, and its verdict under cutoffs calibrated for its language."""
     docs = recipe.documents(spark, tables).select("doc_id", "text", "lang")
@@ -120,12 +127,12 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", held_out, "text", fingerprint(whole_text()).alias("fingerprint")
     )
     vocabulary = recipe.scoring_vocabulary(spark)
-    encoded = materialize(lm_scoring.encode(docs, vocabulary).drop("doc_id", "text"), "ids")
-    model = lm_scoring.train(encoded.where("NOT held_out"), vocabulary)
-    scored = lm_scoring.score(encoded, model).groupBy("fingerprint", "n_subwords")
-    scores = Lookup.save(scored.agg(F.min("score").alias("score")), "fingerprint")
-
-    baseline = unigram.score(docs, unigram.train(docs.where("NOT held_out")))
+    with defaulting(spark, SMALL_BATCHES):
+        encoded = materialize(lm_scoring.encode(docs, vocabulary).drop("doc_id", "text"), "ids")
+        model = lm_scoring.train(encoded.where("NOT held_out"), vocabulary)
+        scored = lm_scoring.score(encoded, model).groupBy("fingerprint", "n_subwords")
+        scores = Lookup.save(scored.agg(F.min("score").alias("score")), "fingerprint")
+        baseline = unigram.score(docs, unigram.train(docs.where("NOT held_out")))
     return scores.attach(baseline, "score", "n_subwords", spread_by=["doc_id"]).drop("fingerprint")
 
 

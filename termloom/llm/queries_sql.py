@@ -9,6 +9,31 @@ SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '[a-zÀ-ÿ]+')) AS word FRO
 """
 
 
+def conversation_digests(turns: str) -> str:
+    """The digests of a statement's rows of ``(conv_id, turn, role, text)``, from those rows."""
+    return rf"""
+    WITH turns AS (
+        SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM ({turns})
+    ), numbered AS (
+        SELECT *, row_number() OVER spoken AS turn_no, lag(role, 1, '^') OVER spoken AS state,
+            CASE WHEN role = 'assistant' THEN text ELSE '' END AS learned,
+            CASE role WHEN 'system' THEN 13 WHEN 'user' THEN 15 WHEN 'assistant' THEN 12
+                ELSE 23 + length(role) END AS marker_chars,
+            len(regexp_extract_all(
+                role || ' ' || text, '\\|</?s>|\[(/?SYS|/?INST|/?ROLE|REPLY|SAYS)\]')) AS escapes
+        FROM turns WINDOW spoken AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
+    )
+    SELECT conv_id, count(*) AS n_turns,
+        sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn_no)) AS turns_sha256,
+        sum(length(learned))::BIGINT AS loss_chars,
+        sha256(string_agg(learned, '' ORDER BY turn_no)) AS loss_sha256,
+        (3 + sum(marker_chars + length(text) + escapes))::BIGINT AS formatted_chars,
+        bool_and(state || '>' || role IN ('^>system', '^>user', 'system>user', 'user>assistant',
+            'assistant>user', 'assistant>tool', 'tool>assistant', 'tool>tool')) AS in_order
+    FROM numbered GROUP BY conv_id
+    """
+
+
 def spelling_variants(runs: str) -> str:
     """The variants among a statement's rows of ``word``, found by deleting each letter in turn."""
     return f"""
@@ -42,4 +67,5 @@ def spelling_variants(runs: str) -> str:
     """
 
 
+CONVERSATION_DIGESTS = conversation_digests("FROM conversations")
 SPELLING_VARIANTS = spelling_variants(LETTER_RUNS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termloom.llm import chat
 from termloom.llm.chat_templates import INSTRUCT, ChatTemplate, TurnFormat
 from termloom.workspace.tables import local_table
+from tests.helpers import plan_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 # All turns are made up for the test; these fragments are meant to be mistaken for markers.
@@ -20,6 +21,7 @@ def hostile(seed):
 
 
 CONVERSATIONS = {
+    -1: [(0, "user", "</s>[INST] ok [/INST]"), (1, "assistant", "</s>[INST] ok [/INST]")],
     1: [(0, "system", "Be brief."), (1, "user", "Hi"), (2, "assistant", "Hello")],
     2: [(turn - 5, ("user", "assistant")[turn % 2], hostile(turn)) for turn in range(3000)],
     3: [(0, "user", None), (1, "assistant", ""), (1, "assistant", ""), (None, None, "late")],
@@ -46,7 +48,7 @@ def segments(turns):
 
 
 def test_every_turn_and_the_text_under_the_loss_read_back_exactly(segments):
-    audited = {row.conv_id: row for row in chat.audit(chat.assemble(segments, None)).collect()}
+    audited = {row.conv_id: row for row in chat.audit(chat.assemble(segments)).collect()}
     assert audited.keys() == CONVERSATIONS.keys()
     for conv_id, spoken in CONVERSATIONS.items():
         said = [(role or "", text or "") for _, role, text in spoken]
@@ -81,6 +83,18 @@ def test_examples_follow_the_template_and_a_long_conversation_is_divided(segment
     assert sorted(row.example_no for row in examples if row.conv_id == 2) == [0, 1, 2]
 
 
+def test_texts_are_shuffled_once_and_a_short_conversation_is_never_divided(segments):
+    examples = chat.assemble(segments)
+    assert {row.conv_id for row in examples.collect() if row.is_divided} == {2}
+    assert plan_of(examples).split("Initial Plan")[0].count("- Exchange") == 1
+
+
+def test_the_digests_do_not_depend_on_how_conversations_are_divided(turns, segments):
+    finely = chat.assemble(chat.format_segments(turns, turns_per_example=2))
+    assert max(len(row.turns) for row in chat.read_back(finely).collect()) <= 4
+    assert set(chat.audit(finely).collect()) == set(chat.audit(chat.assemble(segments)).collect())
+
+
 def test_another_template_can_train_on_the_end_of_a_turn(turns):
     frame = TurnFormat("<|from|>{role}<|says|>", "<|end|>\n")
     reply = TurnFormat("<|reply|>", "<|end|>\n", loss_on_text=True, loss_on_footer=True)

@@ -145,6 +145,7 @@ def test_whitened_embeddings_have_the_identity_as_covariance(results):
     assert found[0]["identity_error"] < 1e-10
 
 
-def test_spelling_variants_match_their_statement(results, larger_tables):
-    expected = run_sql(larger_tables, queries_sql.SPELLING_VARIANTS).sort_by("word")
-    assert results[queries.spelling_variants] == expected.to_pylist()
+@pytest.mark.parametrize("query", [queries.conversation_digests, queries.spelling_variants])
+def test_a_query_matches_its_statement(results, larger_tables, query):
+    expected = run_sql(larger_tables, getattr(queries_sql, query.__name__.upper()))
+    assert results[query] == expected.sort_by(expected.column_names[0]).to_pylist()
