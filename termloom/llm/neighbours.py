@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ class NeighbourIndex:
     def __init__(
         self,
         vectors: DataFrame,
-        tables: int = 24,
+        tables: int = 32,
         cell_rows: int = 2**14,
         tile_rows: int = 2**15,
         seed: int = 0,
@@ -125,19 +126,17 @@ class NeighbourIndex:
         pairs = rows.join(F.broadcast(nearest), "vec_id").groupBy("query_id", "vec_id")
         longest = F.max(F.struct("band", "embedding")).alias("row")
         known = pairs.agg(longest).select("query_id", "row.*").toArrow()
-        asked = as_matrix(sample["embedding"].combine_chunks(), dimensions)
-        vectors = as_matrix(known["embedding"].combine_chunks(), dimensions)
-        owners, bands = known["query_id"].to_numpy(), known["band"].to_numpy()
-        truths = [
-            Truth(query, vectors[owners == own], bands[owners == own])
-            for own, query in zip(sample["vec_id"].to_pylist(), asked)
-            if own in owners
-        ]
-        if not truths:
+        if not len(known):
             return ProbePlan(1, {})
+        truth = Truth(
+            as_matrix(sample["embedding"].combine_chunks(), dimensions),
+            pc.index_in(known["query_id"], sample["vec_id"]).to_numpy(),
+            as_matrix(known["embedding"].combine_chunks(), dimensions),
+            known["band"].to_numpy(),
+        )
         # Doubles span about 2,100 doublings, which bounds the number of bands.
         band_sizes = dict(rows.groupBy("band").count().collect())
-        return plan_probes(truths, self._cells, self._buckets, band_sizes, recall)
+        return plan_probes(truth, self._cells, self._buckets, band_sizes, recall)
 
     def _meet(
         self,

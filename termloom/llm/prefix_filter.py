@@ -4,9 +4,10 @@ An edit spoils at most one of a text's *chunks*: its consecutive runs of one, tw
 So of any d + 1 chunks, a text within d edits holds at least one (Qin et al., 2011). Each text picks
 the d + 1 that fewest texts outside its class hold, and meets only those *rivals*. Chunks of a
 common passage have many rivals and are passed over; chunks that only its own class holds have none.
+Where t more chunks come cheaply, it takes those too, and a rival must then hold t + 1.
 
 Groups of copies and unrelated texts that share a passage therefore cost linear work. Only texts
-that take almost four fifths of their words from one another have many rivals left.
+that share most of their words without being near copies have many rivals, and those meet as ids.
 """
 
 import math
@@ -27,6 +28,7 @@ from termloom.workspace.scratch import materialize
 # Long chunks are rare but cover much of a text, so the short ones serve the texts that they fail.
 _CHUNK_LENGTHS = (3,), (2, 1)
 _FEW_RIVALS = 2
+_MOST_EXTRA_CHUNKS = 6
 _GRAMS = "node bigint, label bigint, size int, length bigint, gram bigint, chunks bigint"
 
 
@@ -50,8 +52,8 @@ def rival_pairs(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         waiting = texts.join(unserved.select("node"), "node", "left_semi")
 
     cheapest = reduce(DataFrame.union, options).groupBy("node", "label", "size")
-    probes = cheapest.agg(F.min_by("keys", "cost").alias("keys"))
-    probes = probes.select("node", "label", "size", F.explode("keys").alias("key"))
+    probes = cheapest.agg(F.min(F.struct("cost", "hits", "keys")).alias("way"))
+    probes = probes.select("node", "label", "size", "way.hits", F.explode("way.keys").alias("key"))
     holders = reduce(DataFrame.union, postings).selectExpr(
         "key", "node AS other", "label AS other_label", "size AS other_size"
     )
@@ -60,6 +62,9 @@ def rival_pairs(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     return (
         met.where("label != other_label AND (other_size, other) < (size, node)")
         .where(F.col("size") - F.col("other_size") <= method.edit_share * F.col("size"))
+        .groupBy("node", "other", "hits")
+        .count()
+        .where("count >= hits")
         .select("node", "other")
     )
 
@@ -88,7 +93,7 @@ def _contested(grams: DataFrame) -> DataFrame:
 def _probes(
     texts: DataFrame, postings: DataFrame, lengths: Sequence[int], method: OrderMinHash
 ) -> DataFrame:
-    """For each text and chunk length, the ``keys`` to seek, and their ``cost`` in rivals."""
+    """For each text and chunk length, the ``keys`` to seek, their ``cost``, and the ``hits`` due."""
     entries = F.array_repeat(F.struct("rivals", "key", "is_major"), F.col("chunks").cast("int"))
     dearest_first = F.sort_array(F.flatten(F.collect_list(entries)), asc=False).alias("contested")
     own = postings.where("chunks > 0").join(texts.select("node"), "node", "left_semi")
@@ -96,16 +101,19 @@ def _probes(
     ways = ways.join(own.groupBy("node", "length").agg(dearest_first), ["node", "length"], "left")
 
     spare = F.expr("size DIV length") - F.floor(method.edit_share * F.col("size")) - 1
-    first_needed = (F.greatest(spare, F.lit(0)) + 1).cast("int")
-    needed = F.slice(F.coalesce("contested", F.array()), first_needed, F.col("size"))
-    ways = ways.withColumn("needed", needed)
-    rivals = F.aggregate("needed.rivals", F.lit(0.0), lambda total, more: total + more)
-    across = F.transform("needed.key", lambda key: F.bitwise_not(key))
-    beside = F.filter("needed", lambda chunk: ~chunk["is_major"])["key"]
+    contested, skipped = F.coalesce("contested", F.array()), F.greatest(spare.cast("int"), F.lit(0))
+    ways = ways.withColumn("needed", F.slice(contested, skipped + 1, F.col("size")))
+    ways = ways.withColumn("cost", F.aggregate("needed.rivals", F.lit(0.0), lambda a, b: a + b))
+    next_cheapest = F.slice(F.reverse(F.slice(contested, 1, skipped)), 1, _MOST_EXTRA_CHUNKS)
+    extra = F.filter(next_cheapest, lambda chunk: 2 * chunk["rivals"] <= F.col("cost"))
+    ways = ways.withColumn("sought", F.concat("needed", extra))
+    across = F.transform("sought.key", lambda key: F.bitwise_not(key))
+    beside = F.filter("sought", lambda chunk: ~chunk["is_major"])["key"]
     return ways.select(
         *("node", "label", "size"),
-        F.when(spare >= 0, rivals).otherwise(math.inf).alias("cost"),
-        F.array_union(across, beside).alias("keys"),
+        F.when(spare >= 0, F.col("cost")).otherwise(math.inf).alias("cost"),
+        (1 + F.size("sought") - F.size("needed")).alias("hits"),
+        F.concat(across, beside).alias("keys"),
     )
 
 

@@ -1,6 +1,6 @@
 """Choosing how far to probe, from the true neighbours of a sample of queries."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -9,12 +9,14 @@ from termloom.llm.cross_polytope import CrossPolytopeHash
 
 # This share of the neighbours that may be missed is given up in the choice of cells.
 _CELLS_SHARE_OF_MISSES = 0.2
+_PROBES_AT_ONCE = 2**15
 
 
 class Truth(NamedTuple):
-    """A query, the vectors of its true neighbours, and the band of each."""
+    """Sampled queries; and for each true neighbour its query's number, its vector and its band."""
 
-    query: np.ndarray
+    queries: np.ndarray
+    owners: np.ndarray
     neighbours: np.ndarray
     bands: np.ndarray
 
@@ -27,7 +29,7 @@ class ProbePlan(NamedTuple):
 
 
 def plan_probes(
-    sample: Sequence[Truth],
+    truth: Truth,
     cells: CrossPolytopeHash,
     buckets: CrossPolytopeHash,
     band_sizes: Mapping[int, int],
@@ -38,9 +40,7 @@ def plan_probes(
     A probe costs as many rows as its band has, so bands of short vectors, which are seldom
     anyone's best, get few probes or none. The price of a row falls until enough are found.
     """
-    cell_places = np.concatenate([_first_hits(cells, truth) for truth in sample])
-    places = np.concatenate([_first_hits(buckets, truth) for truth in sample])
-    bands = np.concatenate([truth.bands for truth in sample])
+    cell_places, places, bands = _first_hits(cells, truth), _first_hits(buckets, truth), truth.bands
     visited = np.quantile(cell_places, 1 - (1 - recall) * _CELLS_SHARE_OF_MISSES, method="higher")
     depths = {
         band: np.append(0, np.sort(places[(bands == band) & (cell_places <= visited)]))
@@ -59,9 +59,12 @@ def plan_probes(
 
 def _first_hits(family: CrossPolytopeHash, truth: Truth) -> np.ndarray:
     """The number of probes per table with which each neighbour is first found."""
-    homes, most = family.probe(truth.neighbours, 1), 16
-    while True:
+    homes, places, most = family.probe(truth.neighbours, 1), np.zeros(len(truth.owners), int), 8
+    while len(waiting := np.unique(truth.owners[places == 0])):
         most = min(4 * most, family.buckets)
-        is_hit = (family.probe(truth.query[None], most) == homes).any(axis=1)
-        if is_hit.any(axis=1).all():
-            return is_hit.argmax(axis=1) + 1
+        step = max(_PROBES_AT_ONCE // most, 1)
+        for some in np.split(waiting, range(step, len(waiting), step)):
+            for query, probed in zip(some, family.probe(truth.queries[some], most)):
+                is_hit = (probed == homes[truth.owners == query]).any(axis=1)
+                places[truth.owners == query] = (is_hit.argmax(axis=1) + 1) * is_hit.any(axis=1)
+    return places
