@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.workspace import files
 
 _SETTING = "spark.checkpoint.dir"
+_BYTES_PER_FILE = 32 * 2**20
 _RUN_FOLDER = f"termloom-{uuid.uuid4().hex}"
 _first_use = threading.Lock()
 _run_folders: set[str] = set()
 _passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+_most_files: ContextVar[int | None] = ContextVar("most_files", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -38,13 +40,37 @@ def passing_scratch(spark: SparkSession) -> Iterator[None]:
         files.remove_own_folder(spark, folder)
 
 
+@contextmanager
+def scratch_tables_within(spark: SparkSession, most_bytes: int) -> Iterator[None]:
+    """Declare about how many bytes the largest scratch table of a block will have.
+
+    Adaptive execution usually fits the files to a table's size. In a session where it doesn't, and
+    every shuffle partition would write a nearly empty file, the rows are first gathered into one
+    file for every 32 MiB, or for every core if those are more.
+    """
+    most_files = max(most_bytes // _BYTES_PER_FILE + 1, spark.sparkContext.defaultParallelism)
+    settings = "spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"
+    coalesces = all(spark.conf.get(setting) == "true" for setting in settings)
+    has_spare_partitions = most_files < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    token = _most_files.set(most_files if has_spare_partitions and not coalesces else None)
+    try:
+        yield
+    finally:
+        _most_files.reset(token)
+
+
+def ready_to_save(rows: DataFrame) -> DataFrame:
+    """The rows, in no more partitions than ``scratch_tables_within`` calls for."""
+    return rows.repartition(most) if (most := _most_files.get()) else rows
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into a scratch table.
 
     This cuts the lineage, and unlike a cache the table outlives any executor.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    ready_to_save(rows).write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -6,12 +6,13 @@ from unittest import mock
 import pytest
 
 from termloom.plans.concurrency import run_together
+from termloom.session import defaulting
 from termloom.sources.lines import read_lines
 from termloom.workspace import files, scratch
 from termloom.workspace.journal import Journal
 from termloom.workspace.progress import Progress
 from termloom.workspace.tables import save_table
-from tests.helpers import write_file, write_files
+from tests.helpers import NO_BROADCASTS, new_session, write_file, write_files
 
 
 def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
@@ -32,6 +33,23 @@ def test_passing_scratch_takes_only_its_own_folders_with_it(spark):
     assert [files.exists(spark, path) for path in (lasting, *passing)] == [True, False, False]
 
 
+def test_scratch_files_follow_the_declared_bytes_where_spark_does_not_coalesce(spark):
+    cores = spark.sparkContext.defaultParallelism
+    session = new_session(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": 3 * cores})
+    for most_bytes, expected in [(0, cores), (cores * 2**26 - 1, 2 * cores), (2**50, 3 * cores)]:
+        with scratch.scratch_tables_within(session, most_bytes):
+            saved = scratch.materialize(session.range(100 * cores).repartition("id"), "test")
+        assert len(saved.inputFiles()) == expected
+
+
+def test_default_settings_last_for_a_block_and_yield_to_the_session(spark):
+    session = new_session(spark, {"spark.termloom.chosen": "own"})
+    settings = {"spark.termloom.chosen": "default", "spark.termloom.open": "default"}
+    with defaulting(session, settings):
+        assert list(map(session.conf.get, settings)) == ["own", "default"]
+    assert [session.conf.get(name, None) for name in settings] == ["own", None]
+
+
 @pytest.mark.parametrize("prefix", ["", "file:", "file://"])
 def test_a_path_has_one_absolute_form(spark, tmp_path, prefix):
     assert files.absolute(spark, f"{prefix}{tmp_path}/a/../b c/") == f"file:{tmp_path}/b c"
