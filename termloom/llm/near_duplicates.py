@@ -25,10 +25,17 @@ from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import top_per_group
 from termloom.plans.skew import key_loads, salted_join
 from termloom.session import SMALL_BATCHES, defaulting
-from termloom.workspace.scratch import materialize, passing_scratch, scratch_folder
+from termloom.workspace.scratch import (
+    materialize,
+    passing_scratch,
+    scratch_folder,
+    scratch_tables_within,
+)
 
 # A task holds about this many words at most, while the texts to compare them with stream past.
 TILE_WORDS = 2**19
+# The largest working tables have a row of about this size for each word or each sketch.
+_ROW_BYTES = 24
 
 
 def classify_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -59,8 +66,10 @@ def _with_classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     folder = scratch_folder(spark, "classes")
     with passing_scratch(spark), defaulting(spark, SMALL_BATCHES):
         nodes = _sketch_nodes(texts, method)
-        classes = _classes(nodes, _connect(nodes, texts, method))
-        classes = Lookup.save(classes, "fingerprint", folder=folder)
+        n_nodes, n_words = nodes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+        with scratch_tables_within(spark, _ROW_BYTES * max(n_words, n_nodes * method.sketches)):
+            classes = _classes(nodes, _connect(nodes, texts, method))
+            classes = Lookup.save(classes, "fingerprint", folder=folder)
     rows = wrap(docs, doc_id=F.col("doc_id").cast("bigint"), fingerprint=fingerprint(whole_text()))
     columns = "class_id", "class_size", "is_first_text"
     return classes.attach(rows, *columns, spread_by=["doc_id"], how="left")

@@ -93,7 +93,7 @@ def _contested(grams: DataFrame) -> DataFrame:
 def _probes(
     texts: DataFrame, postings: DataFrame, lengths: Sequence[int], method: OrderMinHash
 ) -> DataFrame:
-    """For each text and chunk length, the ``keys`` to seek, their ``cost``, and the ``hits`` due."""
+    """For each text and chunk length, the ``keys`` to seek, their ``cost`` and the ``hits`` due."""
     entries = F.array_repeat(F.struct("rivals", "key", "is_major"), F.col("chunks").cast("int"))
     dearest_first = F.sort_array(F.flatten(F.collect_list(entries)), asc=False).alias("contested")
     own = postings.where("chunks > 0").join(texts.select("node"), "node", "left_semi")
