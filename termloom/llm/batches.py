@@ -35,9 +35,9 @@ def list_views(lists: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[start:end] for start, end in pairwise(lists.offsets.to_pylist()))
 
 
-def as_matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
-    """Vectors as rows of doubles; shorter ones are padded with zeros."""
-    matrix = np.zeros((len(vectors), dimensions))
+def as_matrix(vectors: pa.ListArray, dimensions: int, dtype: type = float) -> np.ndarray:
+    """Vectors as the rows of a matrix; shorter ones are padded with zeros."""
+    matrix = np.zeros((len(vectors), dimensions), dtype)
     is_given = np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]
     matrix[is_given] = vectors.flatten().to_numpy()
     return matrix

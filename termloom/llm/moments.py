@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.expressions import constant
 from termloom.llm.batches import as_lists, as_matrix
 
 # A covariance of this width takes 128 MiB, in every task and where the application starts.
@@ -31,7 +30,10 @@ class Moments:
 
 def is_usable(vector: str) -> Column:
     """Whether a vector is there, and holds only finite numbers."""
-    return F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf).eqNullSafe(True)
+    numbers = F.col(vector).cast("array<double>")
+    # NaN is the greatest of all, and a search among nulls that finds nothing gives null.
+    has_no_infinity = ~F.array_contains(numbers, -math.inf)
+    return (has_no_infinity & (F.zeroifnull(F.array_max(numbers)) < math.inf)).eqNullSafe(True)
 
 
 def measure(vectors: DataFrame, vector: str) -> Moments:
@@ -63,15 +65,20 @@ def exact_deviation(vectors: DataFrame, vector: str) -> Column:
     """
     cells = vectors.select(F.posexplode(vector))
     sums = cells.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28)")).alias("total"))
-    totals = [int(total) for _, total in sorted(sums.take(MAX_DIMENSIONS))]
-    count = F.lit(vectors.count()).cast("decimal(16)")
-
-    def square(value: Column, total: Column) -> Column:
-        gap = (count * F.coalesce(value, F.lit(0)) - total).try_cast("bigint")
-        return F.try_multiply(gap, gap)
-
-    squares = F.zip_with(vector, constant(totals, "array<decimal(36)>"), square)
-    return F.aggregate(squares, F.lit(0).cast("bigint"), F.try_add)
+    count = vectors.count()
+    parts = [divmod(int(total), count) for _, total in sorted(sums.take(MAX_DIMENSIONS))]
+    floors, remainders = np.array(parts, np.int64).reshape(-1, 2).T
+
+    @F.arrow_udf("bigint")
+    def deviation(column: pa.Array) -> pa.Array:
+        points = as_matrix(column, len(floors), np.int64)
+        exact = ((count * (points - floors) - remainders) ** 2).sum(axis=1)
+        # Whole numbers wrap around silently, so the same sum in doubles tells if they have.
+        rough = ((float(count) * (points - floors) - remainders) ** 2).sum(axis=1)
+        is_far = (np.abs(points.astype(float) - floors) > 2**32).any(axis=1)
+        return pa.array(exact, mask=is_far | (rough > 1.5 * 2**63) | (exact < 0))
+
+    return deviation(F.slice(vector, 1, len(floors)))
 
 
 def _total(
