@@ -4,8 +4,8 @@ The network reads windows of symbols and predicts a class at every position. Sym
 and each layer adds masked self-attention and then a feed-forward step to that stream. Order enters
 as a penalty on attention that grows with distance (Press et al., 2022).
 
-Queries, keys and the final stream pass through tanh in place of a normalisation. That bounds all
-scores and logits, which are in bits, so a softmax is one power of two and one sum.
+Queries and keys pass through tanh, and the final stream is scaled to a mean square of 1. That
+bounds all scores and logits, which are in bits, so a softmax is one power of two and one sum.
 """
 
 import math
@@ -83,7 +83,7 @@ class Network:
         counted: np.ndarray,
     ) -> None:
         """Fill ``slopes`` with the gradient of the mean loss over the ``counted`` positions."""
-        stream, tape = self._forward(weights, symbols)
+        stream, gains, tape = self._forward(weights, symbols)
         # The errors are odds * priors * scales. The two factors are applied to narrower matrices.
         odds, priors = _powers(_times(stream, weights["classes"])), np.exp2(weights["bias"])
         totals = odds @ priors
@@ -91,12 +91,13 @@ class Network:
         scales = (counted.ravel() / (totals * max(int(counted.sum()), 1)))[:, None]
         slopes["bias"][:] = scales[:, 0] @ odds * priors
         slopes["classes"][:] = _outer_sum(stream * scales, odds) * priors
-        flow = _times(odds, (weights["classes"] * priors).T) * scales
-        flow *= _tanh_slope(stream)
+        flow = _times(odds, (weights["classes"] * priors).T)
+        flow -= stream * (_row_dots(flow, stream) / self.width)
+        flow *= scales * gains
 
         steepness = math.log(2) * _LARGEST_SCORE / self.width
         for layer in reversed(range(self.layers)):
-            source, keys, queries, attention, mixed, attended, active = tape[layer]
+            source, keys, queries, attention, shares, mixed, attended, active = tape[layer]
             slopes["contract"][layer] = _outer_sum(active, flow)
             gated = _times(flow, weights["contract"][layer].T)
             gated *= active > 0
@@ -105,8 +106,9 @@ class Network:
 
             slopes["value_output"][layer] = _outer_sum(mixed, flow)
             to_mixed = _times(flow, weights["value_output"][layer].T)
+            to_mixed *= shares
             to_scores = self._windows(to_mixed) @ keys
-            to_scores -= self._windows(np.einsum("ij,ij->i", to_mixed, mixed)[:, None])
+            to_scores -= self._windows(_row_dots(to_mixed, mixed))
             to_scores *= attention
             to_queries = (to_scores @ self._windows(source)).reshape(flow.shape)
             to_queries *= _tanh_slope(queries) * steepness
@@ -120,8 +122,8 @@ class Network:
         cells = self._symbol_cells.take(symbols, axis=0)
         np.add.at(slopes["symbols"].ravel(), cells.ravel(), flow.ravel())
 
-    def _forward(self, weights: Weights, symbols: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The final stream, with a row for each position, and what each layer computed."""
+    def _forward(self, weights: Weights, symbols: np.ndarray) -> tuple:
+        """The final stream with a row for each position, its scaling, and each layer's results."""
         stream, tape = weights["symbols"].take(symbols.ravel(), axis=0), []
         for layer in range(self.layers):
             source = np.tanh(stream)
@@ -130,14 +132,20 @@ class Network:
             attention = _powers(self._windows(queries * (_LARGEST_SCORE / self.width)) @ keys)
             attention *= self._visible
             totals = attention.reshape(-1, self.window) @ np.ones(self.window, stream.dtype)
-            attention *= self._windows(1 / totals[:, None])
+            # Dividing the mixture spares a pass over the wider matrix of attention.
+            shares = 1 / totals[:, None]
             mixed = (attention @ self._windows(source)).reshape(source.shape)
-            attended = _times(mixed, weights["value_output"][layer]) + stream
+            mixed *= shares
+            attended = _times(mixed, weights["value_output"][layer])
+            attended += stream
             active = _times(attended, weights["expand"][layer])
             active.clip(0, np.inf, out=active)
-            stream = _times(active, weights["contract"][layer]) + attended
-            tape.append((source, keys, queries, attention, mixed, attended, active))
-        return np.tanh(stream, out=stream), tape
+            stream = _times(active, weights["contract"][layer])
+            stream += attended
+            tape.append((source, keys, queries, attention, shares, mixed, attended, active))
+        gains = 1 / np.sqrt(_row_dots(stream, stream) / self.width + 1e-6)
+        stream *= gains
+        return stream, gains, tape
 
     @cached_property
     def _visible(self) -> np.ndarray:
@@ -157,9 +165,15 @@ class Network:
 
 
 class Adam:
-    """The optimiser of Kingma and Ba (2015), which changes ``parameters`` in place."""
+    """The optimiser of Kingma and Ba (2015), which changes ``parameters`` in place.
+
+    The rate rises over the first steps, and then falls with the root of their number, so one
+    setting serves any amount of text. Weight decay keeps the tanh units from saturating.
+    """
 
     _FADING = 0.9, 0.99
+    _WARM_STEPS, _STEADY_STEPS = 10, 100
+    _DECAY = 0.01
 
     def __init__(self, parameters: np.ndarray):
         self._parameters, self._steps = parameters, 0
@@ -171,6 +185,8 @@ class Adam:
         gradient = gradient + 1e-15
         self._mean += (1 - first) * (gradient - self._mean)
         self._square += (1 - second) * (gradient * gradient - self._square)
+        rate *= min(self._steps / self._WARM_STEPS, 1, math.sqrt(self._STEADY_STEPS / self._steps))
+        self._parameters *= 1 - rate * self._DECAY
         scale = rate * math.sqrt(1 - second**self._steps) / (1 - first**self._steps)
         self._parameters -= scale * self._mean / (np.sqrt(self._square) + 1e-8)
 
@@ -184,6 +200,10 @@ def _tanh_slope(outputs: np.ndarray) -> np.ndarray:
     return np.subtract(1, squares, out=squares)
 
 
+def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)[:, None]
+
+
 def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """``rows @ matrix``."""
     return (_blocks(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)

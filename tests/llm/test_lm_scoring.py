@@ -44,7 +44,8 @@ def plain_log10(model, context, token):
             own = own + shares @ seen / shares.sum() @ weights["value_output"][layer]
             active = np.maximum(own @ weights["expand"][layer], 0)
             stream[place] = own + active @ weights["contract"][layer]
-    odds = 2 ** (np.tanh(stream[-1]) @ weights["classes"] + weights["bias"])
+    last = stream[-1] / math.sqrt((stream[-1] ** 2).mean() + 1e-6)
+    odds = 2 ** (last @ weights["classes"] + weights["bias"])
     of_class = odds[model.tokens.classes[token]] / odds.sum()
     return math.log10(of_class * 2 ** model.tokens.log_shares[token])
 
