@@ -18,7 +18,6 @@ from termloom.llm.packing_plan import Plan, plan_sequences
 from termloom.llm.slices import SlicedGroups
 from termloom.llm.tokens import Vocabulary
 from termloom.plans.bounded import collect_groups, join_groups
-from termloom.plans.lookup import Lookup
 from termloom.session import SMALL_BATCHES, defaulting
 from termloom.workspace.scratch import materialize
 
@@ -84,14 +83,16 @@ def pack(
     histograms = by_kind.totals().select("kind.*", "total").groupBy("phase")
     schema = ", ".join(f"{name} bigint" for name in ("phase", "sequences", "length", *_SLOTS))
     planned = histograms.applyInArrow(lambda counts: _plan_phase(counts, capacity), schema)
-    keys = {"kind": F.struct("phase", "length"), "pieces": F.expr("end_rank - first_rank")}
-    slots = Lookup.save(planned.withColumns(keys), "kind", "pieces")
+    planned = materialize(planned, "slots")
+    slots = planned.groupBy(F.struct("phase", "length").alias("kind")).agg(
+        F.collect_list(F.struct(*_SLOTS)).alias("slots")
+    )
 
-    placed = slots.attach(by_kind.accumulate(), "phase", *_SLOTS, spread_by=["before"])
-    numbering = _number_phases(slots.table.select("phase", "sequences").distinct(), bool(order))
+    ranked = by_kind.accumulate(slots).select("row", "kind.*", "before", F.inline("slots"))
+    numbering = _number_phases(planned.select("phase", "sequences").distinct(), bool(order))
     within = "CAST(first_sequence + (before - first_rank) DIV each AS decimal(18))"
     placed = (
-        join_groups(placed, "phase", numbering, "sequences bigint, earlier bigint, stride bigint")
+        join_groups(ranked, "phase", numbering, "sequences bigint, earlier bigint, stride bigint")
         .where("before >= first_rank AND before < end_rank")
         .withColumn("sequence_id", F.expr(f"earlier + bigint({within} * stride % sequences)"))
         .withColumn("offset", F.expr("first_offset + (before - first_rank) % each * length"))
