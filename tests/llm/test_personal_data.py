@@ -77,7 +77,7 @@ def test_a_name_reveals_its_entity_from_anywhere_in_the_text(spark):
     far = " ".join(["the"] * 20_000)
     texts = {
         f"Zyxxon {far} jo@mail.example": f"[REMOVED] {far} [EMAIL]",
-        f"jo@mail.example {far} Zyxxon": f"[EMAIL] {far} [REMOVED]",
+        f"jo@mail.example {far} {far} Zyxxon": f"[EMAIL] {far} {far} [REMOVED]",
         "Vrumble 10.0.0.1": "[REMOVED] [IP]",
         "10.0.0.1 Vrumble": "[IP] [REMOVED]",
         f"Vrumble {far} 10.0.0.1": f"[REMOVED] {far} [IP]",
