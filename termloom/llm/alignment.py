@@ -18,6 +18,8 @@ def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
     n, m = len(first), len(second)
     if abs(n - m) > limit:
         return False
+    if max(n, m) - np.count_nonzero(first[:m] == second[:n]) <= limit:
+        return True
     a, b = np.append(first, np.int64(_FIRST_END)), np.append(second, np.int64(_SECOND_END))
     unreached = np.full(2, -2 * (n + m + 1))
     diagonals, rows = np.zeros(1, np.int64), np.zeros(1, np.int64)

@@ -11,12 +11,16 @@ are never listed:
    once, however many buckets they share.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.text import words
+from termloom.llm.bloom import BloomFilter
 from termloom.llm.columns import fingerprint, unwrap, whole_text, wrap
 from termloom.llm.components import connected_components
 from termloom.llm.order_minhash import OrderMinHash, link_tiles, sketch_texts
@@ -36,6 +40,8 @@ from termloom.workspace.scratch import (
 TILE_WORDS = 2**19
 # The largest working tables have a row of about this size for each word or each sketch.
 _ROW_BYTES = 24
+# Spark would broadcast 10 MB of such narrow rows, which take over ten times that as a hash table.
+_SETTINGS = {**SMALL_BATCHES, "spark.sql.autoBroadcastJoinThreshold": "2MB"}
 
 
 def classify_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -64,7 +70,7 @@ def _with_classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     texts = texts.withColumn("fingerprint", fingerprint(F.col("text")))
     folder = scratch_folder(spark, "classes")
-    with passing_scratch(spark), defaulting(spark, SMALL_BATCHES):
+    with passing_scratch(spark), defaulting(spark, _SETTINGS):
         nodes = _sketch_nodes(texts, method)
         n_nodes, n_words = nodes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
         with scratch_tables_within(spark, _ROW_BYTES * max(n_words, n_nodes * method.sketches)):
@@ -110,19 +116,31 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     The pivot is the member with most company over all its buckets. It tends to be the text from
     which the others derive, and to be the same in all of them, so that few pairs are compared.
     """
-    entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    members = Lookup.save(shared, "bucket").attach(entries, "crowd", spread_by=["node"])
-    company = F.sum("crowd").over(Window.partitionBy("node"))
-    members = materialize(members.withColumn("crowd", company), "members")
+    crowds = key_loads(nodes.select(F.explode("buckets").alias("bucket")), "bucket")
+    shared = materialize(crowds.where("_rows > 1"), "shared")
+    is_shared = BloomFilter(shared.select("bucket"))
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets = batch["buckets"].flatten().to_numpy()
+            places = np.flatnonzero(is_shared.passes(buckets))
+            rows = batch["buckets"].value_parent_indices().take(places)
+            owners = batch.drop_columns("buckets").take(rows)
+            yield owners.append_column("bucket", pa.array(buckets[places]))
+
+    entries = nodes.select("node", "size", "buckets").mapInArrow(
+        list_entries, "node bigint, size int, bucket bigint"
+    )
+    members = salted_join(entries, shared, shared, "bucket", ["node"], "inner")
+    company = F.sum("_rows").over(Window.partitionBy("node"))
+    members = materialize(members.withColumn("crowd", company).drop("_rows"), "members")
 
     leader = F.max(F.struct("crowd", "node", "size"))
     pivots = members.groupBy("bucket").agg(
         leader["node"].alias("pivot"), leader["size"].alias("pivot_size")
     )
-    return Lookup.save(pivots, "bucket").attach(
-        members.drop("crowd"), "pivot", "pivot_size", spread_by=["node"]
-    )
+    led = salted_join(members.drop("crowd"), pivots, shared, "bucket", ["node"], "inner")
+    return materialize(led, "members")
 
 
 def _pivot_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:

@@ -12,7 +12,7 @@ that share most of their words without being near copies have many rivals, and t
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import list_views
+from termloom.llm.bloom import BloomFilter
 from termloom.llm.order_minhash import OrderMinHash, hash_runs, label_occurrences
-from termloom.plans.lookup import Lookup
 from termloom.plans.skew import key_loads, salted_join
 from termloom.workspace.scratch import materialize
 
 # Long chunks are rare but cover much of a text, so the short ones serve the texts that they fail.
 _CHUNK_LENGTHS = (3,), (2, 1)
 _FEW_RIVALS = 2
+# Meeting this many more ids costs less than fetching one more text to align.
+_CHEAP_RIVALS = 16
 _MOST_EXTRA_CHUNKS = 6
 _GRAMS = "node bigint, label bigint, size int, length bigint, gram bigint, chunks bigint"
 
@@ -39,17 +41,15 @@ def rival_pairs(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """
     waiting, postings, options = texts, [], []
     for lengths in _CHUNK_LENGTHS:
-        grams = texts.mapInArrow(partial(_list_grams, lengths=lengths), _GRAMS)
+        asked = None
         if waiting is not texts:
-            own = waiting.mapInArrow(partial(_list_grams, lengths=lengths), _GRAMS)
-            asked = Lookup.save(own.where("chunks > 0").select("gram").distinct(), "gram")
-            grams = asked.attach(grams, spread_by=["node"])
-        postings.append(materialize(_contested(grams), "postings"))
+            asked = BloomFilter(_gram_rows(waiting, lengths).where("chunks > 0").select("gram"))
+        postings.append(materialize(_contested(_gram_rows(texts, lengths, asked)), "postings"))
         options.append(materialize(_probes(waiting, postings[-1], lengths, method), "probes"))
         unserved = options[-1].where(F.col("cost") > _FEW_RIVALS)
-        if unserved.isEmpty():
+        if lengths == _CHUNK_LENGTHS[-1] or unserved.isEmpty():
             break
-        waiting = texts.join(unserved.select("node"), "node", "left_semi")
+        waiting = materialize(texts.join(unserved, "node", "left_semi"), "waiting")
 
     cheapest = reduce(DataFrame.union, options).groupBy("node", "label", "size")
     probes = cheapest.agg(F.min(F.struct("cost", "hits", "keys")).alias("way"))
@@ -79,10 +79,11 @@ def _contested(grams: DataFrame) -> DataFrame:
     tally = by_class.groupBy("gram").agg(
         F.sum("holders").alias("total"), F.max(F.struct("holders", "label")).alias("major")
     )
-    contested = Lookup.save(tally.where("total > major.holders"), "gram", "total")
+    contested = materialize(tally.where("total > major.holders"), "contested")
+    load = contested.selectExpr("gram", "total AS _rows")
     is_major, gram = F.col("label") == F.col("major.label"), F.col("gram")
     minor_key = F.bitwise_not(gram)
-    return contested.attach(grams, "total", "major", spread_by=["node"]).select(
+    return salted_join(grams, contested, load, "gram", ["node"], "inner").select(
         *("node", "label", "size", "length", "chunks"),
         (F.col("total") - F.when(is_major, F.col("major.holders")).otherwise(1)).alias("rivals"),
         F.when(is_major, gram).otherwise(minor_key).alias("key"),
@@ -105,7 +106,8 @@ def _probes(
     ways = ways.withColumn("needed", F.slice(contested, skipped + 1, F.col("size")))
     ways = ways.withColumn("cost", F.aggregate("needed.rivals", F.lit(0.0), lambda a, b: a + b))
     next_cheapest = F.slice(F.reverse(F.slice(contested, 1, skipped)), 1, _MOST_EXTRA_CHUNKS)
-    extra = F.filter(next_cheapest, lambda chunk: 2 * chunk["rivals"] <= F.col("cost"))
+    affordable = F.when(F.col("cost") > 0, F.col("cost") / 2 + _CHEAP_RIVALS)
+    extra = F.filter(next_cheapest, lambda chunk: chunk["rivals"] <= affordable)
     ways = ways.withColumn("sought", F.concat("needed", extra))
     across = F.transform("sought.key", lambda key: F.bitwise_not(key))
     beside = F.filter("sought", lambda chunk: ~chunk["is_major"])["key"]
@@ -117,17 +119,21 @@ def _probes(
     )
 
 
-def _list_grams(
-    batches: Iterator[pa.RecordBatch], lengths: Sequence[int]
-) -> Iterator[pa.RecordBatch]:
+def _gram_rows(
+    texts: DataFrame, lengths: Sequence[int], asked: BloomFilter | None = None
+) -> DataFrame:
     """A row for each different run of words in a text, with the ``chunks`` that equal it."""
-    for batch in batches:
-        for length in lengths:
+
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, length in ((batch, length) for batch in batches for length in lengths):
             grams, chunks = zip(*(_grams(words, length) for words in list_views(batch["words"])))
             owners = np.repeat(np.arange(len(batch)), list(map(len, grams)))
             columns = batch.select(["node", "label", "size"]).take(owners).columns
             columns += [np.full(len(owners), length), *map(np.concatenate, (grams, chunks))]
-            yield pa.record_batch(columns, ["node", "label", "size", "length", "gram", "chunks"])
+            rows = pa.record_batch(columns, ["node", "label", "size", "length", "gram", "chunks"])
+            yield rows.filter(asked.passes(rows["gram"].to_numpy())) if asked else rows
+
+    return texts.mapInArrow(list_grams, _GRAMS)
 
 
 def _grams(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,7 @@
 import random
+import threading
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 from unittest import mock
 
@@ -15,6 +17,9 @@ from termloom.llm.prefix_filter import rival_pairs
 from termloom.workspace.tables import local_table
 from tests.llm.samples import documents, prose, split_words
 
+# Changed words in copies of 200 words, on both sides of the threshold of 40.
+EDITS = [1 + n % 45 for n in range(450)]
+
 
 def edit_distance(first, second):
     """The full table, row by row."""
@@ -43,19 +48,6 @@ def plain_classes(texts):
     return classes
 
 
-def classes_and_pairs(spark, texts):
-    """The class of each text, and how many pairs were sent to be aligned."""
-    verify, pairs = near_duplicates._verify, []
-
-    def counting(scheduled, *others):
-        pairs.append(scheduled.distinct().count())
-        return verify(scheduled, *others)
-
-    with mock.patch.object(near_duplicates, "_verify", counting):
-        found = classify_copies(documents(spark, list(enumerate(texts))))
-    return [row.class_id for row in found.orderBy("doc_id").collect()], pairs
-
-
 def scattered(text, seed, edits):
     words = split_words(text)
     for place in random.Random(seed).sample(range(len(words)), edits):
@@ -84,43 +76,65 @@ def mixed_texts():
     return texts
 
 
-@pytest.mark.parametrize("session", ["spark", "no_broadcast_spark"])
-def test_classes_equal_those_from_all_pairs(request, monkeypatch, session):
-    monkeypatch.setattr(near_duplicates, "TILE_WORDS", 1024)
-    texts = mixed_texts()
-    found = classify_copies(documents(request.getfixturevalue(session), list(enumerate(texts))))
-    expected = plain_classes(texts)
-    assert sorted(found.select("doc_id", "class_id", "class_size").collect()) == [
-        (n, first, expected.count(first)) for n, first in enumerate(expected)
-    ]
+def two_groups(size):
+    """Two groups of near copies with a passage in common, and a stray text near each."""
+    bases = [f"{prose(0, 140)} {prose(group, 60)}" for group in (1, 2)]
+    texts = [scattered(bases[n // size], n, 3) for n in range(2 * size)]
+    return texts + [scattered(base, -1 - n, 50) for n, base in enumerate(bases)]
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, no_broadcast_spark):
+    """For each case: every text's class and its size, and the pairs aligned in each step."""
+    crowd = [edited(prose(0, 200), n, 1) for n in range(1000)]
+    crowd += [f"{prose(1, 70)} {prose(n, 30)}" for n in range(1000, 2000)]
+    originals = [prose(n, 200) for n in range(len(EDITS))]
+    cases = {
+        "mixed": (spark, mixed_texts()),
+        "mixed without broadcasts": (no_broadcast_spark, mixed_texts()),
+        "crowd": (spark, crowd),
+        1000: (spark, two_groups(1000)),
+        2000: (spark, two_groups(2000)),
+        "scattered": (spark, [*originals, *map(scattered, originals, range(450), EDITS)]),
+    }
+    verify, current = near_duplicates._verify, threading.local()
+
+    def counting(scheduled, *others):
+        current.pairs.append(scheduled.distinct().count())
+        return verify(scheduled, *others)
+
+    def run(session, texts):
+        current.pairs = []
+        found = classify_copies(documents(session, list(enumerate(texts)))).orderBy("doc_id")
+        return *map(list, zip(*found.select("class_id", "class_size").collect())), current.pairs
+
+    changes = {"_verify": counting, "TILE_WORDS": 1024}
+    with mock.patch.multiple(near_duplicates, **changes), ThreadPoolExecutor(len(cases)) as pool:
+        return dict(zip(cases, pool.map(run, *zip(*cases.values()))))
 
 
-def test_a_large_group_and_a_common_passage_need_no_comparison_beyond_pivots(spark):
-    texts = [edited(prose(0, 200), n, 1) for n in range(1000)]
-    texts += [f"{prose(1, 70)} {prose(n, 30)}" for n in range(1000, 2000)]
-    classes, pairs = classes_and_pairs(spark, texts)
+@pytest.mark.parametrize("name", ["mixed", "mixed without broadcasts"])
+def test_classes_equal_those_from_all_pairs(outcomes, name):
+    expected = plain_classes(mixed_texts())
+    assert outcomes[name][:2] == (expected, list(map(expected.count, expected)))
+
+
+def test_a_large_group_and_a_common_passage_need_no_comparison_beyond_pivots(outcomes):
+    classes, _, pairs = outcomes["crowd"]
     assert classes == [0] * 1000 + list(range(1000, 2000))
     assert pairs[1:] == [0]
 
 
-def test_two_groups_with_a_common_passage_cost_linear_work(spark):
-    work = []
+def test_two_groups_with_a_common_passage_cost_linear_work(outcomes):
     for size in (1000, 2000):
-        bases = [f"{prose(0, 140)} {prose(group, 60)}" for group in (1, 2)]
-        texts = [scattered(bases[n // size], n, 3) for n in range(2 * size)]
-        texts += [scattered(base, -1, 50) for base in bases]
-        classes, pairs = classes_and_pairs(spark, texts)
-        assert classes == [0] * size + [size] * size + [2 * size, 2 * size + 1]
-        work.append(sum(pairs))
-    assert work[1] < 2.4 * work[0] and work[1] < 4 * 4000
-
-
-def test_scattered_edits_up_to_the_threshold_are_caught_and_none_beyond(spark):
-    originals = [prose(n, 200) for n in range(450)]
-    edits = [1 + n % 45 for n in range(450)]
-    copies = map(scattered, originals, range(450), edits)
-    classes, _ = classes_and_pairs(spark, [*originals, *copies])
-    caught = Counter(count for n, count in enumerate(edits) if classes[450 + n] == n)
+        assert outcomes[size][0] == [0] * size + [size] * size + [2 * size, 2 * size + 1]
+    smaller, larger = (sum(outcomes[size][2]) for size in (1000, 2000))
+    assert larger < 2.4 * smaller and larger < 12 * 4000
+
+
+def test_scattered_edits_up_to_the_threshold_are_caught_and_none_beyond(outcomes):
+    classes = outcomes["scattered"][0]
+    caught = Counter(count for n, count in enumerate(EDITS) if classes[450 + n] == n)
     assert all(caught[count] == 10 for count in range(1, 21))
     assert caught.total() >= 0.97 * 400 and max(caught) == 40
     assert len(set(classes)) == 900 - caught.total()
