@@ -3,18 +3,22 @@
 Counts have one row per term and document, with the number of occurrences in ``n``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import tally
 from termloom.operators.cleaning import Tokenizer, token_rows, tokenize_whitespace
-from termloom.plans.bounded import collect_groups
+from termloom.plans.bounded import collect_groups, collect_if_few
 from termloom.plans.lookup import Lookup
 from termloom.plans.skew import key_loads
 from termloom.workspace.scratch import materialize
 
 # Fewer occurrences than this make a term rare.
 MIN_COUNT = 3
+# Up to this many keys that several files share become a set in the plan; more are saved and joined.
+INLINE_KEYS = 1_000
 
 
 def term_counts(
@@ -29,13 +33,19 @@ def term_counts(
     def count(texts: DataFrame) -> DataFrame:
         return row_term_counts(tokenize(texts), key).select("term", key, "n", "length")
 
-    shared = Lookup.save(key_loads(corpus, key).where("_rows > 1"), key, "_rows")
-    if shared.table.isEmpty():
+    repeated = key_loads(corpus, key).where("_rows > 1")
+    few = collect_if_few(repeated.select(key), INLINE_KEYS)
+    if few is None:
+        shared = Lookup.save(repeated, key, "_rows")
+        split = partial(shared.attach, corpus, spread_by=corpus.columns)
+        alone, parts, is_small = count(split(how="left_anti")), count(split()), shared.is_small
+    elif few:
+        is_shared = F.col(key).isin([name for (name,) in few]).eqNullSafe(True)
+        alone, parts, is_small = count(corpus[~is_shared]), count(corpus[is_shared]), True
+    else:
         return count(corpus)
-    alone = count(shared.attach(corpus, spread_by=corpus.columns, how="left_anti"))
-    parts = count(shared.attach(corpus, spread_by=corpus.columns))
     merged = parts.groupBy("term", key).agg(F.sum("n").alias("n"))
-    if not shared.is_small:
+    if not is_small:
         return alone.unionByName(with_lengths(materialize(merged, "merged-counts"), key))
     # There is one length for each shared key, and those were measured.
     lengths = F.broadcast(doc_lengths(merged, key).drop("n_terms"))

@@ -71,3 +71,14 @@ def test_a_corpus_without_files(spark):
     docs = tokenized(spark, {})
     assert_rows(sketches.approx_frequent_terms(docs), [])
     assert_rows(profiling.corpus_profile(docs), [("/", 0, 0, 0, 0, 0, 0, None, 0)])
+
+
+@pytest.mark.parametrize("session, inline", [("spark", 2), ("spark", 1), ("no_broadcast_spark", 1)])
+def test_files_that_share_a_key_are_merged_however_many_do(request, monkeypatch, session, inline):
+    monkeypatch.setattr(counting, "INLINE_KEYS", inline)
+    texts = [("a", "x y"), ("a", "x"), ("b", "x"), ("b", None), ("c", "y y")]
+    corpus = local_table(request.getfixturevalue(session), texts, "doc string, body string")
+    assert_rows(
+        counting.term_counts(corpus).select("term", "doc", "n", "length"),
+        [("x", "a", 2, 3), ("y", "a", 1, 3), ("x", "b", 1, 1), ("y", "c", 2, 2)],
+    )

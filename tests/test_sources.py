@@ -6,7 +6,7 @@ from termloom.jobs.corpus import ingest_corpus
 from termloom.jobs.loading import load_dense_vectors, validate_line_inputs
 from termloom.sources import layouts, listing
 from termloom.sources.corpus import as_corpus, read_corpus, read_flat_corpus, write_corpus
-from termloom.sources.lines import read_lines, read_stopwords
+from termloom.sources.lines import read_lines, read_stopwords, read_vocabulary, vocabulary_size
 from termloom.sources.sinks import write_lines
 from termloom.sources.vectors import read_centres, read_centroids
 from termloom.workspace import files
@@ -131,3 +131,9 @@ def test_long_labels_stay_apart_and_a_rerun_leaves_no_earlier_class(spark, tmp_p
     assert_rows(spark.read.parquet(str(tmp_path)).select("label"), zip(labels))
     assert len(list(tmp_path.glob("class=*"))) == len(labels)
     assert (tmp_path / f"class={labels[0]}").exists()
+
+
+@pytest.mark.parametrize("text, size", [("goal\tteam  news\nnot counted at all", 3), ("", 0)])
+def test_a_vocabulary_is_counted_as_it_is_read(spark, tmp_path, text, size):
+    path = write_file(tmp_path / "vocabulary.txt", text)
+    assert vocabulary_size(spark, path) == len(read_vocabulary(spark, path)) == size

@@ -1,6 +1,7 @@
 """Streams that are stopped, before or after a commit, and started again."""
 
 import operator
+import os
 from contextlib import contextmanager
 from unittest import mock
 
@@ -8,9 +9,9 @@ import pytest
 
 from termloom.queries import streams_sql
 from termloom.sources.store import TableStore
-from termloom.streaming import arrivals, clusters, terms
+from termloom.streaming import arrivals, clusters, runner, terms
 from tests import odd_tables
-from tests.helpers import assert_rows, failing, lines_in, rows, run_sql, write_file
+from tests.helpers import assert_rows, failing, lines_in, new_session, rows, run_sql, write_file
 
 
 @contextmanager
@@ -108,3 +109,13 @@ def test_online_centroids_forget_old_vectors_gradually(spark, tmp_path):
         deliver_and_run("second", "d3 8 0\nd4 10 0\n"),
         [("x", 0, "a", mean, sum(influences)), ("idle", 1, "b", 1.0, 0.0)],
     )
+
+
+@pytest.mark.parametrize("settings, read", [({}, 2), ({runner.FILE_AGE_SETTING: "30d"}, 1)])
+def test_a_very_late_file_is_read_unless_an_age_is_set(spark, tmp_path, settings, read):
+    session, out = new_session(spark, settings), str(tmp_path / "out")
+    for name, written in ("new.txt", 1.7e9), ("late.txt", 1.6e9):
+        os.utime(write_file(tmp_path / "in" / name, "a line"), (written, written))
+        writer = runner.read_line_stream(session, str(tmp_path / "in")).writeStream
+        runner.run(session, False, writer.options(path=out, checkpointLocation=f"{tmp_path}/state"))
+    assert session.read.parquet(out).count() == read
