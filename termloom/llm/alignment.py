@@ -1,11 +1,41 @@
 """Whether two sequences of words are within a number of edits of each other."""
 
+from functools import cached_property
+
 import numpy as np
 
 # No 32-bit word equals these, so a run of matches stops at the end of either sequence.
 _FIRST_END, _SECOND_END = 2**40, 2**41
 _FIRST_STRIDE = 64
 _CELLS_AT_ONCE = 2**20
+# The masks of a sequence take the square of its length in bits.
+_LONGEST_MASKED = 2**13
+
+
+class CommonSubsequence:
+    """Bounds how many words of one sequence another can match in order.
+
+    A column of the table of longest common subsequences is one whole number (Hyyrö, 2004).
+    """
+
+    def __init__(self, words: np.ndarray):
+        self._words = words
+
+    def at_most(self, other: np.ndarray) -> int:
+        if len(self._words) > _LONGEST_MASKED:
+            return len(self._words)
+        every_place = unmatched = 2 ** len(self._words) - 1
+        for mask in filter(None, map(self._masks.get, other.tolist())):
+            gained = unmatched & mask
+            unmatched = (unmatched + gained) | (unmatched - gained)
+        return len(self._words) - (unmatched & every_place).bit_count()
+
+    @cached_property
+    def _masks(self) -> dict[int, int]:
+        masks = {}
+        for place, word in enumerate(self._words.tolist()):
+            masks[word] = masks.get(word, 0) | 1 << place
+        return masks
 
 
 def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:

@@ -6,12 +6,14 @@ are never listed:
 
 1. Each member is compared with one *pivot*. That settles buckets of two, and groups of near copies
    of any size, in linear time.
-2. Buckets that still hold several classes, as a common passage makes them, go to the exact filter
-   of ``prefix_filter``. It names the few pairs of different classes that are left to align, each
-   once, however many buckets they share.
+2. Buckets that still hold several classes, as a common passage makes them, are merged into *crowds*
+   so that two texts meet once, however many buckets they share. An exact filter on rare words then
+   names the few pairs of different classes that are left to align. A crowd of a few blocks is
+   filtered in tasks, block against block. A larger one goes through the joins of ``prefix_filter``,
+   which cost more for each word, but no more as the crowd grows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,8 +25,9 @@ from termloom.functions.text import words
 from termloom.llm.bloom import BloomFilter
 from termloom.llm.columns import fingerprint, unwrap, whole_text, wrap
 from termloom.llm.components import connected_components
-from termloom.llm.order_minhash import OrderMinHash, link_tiles, sketch_texts
+from termloom.llm.order_minhash import OrderMinHash, sketch_texts
 from termloom.llm.prefix_filter import rival_pairs
+from termloom.llm.tiles import link_partners, link_rivals, link_tiles
 from termloom.plans.lookup import Lookup
 from termloom.plans.ordering import top_per_group
 from termloom.plans.skew import key_loads, salted_join
@@ -36,8 +39,10 @@ from termloom.workspace.scratch import (
     scratch_tables_within,
 )
 
-# A task holds about this many words at most, while the texts to compare them with stream past.
-TILE_WORDS = 2**19
+# A task holds one or two blocks of about this many words, where no text counts as less than 64.
+BLOCK_WORDS, _LEAST_WORDS = 2**18, 64
+# A word is shuffled once for each block of its crowd. The joins cost about as much as this many.
+MOST_BLOCKS = 28
 # The largest working tables have a row of about this size for each word or each sketch.
 _ROW_BYTES = 24
 # Spark would broadcast 10 MB of such narrow rows, which take over ten times that as a hash table.
@@ -96,22 +101,31 @@ def _sketch_nodes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 def _connect(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """``(node, root)`` for the nodes that are near copies of a lesser node, directly or not."""
     members = _bucket_members(nodes)
-    wanted = nodes.join(members.select("node").distinct(), "node").select("fingerprint", "node")
+    involved = members.select(F.explode(F.array("node", "pivot.node")).alias("node")).distinct()
+    wanted = nodes.join(involved, "node").select("fingerprint", "node")
     found = Lookup.save(wanted, "fingerprint").attach(texts, "node", spread_by=["doc_id"])
     contents = materialize(found.select("node", _word_hashes()).dropDuplicates(["node"]), "words")
 
     alone = contents.withColumn("label", F.col("node"))
     roots = connected_components(_verify(_pivot_pairs(members, method), alone, method))
-    unsettled = contents.join(_unsettled(members, roots), "node")
-    unsettled = materialize(unsettled.withColumn("size", F.size("words")), "unsettled")
-    if unsettled.isEmpty():
+    crowds = materialize(_crowds(members, roots), "crowds")
+    if crowds.isEmpty():
         return roots
-    links = _verify(rival_pairs(unsettled, method), unsettled, method)
+
+    weight = F.least(F.greatest("size", F.lit(_LEAST_WORDS)), F.lit(BLOCK_WORDS))
+    counted = crowds.groupBy("crowd").agg(F.ceil(F.sum(weight) / BLOCK_WORDS).alias("blocks"))
+    blocks, is_large = Lookup.save(counted, "crowd"), F.col("blocks") > MOST_BLOCKS
+    crowded = blocks.attach(crowds, "blocks", spread_by=["node"])
+    links = _verify_blocks(crowded.where(~is_large).join(contents, "node"), method)
+    if not blocks.table.where(is_large).isEmpty():
+        large = crowded.where(is_large).select("node", "label", "size").distinct()
+        large = materialize(large.join(contents, "node"), "large-crowds")
+        links = links.union(_verify(rival_pairs(large, method), large, method))
     return connected_components(links.union(roots))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``(bucket, node, size, pivot, pivot_size)`` for the buckets that hold several nodes.
+    """``(bucket, node, size, pivot)`` for the members of buckets, other than their pivots.
 
     The pivot is the member with most company over all its buckets. It tends to be the text from
     which the others derive, and to be the same in all of them, so that few pairs are compared.
@@ -133,30 +147,46 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     )
     members = salted_join(entries, shared, shared, "bucket", ["node"], "inner")
     company = F.sum("_rows").over(Window.partitionBy("node"))
-    members = materialize(members.withColumn("crowd", company).drop("_rows"), "members")
+    members = materialize(members.withColumn("company", company).drop("_rows"), "members")
 
-    leader = F.max(F.struct("crowd", "node", "size"))
-    pivots = members.groupBy("bucket").agg(
-        leader["node"].alias("pivot"), leader["size"].alias("pivot_size")
-    )
-    led = salted_join(members.drop("crowd"), pivots, shared, "bucket", ["node"], "inner")
-    return materialize(led, "members")
+    pivot = F.max(F.struct("company", "node", "size")).alias("pivot")
+    pivots = members.groupBy("bucket").agg(pivot)
+    led = salted_join(members.drop("company"), pivots, shared, "bucket", ["node"], "inner")
+    return materialize(led.where("node != pivot.node"), "members")
 
 
 def _pivot_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
     """``(node, other)`` for each pivot and member whose sizes allow a match."""
-    limit = method.edit_share * F.greatest("size", "pivot_size")
-    pairs = members.where("node != pivot").where(F.expr("abs(size - pivot_size)") <= limit)
-    return pairs.select("pivot", "node").toDF("node", "other")
+    limit = method.edit_share * F.greatest("size", "pivot.size")
+    pairs = members.where(F.expr("abs(size - pivot.size)") <= limit)
+    return pairs.select(F.col("pivot.node").alias("node"), F.col("node").alias("other"))
+
 
+def _crowds(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(crowd, node, label, size)`` for the members of buckets that hold several classes.
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """``(node, label)`` for the members of buckets that, pivots aside, hold several classes."""
-    labelled = members.where("node != pivot").join(roots, "node", "left")
-    labelled = labelled.select("bucket", "node", F.coalesce("root", "node").alias("label"))
-    buckets = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("is_mixed"))
+    A bucket's crowd is named after the greatest pivot that any of its members has anywhere.
+    """
+    labelled = members.join(roots, "node", "left").select(
+        *("bucket", "node", "size", F.coalesce("root", "node").alias("label")),
+        F.max("pivot").over(Window.partitionBy("node")).alias("leader"),
+    )
+    buckets = labelled.groupBy("bucket").agg(
+        F.max("leader")["node"].alias("crowd"), (F.min("label") < F.max("label")).alias("is_mixed")
+    )
     mixed = Lookup.save(buckets.where("is_mixed"), "bucket")
-    return mixed.attach(labelled, spread_by=["node"]).select("node", "label").distinct()
+    crowded = mixed.attach(labelled, "crowd", spread_by=["node"])
+    return crowded.select("crowd", "node", "label", "size").distinct()
+
+
+def _verify_blocks(crowded: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The links ``(a, b)`` within crowds, from a tile for each pair of a crowd's ``blocks``."""
+    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
+    seats = crowded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tile = F.xxhash64("crowd", F.least(own, other), F.greatest(own, other)).alias("tile")
+    roles = (own <= other).alias("is_held"), (own >= other).alias("visits")
+    seats = seats.select(tile, *roles, "label", "words")
+    return _run_tiles(seats, ~F.col("is_held"), link_rivals, method)
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -166,17 +196,20 @@ def _verify(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFra
     any of its partners. So a text is sent once per tile at most, and a large group fills all tasks.
     """
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = max((texts.agg(F.sum(F.size("words"))).first()[0] or 0) // TILE_WORDS, partitions)
+    tiles = max((texts.agg(F.sum(F.size("words"))).first()[0] or 0) // BLOCK_WORDS, partitions)
     visits = pairs.groupBy("node", F.pmod(F.xxhash64("other"), tiles).alias("tile"))
     visits = materialize(visits.agg(F.collect_set("other").alias("partners")), "visits")
     held = visits.select(F.explode("partners").alias("node"), "tile").distinct()
     seats = visits.unionByName(held, allowMissingColumns=True)
-    return (
-        salted_join(seats, texts, key_loads(visits, "node"), "node", ["tile"], "inner")
-        .repartition(partitions, "tile")
-        .sortWithinPartitions("tile", F.isnotnull("partners"))
-        .mapInArrow(partial(link_tiles, method=method), "a bigint, b bigint")
-    )
+    seats = salted_join(seats, texts, key_loads(visits, "node"), "node", ["tile"], "inner")
+    return _run_tiles(seats, F.isnotnull("partners"), link_partners, method)
+
+
+def _run_tiles(seats: DataFrame, order: Column, link: Callable, method: OrderMinHash) -> DataFrame:
+    """Aligning is dear for its bytes, so the tiles are kept from being merged into few tasks."""
+    partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = seats.repartition(partitions, "tile").sortWithinPartitions("tile", order)
+    return tiles.mapInArrow(partial(link_tiles, link=link, method=method), "a bigint, b bigint")
 
 
 def _classes(nodes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -4,17 +4,15 @@ These are the steps that run inside tasks. A text is an array with a 32-bit hash
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from termloom.llm.alignment import within_edits
+from termloom.llm.alignment import CommonSubsequence, within_edits
 from termloom.llm.batches import as_lists, list_views
 
 # Thresholds are decimal fractions, which doubles miss by less than this.
@@ -26,6 +24,14 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _CELLS_AT_ONCE = 2**20
 
 
+class Text(NamedTuple):
+    """A text's class so far, its words, and those words labelled by their occurrence."""
+
+    label: int
+    words: np.ndarray
+    bag: np.ndarray
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """What counts as a near copy, and how candidates are found.
@@ -70,12 +76,22 @@ class OrderMinHash:
             keys = keys * _STEP + picked
         return keys.view(np.int64)
 
-    def aligns(self, first: "Text", second: "Text") -> bool:
-        """Whether two texts are near copies. Each word that only the longer has takes an edit."""
+    def edit_limit(self, size: int) -> int:
+        """The edits that are allowed if the longer text has so many words."""
+        return math.floor(self.edit_share * size)
+
+    def aligns(self, first: Text, second: Text, bound: CommonSubsequence | None = None) -> bool:
+        """Whether two texts are near copies, perhaps with a ``bound`` that was made for the first.
+
+        Each word of the longer that can't be matched takes an edit, which settles most failures.
+        """
         longer = max(len(first.words), len(second.words))
-        limit = math.floor(self.edit_share * longer)
-        shared = len(np.intersect1d(first.bag, second.bag, assume_unique=True))
-        return longer - shared <= limit and within_edits(first.words, second.words, limit)
+        limit = self.edit_limit(longer)
+        if longer - len(np.intersect1d(first.bag, second.bag, assume_unique=True)) > limit:
+            return False
+        if bound and longer - bound.at_most(second.words) > limit:
+            return False
+        return within_edits(first.words, second.words, limit)
 
     @cached_property
     def _orders(self) -> np.ndarray:
@@ -83,14 +99,6 @@ class OrderMinHash:
         return np.random.default_rng(self.seed).integers(2**32, size=self.sketches, dtype="u4") | 1
 
 
-class Text(NamedTuple):
-    """A text's class so far, its words, and those words labelled by their occurrence."""
-
-    label: int
-    words: np.ndarray
-    bag: np.ndarray
-
-
 def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of each run of so many words, in order."""
     hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
@@ -121,42 +129,6 @@ def sketch_texts(
         yield sized.append_column("buckets", as_lists(np.array(buckets)))
 
 
-def link_tiles(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[pa.RecordBatch]:
-    """Pairs ``(a, b)`` of labels that connect the near copies within each tile.
-
-    The rows come by tile, first those to be held. Each other row names its ``partners`` among them.
-    """
-
-    def members() -> Iterator[tuple]:
-        for batch in batches:
-            fields = (batch[name].to_pylist() for name in ("tile", "node", "label", "partners"))
-            yield from zip(*fields, list_views(batch["words"]))
-
-    for _, tile in groupby(members(), itemgetter(0)):
-        if links := list(_link_tile(tile, method)):
-            yield pa.record_batch(list(np.array(links, np.int64).T), ["a", "b"])
-
-
-def _link_tile(tile: Iterable[tuple], method: OrderMinHash) -> Iterator[tuple[int, int]]:
-    """Texts that are already connected are not aligned, so there are fewer links than members."""
-    held, parents = {}, {}
-
-    def root(label: int) -> int:
-        while label in parents:
-            parents[label] = label = parents.get(parents[label], parents[label])
-        return label
-
-    for _, node, label, partners, words in tile:
-        text = Text(label, words, label_occurrences(hash_runs(words, 1)))
-        if partners is None:
-            held[node] = text
-        for partner in map(held.get, partners or ()):
-            own, other = root(label), root(partner.label)
-            if own != other and method.aligns(text, partner):
-                parents[other] = own
-                yield own, other
-
-
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> 30) * _MIXERS[0]
     values = (values ^ values >> 27) * _MIXERS[1]

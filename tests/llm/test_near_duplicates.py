@@ -8,11 +8,11 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from termloom.llm import near_duplicates
-from termloom.llm.alignment import within_edits
+from termloom.llm import near_duplicates, tiles
+from termloom.llm.alignment import CommonSubsequence, within_edits
 from termloom.llm.components import connected_components
 from termloom.llm.near_duplicates import classify_copies, drop_copies
-from termloom.llm.order_minhash import OrderMinHash
+from termloom.llm.order_minhash import OrderMinHash, Text, hash_runs, label_occurrences
 from termloom.llm.prefix_filter import rival_pairs
 from termloom.workspace.tables import local_table
 from tests.llm.samples import documents, prose, split_words
@@ -108,7 +108,7 @@ def outcomes(spark, no_broadcast_spark):
         found = classify_copies(documents(session, list(enumerate(texts)))).orderBy("doc_id")
         return *map(list, zip(*found.select("class_id", "class_size").collect())), current.pairs
 
-    changes = {"_verify": counting, "TILE_WORDS": 1024}
+    changes = {"_verify": counting, "BLOCK_WORDS": 1024}
     with mock.patch.multiple(near_duplicates, **changes), ThreadPoolExecutor(len(cases)) as pool:
         return dict(zip(cases, pool.map(run, *zip(*cases.values()))))
 
@@ -140,7 +140,9 @@ def test_scattered_edits_up_to_the_threshold_are_caught_and_none_beyond(outcomes
     assert len(set(classes)) == 900 - caught.total()
 
 
-def test_the_prefix_filter_loses_no_pair_of_different_classes(spark):
+@pytest.fixture(scope="module")
+def borderline():
+    """Rows of ``(node, label, size, words)``; their near pairs across labels, and all such."""
     chance, texts = random.Random(0), []
     for base in (chance.choices(range(most), k=size) for most in (3, 900) for size in (5, 14, 40)):
         for _ in range(40):
@@ -149,14 +151,28 @@ def test_the_prefix_filter_loses_no_pair_of_different_classes(spark):
                 added = chance.choices(range(999), k=chance.randint(0, 1))
                 texts[-1][place : place + chance.randint(0, 1)] = added
     rows = [(n, max(n % 7, 3), len(words), words) for n, words in enumerate(texts)]
-    table = local_table(spark, rows, "node bigint, label bigint, size int, words array<int>")
-    found = set(map(frozenset, rival_pairs(table, OrderMinHash()).collect()))
     across = [(a, b) for a, b in combinations(rows, 2) if a[1] != b[1]]
     near = [(a, b) for a, b in across if 5 * edit_distance(a[3], b[3]) <= max(a[2], b[2])]
-    near, across = ({frozenset([a[0], b[0]]) for a, b in pairs} for pairs in (near, across))
+    return rows, *({frozenset([a[0], b[0]]) for a, b in pairs} for pairs in (near, across))
+
+
+def test_the_prefix_filter_loses_no_pair_of_different_classes(spark, borderline):
+    rows, near, across = borderline
+    table = local_table(spark, rows, "node bigint, label bigint, size int, words array<int>")
+    found = set(map(frozenset, rival_pairs(table, OrderMinHash()).collect()))
     assert len(near) > 500 and near <= found < across
 
 
+def test_the_filter_within_a_block_loses_none_from_either_side(borderline):
+    rows, near, across = borderline
+    arrays = [np.int32(row[3]) for row in rows]
+    texts = [Text(r[1], w, label_occurrences(hash_runs(w, 1))) for r, w in zip(rows, arrays)]
+    block = tiles._Block(texts)
+    rivals = [set(block.rivals(text, OrderMinHash())) for text in texts]
+    assert all(b in rivals[a] and a in rivals[b] for a, b in near)
+    assert {frozenset([a, b]) for a, others in enumerate(rivals) for b in others} < across
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     long = prose(3, 150_000)
     kept = [(1, prose(1, 90)), (1, prose(2, 90)), (None, prose(4, 90)), (2, None), (5, long)]
@@ -177,6 +193,8 @@ def test_banded_alignment_agrees_with_the_full_table():
         first, second = (chance.integers(3, size=chance.integers(16), dtype="i4") for _ in range(2))
         distance = edit_distance(first, second)
         assert within_edits(first, second, distance)
+        unmatched = max(len(first), len(second)) - CommonSubsequence(first).at_most(second)
+        assert unmatched <= distance <= 2 * unmatched
         assert not distance or not within_edits(first, second, distance - 1)
 
 
