@@ -78,17 +78,19 @@ def pack(
 
     phases = max(min((tokens or 0) // (PHASE_SEQUENCES * capacity), max_phases), 1)
     phase = F.least(F.width_bucket("time", F.lit(first), F.lit(last), phases), F.lit(phases))
-    kind = F.struct(phase.alias("phase"), "length")
-    by_kind = SlicedGroups(rows.withColumns({"kind": kind, "n": F.lit(1)}), "kind", "n")
-    histograms = by_kind.totals().select("kind.*", "total").groupBy("phase")
+    kind = (F.col("phase") * capacity + F.col("length") - 1).alias("kind")
+    kinds = rows.withColumn("phase", phase).select("*", kind, F.lit(1).alias("n"))
+    by_kind = SlicedGroups(kinds, "kind", "n")
+    histograms = by_kind.totals().selectExpr(
+        f"kind DIV {capacity} AS phase", f"kind % {capacity} + 1 AS length", "total"
+    )
     schema = ", ".join(f"{name} bigint" for name in ("phase", "sequences", "length", *_SLOTS))
-    planned = histograms.applyInArrow(lambda counts: _plan_phase(counts, capacity), schema)
+    by_phase = histograms.repartition(phases, "phase").groupBy("phase")
+    planned = by_phase.applyInArrow(lambda counts: _plan_phase(counts, capacity), schema)
     planned = materialize(planned, "slots")
-    slots = planned.groupBy(F.struct("phase", "length").alias("kind")).agg(
-        F.collect_list(F.struct(*_SLOTS)).alias("slots")
-    )
+    slots = planned.groupBy(kind).agg(F.collect_list(F.struct(*_SLOTS)).alias("slots"))
 
-    ranked = by_kind.accumulate(slots).select("row", "kind.*", "before", F.inline("slots"))
+    ranked = by_kind.accumulate(slots).select("row", "phase", "length", "before", F.inline("slots"))
     numbering = _number_phases(planned.select("phase", "sequences").distinct(), bool(order))
     within = "CAST(first_sequence + (before - first_rank) DIV each AS decimal(18))"
     placed = (

@@ -7,6 +7,7 @@ import pytest
 from termloom.llm.packing import assemble_sequences, cut_pieces, pack
 from termloom.llm.packing_plan import best_fit, fill_exactly, plan_sequences
 from termloom.llm.tokens import ID_TYPE, Vocabulary
+from tests.helpers import plan_of
 from tests.llm.samples import documents, load_tokenizer, prose
 
 
@@ -105,6 +106,12 @@ def test_sequences_follow_an_order_and_not_the_lengths(spark):
     assert packed.sequence_id[packed.due.isna()].item() > 0.94 * len(sequences)
 
 
+def test_the_pieces_are_shuffled_only_once(no_broadcast_spark):
+    pieces = no_broadcast_spark.range(9).selectExpr("id AS doc_id", "0 AS piece", "1 AS length")
+    down_to_the_pieces = plan_of(pack(pieces, 4, "doc_id")).partition("FileScan")[0]
+    assert down_to_the_pieces.count("- Exchange") == 1
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     vocabulary = Vocabulary(spark, "word_bpe_49k.json", end_id=1)
     assert pack(cut_pieces(documents(spark, []), vocabulary, 8), 8).isEmpty()
