@@ -31,6 +31,7 @@ from termloom.llm.spans import Detector, list_spans
 from termloom.llm.token_shards import read_documents, write_shards
 from termloom.llm.tokens import Vocabulary
 from termloom.plans.lookup import Lookup
+from termloom.plans.skew import key_loads
 from termloom.session import SMALL_BATCHES, defaulting
 from termloom.workspace.scratch import materialize, scratch_folder
 
@@ -129,10 +130,11 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     vocabulary = recipe.scoring_vocabulary(spark)
     with defaulting(spark, SMALL_BATCHES):
         encoded = materialize(lm_scoring.encode(docs, vocabulary).drop("doc_id", "text"), "ids")
+        encoded = _without_copies(encoded)
         model = lm_scoring.train(encoded.where("NOT held_out"), vocabulary)
         scored = lm_scoring.score(encoded, model).groupBy("fingerprint", "n_subwords")
         scores = Lookup.save(scored.agg(F.min("score").alias("score")), "fingerprint")
-        baseline = unigram.score(docs, unigram.train(docs.where("NOT held_out")))
+    baseline = unigram.score(docs, unigram.train(docs.where("NOT held_out")))
     return scores.attach(baseline, "score", "n_subwords", spread_by=["doc_id"]).drop("fingerprint")
 
 
@@ -147,6 +149,18 @@ def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
     return spelling.group_variants(spelling.count_words(runs))
 
 
+def _without_copies(encoded: DataFrame) -> DataFrame:
+    """One row of each text on either side of the holdout, so that no copy is learned twice.
+
+    Only the texts that have copies are shuffled.
+    """
+    copied = Lookup.save(key_loads(encoded, "fingerprint").where("_rows > 1"), "fingerprint")
+    dealt = encoded.withColumn("task", F.spark_partition_id())
+    firsts = copied.attach(dealt, spread_by=["task"]).dropDuplicates(["fingerprint", "held_out"])
+    others = copied.attach(dealt, spread_by=["task"], how="left_anti")
+    return others.unionByName(materialize(firsts, "first-copies")).drop("task")
+
+
 def _span_report(found: DataFrame, base: Sequence[Detector]) -> DataFrame:
     """The number of spans of each base kind, a digest of those spans, and a list of all spans."""
 

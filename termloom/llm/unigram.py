@@ -17,6 +17,7 @@ from termloom.llm.batches import in_slices, small_batches
 from termloom.llm.columns import unwrap, whole_text, wrap
 from termloom.plans.sizing import broadcast_limit
 from termloom.plans.skew import key_loads, salted_join
+from termloom.session import SMALL_BATCHES, defaulting
 from termloom.workspace.scratch import materialize
 
 # The most frequent words go to every task, up to this share of the broadcast limit.
@@ -24,6 +25,8 @@ _COMMON_SHARE = 1 / 16
 _BYTES_PER_WORD = 12
 # A task adds up this many words' counts before it hands them to Spark.
 _WORDS_HELD = 2**19
+# All common words are sought in each batch of texts, so those batches are larger than usual.
+_LOOKUP_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,8 @@ def train(docs: DataFrame) -> UnigramModel:
     """Count every token of every ``text``. A null text is empty, and repeated rows count again."""
     texts = docs.select(whole_text().alias("text"))
     partial_counts = texts.mapInArrow(_count_words, "word string, n bigint")
-    counts = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    with defaulting(docs.sparkSession, SMALL_BATCHES):
+        counts = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "counts")
     words, types = counts.agg(F.sum("n"), F.count("*")).first()
     documents = docs.count()
     return UnigramModel(counts, documents, (words or 0) + documents, types + (documents > 0))
@@ -57,11 +61,12 @@ def score(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
     @F.arrow_udf("words bigint, known bigint, logs double, rare array<string>")
     def look_up(texts: pa.Array) -> pa.Array:
-        return in_slices(lambda some: _look_up(some, common.value), texts)
+        return in_slices(lambda some: _look_up(some, common.value), texts, _LOOKUP_BYTES)
 
     rows = wrap(docs, found=look_up(whole_text()), no=F.monotonically_increasing_id())
     emptied = F.col("row").withField("text", F.lit("")).alias("row")
-    rows = materialize(rows.select(emptied, "found.*", "no"), "looked-up")
+    with defaulting(docs.sparkSession, dict.fromkeys(SMALL_BATCHES, str(_LOOKUP_BYTES))):
+        rows = materialize(rows.select(emptied, "found.*", "no"), "looked-up")
 
     rare = rows.select("no", F.explode("rare").alias("word"))
     rare_sums = (
