@@ -1,22 +1,19 @@
 """Topics as a soft alternative to clusters: each document is a mixture of distributions of terms.
 
-The fit is expectation-maximisation with Dirichlet priors. The model is a table with each term's
-expected count in each topic, and every pass joins it to all counts of all documents. Its start
-comes from a hash of the term, so the result doesn't depend on how the input is divided.
+The fit is expectation-maximisation with Dirichlet priors. The model has each term's expected count
+in each topic. Its start comes from a hash of the term, so the result doesn't depend on how the
+input is divided.
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.clustering.blocks import as_column
 from termloom.clustering.seeding import SEED
-from termloom.operators.counting import row_term_counts, term_statistics
+from termloom.clustering.term_blocks import Block, TermBlocks
+from termloom.operators.counting import row_term_counts
 from termloom.operators.ranking import SCORE_DECIMALS, TOP_CLUSTER_TERMS, top_terms_per
 from termloom.operators.weighting import inverse_frequency, tf_relative
-from termloom.plans.caching import cached_by
-from termloom.plans.lookup import Lookup
 from termloom.workspace.scratch import materialize
 
 TOPICS = 8
@@ -27,6 +24,8 @@ PASSES = 15
 _DOCUMENT_PRIOR = 1.0
 _TERM_PRIOR = 0.5
 _STEPS_PER_DOCUMENT = 20
+# So many cells stay in the processor's cache through all steps.
+_CELLS_AT_ONCE = 2**13
 
 
 def topic_mixtures(
@@ -40,19 +39,12 @@ def topic_mixtures(
     def drawn_share(topic: int) -> Column:
         return (1 + F.xxhash64(F.lit(seed), F.lit(topic), "term") / 2.0**64) / topics
 
-    def expected_count(topic: int) -> Column:
-        return F.expr(f"sum(n * shares[{topic}] * chances[{topic}] / chance)")
-
-    chance = F.expr(" + ".join(f"shares[{topic}] * chances[{topic}]" for topic in range(topics)))
-    with cached_by(row_term_counts(docs, key).drop("length"), key) as cells:
-        start = F.array(*(F.col("total") * drawn_share(topic) for topic in range(topics)))
-        model = term_statistics(cells).select("term", start.alias("counts"), "df")
+    start = F.array(*(F.col("total") * drawn_share(topic) for topic in range(topics)))
+    with TermBlocks.of(docs, key) as blocks:
+        model = blocks.start(start, topics, _masses)
         for _ in range(passes):
-            explained = _infer(cells, key, model, topics).select("shares", F.inline("cells"))
-            by_term = explained.withColumn("chance", chance).groupBy("term")
-            counts = F.array(*map(expected_count, range(topics)))
-            model = by_term.agg(counts.alias("counts"), F.count("*").alias("df"))
-        inferred = materialize(_infer(cells, key, model, topics).drop("cells"), "shares")
+            model = blocks.advance(model, _expected_counts, _masses)
+        inferred = materialize(blocks.apply(model, _shares, "shares"), "shares")
     shares = F.coalesce("shares", F.array_repeat(F.lit(1 / topics), topics))
     return docs.join(inferred, key, "left").withColumn("shares", shares)
 
@@ -76,33 +68,35 @@ def topic_terms(mixtures: DataFrame, topics: int = TOPICS, k: int = TOP_CLUSTER_
     return top_terms_per(weights, ["topic_no"], "weight", k, SCORE_DECIMALS)
 
 
-def _infer(cells: DataFrame, key: str, model: DataFrame, topics: int) -> DataFrame:
-    """``(key, cells, shares)``, where each cell has its term's ``chances`` in every topic."""
-    saved = Lookup.save(model, "term", "df")
-    smoothed = [F.col("counts")[topic] + _TERM_PRIOR for topic in range(topics)]
-    masses = saved.table.agg(*map(F.sum, smoothed)).first()
-    chances = F.array(*(count / (mass or 1.0) for count, mass in zip(smoothed, masses)))
-
-    @F.arrow_udf("array<double>")
-    def best_shares(counts: pa.Array, chances: pa.Array) -> pa.Array:
-        by_cell = chances.flatten().to_numpy().reshape(-1, topics)
-        lengths = counts.value_lengths().to_numpy()
-        return as_column(_best_shares(lengths, counts.flatten().to_numpy(), by_cell))
-
-    return (
-        saved.attach(cells, "counts", spread_by=[key])
-        .groupBy(key)
-        .agg(F.collect_list(F.struct("term", "n", chances.alias("chances"))).alias("cells"))
-        .withColumn("shares", best_shares("cells.n", F.flatten("cells.chances")))
-    )
+def _masses(counts: np.ndarray) -> np.ndarray:
+    return (counts + _TERM_PRIOR).sum(axis=0)
+
+
+def _shares(block: Block, counts: np.ndarray, masses: np.ndarray) -> np.ndarray:
+    return _infer(block, (counts + _TERM_PRIOR) / masses)[0]
 
 
-def _best_shares(lengths: np.ndarray, counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """The most probable shares of documents that have ``lengths`` consecutive cells each."""
-    starts = np.cumsum(lengths) - lengths
-    shares = np.ones((len(lengths), chances.shape[1]))
-    for _ in range(_STEPS_PER_DOCUMENT):
-        chance = np.einsum("ij,ij->i", np.repeat(shares, lengths, axis=0), chances)
-        shares *= np.add.reduceat(chances * (counts / chance)[:, None], starts)
-        shares += _DOCUMENT_PRIOR
-    return shares / shares.sum(axis=1, keepdims=True)
+def _expected_counts(block: Block, counts: np.ndarray, masses: np.ndarray) -> np.ndarray:
+    """How often each term of a block is expected to come from each topic."""
+    chances = (counts + _TERM_PRIOR) / masses
+    shares, ratios = _infer(block, chances)
+    sums = [np.bincount(block.terms, ratios * share.repeat(block.lengths)) for share in shares.T]
+    return chances * np.column_stack(sums)
+
+
+def _infer(block: Block, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's most probable shares, and each cell's count over its chance under them.
+
+    Documents with equally many cells are stacked, so that a step is two matrix products.
+    """
+    shares, ratios = np.empty((len(block.lengths), chances.shape[1])), np.empty(len(block.terms))
+    for docs, cells in block.stacks(_CELLS_AT_ONCE):
+        counts = block.counts[cells][:, None].astype(float)
+        by_topic = np.ascontiguousarray(chances.take(block.terms[cells], axis=0).mT)
+        best = np.ones((len(docs), 1, chances.shape[1]))
+        for _ in range(_STEPS_PER_DOCUMENT):
+            best *= (counts / (best @ by_topic)) @ by_topic.mT
+            best += _DOCUMENT_PRIOR
+        best /= best.sum(axis=2, keepdims=True)
+        shares[docs], ratios[cells] = best[:, 0], (counts / (best @ by_topic))[:, 0]
+    return shares, ratios

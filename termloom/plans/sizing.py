@@ -1,11 +1,15 @@
 """How much may be sent to every executor, and how large a table really is."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20
+# Less than this share of a full task's work is not worth a task of its own.
+_SMALLEST_SHARE = 1 / 32
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -18,6 +22,13 @@ def model_limit(spark: SparkSession) -> int:
     return broadcast_limit(spark) // 8 // 8
 
 
+def tasks_for(spark: SparkSession, work: float, per_task: int) -> int:
+    """Enough tasks for at most ``per_task`` of the work each, in whole waves over the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    in_waves = cores * math.ceil(work / per_task / cores)
+    return max(min(in_waves, math.ceil(work / per_task / _SMALLEST_SHARE)), 1)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows are within the broadcast limit."""
     return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= broadcast_limit(rows.sparkSession)

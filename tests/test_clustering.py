@@ -6,7 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.clustering import axes, grouped, hierarchy, kmeans, neighbours, sampled, topics
+from termloom.clustering import (
+    axes,
+    grouped,
+    hierarchy,
+    kmeans,
+    neighbours,
+    sampled,
+    term_blocks,
+    topics,
+)
 from termloom.clustering.dense import DenseSpace, vector_space
 from termloom.clustering.online import HALF_LIFE, fold_in, initial_state
 from termloom.clustering.point_seeding import learn_centres
@@ -15,11 +24,12 @@ from termloom.clustering.seeding import draw_documents, lowest_keys
 from termloom.clustering.sparse import SparseSpace
 from termloom.operators.term_matrix import TermMatrix
 from termloom.operators.vectors import vector_cells
+from termloom.plans.lookup import Lookup
 from termloom.plans.sizing import BROADCAST_SETTING, model_limit
 from termloom.workspace.tables import local_table
 from tests import brute_force
 from tests.brute_force import cosine_kmeans, unit
-from tests.helpers import assert_rows, new_session
+from tests.helpers import assert_rows, counting_calls, new_session
 
 
 def vectors_of(spark, matrix, docs=None):
@@ -181,6 +191,37 @@ def test_every_term_shapes_the_topics_however_the_work_is_divided(spark, no_broa
     assert [first == 0.5 for first, _ in together] == [False] * 5 + [True]
 
 
+@pytest.mark.parametrize("tokens_per_block", [40, 10**6])
+def test_topics_in_blocks_equal_a_dense_fit(no_broadcast_spark, monkeypatch, tokens_per_block):
+    monkeypatch.setattr(term_blocks, "TOKENS_PER_BLOCK", tokens_per_block)
+    counts = np.random.default_rng(0).poisson(0.4, (9, 30)) + np.eye(9, 30, dtype=int)
+    counts = counts[:, counts.any(axis=0)]
+    names = np.array([f"t{number}" for number in range(counts.shape[1])])
+    rows = [(number, names.repeat(row).tolist()) for number, row in enumerate(counts)]
+    docs = local_table(no_broadcast_spark, rows, "id int, tokens array<string>")
+    with counting_calls(Lookup, "attach") as joins_by_term:
+        found = topics.topic_mixtures(docs, "id", topics=3, seed=1, passes=2).orderBy("id")
+    assert joins_by_term.call_count == 0
+
+    draws = [f"xxhash64(1, {topic}, term)" for topic in range(3)]
+    terms = local_table(no_broadcast_spark, zip(names.tolist()), "term string")
+    hashes = np.array(terms.selectExpr(*draws).collect())
+    model = counts.sum(axis=0)[:, None] * (1 + hashes / 2.0**64) / 3
+    for _ in range(3):
+        chances, shares = (model + 0.5) / (model + 0.5).sum(axis=0), np.ones((9, 3))
+        for _ in range(20):
+            shares = shares * (counts / (shares @ chances.T) @ chances) + 1
+        shares /= shares.sum(axis=1, keepdims=True)
+        model = chances * ((counts / (shares @ chances.T)).T @ shares)
+    assert np.array([row.shares for row in found.collect()]) == pytest.approx(shares, abs=1e-12)
+
+
+def test_a_corpus_without_tokens_gets_equal_shares(spark):
+    docs = local_table(spark, [(1, []), (2, None)], "id int, tokens array<string>")
+    found = topics.topic_mixtures(docs, "id", topics=2, passes=1)
+    assert_rows(found.drop("tokens"), [(1, [0.5, 0.5]), (2, [0.5, 0.5])])
+
+
 @pytest.mark.parametrize("session", ["spark", "no_broadcast_spark"])
 def test_one_huge_weight_hides_no_axis_at_any_width(request, monkeypatch, session):
     monkeypatch.setattr("termloom.clustering.blocks._FACTORS_PER_MERGE", 2)
