@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from termloom.functions.expressions import bind
 from termloom.operators.counting import MIN_COUNT, row_term_counts, term_statistics
+from termloom.operators.pair_counts import Traits, best_pairs
 from termloom.operators.ranking import CENTROID_DECIMALS, SCORE_DECIMALS
 from termloom.plans.lookup import Lookup
-from termloom.plans.ordering import top_per_group
-from termloom.plans.skew import key_loads, salted_join
+from termloom.plans.ordering import top_per_group, with_running_totals
+from termloom.plans.skew import in_bounded_tasks, key_loads
 from termloom.workspace.scratch import materialize
 
 RELATED_TERMS = 5
 MIN_LIFT = 10.0
 
-_MASK_BITS = 62
+_MOST_SPARED = 4
 
 
 def related_terms(
@@ -26,9 +27,11 @@ def related_terms(
     term and document takes part. Terms with the very same documents form a *group*, which is
     counted once for all of them, so the many rare terms of a few long documents cost little.
     """
-    cells = materialize(counts.select("term", "doc").distinct(), "cells")
-    terms, groups = _group_terms(cells, min_shared)
-    shared = materialize(_shared_documents(cells, groups, min_shared), "pairs")
+    cells = in_bounded_tasks(counts.select("term", "doc"), "doc").distinct()
+    cells = materialize(cells, "cells")
+    spared = _longest_documents(cells, min(min_shared - 1, _MOST_SPARED))
+    terms, groups = _group_terms(cells, spared, min_shared)
+    shared = materialize(_shared_documents(cells, spared, groups, k + 1, min_shared), "pairs")
     nearest = _nearest_groups(shared, groups, k + 1)
 
     # A term doesn't count as its own neighbour, so each list has one entry to spare.
@@ -82,49 +85,48 @@ def phrases(docs: DataFrame, min_count: int = MIN_COUNT, min_lift: float = MIN_L
     return scored.where(F.round("lift", SCORE_DECIMALS) >= min_lift)
 
 
-def _group_terms(cells: DataFrame, min_shared: int) -> tuple[DataFrame, Lookup]:
+def _longest_documents(cells: DataFrame, count: int) -> Column:
+    longest = key_loads(cells, "doc").orderBy(F.desc("_rows"), "doc").take(count)
+    return F.lit([row["doc"] for row in longest]).cast("array<string>")
+
+
+def _group_terms(cells: DataFrame, spared: Column, min_shared: int) -> tuple[DataFrame, Lookup]:
     """Each term that could be related, and each group with its first term, a number and its df.
 
-    A set of ``documents`` is known by its size and two 64-bit digests.
+    A set of ``documents`` is known by its size and two 64-bit digests. A group's ``mask`` has a bit
+    for each of the ``spared`` documents that holds it. Numbers run from the most widespread group.
     """
     digests = (F.bit_xor(F.xxhash64(F.lit(n), "doc")).alias(f"digest_{n}") for n in range(2))
     documents = F.struct(F.count("*").alias("df"), *digests).alias("documents")
-    terms = cells.groupBy("term").agg(documents).where(F.col("documents.df") >= min_shared)
+    placed = cells.withColumn("place", F.array_position(spared, F.col("doc")).cast("int"))
+    mask = F.expr("bit_or(if(place > 0, 1 << place, 0)) AS mask")
+    terms = placed.groupBy("term").agg(documents, mask).where(F.col("documents.df") >= min_shared)
     terms = materialize(terms, "terms")
-    groups = terms.groupBy("documents").agg(F.min("term").alias("term"))
-    numbered = groups.select("*", "documents.df", F.monotonically_increasing_id().alias("group"))
-    return terms, Lookup.save(numbered, "term", "df")
+    groups = terms.groupBy("documents", "mask").agg(F.min("term").alias("term"))
+    order = [F.desc("df"), "mask", "term"]
+    numbered = with_running_totals(groups.select("*", "documents.df"), order, group=F.lit(1))
+    numbered = numbered.withColumn("group", F.col("group") - 1)
+    return terms.drop("mask"), Lookup.save(numbered, "term", "df")
 
 
-def _shared_documents(cells: DataFrame, groups: Lookup, min_shared: int) -> DataFrame:
-    """``(group, other, shared_docs)``, once for each pair of related groups.
+def _shared_documents(
+    cells: DataFrame, spared: Column, groups: Lookup, k: int, min_shared: int
+) -> DataFrame:
+    """``(group, other, shared_docs)``, once for each pair that may be among a group's ``k`` best.
 
-    Pairs are summed as they arise, those of a long document in many tasks. The ``min_shared - 1``
-    longest documents make none: related groups also meet elsewhere, and each group carries a bit
-    for each of those documents that holds it.
+    The ``spared`` documents, fewer than ``min_shared``, make no pairs: related groups also meet
+    elsewhere, and their masks tell the rest.
     """
-    held = groups.attach(cells, "group", spread_by=["doc"]).select("doc", "group")
-    held = materialize(held, "cells")
-    sizes = materialize(key_loads(held, "doc"), "sizes")
-    longest = sizes.orderBy(F.desc("_rows"), "doc").take(min(min_shared - 1, _MASK_BITS))
-    spared = F.lit([row["doc"] for row in longest]).cast("array<string>")
-    held = held.withColumn("place", F.array_position(spared, F.col("doc")).cast("int"))
-    masks = held.where("place > 0").groupBy("group").agg(F.expr("bit_or(1L << place) AS mask"))
-    rest = Lookup.save(masks, "group").attach(
-        held.where("place = 0").drop("place"), "mask", spread_by=["doc"], how="left"
-    )
-
-    is_paired = ~F.array_contains(spared, F.col("doc"))
-    work = sizes.where(is_paired).withColumn("_rows", F.col("_rows") ** 2)
-    others = rest.withColumnsRenamed({"group": "other", "mask": "other_mask"})
-    in_spared = F.expr("coalesce(bit_count(mask & other_mask), 0)")
-    return (
-        salted_join(rest, others, work, "doc", ["group"], "inner")
-        .where(F.col("group") < F.col("other"))
-        .groupBy("group", "other")
-        .agg((F.count("*") + F.max(in_spared)).alias("shared_docs"))
-        .where(F.col("shared_docs") >= min_shared)
-    )
+    paired = cells.where(F.col("doc").isNotNull() & ~F.array_contains(spared, F.col("doc")))
+    held = groups.attach(paired, "group", spread_by=["doc"])
+    held = in_bounded_tasks(held.selectExpr("doc", "int(group) AS group"), "doc")
+    in_order = F.sort_array(F.collect_list("group")).alias("groups")
+    lists = materialize(held.groupBy("doc").agg(in_order).drop("doc"), "lists")
+
+    # The number of different dfs grows only with the square root of the number of cells.
+    runs = groups.table.groupBy("df", "mask").agg(F.min("group").alias("first"))
+    runs = runs.select("first", "df", "mask").toArrow().sort_by("first")
+    return best_pairs(lists, Traits(*(column.to_numpy() for column in runs.columns)), k, min_shared)
 
 
 def _nearest_groups(shared: DataFrame, groups: Lookup, k: int) -> DataFrame:

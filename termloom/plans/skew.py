@@ -9,6 +9,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.plans.sizing import tasks_for
+
+ROWS_PER_TASK = 1_000_000
+
+_SAMPLED_PER_TASK = 1_000
+
+
+def in_bounded_tasks(rows: DataFrame, *key: str) -> DataFrame:
+    """All rows, dealt by key to tasks of about ``ROWS_PER_TASK``, to be grouped by that key.
+
+    Where most groups are small, a task that groups what it reads would hold nearly all of its
+    split, unpacked. A sample tells how many tasks are needed. If one key would overfill a task,
+    the rows of each split stay apart, and the grouping merges them by a shuffle of its own.
+    """
+    share = min(_SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0)
+    loads = rows.select(*key).sample(share, seed=0).groupBy(*key).agg(F.count("*").alias("_rows"))
+    total, heaviest = ((n or 0) / share for n in loads.agg(F.sum("_rows"), F.max("_rows")).first())
+    if total <= ROWS_PER_TASK:
+        return rows
+    salt = [F.spark_partition_id()] if heaviest > ROWS_PER_TASK else []
+    return rows.repartition(tasks_for(rows.sparkSession, total, ROWS_PER_TASK), *key, *salt)
+
 
 def key_loads(rows: DataFrame, key: str) -> DataFrame:
     """``(key, _rows)``: the number of rows with each key."""

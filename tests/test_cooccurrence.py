@@ -7,7 +7,8 @@ from itertools import pairwise
 
 import pytest
 
-from termloom.operators import cooccurrence
+from termloom.operators import cooccurrence, pair_counts
+from termloom.plans import skew
 from termloom.workspace.tables import local_table
 from tests.helpers import assert_rows, counting_calls
 
@@ -47,6 +48,17 @@ def test_a_pair_is_saved_once_and_only_if_it_is_related(spark):
     assert found.count() == 3000 * 5 + 4
 
 
+def test_only_the_best_pairs_leave_the_tasks_that_count_them(spark, monkeypatch):
+    monkeypatch.setattr(pair_counts, "PAIRS_PER_SHARD", 100_000)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2_000)
+    chance = random.Random(1)
+    cells = [(f"t{t}", f"d{d}") for t in range(200) for d in range(60) if chance.random() < 0.5]
+    with counting_calls(cooccurrence, "_nearest_groups") as ranking:
+        found = cooccurrence.related_terms(local_table(spark, cells, CELLS))
+    assert ranking.call_args.args[0].count() < 200 * 13
+    assert_rows(found, plain_thesaurus(cells, 5, 3))
+
+
 def test_phrases_count_overlapping_pairs_within_each_row(spark):
     chance = random.Random(0)
     texts = [[f"w{chance.randrange(30)}" for _ in range(40)] + ["new", "york"] for _ in range(20)]
