@@ -27,6 +27,8 @@ MAX_PARTS = 8
 # A part of over twice this size is divided into buckets of about this size, but at most 2**16.
 BUCKET_BYTES = 64 * 2**20
 _MOST_BUCKET_BITS = 16
+# Rows are several times larger in a shuffle than in a file, so a task writes at most this much.
+TASK_BYTES = 8 * 2**20
 _DIVIDED = "-by-key"
 
 # Picks rows by their keys, from each part of a table as it is scanned.
@@ -157,14 +159,16 @@ class TableStore:
         part = files.join(table.name, f"{self._journal.next_number:010d}-{uuid.uuid4().hex[:8]}")
         folder = files.join(self._folder, part)
         rows.write.parquet(folder)
-        bits = (files.size(self._spark, folder) // (2 * BUCKET_BYTES)).bit_length()
+        size = files.size(self._spark, folder)
+        bits = min((size // (2 * BUCKET_BYTES)).bit_length(), _MOST_BUCKET_BITS)
         if not bits:
             return part
 
         # The size is known only now. The undivided copy is this call's own, and was never listed.
-        bucket = _bucket(table, min(bits, _MOST_BUCKET_BITS))
-        written = self._spark.read.parquet(folder).withColumn("_bucket", bucket)
-        written.repartition("_bucket").write.parquet(folder + _DIVIDED, partitionBy="_bucket")
+        task_bits = max((size // TASK_BYTES).bit_length(), bits)
+        written = self._spark.read.parquet(folder).withColumn("_bucket", _bucket(table, bits))
+        dealt = written.repartitionById(2**task_bits, _bucket(table, task_bits) - 2**task_bits)
+        dealt.write.parquet(folder + _DIVIDED, partitionBy="_bucket")
         files.remove_own_folder(self._spark, folder)
         return part + _DIVIDED
 

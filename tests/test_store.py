@@ -68,3 +68,18 @@ def test_a_small_delivery_reads_only_the_buckets_of_its_keys(spark, tmp_path, mo
         part.write_text("damaged on purpose, so that reading it would fail")
     combined = store.combine(STOCK, stock(spark, {7: 1}), amount=F.sum)
     assert_rows(store.stage(STOCK, combined), [(7, 8)])
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 16_000)
+    monkeypatch.setattr(store_module, "TASK_BYTES", 4000)
+    store = TableStore(spark, str(tmp_path))
+    store.stage(STOCK, spark.range(5000, numPartitions=2).selectExpr("id AS item", "id AS amount"))
+    store.commit()
+
+    parts = list(tmp_path.rglob("part-*.parquet"))
+    tasks = {part.name.split("-")[1] for part in parts}
+    assert len(tasks) == len(parts) == 8 * len({part.parent for part in parts})
+    assert max(pq.read_metadata(part).num_rows for part in parts) < 500
+    assert_rows(store.read(STOCK), [(item, item) for item in range(5000)])
+    assert_rows(store.matching(STOCK, stock(spark, {7: 0, 4999: 0})), [(7, 7), (4999, 4999)])
