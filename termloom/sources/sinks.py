@@ -17,14 +17,21 @@ from termloom.workspace.tables import replacing, save_table
 
 Result = TypeVar("Result")
 
+PLAIN_LINES_SETTING = "spark.termloom.plainLinesBytes"
+_DEFAULT_PLAIN_LINES_BYTES = 16 * 2**20
+# Readers can't split a gzip file, so each is kept small.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 4_000_000}
 
-def write_lines(rows: DataFrame, layout: Layout, folder: str, divide_by: str | None = None) -> None:
+
+def write_lines(
+    rows: DataFrame, layout: Layout, folder: str, divide_by: str | None = None, gzip: bool = False
+) -> None:
     """Write one line per row. If the layout has an order, it runs through the files by name."""
     divisions = [divide_by] if divide_by else []
     if layout.order:
         rows = rows.orderBy(*divisions, *layout.order)
     lines = rows.select(layout.line().alias("value"), *divisions)
-    replacing(lines, folder).partitionBy(divisions).text(folder)
+    replacing(lines, folder).options(**(_GZIP if gzip else {})).partitionBy(divisions).text(folder)
 
 
 def write_checked_lines(rows: DataFrame, layout: Layout, folder: str) -> None:
@@ -33,9 +40,14 @@ def write_checked_lines(rows: DataFrame, layout: Layout, folder: str) -> None:
 
 
 def write_term_table(rows: DataFrame, layout: Layout, folder: str) -> DataFrame:
-    """Save all rows as ``table``, write their ``lines`` and ``rejects``, and return the table."""
-    table = save_table(_mark(rows, layout), files.join(folder, "table"))
-    _write_marked(table, layout, folder)
+    """Save all rows as ``table``, write their ``lines`` and ``rejects``, and return the table.
+
+    Lines take several times the room of the table, so those of a large table are gzipped.
+    """
+    spark, saved = rows.sparkSession, files.join(folder, "table")
+    table = save_table(_mark(rows, layout), saved)
+    limit = int(spark.conf.get(PLAIN_LINES_SETTING, str(_DEFAULT_PLAIN_LINES_BYTES)))
+    _write_marked(table, layout, folder, gzip=files.size(spark, saved) > limit)
     return table.drop("has_line")
 
 
@@ -107,10 +119,10 @@ def _mark(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.withColumn("has_line", F.expr(f"({layout.fits}) IS TRUE"))
 
 
-def _write_marked(rows: DataFrame, layout: Layout, folder: str) -> None:
+def _write_marked(rows: DataFrame, layout: Layout, folder: str, gzip: bool = False) -> None:
     rejects = rows.where("NOT has_line").drop("has_line")
     run_together(
         rows.sparkSession,
-        lambda: write_lines(rows.where("has_line"), layout, files.join(folder, "lines")),
+        lambda: write_lines(rows.where("has_line"), layout, files.join(folder, "lines"), gzip=gzip),
         lambda: save_table(rejects, files.join(folder, "rejects")),
     )
