@@ -66,7 +66,8 @@ def tfidf_relative(
 def tfidf_log(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Weight the word-boundary terms of each file in one folder by (1 + log10 n) times IDF.
 
-    Writes ``term#####file<TAB>value`` lines under ``tf`` and then under ``weights``.
+    Writes ``term#####file<TAB>value`` lines under ``tf`` and then under ``weights``. Those of a
+    large corpus are gzipped, and the second stage can start from either form.
     """
     files.claim_outputs(spark, [folder], [out])
     docs = tokenize_boundaries(read_flat_corpus(spark, folder))

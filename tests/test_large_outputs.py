@@ -34,3 +34,11 @@ def test_relative_weights_keep_their_lines_and_their_order(spark, gzipping, corp
     assert unpacked_lines(tmp_path / "weights/lines") == lines_in(tmp_path / "plain/lines")
     read_back = accepted(read_triples(spark, f"{tmp_path}/weights"))
     assert_rows(read_back.select("term", "doc", "value"), rows(table.drop("tf")))
+
+
+def test_the_second_log_stage_starts_from_gzipped_lines(spark, gzipping, corpus, tmp_path):
+    weights = weighting.tfidf_log(gzipping, corpus, f"{tmp_path}/log")
+    again = weighting.weigh_log_frequencies(spark, f"{tmp_path}/log/tf", f"{tmp_path}/again")
+    assert len(unpacked_lines(tmp_path / "log/tf/lines")) == 4
+    assert unpacked_lines(tmp_path / "log/weights/lines") == lines_in(tmp_path / "again/lines")
+    assert_rows(again, rows(weights))
