@@ -1,9 +1,11 @@
 """Deliveries that come again, out of order, or are stopped halfway."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from termloom.jobs import upkeep
 from termloom.queries import upkeep_sql
+from termloom.sources import store as store_module
 from termloom.sources.store import TableStore
 from tests import odd_tables
 from tests.helpers import assert_rows, failing, rows, run_sql, write_file
@@ -68,3 +70,16 @@ def test_order_replays_and_stops_of_deliveries_do_not_matter(
         spark.read.parquet(f"{store}/quarantine/changes").select("change_id", "reason"),
         [(12, "kind"), (13, "kind"), (14, "path"), (15, "time")],
     )
+
+
+def test_the_counts_of_many_files_are_stored_by_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 16_000)
+    monkeypatch.setattr(store_module, "TASK_BYTES", 4000)
+    texts = [(f"a/{number}.txt", f"all w{number}", None) for number in range(4000)]
+    news = odd_tables.write_table(tmp_path / "news.parquet", odd_tables.FILES, texts)
+    statistics = upkeep.store_term_statistics(spark, news, f"{tmp_path}/store")
+
+    parts = (tmp_path / "store/file_counts").glob("*/_bucket=*/part-*.parquet")
+    assert max(pq.read_metadata(part).num_rows for part in parts) < 400
+    expected = [("all", 4000, 4000), *((f"w{number}", 1, 1) for number in range(4000))]
+    assert_rows(statistics.drop("idf"), expected)
