@@ -4,8 +4,12 @@
 rounding, so that the order in which Spark adds numbers can't change a ranking.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,8 +75,15 @@ def top_class_scores(scores: DataFrame, k: int = TOP_CLASS_TERMS) -> DataFrame:
 
 
 def top_keywords(weights: DataFrame, k: int = KEYWORDS) -> DataFrame:
-    """The ``k`` heaviest terms of each ``file_path``."""
-    return top_terms_per(weights, ["file_path"], "weight", k, SCORE_DECIMALS)
+    """The ``k`` heaviest terms of each ``file_path``.
+
+    Spark would sort all rows of a task before it cuts each file's. They are therefore first cut
+    batch by batch, which leaves few, as the rows of a file usually follow each other.
+    """
+    rows = weights.select("file_path", "term", "weight")
+    rows = rows.withColumn("rounded", F.round("weight", SCORE_DECIMALS))
+    leading = rows.mapInArrow(partial(_leading_keywords, k=k), rows.schema)
+    return top_terms_per(leading, ["file_path"], "weight", k, SCORE_DECIMALS)
 
 
 def top_cluster_terms(
@@ -116,3 +127,13 @@ def distinctive_terms(counts: DataFrame, k: int = TOP_TERMS) -> DataFrame:
 
 def _rank(rows: DataFrame, group: Sequence[str], score: Column, k: int) -> DataFrame:
     return top_per_group(rows, group, [score.desc(), "term"], k, "term_rank")
+
+
+def _leading_keywords(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    best_first = [("file", "ascending"), ("rounded", "descending"), ("term", "ascending")]
+    for batch in batches:
+        numbers = batch["file_path"].dictionary_encode("encode").indices
+        order = pc.sort_indices(batch.append_column("file", numbers), best_first).to_numpy()
+        sizes = np.bincount(numbers.to_numpy())
+        places = np.arange(len(batch)) - (np.cumsum(sizes) - sizes).repeat(sizes)
+        yield batch.take(order[places < k])

@@ -95,6 +95,21 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_tables):
     assert "TakeOrderedAndProject" in plan_of(ranking.top_terms(totals))
 
 
+def test_keywords_are_cut_batch_by_batch_before_any_sort(spark):
+    session = new_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    terms = [f"{letter}{number}" for letter in "zé\uffff😀" for number in range(10)]
+    weights = [(term, number % 3 + number * 1e-12) for number, term in enumerate(terms)]
+    cells = [(path, *entry) for path in ("a", "b", None) for entry in weights]
+    table = local_table(session, cells, "file_path string, term string, weight double")
+    found = ranking.top_keywords(table.coalesce(1))
+    _, before_cut = plan_of(found).split("MapInArrow")
+    assert "Sort" not in before_cut and "Exchange" not in before_cut
+
+    best = sorted(weights, key=lambda entry: (-round(entry[1], 9), entry[0]))[:5]
+    ranked = list(enumerate(best, 1))
+    assert_rows(found, [(path, n, *entry) for path in ("a", "b", None) for n, entry in ranked])
+
+
 def test_scans_read_only_what_is_needed(spark, sample_tables):
     assert "body" not in plan_of(corpus_queries.audit_document_keys(spark, sample_tables))
     assert "GreaterThanOrEqual(n,1)" in plan_of(catalog.archive(spark, sample_tables))
