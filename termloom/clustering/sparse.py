@@ -130,7 +130,8 @@ class SparseSpace:
 
     def _advance(self, old: SparseCentroids, least: bool, folder: str | None) -> Step:
         chosen = self._choices(old, least)
-        placed = self._cells.join(chosen.select(self._key, "slot").hint("merge"), self._key)
+        # Hashing one slot per vector spares sorting all the cells by their key.
+        placed = self._cells.join(chosen.select(self._key, "slot").hint("shuffle_hash"), self._key)
 
         def tally() -> tuple[dict, float]:
             totals = F.count("*"), F.sum("distance"), F.bool_or("is_close")

@@ -21,11 +21,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def cached_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
-    """Cache rows hashed and sorted by a key, so that no grouping or join by it shuffles them."""
+    """Cache rows hashed by a key, so that no grouping or join by it shuffles them."""
     spark = rows.sparkSession
     cores = str(spark.sparkContext.defaultParallelism)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", cores))
-    with cached(rows.repartition(partitions, key).sortWithinPartitions(key)) as ready:
+    with cached(rows.repartition(partitions, key)) as ready:
         # The planner knows how a cache is partitioned only once it is filled.
         ready.write.format("noop").mode("append").save()
         yield ready

@@ -29,7 +29,7 @@ from termloom.plans.sizing import BROADCAST_SETTING, model_limit
 from termloom.workspace.tables import local_table
 from tests import brute_force
 from tests.brute_force import cosine_kmeans, unit
-from tests.helpers import assert_rows, counting_calls, new_session
+from tests.helpers import assert_rows, counting_calls, new_session, plan_of
 
 
 def vectors_of(spark, matrix, docs=None):
@@ -216,6 +216,21 @@ def test_topics_in_blocks_equal_a_dense_fit(no_broadcast_spark, monkeypatch, tok
     assert np.array([row.shares for row in found.collect()]) == pytest.approx(shares, abs=1e-12)
 
 
+def test_a_sparse_pass_sorts_no_cells(no_broadcast_spark):
+    entries = [("a", "x", 1.0), ("a", "y", 0.5), ("b", "x", 3.0), ("c", "y", 2.0)]
+    cells = local_table(no_broadcast_spark, entries, "doc string, term string, weight double")
+    start = local_table(
+        no_broadcast_spark,
+        [(0, "x", 1.0), (1, "y", 1.0)],
+        "cluster_id int, term string, weight double",
+    )
+    with SparseSpace.for_passes(cells.select("doc").distinct(), cells, "doc") as space:
+        with counting_calls(TermMatrix, "save") as sums:
+            run = kmeans.fit(space, space.load(start), passes=1)
+        assert "Sort" not in plan_of(sums.call_args.args[0])
+    assert_rows(space.cells(run.centroids), [(0, "x", 2.0), (0, "y", 0.25), (1, "y", 2.0)])
+
+
 def test_a_corpus_without_tokens_gets_equal_shares(spark):
     docs = local_table(spark, [(1, []), (2, None)], "id int, tokens array<string>")
     found = topics.topic_mixtures(docs, "id", topics=2, passes=1)
