@@ -12,7 +12,7 @@ from termloom.functions.text import tally
 from termloom.operators.cleaning import Tokenizer, token_rows, tokenize_whitespace
 from termloom.plans.bounded import collect_groups, collect_if_few
 from termloom.plans.lookup import Lookup
-from termloom.plans.skew import key_loads
+from termloom.plans.skew import in_bounded_tasks, key_loads
 from termloom.workspace.scratch import materialize
 
 # Fewer occurrences than this make a term rare.
@@ -74,8 +74,9 @@ def usable_counts(partial_counts: DataFrame) -> DataFrame:
 
 
 def merge_counts(partial_counts: DataFrame) -> DataFrame:
-    """Add up the rows of each (term, doc) pair."""
-    return partial_counts.groupBy("term", "doc").agg(F.sum("n").alias("n"))
+    """Add up the rows of each (term, doc) pair, in tasks whose size doesn't grow with the input."""
+    dealt = in_bounded_tasks(partial_counts, "term", "doc")
+    return dealt.groupBy("term", "doc").agg(F.sum("n").alias("n"))
 
 
 def term_totals(counts: DataFrame) -> DataFrame:
